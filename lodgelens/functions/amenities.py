@@ -22,6 +22,11 @@ def match_forms(amenities: Column) -> Column:
     return F.split(normalize(amenities, keep=WORD_CONNECTORS + ","), ",")
 
 
+def match_fingerprints(amenities: Column) -> Column:
+    """A 64-bit hash of each match form, which is smaller to shuffle and faster to compare."""
+    return F.transform(match_forms(amenities), lambda entry: F.xxhash64(entry))
+
+
 def amenity_set(amenities: Column) -> Column:
     """The distinct, non-empty match forms, sorted. A null list gives an empty set."""
     entries = match_forms(F.coalesce(amenities, F.lit("")))

@@ -14,9 +14,10 @@ from lodgelens.workspace import materialize
 def connected_components(edges: DataFrame) -> DataFrame:
     """Give each ``node`` of the edges (``source``, ``target``) a ``component``, named by a member.
 
-    In each pass, every node joins the luckiest of itself and its neighbours, and the groups become
-    the nodes of the next pass. The graph shrinks by a constant factor each time, so the number of
-    passes is logarithmic, even for long chains. Luck is a hash, so retried tasks agree on it.
+    In each pass, every node picks the luckiest of itself and its neighbours and joins that one's
+    pick. The groups become the nodes of the next pass. The graph shrinks by a constant factor each
+    time, so the number of passes is logarithmic, even for long chains. Luck is a hash, so retried
+    tasks agree on it.
     """
     edges = materialize(edges.select("source", "target"))
     passes = [_leaders(edges, seed=0)]
@@ -34,7 +35,8 @@ def _leaders(edges: DataFrame, seed: int) -> DataFrame:
     luckier = F.expr(f"if(xxhash64(source, {seed}) < xxhash64(target, {seed}), source, target)")
     offers = edges.select(F.explode(F.array("source", "target")).alias("node"), luckier.alias("end"))
     luckiest = F.min_by("end", F.xxhash64("end", F.lit(seed)))
-    return materialize(offers.groupBy("node").agg(luckiest.alias("component")))
+    nearest = offers.groupBy("node").agg(luckiest.alias("component"))
+    return materialize(_follow(nearest, "component", nearest))
 
 
 def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:

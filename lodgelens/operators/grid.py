@@ -8,13 +8,15 @@ use. A point therefore meets a shape at most once, and only if they are near eac
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lodgelens.operators.joins import lookup_join, total_bytes
+from lodgelens.operators.joins import fits_broadcast, lookup_join, total_bytes
 
-CELL = ["_level", "_row", "_column"]
+_CELL = ("_column", "_row", "_level")
 POINTS_PER_SHARD = 2_000
 """A point may meet many shapes, so crowded cells are split sooner than ordinary join keys."""
 
@@ -29,17 +31,27 @@ def grid_join(
 ) -> DataFrame:
     """Pair points with the shapes that cover their cell, agree in ``on`` and pass ``condition``.
 
-    ``covers`` has one row per shape and ``CELL``. ``point_cell`` computes a point's ``_row`` and
-    ``_column`` from ``_level``. A left join gives an unmatched row for each level without a match.
+    ``covers`` has one row per shape and cell, given by ``_level``, ``_row`` and ``_column``.
+    ``point_cell`` computes a point's row and column from the level. A left join gives an unmatched
+    row for each level without a match.
+
+    The levels with the fewest shapes are broadcast, as many as fit. Points are shuffled only for
+    the other levels.
     """
-    size, levels = covers.agg(total_bytes(covers), F.collect_set("_level")).first()
-    placed = points.withColumn("_level", F.explode(F.lit(sorted(levels) or [0])))
-    return lookup_join(
-        placed.withColumns(dict(point_cell)),
-        covers,
-        [*on, *CELL],
-        how,
-        condition=condition,
-        table_bytes=size,
-        rows_per_shard=POINTS_PER_SHARD,
-    ).drop(*CELL)
+    measured = covers.groupBy("_level").agg(total_bytes(covers)).collect()
+    sizes = dict(sorted(measured, key=lambda level: level[::-1])) or {0: 0}
+    n_small = sum(fits_broadcast(covers, size) for size in accumulate(sizes.values()))
+
+    def join_on(levels: list[int]) -> DataFrame:
+        return lookup_join(
+            points.withColumn("_level", F.explode(F.lit(levels))).withColumns(dict(point_cell)),
+            covers if len(levels) == len(sizes) else covers.where(F.col("_level").isin(levels)),
+            [*_CELL, *on],
+            how,
+            condition=condition,
+            table_bytes=sum(sizes[level] for level in levels),
+            rows_per_shard=POINTS_PER_SHARD,
+        ).drop(*_CELL)
+
+    parts = list(sizes)[:n_small], list(sizes)[n_small:]
+    return reduce(DataFrame.unionByName, (join_on(levels) for levels in parts if levels))

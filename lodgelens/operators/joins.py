@@ -41,6 +41,7 @@ def lookup_join(
     *,
     condition: Column | None = None,
     table_bytes: int | None = None,
+    key_counts: DataFrame | None = None,
     rows_per_shard: int | None = None,
 ) -> DataFrame:
     """Join possibly skewed ``rows`` to ``table``: by broadcast if it is small, else salted.
@@ -49,7 +50,8 @@ def lookup_join(
     """
     if fits_broadcast(table, table_bytes):
         return _join(rows, F.broadcast(table), keys, how, condition)
-    return salted_join(rows, table, keys, how, condition=condition, rows_per_shard=rows_per_shard)
+    sharding = {"key_counts": key_counts, "rows_per_shard": rows_per_shard}
+    return salted_join(rows, table, keys, how, condition=condition, **sharding)
 
 
 def salted_join(

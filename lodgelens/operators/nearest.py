@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lodgelens.functions.sphere import POSITION, haversine_km, z_order
-from lodgelens.operators.joins import salted_join, share_answers
+from lodgelens.operators.joins import salted_join, share_answers, spread
 from lodgelens.operators.radius import radius_join
 from lodgelens.operators.ranking import running_total, top_k
 from lodgelens.workspace import materialize
@@ -37,7 +37,8 @@ def nearest_points(
     circles = materialize(_search_circles(origins.select(*POSITION).distinct(), candidates, k))
     centre = list(_CENTRE.values())
     order = [F.round("distance", DISTANCE_DECIMALS), *tie_break]
-    nearest = top_k(radius_join(circles, candidates).drop("radius_km"), centre, order, k)
+    in_reach = radius_join(circles, spread(candidates, *POSITION)).drop("radius_km")
+    nearest = top_k(in_reach, centre, order, k)
     return share_answers(origins.withColumnsRenamed(_CENTRE), nearest, centre).drop(*centre)
 
 

@@ -1,7 +1,8 @@
 """Joining points with the polygon features that hold them or lie nearest.
 
-Points have ``longitude`` and ``latitude``, taken as plane coordinates. Features have a unique,
-orderable ``feature_idx`` and ``coordinates``, nested as polygon, ring, vertex, ``[x, y]``.
+Points have a unique ``id``, and a ``longitude`` and ``latitude`` that are taken as plane
+coordinates. Features have a unique, orderable ``feature_idx`` and ``coordinates``, nested as
+polygon, ring, vertex, ``[x, y]``.
 """
 
 from __future__ import annotations
@@ -32,14 +33,14 @@ _IN_BOX = "longitude BETWEEN _west AND _east AND latitude BETWEEN _south AND _no
 def point_in_polygon_join(
     points: DataFrame, features: DataFrame, rings: Rings = "all"
 ) -> DataFrame:
-    """Pair each of the distinct points with every feature that holds it."""
+    """Pair each point with every feature that holds it."""
     columns = [*points.columns, *_attributes(features)]
     hits = _join_rings(points, _rings(features, rings), "inner")
     if rings == "first":
         return hits.select(*columns)
     # A polygon holds the point if its outline, ring 0, is the last ring that does.
     return (
-        hits.repartition(*points.columns, "feature_idx")
+        hits.repartition("id")
         .groupBy(*columns, "_polygon_no")
         .agg(F.max("_ring_no").alias("_ring_no"))
         .where("_ring_no = 0")
@@ -49,39 +50,35 @@ def point_in_polygon_join(
 
 
 def first_feature(points: DataFrame, features: DataFrame, rings: Rings = "first") -> DataFrame:
-    """Give each of the distinct points the columns of the first feature holding it, or nulls."""
-    attributes = _attributes(features)
+    """Give each point the columns of the first feature that holds it, or nulls."""
     if rings == "first":
         hits = _join_rings(points, _rings(features, rings), "left")
     else:
         hits = point_in_polygon_join(points, features, rings)
         hits = hits.unionByName(points, allowMissingColumns=True)
-    first = F.min_by(F.struct(*attributes), "feature_idx").alias("_first")
-    return hits.groupBy(*points.columns).agg(first).select(*points.columns, "_first.*")
+    own = (F.first(name).alias(name) for name in points.columns if name != "id")
+    return hits.groupBy("id").agg(_first_of(features), *own).select(*points.columns, "_first.*")
 
 
 def nearest_feature(points: DataFrame, features: DataFrame, max_km: float) -> DataFrame:
-    """Pair each of the distinct points with the nearest first outline within ``max_km``.
+    """Pair each point's ``id`` with the feature whose first outline is nearest, up to ``max_km``.
 
     ``distance`` is measured on a flat map centred at the point. Ties go to the first feature.
     Bounding boxes rule out most features before any edges are looked at.
     """
-    x, y, scale = F.col("longitude"), F.col("latitude"), F.col("_km_per_x")
-    per_point = Window.partitionBy(*points.columns)
-    outlines = _rings(features, "first")
+    outlines = materialize(_rings(features, "first"))
+    contenders = materialize(_contenders(points, outlines, max_km))
     edges = outlines.select(*_attributes(features), geometry.edges(F.col("_ring")).alias("_edges"))
-    measured = (
-        lookup_join(materialize(_contenders(points, outlines, max_km)), edges, ["feature_idx"])
-        .withColumn("_km", geometry.outline_distance_km(F.col("_edges"), x, y, scale))
-        .drop("_edges")
-        .withColumn("_km", F.when(F.col("_km") < TIE_KM, 0.0).otherwise(F.col("_km")))
-        .withColumn("distance", F.min("_km").over(per_point))
-    )
+    km = geometry.outline_distance_km(*map(F.col, ("_edges", "longitude", "latitude", "_km_per_x")))
     return (
-        measured.where((F.col("distance") <= max_km) & (F.col("_km") <= F.col("distance") + TIE_KM))
-        .groupBy(*points.columns, "distance")
-        .agg(F.min_by(F.struct(*_attributes(features)), "feature_idx").alias("_nearest"))
-        .select(*points.columns, "_nearest.*", "distance")
+        lookup_join(contenders, edges, ["feature_idx"])
+        .select("id", *_attributes(features), km.alias("_km"))
+        .withColumn("_km", F.when(F.col("_km") < TIE_KM, 0.0).otherwise(F.col("_km")))
+        .withColumn("distance", F.min("_km").over(Window.partitionBy("id")))
+        .where((F.col("distance") <= max_km) & (F.col("_km") <= F.col("distance") + TIE_KM))
+        .groupBy("id", "distance")
+        .agg(_first_of(features))
+        .select("id", "_first.*", "distance")
     )
 
 
@@ -113,7 +110,7 @@ def _contenders(points: DataFrame, outlines: DataFrame, max_km: float) -> DataFr
     return (
         grid_join(scaled, covers, _point_cell(), F.expr(_IN_BOX) & (at_least <= reach_km))
         .select(*scaled.columns, "feature_idx", at_least.alias("_low"), at_most.alias("_high"))
-        .withColumn("_high", F.min("_high").over(Window.partitionBy(*points.columns)))
+        .withColumn("_high", F.min("_high").over(Window.partitionBy("id")))
         .where(F.col("_low") <= F.col("_high") + SLACK)
         .drop("_low", "_high")
     )
@@ -123,6 +120,10 @@ def _attributes(features: DataFrame) -> list[str]:
     return [name for name in features.columns if name != "coordinates"]
 
 
+def _first_of(features: DataFrame) -> Column:
+    return F.min_by(F.struct(*_attributes(features)), "feature_idx").alias("_first")
+
+
 def _rings(features: DataFrame, which: Rings) -> DataFrame:
     """One row per complete ring, with its bounding box."""
     if which == "first":
@@ -146,16 +147,13 @@ def _join_rings(points: DataFrame, rings: DataFrame, how: str) -> DataFrame:
     A ray from a point meets only edges at the point's height, so a cell carries only the edges
     that pass through its row. Rings with many vertices get finer cells.
     """
-
-    def passes_row(edge: Column) -> Column:
-        ends = _cell_of(edge["y1"]), _cell_of(edge["y2"])
-        return F.col("_row").between(F.least(*ends), F.greatest(*ends))
-
     cells_across = F.expr("least(greatest(sqrt(size(_ring)) / 2, 4), 32)")
+    in_row = "filter(_edges, e -> least(e.y1, e.y2) <= _low + _side AND greatest(e.y1, e.y2) >= _low)"
     strips = (
         _by_row(rings.withColumn("_edges", geometry.edges(F.col("_ring"))), cells_across)
-        .withColumn("_edges", F.filter("_edges", passes_row))
-        .drop("_ring")
+        .withColumn("_low", F.expr("_row * _side"))
+        .withColumn("_edges", F.expr(in_row))
+        .drop("_ring", "_low")
     )
     inside = geometry.encloses(F.col("_edges"), F.col("longitude"), F.col("latitude"))
     return grid_join(points, _by_column(strips), _point_cell(), F.expr(_IN_BOX) & inside, how=how)
@@ -167,17 +165,25 @@ def _by_row(boxes: DataFrame, cells_across: Column) -> DataFrame:
     finest, coarsest = map(F.lit, _LEVEL_RANGE)
     level = F.least(F.greatest(F.ceil(F.log(_LEVEL_RATIO, least_cell)), finest), coarsest)
     rows = F.sequence(_cell_of(F.col("_south")), _cell_of(F.col("_north")))
-    return boxes.withColumn("_level", level.cast("int")).withColumn("_row", F.explode(rows))
+    return (
+        boxes.withColumn("_level", level.cast("int"))
+        .withColumn("_side", _cell_side())
+        .withColumn("_row", F.explode(rows))
+    )
 
 
 def _by_column(boxes: DataFrame) -> DataFrame:
     columns = F.sequence(_cell_of(F.col("_west")), _cell_of(F.col("_east")))
-    return boxes.withColumn("_column", F.explode(columns))
+    return boxes.withColumn("_column", F.explode(columns)).drop("_side")
 
 
 def _point_cell() -> dict[str, Column]:
     return {"_row": _cell_of(F.col("latitude")), "_column": _cell_of(F.col("longitude"))}
 
 
+def _cell_side() -> Column:
+    return F.pow(F.lit(_LEVEL_RATIO), "_level")
+
+
 def _cell_of(coordinate: Column) -> Column:
-    return F.floor(coordinate / F.pow(F.lit(_LEVEL_RATIO), "_level"))
+    return F.floor(coordinate / _cell_side())

@@ -25,7 +25,7 @@ from lodgelens.operators.radius import radius_join
 from lodgelens.operators.ranking import top_k
 from lodgelens.workspace import materialize
 
-WITNESSES = 12
+WITNESSES = 32
 """How many positions of a box are tried before it is split."""
 
 

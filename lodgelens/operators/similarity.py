@@ -20,7 +20,7 @@ from lodgelens.operators.joins import lookup_join, salted_join, share_answers
 from lodgelens.operators.ranking import top_k
 from lodgelens.workspace import materialize
 
-_LIST = ["group", "term"]
+_LIST = ["term", "group"]
 _CLASS = ["group", "signature"]
 _PAIR = ["id", "other_id"]
 _LEAD_TERMS = 6
@@ -47,13 +47,14 @@ def most_similar(counts: DataFrame, k: int) -> DataFrame:
             F.max("kinship").alias("kinship"),
         )
     )
-    postings = materialize(
+    entries = (
         weighted.where("df > 1")
         .join(classes.select("id", "norm"), "id")
         .selectExpr("id", *_LIST, "weight / norm AS weight")
     )
+    postings, sizes = _posting_lists(entries)
 
-    between = _exact_cosines(materialize(_contenders(postings, k)), postings)
+    between = _exact_cosines(materialize(_contenders(postings, sizes, k)), postings)
     within = classes.selectExpr("id", "id AS other_id", "kinship AS similarity")
     members = classes.selectExpr("id AS other_id", "members")
     order = [F.desc("similarity"), "other_id"]
@@ -89,89 +90,96 @@ def _profiles(weighted: DataFrame) -> DataFrame:
     )
 
 
-def _contenders(postings: DataFrame, k: int) -> DataFrame:
+def _posting_lists(entries: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Number the terms that a group's documents share, each as one ``list`` of its holders.
+
+    Returns the postings (``id``, ``list``, ``weight``) and each list's ``count`` of them.
+    """
+    shared = entries.groupBy(*_LIST).count().where("count > 1")
+    # The numbers are arbitrary, so they are stored before anything relies on them.
+    lists = materialize(shared.withColumn("list", F.monotonically_increasing_id()))
+    numbered = lookup_join(entries, lists.drop("count"), _LIST, key_counts=lists)
+    return materialize(numbered.select("id", "list", "weight")), lists.select("list", "count")
+
+
+def _contenders(postings: DataFrame, sizes: DataFrame, k: int) -> DataFrame:
     """The pairs of ``id`` and ``other_id`` that the bounds can't rule out."""
-    probes = _with_allowance(_with_champions(postings, k), k).where("weight * peak > allowance")
+    champions = materialize(top_k(postings, ["list"], [F.desc("weight"), "id"], k + 1))
+    probes = _with_allowance(_with_peaks(postings, champions, sizes, k), champions, k)
     tiers = F.sequence(_tier(F.col("peak")), _tier(F.expr("least(allowance / weight, peak)")))
-    holders = postings.select(
-        *_LIST,
-        _tier(F.col("weight")).alias("tier"),
-        F.col("id").alias("other_id"),
-        F.col("weight").alias("other_weight"),
-    )
     contributions = salted_join(
-        holders,
-        probes.withColumn("tier", F.explode(tiers)),
-        [*_LIST, "tier"],
+        _as_others(postings).withColumn("tier", _tier(F.col("other_weight"))),
+        probes.where("weight * peak > allowance").withColumn("tier", F.explode(tiers)),
+        ["list", "tier"],
         condition=F.expr("id <> other_id AND weight * other_weight > allowance"),
     )
-    bounds = (
+    return (
         contributions.groupBy(*_PAIR)
         .agg(
-            F.expr("sum(weight * other_weight) AS at_least"),
-            F.expr("max(hidden) - sum(allowance) AS hidden"),
+            F.expr("sum(weight * other_weight - allowance) + max(hidden) AS at_most"),
             F.max("floor").alias("floor"),
         )
-        .where(F.expr("at_least + hidden") >= F.col("floor") * (1 - _TOLERANCE))
+        .where(F.col("at_most") >= F.col("floor") * (1 - _TOLERANCE))
+        .select(*_PAIR)
     )
-    return bounds.select(*_PAIR)
 
 
-def _with_champions(postings: DataFrame, k: int) -> DataFrame:
-    """Add each term's heaviest other holders in the group, and their greatest weight ``peak``."""
-    lists = (
-        top_k(postings, _LIST, [F.desc("weight"), "id"], k + 1)
-        .groupBy(*_LIST)
-        .agg(F.sort_array(F.collect_list(F.struct("weight", "id")), asc=False).alias("champions"))
-        .where("size(champions) > 1")
+def _with_peaks(postings: DataFrame, champions: DataFrame, sizes: DataFrame, k: int) -> DataFrame:
+    """Add the ``peak`` weight of the list's other holders, and whether there are ``k`` of them."""
+    heads = champions.groupBy("list").agg(
+        F.max("weight").alias("best"),
+        F.expr("max(weight) FILTER (WHERE rank = 2) AS second"),
+        (F.count("*") > k).alias("is_long"),
+    )
+    return materialize(
+        lookup_join(postings, heads, ["list"], key_counts=sizes).selectExpr(
+            "id", "list", "weight", "if(weight = best, second, best) AS peak", "is_long"
+        )
     )
-    peak = F.expr("champions[if(champions[0].id = id, 1, 0)].weight")
-    return materialize(salted_join(postings, lists, _LIST).withColumn("peak", peak))
 
 
-def _with_allowance(postings: DataFrame, k: int) -> DataFrame:
+def _with_allowance(postings: DataFrame, champions: DataFrame, k: int) -> DataFrame:
     """Add the document's ``floor``, the ``allowance`` per term and the most that stays ``hidden``."""
-    # Terms with a full list of champions lead separately, as they are sure to name k partners.
-    leads = top_k(
-        postings.withColumn("is_full", F.size("champions") > k).repartition("id"),
-        ["id", "is_full"],
-        [F.expr("weight * peak").desc(), "term"],
-        _LEAD_TERMS,
-    )
+    # Long lists lead separately from short ones, as they are sure to name k partners.
+    promise = [F.expr("weight * peak").desc(), "list"]
+    leads = materialize(top_k(postings, ["id", "is_long"], promise, _LEAD_TERMS))
     floors = (
-        leads.select("id", "weight", F.explode("champions").alias("champion"))
-        .where("champion.id <> id")
-        .groupBy("id", F.col("champion.id").alias("other_id"))
-        .agg(F.expr("sum(weight * champion.weight) AS floor"))
+        salted_join(leads.select("id", "list", "weight"), _as_others(champions), ["list"])
+        .where("id <> other_id")
+        .repartition("id")
+        .groupBy(*_PAIR)
+        .agg(F.expr("sum(weight * other_weight) AS floor"))
         .transform(top_k, ["id"], [F.desc("floor")], k)
         .where(F.col("rank") == k)
         .select("id", "floor")
     )
     document = Window.partitionBy("id")
     return (
-        postings.drop("champions")
-        .join(floors, "id", "left")
+        postings.join(floors, "id", "left")
         .fillna({"floor": 0.0})
         .withColumn("allowance", F.col("floor") * _ALLOWED_SHARE / F.count("*").over(document))
         .withColumn("hidden", F.expr("sum(least(allowance, weight * peak))").over(document))
     )
 
 
+def _as_others(postings: DataFrame) -> DataFrame:
+    return postings.selectExpr("list", "id AS other_id", "weight AS other_weight")
+
+
 def _tier(weight: Column) -> Column:
     """Sorts weights from 1 down to 0 into tiers, so that a search meets only the heavy holders."""
     return F.least(F.floor(-F.log(8.0, weight)), F.lit(12))
 
 
 def _exact_cosines(pairs: DataFrame, postings: DataFrame) -> DataFrame:
-    vectors = materialize(
-        postings.groupBy("id").agg(F.collect_list(F.struct("term", "weight")).alias("vector"))
-    )
-    cosine = F.expr("""aggregate(
-        array_intersect(map_keys(mine), map_keys(theirs)), 0D,
-        (total, term) -> total + mine[term] * theirs[term])""")
+    gathered = postings.groupBy("id").agg(F.collect_list(F.struct("list", "weight")).alias("all"))
+    vectors = materialize(gathered.selectExpr("id", "all.list AS lists", "all.weight AS weights"))
+    product = F.expr("""weights[array_position(lists, list) - 1]
+                        * other_weights[array_position(other_lists, list) - 1]""")
     return (
-        lookup_join(pairs, vectors.toDF("other_id", "other_vector"), ["other_id"])
+        salted_join(pairs, vectors.toDF("other_id", "other_lists", "other_weights"), ["other_id"])
         .join(vectors, "id")
-        .selectExpr(*_PAIR, "map_from_entries(vector) mine", "map_from_entries(other_vector) theirs")
-        .select(*_PAIR, F.least(cosine, F.lit(1.0)).alias("similarity"))
+        .withColumn("list", F.explode(F.array_intersect("lists", "other_lists")))
+        .groupBy(*_PAIR)
+        .agg(F.least(F.sum(product), F.lit(1.0)).alias("similarity"))
     )

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lodgelens.functions.text import terms
-from lodgelens.operators.joins import fits_broadcast, null_safe_join, salted_join
+from lodgelens.operators.joins import lookup_join, null_safe_join, spread
 from lodgelens.operators.ranking import top_k
 from lodgelens.workspace import materialize
 
@@ -27,8 +27,9 @@ class Vocabulary:
 
     @classmethod
     def of(cls, documents: DataFrame, text: str) -> Vocabulary:
-        """Count a corpus with one document per row. Documents without terms count in ``N``."""
-        return cls(materialize(document_frequency(documents, text)), documents.count())
+        """Count a corpus with one document per ``id``. Documents without terms count in ``N``."""
+        frequencies = document_frequency(spread(documents.select("id", text), "id"), text)
+        return cls(materialize(frequencies), documents.count())
 
     def attach(self, counts: DataFrame) -> DataFrame:
         """Add ``df`` to rows with a ``term``.
@@ -36,10 +37,8 @@ class Vocabulary:
         The commonest terms occur in nearly every document. Their ``df`` tells how finely to salt
         them when the vocabulary is too large to broadcast.
         """
-        if fits_broadcast(self.frequencies):
-            return counts.join(F.broadcast(self.frequencies), "term")
         sizes = self.frequencies.select("term", F.col("df").alias("count"))
-        return salted_join(counts, self.frequencies, ["term"], key_counts=sizes)
+        return lookup_join(counts, self.frequencies, ["term"], key_counts=sizes)
 
     def idf(self) -> Column:
         """``N / df``, for rows that have a ``df``."""

@@ -36,7 +36,7 @@ def similar_descriptions(listings: DataFrame, k: int = 5) -> DataFrame:
     """Each listing's ``k`` most similarly described listings in its city."""
     documents = spread(listings.select("id", "city", "description"), "id")
     counts = term_counts(with_city(documents), ["id", "city"], "description")
-    counts = Vocabulary.of(documents, "description").attach(counts)
+    counts = Vocabulary.of(listings, "description").attach(counts)
     return most_similar(counts.withColumnRenamed("city", "group"), k)
 
 

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lodgelens.functions.amenities import count_common, match_forms
+from lodgelens.functions.amenities import count_common, match_fingerprints
 from lodgelens.functions.sphere import POSITION
 from lodgelens.operators.joins import share_answers, spread
 from lodgelens.operators.radius import radius_join
@@ -84,8 +84,11 @@ def _ranked(
     arrivals = materialize(arrivals.withColumnRenamed("listing_id", "id"))
 
     details = ("id", "name", "room_type", "price", "minimum_nights", "amenities", *POSITION)
-    offers = spread(listings.select(*details), "id").join(arrivals, "id")
-    offers = offers.withColumn("amenities", match_forms(F.col("amenities")))
+    offers = (
+        spread(listings.select(*details), "id")
+        .withColumn("amenities", match_fingerprints(F.col("amenities")))
+        .join(arrivals, "id")
+    )
     questions = asked.groupBy(*_QUESTION).agg(F.max("n").alias("most"))
     questions = materialize(_anchored(questions, listings).withColumn("block", block_of("date")))
 
@@ -111,7 +114,7 @@ def _anchored(searches: DataFrame, listings: DataFrame) -> DataFrame:
     return (
         searches.join(anchors, "anchor_id")
         .withColumn("price_cap", F.expr("price * (1 + price_pct / 100)"))
-        .withColumn("wanted", match_forms(F.col("amenities")))
+        .withColumn("wanted", match_fingerprints(F.col("amenities")))
         .drop("price", "amenities")
     )
 

@@ -60,18 +60,20 @@ def unavailable_rows(calendar: DataFrame) -> DataFrame:
 
 def free_runs(calendar: DataFrame) -> DataFrame:
     """Each listing's longest spans of consecutive free days; both ends are inclusive."""
-    position = F.row_number().over(Window.partitionBy("listing_id").orderBy("date"))
-    # Within a run, dates and positions rise in step, so their difference names the run.
+    ends = (
+        _free_masks(calendar)
+        .withColumns({"eve_free": _days_later("free", -1), "next_free": _days_later("free", 1)})
+        .selectExpr("listing_id", "block", "free & ~eve_free AS firsts", "free & ~next_free AS lasts")
+        .withColumn("ends", F.expr("firsts | lasts"))
+    )
+    next_end = F.lead("date").over(Window.partitionBy("listing_id").orderBy("date"))
     return (
-        _free_days(calendar)
-        .withColumn("run", F.unix_date("date") - position)
-        .groupBy("listing_id", "run")
-        .agg(
-            F.min("date").alias("first_date"),
-            F.max("date").alias("last_date"),
-            F.count("*").cast("int").alias("nights"),
+        each_date(ends, "ends")
+        .withColumn("last_date", F.when(includes("lasts", "date"), F.col("date")).otherwise(next_end))
+        .where(includes("firsts", "date"))
+        .selectExpr(
+            "listing_id", "date AS first_date", "last_date", "datediff(last_date, date) + 1 AS nights"
         )
-        .drop("run")
     )
 
 
@@ -79,18 +81,29 @@ def arrival_masks(calendar: DataFrame, nights: int) -> DataFrame:
     """Per listing and block, the ``arrivals``: days that begin ``nights`` free days in a row."""
     if nights < 1:
         raise ValueError(f"A stay lasts at least one night, not {nights}.")
-    if nights == 1:
-        days = calendar.where(F.col("available") == FREE)
-    else:
-        last = F.lead("date", nights - 1).over(Window.partitionBy("listing_id").orderBy("date"))
-        days = _free_days(calendar).withColumn("span", F.datediff(last, "date") + 1)
-        days = days.where(F.col("span") == nights)
-    return days.groupBy("listing_id", block_of("date").alias("block")).agg(
-        F.bit_or(bit_of("date")).alias("arrivals")
+    masks = _free_masks(calendar).withColumnRenamed("free", "arrivals")
+    covered = 1
+    while covered < nights:
+        # Two stays that touch or overlap make a longer one.
+        step = min(covered, nights - covered, 63)
+        masks = masks.withColumn("arrivals", masks.arrivals.bitwiseAND(_days_later("arrivals", step)))
+        covered += step
+    return masks.where("arrivals <> 0")
+
+
+def _free_masks(calendar: DataFrame) -> DataFrame:
+    return (
+        calendar.where(F.col("available") == FREE)
+        .groupBy("listing_id", block_of("date").alias("block"))
+        .agg(F.bit_or(bit_of("date")).alias("free"))
     )
 
 
-def _free_days(calendar: DataFrame) -> DataFrame:
-    """One row per listing and free date, partitioned by listing while the days are still packed."""
-    masks = day_masks(calendar.where(F.col("available") == FREE))
-    return each_date(masks.repartition("listing_id"), "free").select("listing_id", "date")
+def _days_later(mask: str, days: int) -> Column:
+    """For each day of a block, the mask's bit up to 63 days later, or earlier if negative."""
+    in_time = Window.partitionBy("listing_id").orderBy("block")
+    side = 1 if days > 0 else -1
+    is_adjacent = F.lead("block", side).over(in_time) == F.col("block") + side
+    beside = F.when(is_adjacent, F.lead(mask, side).over(in_time)).otherwise(0)
+    earlier, later = (F.col(mask), beside) if days > 0 else (beside, F.col(mask))
+    return F.shiftrightunsigned(earlier, days % 64).bitwiseOR(F.shiftleft(later, -days % 64))

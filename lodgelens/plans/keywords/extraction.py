@@ -32,7 +32,7 @@ def listing_keywords(
     documents = descriptions(listings)
     targets = documents if ids is None else documents.where(F.col("id").isin(*ids))
     counts = term_counts(targets, ["id"], "description")
-    return keywords(counts, ["id"], Vocabulary.of(documents, "description"), k)
+    return keywords(counts, ["id"], Vocabulary.of(listings, "description"), k)
 
 
 def group_keywords(
@@ -50,7 +50,7 @@ def group_keywords(
     elif mode != "concat":
         raise ValueError(f"mode must be 'concat' or 'first', not {mode!r}.")
     counts = pooled_term_counts(documents.join(members.hint("merge"), "id"), keys, "description")
-    return keywords(counts, keys, Vocabulary.of(documents, "description"), k)
+    return keywords(counts, keys, Vocabulary.of(listings, "description"), k)
 
 
 def wrongly_flagged(requests: DataFrame) -> DataFrame:

@@ -37,7 +37,7 @@ def term_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
     """The vocabulary of all descriptions, with each term's document frequency and its inverse."""
-    vocabulary = Vocabulary.of(descriptions(read_table(spark, data_dir, "listings")), "description")
+    vocabulary = Vocabulary.of(read_table(spark, data_dir, "listings"), "description")
     return vocabulary.frequencies.withColumn("idf", vocabulary.idf())
 
 

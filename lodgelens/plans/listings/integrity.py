@@ -1,42 +1,63 @@
-"""Orphans, repeats and conflicts in the tables that refer to listings."""
+"""Counts that show how far a table that refers to listings would distort joins and sums.
 
-from __future__ import annotations
+Of its ``n_rows`` rows, ``n_orphans`` name an unknown listing and ``n_repeats`` copy another row.
+``n_conflicts`` natural keys have differing rows, and ``n_uncovered`` listings have no row.
+"""
 
-from collections.abc import Sequence
+from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from lodgelens.plans.availability.days import bit_of, block_of
 
-def integrity(
-    rows: DataFrame, listings: DataFrame, listing_key: str, natural_key: Sequence[str]
-) -> DataFrame:
-    """One row of counts that show how far a table would distort joins and sums.
+_COUNTS = ("n_rows", "n_orphans", "n_repeats", "n_conflicts", "n_uncovered")
 
-    ``n_orphans`` rows name an unknown listing, ``n_repeats`` rows copy another, ``n_conflicts``
-    natural keys have differing rows, and ``n_uncovered`` listings have no row. The table is
-    shuffled once, to count its copies; everything else follows from those counts.
-    """
-    variants = rows.groupBy(*rows.columns).agg(F.count("*").alias("_copies"))
-    per_key = variants.groupBy(*natural_key).agg(
-        F.sum("_copies").alias("_rows"), F.count("*").alias("_variants")
-    )
-    repeats = per_key.selectExpr(
-        "sum(_rows) AS n_rows",
-        "sum(_rows - _variants) AS n_repeats",
-        "count_if(_variants > 1) AS n_conflicts",
+
+def integrity(rows: DataFrame, listings: DataFrame, listing_key: str, natural_key: str) -> DataFrame:
+    """The counts for any table."""
+    variants = rows.groupBy(*rows.columns).agg(F.count("*").alias("n_rows"))
+    # A conflict is booked on just one of the listings that its rows name.
+    per_key = variants.groupBy(F.col(natural_key).alias("_key")).agg(
+        F.min(listing_key).alias("id"),
+        F.expr("sum(n_rows - 1) AS n_repeats"),
+        F.expr("int(count(*) > 1) AS n_conflicts"),
     )
-    mentions = variants.select(F.col(listing_key).alias("id"), "_copies").unionByName(
-        listings.select("id", F.lit(True).alias("_known")), allowMissingColumns=True
+    flawed = per_key.where("n_repeats + n_conflicts > 0").drop("_key")
+    mentions = variants.select(F.col(listing_key).alias("id"), "n_rows")
+    return _totals(mentions.unionByName(flawed, allowMissingColumns=True), listings)
+
+
+def calendar_integrity(calendar: DataFrame, listings: DataFrame) -> DataFrame:
+    """The counts for the calendar, from one mask of days per listing, block and flag."""
+    masks = calendar.groupBy("listing_id", block_of("date").alias("block"), "available").agg(
+        F.count("*").alias("n_rows"), F.bit_or(bit_of("date")).alias("days")
     )
-    per_listing = mentions.groupBy("id").agg(
-        F.sum("_copies").alias("_rows"), F.max("_known").alias("_known")
+    other_flags = (
+        Window.partitionBy("listing_id", "block")
+        .orderBy("available")
+        .rowsBetween(Window.unboundedPreceding, -1)
     )
-    links = per_listing.selectExpr(
-        "sum(_rows) FILTER (WHERE _known IS NULL) AS n_orphans",
-        "count_if(_rows IS NULL) AS n_uncovered",
+    per_block = (
+        masks.withColumn("claimed", F.bit_or("days").over(other_flags))
+        .groupBy(F.col("listing_id").alias("id"), "block")
+        .agg(
+            F.sum("n_rows").alias("n_rows"),
+            F.expr("sum(n_rows - bit_count(days)) AS n_repeats"),
+            F.expr("bit_count(bit_or(days & claimed)) AS n_conflicts"),
+        )
     )
-    counts = ("n_rows", "n_orphans", "n_repeats", "n_conflicts", "n_uncovered")
-    return repeats.unionByName(links, allowMissingColumns=True).agg(
-        *(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in counts)
+    return _totals(per_block.drop("block"), listings)
+
+
+def _totals(tallies: DataFrame, listings: DataFrame) -> DataFrame:
+    """Sum up partial counts of rows, repeats and conflicts, each under a listing's ``id``."""
+    known = listings.select("id", F.lit(True).alias("known"))
+    sums = (F.sum(name).alias(name) for name in ("n_rows", "n_repeats", "n_conflicts"))
+    return (
+        tallies.unionByName(known, allowMissingColumns=True)
+        .groupBy("id")
+        .agg(F.max("known").alias("known"), *sums)
+        .selectExpr("*", "if(known, 0, n_rows) AS n_orphans", "int(n_rows IS NULL) AS n_uncovered")
+        .agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in _COUNTS))
     )

@@ -11,7 +11,7 @@ from lodgelens.operators import profiling
 from lodgelens.operators.sampling import sample_with_replacement
 from lodgelens.plans.listings import cleaning
 from lodgelens.plans.listings.cleaning import PROFILED_COLUMNS, SUMMARIZED_COLUMNS, read_listings
-from lodgelens.plans.listings.integrity import integrity
+from lodgelens.plans.listings.integrity import calendar_integrity, integrity
 from lodgelens.sources.tables import read_table
 
 VIEW_NAME = "cleaned_listings"
@@ -78,9 +78,9 @@ def table_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
     reviews = read_table(spark, data_dir, "reviews")
     reviews = reviews.withColumn("comments", F.unhex(F.sha2("comments", 256)))
     checks = {
-        "calendar": integrity(calendar, listings, "listing_id", ["listing_id", "date"]),
-        "reviews": integrity(reviews, listings, "listing_id", ["id"]),
-        "neighbourhood_labels": integrity(labels, listings, "id", ["id"]),
+        "calendar": calendar_integrity(calendar, listings),
+        "reviews": integrity(reviews, listings, "listing_id", "id"),
+        "neighbourhood_labels": integrity(labels, listings, "id", "id"),
     }
     named = (row.select(F.lit(name).alias("table_name"), "*") for name, row in checks.items())
     return reduce(DataFrame.unionByName, named)

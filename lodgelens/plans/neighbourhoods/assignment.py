@@ -49,8 +49,7 @@ def nearest_neighbourhood(listings: DataFrame, boundaries: DataFrame, max_km: fl
     points = listings.where(is_located()).select("id", *POSITION)
     placed = first_feature(points, shapes.drop("neighbourhood"))
     outside = materialize(placed.where(F.col("feature_idx").isNull()).select(*points.columns))
-    nearest = nearest_feature(outside, shapes, max_km).drop(*POSITION)
-    return outside.select("id").join(nearest, "id", "left")
+    return outside.select("id").join(nearest_feature(outside, shapes, max_km), "id", "left")
 
 
 def revision_moves(listings: DataFrame, boundaries: DataFrame, revised: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from lodgelens.functions.sphere import POSITION
 from lodgelens.operators import polygons
+from lodgelens.operators.joins import spread
 from lodgelens.plans.listings.cleaning import read_listings
 from lodgelens.plans.neighbourhoods import assignment, labels, supply
 from lodgelens.plans.neighbourhoods.assignment import read_assignments
@@ -41,7 +42,8 @@ def nearest_neighbourhood(spark: SparkSession, data_dir: str, max_km: float = 5.
 
 def boundary_revision_moves(spark: SparkSession, data_dir: str) -> DataFrame:
     """The listings that a revised edition of the boundaries, in GeoJSON, puts elsewhere."""
-    features = polygon_features(parse_features(read_table(spark, data_dir, "boundary_files")))
+    files = spread(read_table(spark, data_dir, "boundary_files"), "file_name")
+    features = polygon_features(parse_features(files))
     # Only the order of the features matters here, so they needn't be numbered.
     revised = materialize(features).withColumn("feature_idx", F.struct("file_name", "feature_no"))
     boundaries = read_table(spark, data_dir, "boundaries")

@@ -23,8 +23,12 @@ from lodgelens.workspace import materialize
 def write_delivery_report(tables: Mapping[str, DataFrame], output_dir: str) -> DataFrame:
     """Write the ``assignments`` and the ``summary`` per city of loaded tables; return the summary."""
     listings = tables["listings"]
-    points = listings.groupBy("id", "city", *POSITION).agg(F.count("*").alias("copies"))
-    placed = materialize(assign_neighbourhoods(points, tables["boundaries"], ["city", "copies"]))
+    # Rows of one listing may differ, so each distinct row is placed under an id of its own.
+    variant = F.struct("id", "city", *POSITION).alias("id")
+    points = listings.groupBy(variant).agg(F.count("*").alias("copies"))
+    points = points.select("id", "copies", "id.latitude", "id.longitude")
+    placed = assign_neighbourhoods(points, tables["boundaries"], ["copies"])
+    placed = materialize(placed.select("id.id", "neighbourhood", "id.city", "copies"))
     each_copy = placed.withColumn("copies", F.explode(F.sequence(F.lit(1), "copies")))
     write_tsv(each_copy.drop("copies"), output_dir, "assignments")
 

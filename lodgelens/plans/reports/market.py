@@ -19,9 +19,11 @@ from lodgelens.plans.market import cities, guests, hosts
 from lodgelens.plans.neighbourhoods.assignment import assign_neighbourhoods
 from lodgelens.plans.neighbourhoods.labels import label_agreement, missing_labels
 from lodgelens.sources.tables import table_path, write_table
-from lodgelens.sources.tsv import read_tsv, write_tsv
+from lodgelens.sources.tsv import export, read_tsv, write_tsv
 from lodgelens.workspace import materialize
 
+Sections = Mapping[str, Callable[[], DataFrame]]
+
 EXPORTED_SECTIONS = ("amenities", "price_map")
 """Besides the assignments, these sections are also written as tab-separated files."""
 
@@ -34,32 +36,18 @@ def write_market_report(
     ``tables`` has the raw listings, calendar, reviews, boundaries and neighbourhood labels.
     """
     listings = materialize(clean_listings(tables["listings"]).drop("name", "description"))
-    calendar, reviews = tables["calendar"], tables["reviews"]
-    labels = tables["neighbourhood_labels"]
-    placed = _place_through_files(listings, tables["boundaries"], output_dir)
-    sections = {
-        "top_hosts_by_income": partial(hosts.top_hosts_by_income, listings, calendar),
-        "top_guests_by_bookings": partial(guests.top_guests_by_bookings, listings, reviews),
-        "top_spenders": partial(guests.top_spenders, listings, reviews),
+    spark, labels = listings.sparkSession, tables["neighbourhood_labels"]
+    statistics = _statistics(listings, tables["calendar"], tables["reviews"], map_city)
+    placing = partial(_place_through_files, listings, tables["boundaries"], output_dir)
+    written = run_together(spark, {"placed": placing, **_writers(statistics, output_dir)})
+    placed = written["placed"]
+    by_neighbourhood = {
         "label_agreement": partial(label_agreement, placed, labels),
         "missing_labels": partial(missing_labels, placed, labels),
         "amenities": partial(neighbourhood_amenities, placed),
-        "price_map": partial(price_map_points, listings, map_city),
-        "distinct_counts": partial(profiling.distinct_counts, listings, PROFILED_COLUMNS),
-        "numeric_summary": partial(profiling.numeric_summary, listings, SUMMARIZED_COLUMNS),
-        "listings_per_city": partial(cities.listings_per_city, listings),
-        "avg_price_by_city": partial(cities.avg_price_by_city, listings),
-        "avg_price_by_room_type": partial(cities.avg_price_by_room_type, listings),
-        "avg_reviews_by_city": partial(cities.avg_reviews_by_city, listings),
-        "nights_booked": partial(cities.nights_booked, listings),
-        "annual_spend": partial(cities.annual_spend, listings),
-        "avg_listings_per_host": partial(hosts.avg_listings_per_host, listings),
-        "multi_listing_host_share": partial(hosts.multi_listing_host_share, listings),
     }
-    written = run_together(
-        listings.sparkSession,
-        {name: partial(_write_section, name, rows, output_dir) for name, rows in sections.items()},
-    )
+    written |= run_together(spark, _writers(by_neighbourhood, output_dir))
+
     totals = placed.groupBy("city").agg(
         F.count("*").alias("n_listings"),
         F.avg("price").alias("avg_price"),
@@ -91,6 +79,28 @@ def write_summary(summary: DataFrame, last_columns: list[str], output_dir: str)
     return write_table(ordered, table_path(output_dir, "summary"))
 
 
+def _statistics(
+    listings: DataFrame, calendar: DataFrame, reviews: DataFrame, map_city: str
+) -> Sections:
+    """The sections that don't depend on neighbourhoods, the slowest first."""
+    return {
+        "top_hosts_by_income": partial(hosts.top_hosts_by_income, listings, calendar),
+        "top_guests_by_bookings": partial(guests.top_guests_by_bookings, listings, reviews),
+        "top_spenders": partial(guests.top_spenders, listings, reviews),
+        "price_map": partial(price_map_points, listings, map_city),
+        "distinct_counts": partial(profiling.distinct_counts, listings, PROFILED_COLUMNS),
+        "numeric_summary": partial(profiling.numeric_summary, listings, SUMMARIZED_COLUMNS),
+        "listings_per_city": partial(cities.listings_per_city, listings),
+        "avg_price_by_city": partial(cities.avg_price_by_city, listings),
+        "avg_price_by_room_type": partial(cities.avg_price_by_room_type, listings),
+        "avg_reviews_by_city": partial(cities.avg_reviews_by_city, listings),
+        "nights_booked": partial(cities.nights_booked, listings),
+        "annual_spend": partial(cities.annual_spend, listings),
+        "avg_listings_per_host": partial(hosts.avg_listings_per_host, listings),
+        "multi_listing_host_share": partial(hosts.multi_listing_host_share, listings),
+    }
+
+
 def _place_through_files(listings: DataFrame, boundaries: DataFrame, output_dir: str) -> DataFrame:
     """Write the assignments, and give the listings their neighbourhoods as read back from there.
 
@@ -103,8 +113,13 @@ def _place_through_files(listings: DataFrame, boundaries: DataFrame, output_dir:
     return materialize(facts.join(delivered.unionByName(set_aside.select(*columns)), "id"))
 
 
-def _write_section(name: str, section: Callable[[], DataFrame], output_dir: str) -> DataFrame:
-    stored = write_table(section(), table_path(output_dir, name))
-    if name in EXPORTED_SECTIONS:
-        write_tsv(stored, output_dir, name)
-    return stored
+def _writers(sections: Sections, output_dir: str) -> Sections:
+    """For each section, a step that computes and writes it, and returns it as stored."""
+
+    def write(name: str) -> DataFrame:
+        rows = sections[name]()
+        if name in EXPORTED_SECTIONS:
+            return export(rows, output_dir, name)
+        return write_table(rows, table_path(output_dir, name))
+
+    return {name: partial(write, name) for name in sections}

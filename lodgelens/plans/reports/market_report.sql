@@ -7,9 +7,17 @@ WITH totals AS (
            count(*) FILTER (neighbourhood <> '') AS n_assigned
     FROM clean_listings l JOIN assign_neighbourhoods USING (id)
     GROUP BY l.city)
-SELECT t.* EXCLUDE (n_assigned), host_id AS top_host_id, income AS top_host_income,
-       reviewer_id AS top_guest_id, bookings AS top_guest_bookings, n_assigned, agreement
-FROM totals t
-LEFT JOIN top_hosts_by_income h ON h.city = t.city AND h.rank = 1
-LEFT JOIN top_guests_by_bookings g ON g.city = t.city AND g.rank = 1
-LEFT JOIN label_agreement a ON a.city = t.city
+SELECT city, any_value(COLUMNS(* EXCLUDE (city)))
+FROM (
+    SELECT * EXCLUDE (n_assigned) FROM totals
+    UNION ALL BY NAME
+    SELECT city, host_id AS top_host_id, income AS top_host_income
+    FROM top_hosts_by_income WHERE rank = 1
+    UNION ALL BY NAME
+    SELECT city, reviewer_id AS top_guest_id, bookings AS top_guest_bookings
+    FROM top_guests_by_bookings WHERE rank = 1
+    UNION ALL BY NAME
+    SELECT city, n_assigned FROM totals
+    UNION ALL BY NAME
+    SELECT city, agreement FROM label_agreement WHERE n_predicted > 0)
+GROUP BY city

@@ -16,6 +16,8 @@ SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
     # Recording the Python call site of every column expression makes plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Jobs that iterate or stream run the same few hundred generated classes again and again.
+    "spark.sql.codegen.cache.maxEntries": "4000",
 }
 
 
@@ -27,4 +29,6 @@ def build_session(
     if local_cores is not None:
         builder = builder.master(f"local[{local_cores}]")
         builder = builder.config("spark.sql.shuffle.partitions", local_cores)
+        # Lets the row groups of a file of a few megabytes go to different cores.
+        builder = builder.config("spark.sql.files.openCostInBytes", "64k")
     return builder.config(map={**SETTINGS, **(settings or {})}).getOrCreate()

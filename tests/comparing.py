@@ -7,6 +7,10 @@ from pathlib import Path
 
 import duckdb
 
+from lodgelens.definitions import Definitions
+
+DEFINITIONS = Definitions()
+
 _SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_ntz"}
 
 
@@ -19,6 +23,12 @@ def connect(data_dir):
     return connection
 
 
+def query(data_dir, statement):
+    """The rows that a statement gives on a data folder."""
+    with connect(data_dir) as connection:
+        return connection.sql(statement).fetchall()
+
+
 def rows_of(frame):
     """A DataFrame's rows as tuples, in a fixed order."""
     return sorted(map(tuple, frame.collect()), key=_order)

@@ -2,26 +2,21 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
-from typing import TypeVar
+from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-Result = TypeVar("Result")
-
 MAX_PARALLEL_ACTIONS = 6
 
 
-def run_together(
-    spark: SparkSession, steps: Mapping[str, Callable[[], Result]]
-) -> dict[str, Result]:
-    """Run the steps in threads that share the caller's job group, and return each one's result."""
+def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
+    """Run the steps in threads that share the caller's job group, and return their results."""
     with ThreadPoolExecutor(MAX_PARALLEL_ACTIONS) as pool:
-        running = {
-            name: pool.submit(copy_context().run, inheritable_thread_target(spark)(step))
-            for name, step in steps.items()
-        }
-        return {name: future.result() for name, future in running.items()}
+        running = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(step)) for step in steps
+        ]
+        return [future.result() for future in running]

@@ -62,17 +62,17 @@ def _proposals(large: DataFrame, k: int) -> DataFrame:
 
 def _large_basket_counts(pairs: DataFrame, large: DataFrame) -> DataFrame:
     """One row per pair and shared large basket, found from whichever item has fewer of them."""
-    pairs = materialize(pairs)
     degrees = materialize(large.groupBy("item").count())
     for end in _PAIR:
-        pairs = lookup_join(pairs, degrees.toDF(end, f"{end}_degree"), [end])
-    oriented = pairs.selectExpr(
-        *_PAIR,
-        "if(item_degree <= other_degree, item, other) AS rarer",
-        "if(item_degree <= other_degree, other, item) AS commoner",
+        pairs = lookup_join(materialize(pairs), degrees.toDF(end, f"{end}_degree"), [end])
+    oriented = materialize(
+        pairs.selectExpr(
+            *_PAIR,
+            "if(item_degree <= other_degree, item, other) AS rarer",
+            "if(item_degree <= other_degree, other, item) AS commoner",
+        )
     )
-    tried = lookup_join(oriented, large.selectExpr("item AS rarer", "basket"), ["rarer"])
-    confirmed = lookup_join(
-        tried, large.selectExpr("item AS commoner", "basket"), ["commoner", "basket"], "semi"
-    )
-    return confirmed.select(*_PAIR, F.lit(1).alias("shared"))
+    links = large.select("item", "basket")
+    tried = lookup_join(oriented, links.toDF("rarer", "basket"), ["rarer"])
+    found = lookup_join(tried, links.toDF("commoner", "basket"), ["commoner", "basket"], "semi")
+    return found.select(*_PAIR, F.lit(1).alias("shared"))

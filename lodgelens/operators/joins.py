@@ -33,6 +33,11 @@ def fits_broadcast(table: DataFrame, size_bytes: int | None = None) -> bool:
     return size_bytes <= BROADCAST_LIMIT_BYTES
 
 
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """Settle by measured size, not Spark's estimate, how a join without hot keys is done."""
+    return F.broadcast(table) if fits_broadcast(table) else table.hint("merge")
+
+
 def lookup_join(
     rows: DataFrame,
     table: DataFrame,

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from lodgelens.functions import sphere
 from lodgelens.functions.sphere import POSITION, SLACK
-from lodgelens.operators.joins import share_answers
+from lodgelens.operators.joins import share_answers, spread
 from lodgelens.operators.radius import radius_join
 from lodgelens.operators.ranking import running_total
 from lodgelens.workspace import materialize
@@ -32,7 +32,7 @@ def peer_medians(points: DataFrame, value: str, radius_km: float, same: Sequence
         )
     )
     sites = materialize(_patched_sites(offers, radius_km, same))
-    reach = _patch_reach(sites, offers.drop("id"), radius_km, same)
+    reach = _patch_reach(sites, spread(offers, "id"), radius_km, same)
     middles = _middle_values(_site_histograms(sites, reach, radius_km))
     per_site = middles.join(sites.select("_site", *same, *POSITION), "_site")
 

@@ -39,7 +39,7 @@ def bipartite_pagerank(
 
 
 class _Side:
-    """The links as seen from one side, partitioned once so that only scores move afterwards.
+    """The links as seen from one side, sorted once so that only scores move afterwards.
 
     If the side has a hub, its links are split into shards that each get a copy of its score.
     """
@@ -56,11 +56,11 @@ class _Side:
             shard = F.pmod(F.xxhash64("neighbour"), F.coalesce(self._shards, F.lit(1)))
             edges = joins.lookup_join(edges, hubs, ["node"], "left")
             edges = edges.select("node", "neighbour", shard.alias("shard"))
-        self.edges = edges.repartition(*self._keys).persist()
+        self.edges = edges.repartition(*self._keys).sortWithinPartitions(*self._keys).persist()
 
     def send(self, scores: DataFrame) -> DataFrame:
         """Each link's ``neighbour``, with the ``share`` of the node's score that goes to it."""
         if "shard" in self._keys:
             scores = scores.withColumn("shard", F.explode(F.sequence(F.lit(0), self._shards - 1)))
         shares = scores.select(*self._keys, F.expr("score / degree AS share"))
-        return self.edges.join(shares.hint("shuffle_hash"), self._keys)
+        return self.edges.join(shares.hint("merge"), self._keys)

@@ -9,22 +9,46 @@ from pyspark.sql import functions as F
 
 SKETCH_BITS = 14
 """HyperLogLog sketches of 2**14 registers take up to 16 KB and err by under 1% on average."""
+_TASKS_PER_MERGE = 1_000
+
+
+def merge_group() -> Column:
+    """Groups the tasks of a scan, so that no one task has to merge the sketches of them all."""
+    return F.floor(F.spark_partition_id() / _TASKS_PER_MERGE).alias("_merge_group")
 
 
 def distinct_counts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The exact number of distinct non-null values in each column."""
-    return _profile(rows, columns, {"n_distinct": F.count_distinct})
+    """The exact number of distinct non-null values in each column.
+
+    Several ``count_distinct`` at once would shuffle each value in a row as wide as all columns.
+    Here the columns of one type share a slot.
+    """
+    kinds = {name: kind for name, kind in rows.dtypes if name in columns}
+    slots = {kind: f"_slot_{number}" for number, kind in enumerate(dict.fromkeys(kinds.values()))}
+
+    def cell(name: str) -> str:
+        values = (f"`{name}`" if kind == kinds[name] else "NULL" for kind in slots)
+        return f"if(`{name}` IS NULL, NULL, {columns.index(name)}), {', '.join(values)}"
+
+    cells = rows.selectExpr(f"stack({len(columns)}, {', '.join(map(cell, columns))})")
+    values = cells.toDF("_column", *slots.values()).distinct()
+    marks = values.selectExpr(*(f"_column = {n} AS `{name}`" for n, name in enumerate(columns)))
+    return _profile(marks, columns, {"n_distinct": F.count_if})
 
 
 def approx_distinct_counts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Estimates of ``distinct_counts`` that shuffle one small sketch per task and column."""
 
-    def estimate(value: Column) -> Column:
+    def sketch(name: str) -> Column:
         # Sketches take no doubles and skip empty text, so they get a hash of the value.
-        fingerprint = F.when(value.isNotNull(), F.xxhash64(value))
-        return F.hll_sketch_estimate(F.hll_sketch_agg(fingerprint, SKETCH_BITS))
+        fingerprint = F.when(F.col(name).isNotNull(), F.xxhash64(name))
+        return F.hll_sketch_agg(fingerprint, SKETCH_BITS).alias(name)
+
+    def estimate(sketches: Column) -> Column:
+        return F.hll_sketch_estimate(F.hll_union_agg(sketches))
 
-    return _profile(rows, columns, {"approx_distinct": estimate})
+    parts = rows.groupBy(merge_group()).agg(*map(sketch, columns))
+    return _profile(parts, columns, {"approx_distinct": estimate})
 
 
 def numeric_summary(rows: DataFrame, columns: Sequence[str]) -> DataFrame:

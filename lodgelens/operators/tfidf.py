@@ -12,6 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lodgelens.concurrency import run_together
 from lodgelens.functions.text import terms
 from lodgelens.operators.joins import lookup_join, null_safe_join, spread
 from lodgelens.operators.ranking import top_k
@@ -29,7 +30,8 @@ class Vocabulary:
     def of(cls, documents: DataFrame, text: str) -> Vocabulary:
         """Count a corpus with one document per ``id``. Documents without terms count in ``N``."""
         frequencies = document_frequency(spread(documents.select("id", text), "id"), text)
-        return cls(materialize(frequencies), documents.count())
+        spark = documents.sparkSession
+        return cls(*run_together(spark, lambda: materialize(frequencies), documents.count))
 
     def attach(self, counts: DataFrame) -> DataFrame:
         """Add ``df`` to rows with a ``term``.

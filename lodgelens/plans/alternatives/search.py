@@ -8,10 +8,12 @@ Requests that ask the same question are answered once.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lodgelens.concurrency import run_together
 from lodgelens.functions.amenities import count_common, match_fingerprints
 from lodgelens.functions.sphere import POSITION
 from lodgelens.operators.joins import share_answers, spread
@@ -38,67 +40,79 @@ def affordable_nearby(listings: DataFrame, requests: DataFrame) -> DataFrame:
 def alternative_listings(
     listings: DataFrame, calendar: DataFrame, requests: DataFrame, exclude_self: bool = False
 ) -> DataFrame:
-    """The ``n`` best of each request's ``affordable_nearby`` listings that are free on its date.
-
-    They are ranked by the amenities they share with the anchor, then by name, distance and price,
-    all descending. The anchor is its own alternative unless ``exclude_self`` is set.
-    """
-    eligible = F.col("id") != F.col("anchor_id") if exclude_self else F.lit(True)
-    return _ranked(listings, calendar, requests, 1, eligible).selectExpr(
-        "request_id",
-        "rank",
-        "id AS listing_id",
-        "name AS listing_name",
-        "number_of_common_amenities",
-        "distance",
-        "price",
-    )
+    """The ``n`` best of each request's ``affordable_nearby`` listings that are free on its date."""
+    offers = bookable(listings, _requested_days(calendar, requests, nights=1))
+    return best_offers(listings, offers, requests, exclude_self)
 
 
 def multi_night_alternatives(
     listings: DataFrame, calendar: DataFrame, requests: DataFrame, nights: int = 3
 ) -> DataFrame:
-    """Like ``alternative_listings``, among the listings that are free for a whole stay and allow it."""
-    eligible = F.coalesce(F.col("minimum_nights") <= nights, F.lit(True))
-    return _ranked(listings, calendar, requests, nights, eligible).select(
-        "request_id",
-        "rank",
-        F.col("id").alias("listing_id"),
-        "number_of_common_amenities",
-        "distance",
-        (F.col("price") * nights).alias("stay_price"),
+    """Like ``alternative_listings``, among the listings that allow a stay and are free for it."""
+    willing = listings.where(F.coalesce(F.col("minimum_nights") <= nights, F.lit(True)))
+    offers = bookable(willing, _requested_days(calendar, requests, nights), nights)
+    return (
+        best_offers(listings, offers, requests)
+        .withColumn("stay_price", F.col("price") * nights)
+        .drop("listing_name", "price")
     )
 
 
-def _ranked(
-    listings: DataFrame, calendar: DataFrame, requests: DataFrame, nights: int, eligible: Column
+def bookable(listings: DataFrame, calendar: DataFrame, nights: int = 1) -> DataFrame:
+    """The offers: each listing with the days on which a stay can begin, in one row per block."""
+    arrivals = arrival_masks(calendar, nights).withColumnRenamed("listing_id", "id")
+    details = listings.select("id", "name", "room_type", "price", "amenities", *POSITION)
+    return (
+        spread(details, "id")
+        .withColumn("amenities", match_fingerprints(F.col("amenities")))
+        .join(materialize(arrivals), "id")
+    )
+
+
+def best_offers(
+    listings: DataFrame, offers: DataFrame, requests: DataFrame, exclude_self: bool = False
 ) -> DataFrame:
+    """Answer the requests from ``bookable`` offers. Anchors may be any of the ``listings``.
+
+    Offers are ranked by the amenities they share with the anchor, then by name, distance and
+    price, all descending. The anchor is its own alternative unless ``exclude_self`` is set.
+    """
     asked = requests.withColumnRenamed("listing_id", "anchor_id").where("n >= 1")
     asked = asked.select("request_id", *_QUESTION, "n").dropna()
-    most, first_night, last_night = asked.selectExpr(
-        "max(n)", "unix_date(min(date))", f"unix_date(max(date)) + {nights - 1}"
-    ).first()
-    # As literals, the dates let a calendar that is stored by date skip all other days.
-    span = (F.date_from_unix_date(F.lit(day).cast("int")) for day in (first_night, last_night))
-    arrivals = arrival_masks(calendar.where(F.col("date").between(*span)), nights)
-    arrivals = materialize(arrivals.withColumnRenamed("listing_id", "id"))
-
-    details = ("id", "name", "room_type", "price", "minimum_nights", "amenities", *POSITION)
-    offers = (
-        spread(listings.select(*details), "id")
-        .withColumn("amenities", match_fingerprints(F.col("amenities")))
-        .join(arrivals, "id")
-    )
     questions = asked.groupBy(*_QUESTION).agg(F.max("n").alias("most"))
-    questions = materialize(_anchored(questions, listings).withColumn("block", block_of("date")))
-
-    score = count_common(F.col("amenities"), F.col("wanted")).alias("number_of_common_amenities")
-    scored = _matches(questions, offers, ["block"], includes("arrivals", "date") & eligible).select(
-        *_QUESTION, "most", "id", "name", score, "distance", "price"
+    questions, (most,) = run_together(
+        requests.sparkSession,
+        partial(materialize, _anchored(questions, listings).withColumn("block", block_of("date"))),
+        asked.agg(F.max("n")).first,
     )
+
+    is_open = includes("arrivals", "date")
+    if exclude_self:
+        is_open &= F.col("id") != F.col("anchor_id")
     merits = ("number_of_common_amenities", "name", "distance", "price")
+    scored = (
+        _matches(questions, offers, ["block"], is_open)
+        .withColumn(merits[0], count_common(F.col("amenities"), F.col("wanted")))
+        .select(*_QUESTION, "most", "id", *merits)
+    )
     best = top_k(scored, _QUESTION, [*map(F.desc_nulls_last, merits), "id"], most or 1)
-    return share_answers(asked, best.where("rank <= most"), _QUESTION).where("rank <= n")
+    answers = share_answers(asked, best.where("rank <= most"), _QUESTION).where("rank <= n")
+    return answers.selectExpr(
+        "request_id",
+        "rank",
+        "id AS listing_id",
+        "name AS listing_name",
+        "number_of_common_amenities",
+        "distance",
+        "price",
+    )
+
+
+def _requested_days(calendar: DataFrame, requests: DataFrame, nights: int) -> DataFrame:
+    """Narrow the calendar by literal dates, with which a table stored by date skips the others."""
+    days = requests.selectExpr("unix_date(min(date))", f"unix_date(max(date)) + {nights - 1}")
+    first, last = (F.date_from_unix_date(F.lit(day).cast("int")) for day in days.first())
+    return calendar.where(F.col("date").between(first, last))
 
 
 def _anchored(searches: DataFrame, listings: DataFrame) -> DataFrame:

@@ -9,8 +9,10 @@ from typing import Literal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lodgelens.concurrency import run_together
 from lodgelens.functions.text import terms
-from lodgelens.operators.joins import share_answers, spread
+from lodgelens.operators.joins import broadcast_if_small, lookup_join, share_answers, spread
+from lodgelens.operators.profiling import merge_group
 from lodgelens.operators.tfidf import Vocabulary, keywords, pooled_term_counts, term_counts
 from lodgelens.workspace import materialize
 
@@ -43,14 +45,18 @@ def group_keywords(
     ``members`` has distinct rows of a listing ``id`` and the columns that name a group.
     """
     keys = members.drop("id").columns
-    documents = descriptions(listings)
     if mode == "first":
         known = members.join(listings, "id", "semi")
         members = known.groupBy(*keys).agg(F.min("id").alias("id"))
     elif mode != "concat":
         raise ValueError(f"mode must be 'concat' or 'first', not {mode!r}.")
-    counts = pooled_term_counts(documents.join(members.hint("merge"), "id"), keys, "description")
-    return keywords(counts, keys, Vocabulary.of(listings, "description"), k)
+    stored_members, vocabulary = run_together(
+        listings.sparkSession,
+        lambda: broadcast_if_small(materialize(members)),
+        lambda: Vocabulary.of(listings, "description"),
+    )
+    texts = descriptions(listings).join(stored_members, "id")
+    return keywords(pooled_term_counts(texts, keys, "description"), keys, vocabulary, k)
 
 
 def wrongly_flagged(requests: DataFrame) -> DataFrame:
@@ -75,7 +81,7 @@ def requested_keywords(
     single = asked.where(flag == LISTING_FLAG).selectExpr("flag", "target", "listing_id AS id")
     names = asked.where(flag == NEIGHBOURHOOD_FLAG).select("flag", "target").distinct()
     labelled = labels.selectExpr("neighbourhood AS target", "id").distinct()
-    members = single.distinct().unionByName(share_answers(labelled, names, ["target"]))
+    members = single.distinct().unionByName(lookup_join(labelled, names, ["target"]))
     answers = group_keywords(listings, members, k)
     return share_answers(asked, answers, ["flag", "target"]).select(
         "request_id", "rank", "term", "tf_idf"
@@ -111,7 +117,12 @@ def widespread_terms(reviews: DataFrame, min_share: float) -> DataFrame:
     comments = spread(reviews.select("id", "comments"), "id")
     held = comments.select(F.explode(F.array_distinct(terms(F.col("comments")))).alias("term"))
     return (
-        held.selectExpr(f"approx_top_k(term, {reported}, {tracked}) AS top", "count(*) AS total")
+        held.groupBy(merge_group())
+        .agg(F.expr(f"approx_top_k_accumulate(term, {tracked}) AS sketch"), F.count("*").alias("n"))
+        # Merging no sketches at all is an error in Spark. With a key, there is then no group.
+        .groupBy(F.lit("all"))
+        .agg(F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch"), F.sum("n").alias("total"))
+        .selectExpr(f"approx_top_k_estimate(sketch, {reported}) AS top", "total")
         .select(F.inline("top").alias("term", "approx_df"), "total")
         .where(F.col("approx_df") >= F.col("total") * (0.75 * min_share))
         .drop("total")

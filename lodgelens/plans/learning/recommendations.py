@@ -18,6 +18,7 @@ from lodgelens.workspace import materialize
 WANDERLUST = 0.2
 """The weight of the worldwide chart, where booking a listing that nobody else has weighs 1."""
 _WORLD = "world"
+_PAGE = 200
 
 
 def recommend(listings: DataFrame, bookings: DataFrame, k: int) -> DataFrame:
@@ -28,11 +29,8 @@ def recommend(listings: DataFrame, bookings: DataFrame, k: int) -> DataFrame:
     interests = materialize(_interests(links, popularity))
     most_booked = interests.agg(F.max("booked")).first()[0] or 0
     charts = materialize(_charts(popularity, k + most_booked))
-
-    # Reading as many places further as the guest has booked there leaves k that are new to them.
-    places = interests.withColumn("rank", F.explode(F.expr(f"sequence(1, int(booked) + {k})")))
     chances = (
-        lookup_join(places, charts, ["chart", "rank"])
+        lookup_join(_places_to_read(interests, k), charts, ["chart", "rank"])
         .groupBy("reviewer_id", "listing_id")
         .agg(F.expr("sum(interest * share) AS chance"))
         .join(links, ["reviewer_id", "listing_id"], "anti")
@@ -58,6 +56,20 @@ def _interests(links: DataFrame, popularity: DataFrame) -> DataFrame:
     )
 
 
+def _places_to_read(interests: DataFrame, k: int) -> DataFrame:
+    """One row per interest and ``rank``, far enough down that ``k`` listings are new to the guest.
+
+    For a prolific guest that is a long way, so the ranks are dealt out to the tasks in pages.
+    """
+    pages = F.expr(f"sequence(1, last, {_PAGE})")
+    return (
+        interests.withColumn("last", F.col("booked").cast("int") + k)
+        .withColumn("first", F.explode(pages))
+        .repartition("reviewer_id", "first")
+        .withColumn("rank", F.explode(F.expr(f"sequence(first, least(first + {_PAGE} - 1, last))")))
+    )
+
+
 def _charts(popularity: DataFrame, length: int) -> DataFrame:
     """The top listings of each chart, with their ``rank`` and their ``share`` of its guests."""
     entries = popularity.withColumn("chart", _own_and_world())

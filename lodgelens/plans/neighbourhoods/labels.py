@@ -13,6 +13,8 @@ from lodgelens.operators.joins import salted_join
 from lodgelens.plans.market.cities import with_city
 from lodgelens.workspace import materialize
 
+_LABEL = ("id", "city", "neighbourhood")
+
 
 def label_agreement(assignments: DataFrame, labels: DataFrame) -> DataFrame:
     """Per labelled city, the share of labels that the assignment doesn't contradict.
@@ -20,25 +22,24 @@ def label_agreement(assignments: DataFrame, labels: DataFrame) -> DataFrame:
     The share is null unless the city has as many labels as listings. A label that is null or
     matches no listing of its city contradicts nothing; ``n_joined`` shows how many do match.
     """
-    votes = with_city(labels).groupBy("city", "id", F.col("neighbourhood").alias("label")).count()
-    assigned = with_city(assignments).select("city", "id", "neighbourhood", F.lit(1).alias("known"))
+    assigned = with_city(assignments).selectExpr(*_LABEL, "1 AS known", "0 AS labels")
+    given = with_city(labels).selectExpr(*_LABEL, "0 AS known", "1 AS labels")
     per_listing = (
-        assigned.join(votes, ["city", "id"], "full")
-        .groupBy("city", "id")
-        .agg(
-            F.max("known").alias("known"),
-            F.sum("count").alias("labels"),
-            F.expr("sum(count) FILTER (WHERE label <> neighbourhood) AS objections"),
-        )
+        assigned.unionByName(given)
+        .groupBy(*_LABEL)
+        .agg(F.max("known").alias("known"), F.sum("labels").alias("labels"))
+        .withColumn("others", F.expr("if(known = 0 AND neighbourhood IS NOT NULL, labels, 0)"))
+        .groupBy("id", "city")
+        .agg(*(F.sum(name).alias(name) for name in ("known", "labels", "others")))
     )
     agreement = F.expr("if(n_predicted = n_truth, (n_truth - n_different) / n_truth, NULL)")
     return (
         per_listing.groupBy("city")
         .agg(
-            F.count("known").alias("n_predicted"),
+            F.sum("known").alias("n_predicted"),
             F.sum("labels").alias("n_truth"),
-            F.expr("zeroifnull(sum(labels * known)) AS n_joined"),
-            F.expr("zeroifnull(sum(objections)) AS n_different"),
+            F.expr("sum(known * labels) AS n_joined"),
+            F.expr("sum(known * others) AS n_different"),
         )
         .where("n_truth > 0")
         .withColumn("agreement", agreement)
@@ -64,7 +65,7 @@ def label_confusion(assignments: DataFrame, labels: DataFrame) -> DataFrame:
     named = labels.where(F.col("neighbourhood").isNotNull())
     votes = named.groupBy("id", F.col("neighbourhood").alias("labelled")).count()
     cells = materialize(
-        votes.join(assignments, "id")
+        salted_join(votes, assignments, ["id"])
         .groupBy("city", "labelled", F.col("neighbourhood").alias("assigned"))
         .agg(F.sum("count").alias("n_rows"))
     )

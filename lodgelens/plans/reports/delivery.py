@@ -23,14 +23,8 @@ from lodgelens.workspace import materialize
 def write_delivery_report(tables: Mapping[str, DataFrame], output_dir: str) -> DataFrame:
     """Write the ``assignments`` and the ``summary`` per city of loaded tables; return the summary."""
     listings = tables["listings"]
-    # Rows of one listing may differ, so each distinct row is placed under an id of its own.
-    variant = F.struct("id", "city", *POSITION).alias("id")
-    points = listings.groupBy(variant).agg(F.count("*").alias("copies"))
-    points = points.select("id", "copies", "id.latitude", "id.longitude")
-    placed = assign_neighbourhoods(points, tables["boundaries"], ["copies"])
-    placed = materialize(placed.select("id.id", "neighbourhood", "id.city", "copies"))
-    each_copy = placed.withColumn("copies", F.explode(F.sequence(F.lit(1), "copies")))
-    write_tsv(each_copy.drop("copies"), output_dir, "assignments")
+    placed = _place_each_row(listings, tables["boundaries"])
+    write_tsv(placed, output_dir, "assignments")
 
     totals = (
         with_city(listings)
@@ -43,7 +37,7 @@ def write_delivery_report(tables: Mapping[str, DataFrame], output_dir: str) -> D
     )
     prices = listings.groupBy("id", "city", "host_id", "host_name").agg(F.sum("price").alias("price"))
     top_hosts = hosts.top_hosts_by_income(prices, tables["calendar"], k=1)
-    copies = placed.groupBy("id", "city").agg(F.sum("copies").alias("copies"))
+    copies = placed.groupBy("id", "city").agg(F.count("*").alias("copies"))
     visits = guests.with_listing(guests.visits(tables["reviews"]), copies, "city", "copies")
     top_guests = guests.busiest_guests(visits.withColumn("bookings", F.expr("bookings * copies")), 1)
     checked = _check_against_labels(placed, tables["neighbourhood_labels"])
@@ -51,13 +45,22 @@ def write_delivery_report(tables: Mapping[str, DataFrame], output_dir: str) -> D
     return write_summary(summary, ["n_assigned", "n_different"], output_dir)
 
 
+def _place_each_row(listings: DataFrame, boundaries: DataFrame) -> DataFrame:
+    """The assignment needs unique ids, so each row is placed under a number of its own."""
+    numbered = listings.select(
+        F.monotonically_increasing_id().alias("id"), F.col("id").alias("listing"), "city", *POSITION
+    )
+    placed = assign_neighbourhoods(materialize(numbered), boundaries, ["listing", "city"])
+    return materialize(placed.selectExpr("listing AS id", "neighbourhood", "city"))
+
+
 def _check_against_labels(placed: DataFrame, labels: DataFrame) -> DataFrame:
     """Per city, the rows with a neighbourhood, and the pairs of a row and a label that differ."""
     given = labels.groupBy("id").agg(F.count("*").alias("given"))
     agreeing = labels.groupBy("id", "neighbourhood").agg(F.count("*").alias("agreeing"))
     return (
         placed.groupBy("id", "city", "neighbourhood")
-        .agg(F.sum("copies").alias("copies"))
+        .agg(F.count("*").alias("copies"))
         .join(given, "id", "left")
         .join(agreeing, ["id", "neighbourhood"], "left")
         .fillna(0, ["given", "agreeing"])

@@ -49,7 +49,7 @@ def report_from_files(
         "reviews": deliveries.load_review_files,
         "neighbourhood_labels": deliveries.load_label_files,
     }
-    loads = {name: partial(load, spark, input_dir, output_dir) for name, load in loaders.items()}
-    tables = run_together(spark, loads)
+    loads = (partial(load, spark, input_dir, output_dir) for load in loaders.values())
+    tables = dict(zip(loaders, run_together(spark, *loads)))
     tables["boundaries"] = read_table(spark, boundaries_dir or input_dir, "boundaries")
     return write_delivery_report(tables, output_dir)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lodgelens.concurrency import run_together
@@ -38,15 +38,17 @@ def write_market_report(
     listings = materialize(clean_listings(tables["listings"]).drop("name", "description"))
     spark, labels = listings.sparkSession, tables["neighbourhood_labels"]
     statistics = _statistics(listings, tables["calendar"], tables["reviews"], map_city)
-    placing = partial(_place_through_files, listings, tables["boundaries"], output_dir)
-    written = run_together(spark, {"placed": placing, **_writers(statistics, output_dir)})
-    placed = written["placed"]
+    placed, written = run_together(
+        spark,
+        partial(_place_through_files, listings, tables["boundaries"], output_dir),
+        partial(_write_sections, spark, statistics, output_dir),
+    )
     by_neighbourhood = {
         "label_agreement": partial(label_agreement, placed, labels),
         "missing_labels": partial(missing_labels, placed, labels),
         "amenities": partial(neighbourhood_amenities, placed),
     }
-    written |= run_together(spark, _writers(by_neighbourhood, output_dir))
+    written |= _write_sections(spark, by_neighbourhood, output_dir)
 
     totals = placed.groupBy("city").agg(
         F.count("*").alias("n_listings"),
@@ -113,8 +115,10 @@ def _place_through_files(listings: DataFrame, boundaries: DataFrame, output_dir:
     return materialize(facts.join(delivered.unionByName(set_aside.select(*columns)), "id"))
 
 
-def _writers(sections: Sections, output_dir: str) -> Sections:
-    """For each section, a step that computes and writes it, and returns it as stored."""
+def _write_sections(
+    spark: SparkSession, sections: Sections, output_dir: str
+) -> dict[str, DataFrame]:
+    """Compute and write the sections side by side, and return them as stored."""
 
     def write(name: str) -> DataFrame:
         rows = sections[name]()
@@ -122,4 +126,4 @@ def _writers(sections: Sections, output_dir: str) -> Sections:
             return export(rows, output_dir, name)
         return write_table(rows, table_path(output_dir, name))
 
-    return {name: partial(write, name) for name in sections}
+    return dict(zip(sections, run_together(spark, *(partial(write, name) for name in sections))))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lodgelens.concurrency import run_together
 from lodgelens.filesystem import child
 from lodgelens.functions.parsing import parse
 from lodgelens.schemas import Columns, ddl
@@ -38,8 +39,13 @@ def write_tsv(rows: DataFrame, output_dir: str, name: str) -> DataFrame:
     texts = [column for column, kind in rows.dtypes if kind == "string"]
     unwritable = F.concat_ws("", *texts).rlike("[\t\n\r]")
     path = child(output_dir, name)
-    replacing_writer(rows.where(~unwritable), path).options(header=True, **_FORMAT).csv(path)
-    return write_table(rows.where(unwritable), rejected_path(output_dir, name))
+    writer = replacing_writer(rows.where(~unwritable), path).options(header=True, **_FORMAT)
+    _, rejected = run_together(
+        rows.sparkSession,
+        lambda: writer.csv(path),
+        lambda: write_table(rows.where(unwritable), rejected_path(output_dir, name)),
+    )
+    return rejected
 
 
 def read_tsv(spark: SparkSession, path: str, columns: Columns, header: bool = True) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from lodgelens.filesystem import child
 from lodgelens.operators.joins import lookup_join
-from lodgelens.plans.alternatives.search import alternative_listings
+from lodgelens.plans.alternatives.search import best_offers, bookable
 from lodgelens.plans.availability.days import FREE
 from lodgelens.plans.listings.cleaning import read_listings, type_listings
 from lodgelens.plans.updates.stores import AssignmentStore, CalendarStore, surviving
@@ -41,13 +41,17 @@ def stream_alternatives(
     output_dir: str | None = None,
     poll_seconds: int | None = None,
 ) -> DataFrame:
-    """Answer requests for alternative listings as they arrive, each exactly once."""
+    """Answer requests for alternative listings as they arrive, each exactly once.
+
+    The calendar is condensed once, when the run starts, and serves all its batches.
+    """
     folder = child(output_folder(spark, output_dir), "answered_requests")
     table = AppendTable(spark, child(folder, "table"), ALTERNATIVES)
+    listings = read_listings(spark, data_dir)
+    offers = bookable(listings, read_table(spark, data_dir, "calendar"))
 
     def answer(batch_id: int, requests: DataFrame) -> None:
-        listings, calendar = read_listings(spark, data_dir), read_table(spark, data_dir, "calendar")
-        table.commit(batch_id, alternative_listings(listings, calendar, requests))
+        table.commit(batch_id, best_offers(listings, offers, requests))
 
     run_stream(stream_table(spark, data_dir, "stay_requests"), folder, answer, poll_seconds)
     return table.read()

@@ -6,7 +6,7 @@ import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lodgelens.plans.alternatives import related, search
+from lodgelens.plans.alternatives import diagnosis, related, search
 from lodgelens.plans.listings.cleaning import read_listings
 from lodgelens.sources.tables import one_row, read_table
 from lodgelens.sources.tsv import export
@@ -51,6 +51,15 @@ def multi_night_alternatives(spark: SparkSession, data_dir: str, nights: int = 3
     )
 
 
+def unanswered_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The requests that get no alternative, and whether the request, anchor or supply is at fault."""
+    return diagnosis.unanswered_requests(
+        read_listings(spark, data_dir),
+        read_table(spark, data_dir, "calendar"),
+        read_table(spark, data_dir, "stay_requests"),
+    )
+
+
 def radius_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each request with every listing of the same room type within its radius and price cap."""
     requests = read_table(spark, data_dir, "stay_requests")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from lodgelens.operators import profiling
 from lodgelens.operators.sampling import sample_with_replacement
-from lodgelens.plans.listings import cleaning
+from lodgelens.plans.listings import cleaning, spellings
 from lodgelens.plans.listings.cleaning import PROFILED_COLUMNS, SUMMARIZED_COLUMNS, read_listings
 from lodgelens.plans.listings.integrity import calendar_integrity, integrity
 from lodgelens.sources.tables import read_table
@@ -69,6 +69,11 @@ def sample_listings(
     return sample_with_replacement(listings, "id", fraction, seed)
 
 
+def city_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The usual spelling of each city as typed, since every variant is a city of its own elsewhere."""
+    return spellings.city_spellings(read_table(spark, data_dir, "listings"))
+
+
 def table_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The orphans, repeats and conflicts in the calendar, the reviews and the labels."""
     listings = read_table(spark, data_dir, "listings")

@@ -4,11 +4,16 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lodgelens.functions.sphere import POSITION, is_located
-from lodgelens.operators.polygons import Rings, first_feature, nearest_feature
+from lodgelens.operators.polygons import (
+    Rings,
+    first_feature,
+    nearest_feature,
+    point_in_polygon_join,
+)
 from lodgelens.plans.listings.cleaning import read_listings
 from lodgelens.sources.tables import read_table
 from lodgelens.workspace import materialize
@@ -62,3 +67,36 @@ def revision_moves(listings: DataFrame, boundaries: DataFrame, revised: DataFram
         .where("old_neighbourhood <> new_neighbourhood")
         .select("id", "city", "old_neighbourhood", "new_neighbourhood")
     )
+
+
+def boundary_coverage(listings: DataFrame, boundaries: DataFrame) -> DataFrame:
+    """Per boundary, the listings assigned to it, against those that its whole shape holds.
+
+    Assigned listings that it doesn't hold lie ``in_holes``. Held listings that it isn't assigned
+    are ``shadowed`` by an earlier boundary, or lie ``in_other_parts`` than its first polygon.
+    """
+    points = listings.select("id", *POSITION)
+    shapes = boundaries.select("feature_idx", "coordinates")
+    outlined, held = (
+        point_in_polygon_join(points, shapes, rings).withColumn("rings", F.lit(rings))
+        for rings in ("first", "all")
+    )
+    winner = F.expr("min(if(outlined, feature_idx, NULL))").over(Window.partitionBy("id"))
+    tests = {
+        "n_assigned": "assigned",
+        "n_held": "held",
+        "n_in_holes": "assigned AND NOT held",
+        "n_shadowed": "held AND outlined AND NOT assigned",
+        "n_in_other_parts": "held AND NOT outlined",
+    }
+    counts = (
+        outlined.unionByName(held)
+        .repartition("id")
+        .groupBy("id", "feature_idx")
+        .agg(F.expr("any(rings = 'first') AS outlined"), F.expr("any(rings = 'all') AS held"))
+        .withColumn("assigned", F.col("feature_idx").eqNullSafe(winner))
+        .groupBy("feature_idx")
+        .agg(*(F.expr(f"count_if({test}) AS {name}") for name, test in tests.items()))
+    )
+    named = boundaries.select("feature_idx", "neighbourhood")
+    return named.join(counts, "feature_idx", "left").fillna(0, list(tests))

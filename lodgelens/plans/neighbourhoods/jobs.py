@@ -50,6 +50,12 @@ def boundary_revision_moves(spark: SparkSession, data_dir: str) -> DataFrame:
     return assignment.revision_moves(read_listings(spark, data_dir), boundaries, revised)
 
 
+def boundary_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many listings each boundary wins or loses through overlaps, holes and further polygons."""
+    boundaries = read_table(spark, data_dir, "boundaries")
+    return assignment.boundary_coverage(read_listings(spark, data_dir), boundaries)
+
+
 def label_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well the assigned neighbourhoods agree with hand-made labels, per city."""
     return labels.label_agreement(*_assignments_and_labels(spark, data_dir))

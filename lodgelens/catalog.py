@@ -1,4 +1,4 @@
-"""All jobs by name. A job takes a session, a folder and perhaps options, and returns a DataFrame."""
+"""All jobs by name. A job takes a session, a folder and its options, and returns a DataFrame."""
 
 from __future__ import annotations
 

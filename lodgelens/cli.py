@@ -1,4 +1,4 @@
-"""The command line: ``lodgelens JOB FOLDER [options]``, with one option per parameter of the job."""
+"""The command line: ``lodgelens JOB FOLDER [options]``, with one option per job parameter."""
 
 from __future__ import annotations
 

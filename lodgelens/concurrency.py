@@ -15,8 +15,8 @@ MAX_PARALLEL_ACTIONS = 6
 
 def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Run the steps in threads that share the caller's job group, and return their results."""
+    # Each step needs its own copy of the job properties, as Spark writes to them while it runs.
+    targets = [inheritable_thread_target(spark)(step) for step in steps]
     with ThreadPoolExecutor(MAX_PARALLEL_ACTIONS) as pool:
-        running = [
-            pool.submit(copy_context().run, inheritable_thread_target(spark)(step)) for step in steps
-        ]
+        running = [pool.submit(copy_context().run, target) for target in targets]
         return [future.result() for future in running]

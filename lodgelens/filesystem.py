@@ -1,4 +1,4 @@
-"""Folder listings through Hadoop, so that a path means what it means to Spark's readers."""
+"""File access through Hadoop, so that a path means what it means to Spark's readers."""
 
 from __future__ import annotations
 
@@ -41,6 +41,18 @@ def source_file_name() -> Column:
     return F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
 
 
+def exists(spark: SparkSession, location: str) -> bool:
+    """Whether there is a file or folder at ``location``."""
+    filesystem, path = _resolve(spark, location)
+    return filesystem.exists(path)
+
+
+def touch(spark: SparkSession, location: str) -> None:
+    """Create an empty file, and the folders above it, unless it is there already."""
+    filesystem, path = _resolve(spark, location)
+    filesystem.createNewFile(path)
+
+
 class TemporaryFolder:
     """A newly made folder with a unique name, which goes away on request or when Spark exits."""
 

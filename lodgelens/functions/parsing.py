@@ -25,5 +25,5 @@ def parse(text: Column, kind: str) -> Column:
 
 
 def strip_currency(text: Column) -> Column:
-    """Remove dollar signs at either end, then thousands separators: ``$1,250.00`` → ``1250.00``."""
+    """Remove dollar signs at either end, then thousands separators, as in ``$1,250.00``."""
     return F.replace(F.btrim(text, F.lit("$")), F.lit(","))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -10,9 +12,12 @@ MAP_KM_PER_DEGREE = 111.195
 
 
 def is_complete(ring: Column) -> Column:
-    """Whether the ring has vertices, and all of them have both coordinates."""
-    filled = F.forall(ring, lambda v: F.get(v, 0).isNotNull() & F.get(v, 1).isNotNull())
-    return (F.array_size(ring) > 0) & filled
+    """Whether the ring has vertices, and all of them have two finite coordinates."""
+
+    def is_finite(vertex: Column) -> Column:
+        return (F.abs(F.get(vertex, 0)) < math.inf) & (F.abs(F.get(vertex, 1)) < math.inf)
+
+    return (F.array_size(ring) > 0) & F.forall(ring, is_finite)
 
 
 def bounds(vertices: Column) -> tuple[Column, Column, Column, Column]:

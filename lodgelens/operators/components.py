@@ -33,7 +33,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 def _leaders(edges: DataFrame, seed: int) -> DataFrame:
     luckier = F.expr(f"if(xxhash64(source, {seed}) < xxhash64(target, {seed}), source, target)")
-    offers = edges.select(F.explode(F.array("source", "target")).alias("node"), luckier.alias("end"))
+    offers = edges.select(F.expr("explode(array(source, target)) AS node"), luckier.alias("end"))
     luckiest = F.min_by("end", F.xxhash64("end", F.lit(seed)))
     nearest = offers.groupBy("node").agg(luckiest.alias("component"))
     return materialize(_follow(nearest, "component", nearest))

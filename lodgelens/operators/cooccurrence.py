@@ -52,9 +52,7 @@ def _proposals(large: DataFrame, k: int) -> DataFrame:
     """Pair each item of a large basket with the first ``k + 1`` of every class there."""
     larger = Window.partitionBy("item").orderBy(F.desc("size"), "basket")
     # A 128-bit fingerprint stands for the set of baskets.
-    halves = {
-        f"class_{half}": F.bit_xor(F.xxhash64(F.lit(half), "basket")).over(larger) for half in (0, 1)
-    }
+    halves = {f"class_{n}": F.bit_xor(F.xxhash64(F.lit(n), "basket")).over(larger) for n in (0, 1)}
     firsts = top_k(large.withColumns(halves), ["basket", *halves], ["item"], k + 1)
     others = materialize(firsts.selectExpr("basket", "item AS other"))
     return lookup_join(large, others, ["basket"]).where("item <> other").select(*_PAIR)

@@ -9,12 +9,12 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from functools import reduce
-from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lodgelens.operators.joins import fits_broadcast, lookup_join, total_bytes
+from lodgelens.operators.broadcasts import bytes_by_part, split_at_limit
+from lodgelens.operators.joins import lookup_join
 
 _CELL = ("_column", "_row", "_level")
 POINTS_PER_SHARD = 2_000
@@ -38,9 +38,8 @@ def grid_join(
     The levels with the fewest shapes are broadcast, as many as fit. Points are shuffled only for
     the other levels.
     """
-    measured = covers.groupBy("_level").agg(total_bytes(covers)).collect()
-    sizes = dict(sorted(measured, key=lambda level: level[::-1])) or {0: 0}
-    n_small = sum(fits_broadcast(covers, size) for size in accumulate(sizes.values()))
+    sizes = bytes_by_part(covers, F.col("_level")) or {0: 0}
+    parts = split_at_limit(covers, {level: sizes[level] for level in sorted(sizes, key=sizes.get)})
 
     def join_on(levels: list[int]) -> DataFrame:
         return lookup_join(
@@ -53,5 +52,4 @@ def grid_join(
             rows_per_shard=POINTS_PER_SHARD,
         ).drop(*_CELL)
 
-    parts = list(sizes)[:n_small], list(sizes)[n_small:]
     return reduce(DataFrame.unionByName, (join_on(levels) for levels in parts if levels))

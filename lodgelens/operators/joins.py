@@ -3,41 +3,20 @@
 from __future__ import annotations
 
 import operator
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from lodgelens.filesystem import count_input_files
+from lodgelens.operators.broadcasts import fits_broadcast
 
-BROADCAST_LIMIT_BYTES = 48 * 2**20
 ROWS_PER_SHARD = 100_000
 MAX_SALTED_KEYS = 100_000
 """Bounds the broadcast list of hot keys. No key left off it has over 1/100,000 of the rows."""
 
 
-def total_bytes(table: DataFrame) -> Column:
-    """An aggregate that measures the table's rows as Spark holds them in memory."""
-    fixed, varying = _row_bytes(table.schema, F.col)
-    return F.coalesce(F.sum(sum(varying, F.lit(fixed).cast("bigint"))), F.lit(0))
-
-
-def fits_broadcast(table: DataFrame, size_bytes: int | None = None) -> bool:
-    """Whether the table may go to every executor. It is measured unless its size is given."""
-    if table.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
-        return False
-    if size_bytes is None:
-        size_bytes = table.agg(total_bytes(table)).first()[0]
-    return size_bytes <= BROADCAST_LIMIT_BYTES
-
-
-def broadcast_if_small(table: DataFrame) -> DataFrame:
-    """Settle by measured size, not Spark's estimate, how a join without hot keys is done."""
-    return F.broadcast(table) if fits_broadcast(table) else table.hint("merge")
-
-
 def lookup_join(
     rows: DataFrame,
     table: DataFrame,
@@ -128,7 +107,14 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(cores, *keys) if count_input_files(rows) < cores else rows
 
 
-def _join(rows, table, keys, how, condition=None, equal=operator.eq) -> DataFrame:
+def _join(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str,
+    condition: Column | None = None,
+    equal: Callable[[Column, Column], Column] = operator.eq,
+) -> DataFrame:
     """Join on columns of the same name and on a further condition, keeping each key once."""
     twins = {key: f"_twin_{key}" for key in keys}
     tests = [equal(F.col(key), F.col(twin)) for key, twin in twins.items()]
@@ -136,33 +122,3 @@ def _join(rows, table, keys, how, condition=None, equal=operator.eq) -> DataFram
         tests.append(condition)
     joined = rows.join(table.withColumnsRenamed(twins), reduce(operator.and_, tests), how)
     return joined.drop(*twins.values())
-
-
-def _row_bytes(schema: T.StructType, field_of) -> tuple[int, list[Column]]:
-    """The fixed size of a row, and the sizes of its parts of varying length."""
-    varying = [
-        F.coalesce(_value_bytes(field_of(field.name), field.dataType), F.lit(0))
-        for field in schema
-        if _varies(field.dataType)
-    ]
-    return 8 + 8 * len(schema), varying
-
-
-def _value_bytes(value: Column, kind: T.DataType) -> Column:
-    if isinstance(kind, T.StructType):
-        fixed, varying = _row_bytes(kind, value.getField)
-        return sum(varying, F.lit(fixed))
-    if isinstance(kind, T.ArrayType):
-        slots = F.array_size(value).cast("bigint") * 8 + 16
-        if not _varies(kind.elementType):
-            return slots
-        return F.aggregate(
-            F.array_compact(value),
-            slots,
-            lambda total, item: total + _value_bytes(item, kind.elementType),
-        )
-    return F.octet_length(value)
-
-
-def _varies(kind: T.DataType) -> bool:
-    return isinstance(kind, (T.StringType, T.BinaryType, T.ArrayType, T.StructType))

@@ -43,9 +43,9 @@ def nearest_points(
 
 
 def nearest_others(points: DataFrame, k: int) -> DataFrame:
-    """For each ``id``, the ``k`` nearest other points as ``rank``, ``other_id`` and ``distance``."""
+    """For each ``id``, the ``k`` nearest other points: ``rank``, ``other_id``, ``distance``."""
     origins = points.select("id", *POSITION)
-    found = nearest_points(origins, origins.withColumnRenamed("id", "other_id"), k + 1, ["other_id"])
+    found = nearest_points(origins, origins.toDF("other_id", *POSITION), k + 1, ["other_id"])
     others = found.where("id <> other_id").withColumnRenamed("rank", "_place")
     return top_k(others, ["id"], ["_place"], k).select("id", "rank", "other_id", "distance")
 

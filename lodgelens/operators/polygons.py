@@ -26,6 +26,7 @@ TIE_KM = 1e-9
 
 _LEVEL_RATIO = 8.0
 _LEVEL_RANGE = (-4, 340)
+"""From cells of about 30 metres to the largest that a double can hold."""
 _BOX = ("_west", "_south", "_east", "_north")
 _IN_BOX = "longitude BETWEEN _west AND _east AND latitude BETWEEN _south AND _north"
 
@@ -148,11 +149,11 @@ def _join_rings(points: DataFrame, rings: DataFrame, how: str) -> DataFrame:
     that pass through its row. Rings with many vertices get finer cells.
     """
     cells_across = F.expr("least(greatest(sqrt(size(_ring)) / 2, 4), 32)")
-    in_row = "filter(_edges, e -> least(e.y1, e.y2) <= _low + _side AND greatest(e.y1, e.y2) >= _low)"
+    in_row = "least(edge.y1, edge.y2) <= _low + _side AND greatest(edge.y1, edge.y2) >= _low"
     strips = (
         _by_row(rings.withColumn("_edges", geometry.edges(F.col("_ring"))), cells_across)
         .withColumn("_low", F.expr("_row * _side"))
-        .withColumn("_edges", F.expr(in_row))
+        .withColumn("_edges", F.expr(f"filter(_edges, edge -> {in_row})"))
         .drop("_ring", "_low")
     )
     inside = geometry.encloses(F.col("_edges"), F.col("longitude"), F.col("latitude"))

@@ -78,7 +78,7 @@ def linked_clusters(points: DataFrame, closeness: Closeness) -> DataFrame:
     totals = cells.groupBy("component").agg(
         F.min("node").alias("cluster_id"), F.sum("n_points").alias("cluster_size")
     )
-    clusters = lookup_join(cells, totals, ["component"]).select("_key", "cluster_id", "cluster_size")
+    clusters = lookup_join(cells, totals, ["component"]).drop("node", "component", "n_points")
     return lookup_join(placed, clusters, ["_key"]).drop("_key")
 
 

@@ -58,6 +58,8 @@ def _covers(circles: DataFrame, finest_km: float) -> DataFrame:
     lat, lon, radius = F.col("centre_lat"), F.col("centre_lon"), F.col("radius_km")
     lat_reach, lon_reach, width = F.col("_lat_reach"), F.col("_lon_reach"), F.col("_width")
 
+    generous_degrees = radius * ((1 + SLACK) / KM_PER_DEGREE) + 1e-9
+    # Cells of 0.45 to 1.8 radii, so that a circle spans two to six of them each way.
     least_cell_km = F.greatest(lat_reach * (0.45 * KM_PER_DEGREE), F.lit(finest_km))
     sine = F.try_divide(F.sin(F.radians(lat_reach)), F.cos(F.radians(lat)))
     sideways = F.degrees(F.asin(F.least(sine, F.lit(1.0))))
@@ -70,7 +72,7 @@ def _covers(circles: DataFrame, finest_km: float) -> DataFrame:
     last = F.least(_column_of(lon + lon_reach, width), first + width - 1)
     return (
         circles.where(is_located("centre_lat", "centre_lon") & (radius >= 0) & ~F.isnan(radius))
-        .withColumn("_lat_reach", F.least(radius * ((1 + SLACK) / KM_PER_DEGREE) + 1e-9, F.lit(180)))
+        .withColumn("_lat_reach", F.least(generous_degrees, F.lit(180)))
         .withColumn("_lon_reach", F.when(holds_pole, 180.0).otherwise(sideways))
         .withColumn("_level", F.ceil(F.log(_LEVEL_RATIO, least_cell_km)).cast("int"))
         .withColumn("_row", F.explode(rows))

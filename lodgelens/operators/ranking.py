@@ -51,7 +51,8 @@ def in_slices(rows: DataFrame, by: Sequence[str], order: Order) -> DataFrame:
 
     The cuts come from a sample, so the result is stored, to be the same for all its readers.
     """
-    return materialize(rows.repartitionByRange(*by, *order).withColumn(SLICE, F.spark_partition_id()))
+    ranged = rows.repartitionByRange(*by, *order)
+    return materialize(ranged.withColumn(SLICE, F.spark_partition_id()))
 
 
 def fold_preceding(
@@ -74,8 +75,8 @@ def fold_preceding(
     within = Window.partitionBy(*by, SLICE).orderBy(*order)
     carried = (
         sliced.groupBy(*by, SLICE)
-        .agg(fold(value).alias("_part"))
-        .select(*by, SLICE, fold(F.col("_part")).over(across.rowsBetween(*before)).alias("_carried"))
+        .agg(fold(value).alias("_carried"))
+        .withColumn("_carried", fold(F.col("_carried")).over(across.rowsBetween(*before)))
         .where(F.col("_carried").isNotNull())
     )
     # At most one group runs on into each slice, so there is at most one carried row per slice.

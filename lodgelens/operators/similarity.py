@@ -139,7 +139,7 @@ def _with_peaks(postings: DataFrame, champions: DataFrame, sizes: DataFrame, k:
 
 
 def _with_allowance(postings: DataFrame, champions: DataFrame, k: int) -> DataFrame:
-    """Add the document's ``floor``, the ``allowance`` per term and the most that stays ``hidden``."""
+    """Add the document's ``floor``, the ``allowance`` per term and what may stay ``hidden``."""
     # Long lists lead separately from short ones, as they are sure to name k partners.
     promise = [F.expr("weight * peak").desc(), "list"]
     leads = materialize(top_k(postings, ["id", "is_long"], promise, _LEAD_TERMS))

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from lodgelens.concurrency import run_together
 from lodgelens.functions.text import terms
-from lodgelens.operators.joins import lookup_join, null_safe_join, spread
+from lodgelens.operators.broadcasts import bytes_by_part, split_at_limit
+from lodgelens.operators.joins import null_safe_join, salted_join, spread
 from lodgelens.operators.ranking import top_k
 from lodgelens.workspace import materialize
 
@@ -36,11 +37,19 @@ class Vocabulary:
     def attach(self, counts: DataFrame) -> DataFrame:
         """Add ``df`` to rows with a ``term``.
 
-        The commonest terms occur in nearly every document. Their ``df`` tells how finely to salt
-        them when the vocabulary is too large to broadcast.
+        The commonest terms are broadcast, as many as fit. They make up most rows and all of the
+        skew, so only the rows with rare terms are shuffled. ``counts`` is then evaluated twice.
         """
-        sizes = self.frequencies.select("term", F.col("df").alias("count"))
-        return lookup_join(counts, self.frequencies, ["term"], key_counts=sizes)
+        octave = F.floor(F.log2("df"))
+        sizes = dict(sorted(bytes_by_part(self.frequencies, octave).items(), reverse=True))
+        common, rare = split_at_limit(self.frequencies, sizes)
+        if not rare:
+            return counts.join(F.broadcast(self.frequencies), "term")
+        head = F.broadcast(self.frequencies.where(octave.isin(common)))
+        tail = self.frequencies.where(octave.isin(rare))
+        rest = counts.join(head, "term", "anti")
+        rest = salted_join(rest, tail, ["term"], key_counts=tail.withColumnRenamed("df", "count"))
+        return counts.join(head, "term").unionByName(rest)
 
     def idf(self) -> Column:
         """``N / df``, for rows that have a ``df``."""

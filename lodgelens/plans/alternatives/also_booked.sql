@@ -1,5 +1,7 @@
 WITH links AS (
-    SELECT DISTINCT listing_id, reviewer_id FROM reviews WHERE listing_id IN (SELECT id FROM listings))
+    SELECT DISTINCT listing_id, reviewer_id
+    FROM reviews
+    WHERE listing_id IN (SELECT id FROM listings))
 SELECT a.listing_id,
        row_number() OVER (
            PARTITION BY a.listing_id ORDER BY count(*) DESC, b.listing_id)::INT AS rank,

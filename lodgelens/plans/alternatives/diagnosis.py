@@ -30,4 +30,5 @@ def unanswered_requests(listings: DataFrame, calendar: DataFrame, requests: Data
         WHEN NOT is_typed THEN 'no_room_type'
         ELSE 'nothing_on_offer' END AS reason"""
     explained = lookup_join(requests, anchors, ["listing_id"], "left")
-    return explained.join(answered, "request_id", "anti").selectExpr("request_id", "listing_id", reason)
+    unanswered = explained.join(answered, "request_id", "anti")
+    return unanswered.selectExpr("request_id", "listing_id", reason)

@@ -52,7 +52,7 @@ def multi_night_alternatives(spark: SparkSession, data_dir: str, nights: int = 3
 
 
 def unanswered_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The requests that get no alternative, and whether the request, anchor or supply is at fault."""
+    """The requests that get no alternative, each with the reason."""
     return diagnosis.unanswered_requests(
         read_listings(spark, data_dir),
         read_table(spark, data_dir, "calendar"),

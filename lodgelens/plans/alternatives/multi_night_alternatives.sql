@@ -2,7 +2,8 @@
 SELECT request_id,
        row_number() OVER (
            PARTITION BY request_id
-           ORDER BY number_of_common_amenities DESC, name DESC, distance DESC, price DESC, listing_id
+           ORDER BY number_of_common_amenities DESC, name DESC, distance DESC, price DESC,
+                    listing_id
        )::INT AS rank,
        listing_id, number_of_common_amenities, distance, 3 * price AS stay_price
 FROM scored_candidates s

@@ -63,17 +63,16 @@ def free_runs(calendar: DataFrame) -> DataFrame:
     ends = (
         _free_masks(calendar)
         .withColumns({"eve_free": _days_later("free", -1), "next_free": _days_later("free", 1)})
-        .selectExpr("listing_id", "block", "free & ~eve_free AS firsts", "free & ~next_free AS lasts")
+        .selectExpr("*", "free & ~eve_free AS firsts", "free & ~next_free AS lasts")
         .withColumn("ends", F.expr("firsts | lasts"))
     )
     next_end = F.lead("date").over(Window.partitionBy("listing_id").orderBy("date"))
     return (
         each_date(ends, "ends")
-        .withColumn("last_date", F.when(includes("lasts", "date"), F.col("date")).otherwise(next_end))
+        .withColumn("last", F.when(includes("lasts", "date"), F.col("date")).otherwise(next_end))
         .where(includes("firsts", "date"))
-        .selectExpr(
-            "listing_id", "date AS first_date", "last_date", "datediff(last_date, date) + 1 AS nights"
-        )
+        .selectExpr("listing_id", "date AS first_date", "last AS last_date")
+        .withColumn("nights", F.datediff("last_date", "first_date") + 1)
     )
 
 
@@ -86,7 +85,8 @@ def arrival_masks(calendar: DataFrame, nights: int) -> DataFrame:
     while covered < nights:
         # Two stays that touch or overlap make a longer one.
         step = min(covered, nights - covered, 63)
-        masks = masks.withColumn("arrivals", masks.arrivals.bitwiseAND(_days_later("arrivals", step)))
+        both = F.col("arrivals").bitwiseAND(_days_later("arrivals", step))
+        masks = masks.withColumn("arrivals", both)
         covered += step
     return masks.where("arrivals <> 0")
 

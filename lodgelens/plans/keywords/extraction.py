@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from lodgelens.concurrency import run_together
 from lodgelens.functions.text import terms
-from lodgelens.operators.joins import broadcast_if_small, lookup_join, share_answers, spread
+from lodgelens.operators.broadcasts import broadcast_if_small
+from lodgelens.operators.joins import lookup_join, share_answers, spread
 from lodgelens.operators.profiling import merge_group
 from lodgelens.operators.tfidf import Vocabulary, keywords, pooled_term_counts, term_counts
 from lodgelens.workspace import materialize
@@ -90,7 +91,7 @@ def requested_keywords(
 
 def review_keywords(reviews: DataFrame, k: int = 100) -> DataFrame:
     """The top ``k`` terms of each listing's comments, taken together as one document."""
-    comments = spread(reviews.select("id", "listing_id", "comments").distinct(), "id")
+    comments = reviews.select("id", "listing_id", "comments").distinct()
     counts = materialize(pooled_term_counts(comments, ["listing_id"], "comments"))
     vocabulary = Vocabulary(
         materialize(counts.groupBy("term").agg(F.count("*").alias("df"))),
@@ -121,7 +122,7 @@ def widespread_terms(reviews: DataFrame, min_share: float) -> DataFrame:
         .agg(F.expr(f"approx_top_k_accumulate(term, {tracked}) AS sketch"), F.count("*").alias("n"))
         # Merging no sketches at all is an error in Spark. With a key, there is then no group.
         .groupBy(F.lit("all"))
-        .agg(F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch"), F.sum("n").alias("total"))
+        .agg(F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch"), F.expr("sum(n) total"))
         .selectExpr(f"approx_top_k_estimate(sketch, {reported}) AS top", "total")
         .select(F.inline("top").alias("term", "approx_df"), "total")
         .where(F.col("approx_df") >= F.col("total") * (0.75 * min_share))

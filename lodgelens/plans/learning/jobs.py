@@ -26,7 +26,7 @@ def price_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def room_type_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The room type that each description suggests, to fill missing types and spot doubtful ones."""
+    """The room type that each description suggests, to fill gaps and spot doubtful types."""
     return room_types.predict_room_types(_split_listings(spark, data_dir))
 
 

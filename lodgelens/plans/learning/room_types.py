@@ -23,7 +23,7 @@ _POINTS_PER_NAT = 1_000_000
 
 
 def predict_room_types(listings: DataFrame) -> DataFrame:
-    """Each listing's ``predicted_room_type``, learned from the listings that aren't ``held_out``."""
+    """Each listing's ``predicted_room_type``, learned from those that aren't ``held_out``."""
     result = ["id", "held_out", "room_type"]
     documents = spread(listings.select(*result, "description"), "id")
     is_example = ~F.col("held_out") & F.col("room_type").isin(*ROOM_TYPES)

@@ -19,7 +19,8 @@ THEME_SHARES = (0.01, 0.2)
 ITERATIONS = 20
 _MIN_DOCUMENTS_PER_ITERATION = 2_000
 _TERMS_PER_LABEL = 8
-_RESULT = "neighbourhood string, city string, topic int, top_terms string, n_listings bigint, share double"
+_RESULT = """neighbourhood string, city string, topic int, top_terms string,
+             n_listings bigint, share double"""
 
 
 def neighbourhood_topics(

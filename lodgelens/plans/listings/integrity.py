@@ -14,7 +14,9 @@ from lodgelens.plans.availability.days import bit_of, block_of
 _COUNTS = ("n_rows", "n_orphans", "n_repeats", "n_conflicts", "n_uncovered")
 
 
-def integrity(rows: DataFrame, listings: DataFrame, listing_key: str, natural_key: str) -> DataFrame:
+def integrity(
+    rows: DataFrame, listings: DataFrame, listing_key: str, natural_key: str
+) -> DataFrame:
     """The counts for any table."""
     variants = rows.groupBy(*rows.columns).agg(F.count("*").alias("n_rows"))
     # A conflict is booked on just one of the listings that its rows name.

@@ -70,7 +70,7 @@ def sample_listings(
 
 
 def city_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The usual spelling of each city as typed, since every variant is a city of its own elsewhere."""
+    """The usual spelling of each city as typed, since other jobs keep the variants apart."""
     return spellings.city_spellings(read_table(spark, data_dir, "listings"))
 
 

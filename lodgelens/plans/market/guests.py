@@ -20,31 +20,33 @@ def bookings_per_listing(reviews: DataFrame) -> DataFrame:
     return reviews.groupBy(F.col("listing_id").alias("id")).agg(F.count("*").alias("bookings"))
 
 
-def visits(reviews: DataFrame) -> DataFrame:
-    """The number of ``bookings`` per ``listing_id`` and guest."""
-    return reviews.groupBy("listing_id", *GUEST).agg(F.count("*").alias("bookings"))
-
-
 def with_listing(
-    rows: DataFrame, listings: DataFrame, *columns: str, how: str = "inner"
+    rows: DataFrame, reviews: DataFrame, listings: DataFrame, *columns: str, how: str = "inner"
 ) -> DataFrame:
-    """Add columns of the listing that ``listing_id`` names, however many rows name the same."""
+    """Add listing columns to rows made from ``reviews``, which show the hot listings cheaply."""
     details = listings.select(F.col("id").alias("listing_id"), *columns)
-    return lookup_join(rows, details, ["listing_id"], how)
+    key_counts = reviews.groupBy("listing_id").count()
+    return lookup_join(rows, details, ["listing_id"], how, key_counts=key_counts)
+
+
+def visits(reviews: DataFrame, listings: DataFrame, *columns: str) -> DataFrame:
+    """The number of ``bookings`` per known listing and guest, with some listing columns."""
+    counts = reviews.groupBy("listing_id", *GUEST).agg(F.count("*").alias("bookings"))
+    return with_listing(counts, reviews, listings, *columns)
 
 
 def guest_links(reviews: DataFrame, listings: DataFrame, *columns: str) -> DataFrame:
     """The distinct pairs of a known listing and a guest id, with some listing columns."""
     identified = reviews.where(F.col("reviewer_id").isNotNull())
     pairs = identified.select("listing_id", "reviewer_id").distinct()
-    return with_listing(pairs, listings, *columns)
+    return with_listing(pairs, reviews, listings, *columns)
 
 
 def top_guests_by_bookings(
     listings: DataFrame, reviews: DataFrame, cities: list[str] | None = None, k: int = 3
 ) -> DataFrame:
     """The ``k`` guests with the most bookings in each city."""
-    return busiest_guests(with_listing(visits(reviews), with_city(listings, cities), "city"), k)
+    return busiest_guests(visits(reviews, with_city(listings, cities), "city"), k)
 
 
 def busiest_guests(city_visits: DataFrame, k: int) -> DataFrame:
@@ -59,7 +61,7 @@ def top_spenders(
 ) -> DataFrame:
     """The ``k`` guests with the highest estimated spending over all cities."""
     return (
-        with_listing(visits(reviews), listings, "price")
+        visits(reviews, listings, "price")
         .groupBy(*GUEST)
         .agg(F.expr("sum(bookings * price) AS prices"))
         .orderBy(richest_first("prices"), *map(F.asc_nulls_last, GUEST))
@@ -76,7 +78,7 @@ def guest_sketches(listings: DataFrame, reviews: DataFrame) -> DataFrame:
         .distinct()
     )
     return (
-        with_listing(yearly_guests, with_city(listings), "city")
+        with_listing(yearly_guests, reviews, with_city(listings), "city")
         .groupBy("city", "review_year")
         .agg(F.hll_sketch_agg("reviewer_id", SKETCH_BITS).alias("sketch"))
     )

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from lodgelens.functions.estimates import TYPICAL_STAYS, StayModel, richest_first
@@ -96,8 +96,8 @@ def host_portfolios(
     )
 
 
-def _by_basis(listings: DataFrame):
-    """Host sizes grouped by basis. A blank row per basis keeps both groups when there is no host."""
+def _by_basis(listings: DataFrame) -> GroupedData:
+    """Host sizes by basis. A blank row per basis keeps both groups when there is no host."""
     blanks = listings.sparkSession.sql("VALUES ('declared_sum'), ('rows') AS bases(basis)")
     return host_sizes(listings).unionByName(blanks, allowMissingColumns=True).groupBy("basis")
 

@@ -1,5 +1,6 @@
 -- uses: point_in_polygon_join
-WITH outlined AS (SELECT id, feature_idx AS f FROM holding_rings WHERE polygon_no = 1 AND ring_no = 1),
+WITH outlined AS (
+    SELECT id, feature_idx AS f FROM holding_rings WHERE polygon_no = 1 AND ring_no = 1),
 assigned AS (SELECT id, min(f) AS f FROM outlined GROUP BY id),
 held AS (SELECT id, feature_idx AS f FROM point_in_polygon_join)
 SELECT feature_idx, neighbourhood,

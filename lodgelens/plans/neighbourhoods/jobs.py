@@ -51,7 +51,7 @@ def boundary_revision_moves(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def boundary_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many listings each boundary wins or loses through overlaps, holes and further polygons."""
+    """The listings that each boundary wins or loses through overlaps, holes and further parts."""
     boundaries = read_table(spark, data_dir, "boundaries")
     return assignment.boundary_coverage(read_listings(spark, data_dir), boundaries)
 

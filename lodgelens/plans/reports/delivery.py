@@ -21,7 +21,7 @@ from lodgelens.workspace import materialize
 
 
 def write_delivery_report(tables: Mapping[str, DataFrame], output_dir: str) -> DataFrame:
-    """Write the ``assignments`` and the ``summary`` per city of loaded tables; return the summary."""
+    """Write the ``assignments`` of the loaded tables, then write and return their ``summary``."""
     listings = tables["listings"]
     placed = _place_each_row(listings, tables["boundaries"])
     write_tsv(placed, output_dir, "assignments")
@@ -35,11 +35,13 @@ def write_delivery_report(tables: Mapping[str, DataFrame], output_dir: str) -> D
             F.sum(TYPICAL_STAYS.spend_per_year()).alias("spend_per_year"),
         )
     )
-    prices = listings.groupBy("id", "city", "host_id", "host_name").agg(F.sum("price").alias("price"))
+    by_host = listings.groupBy("id", "city", "host_id", "host_name")
+    prices = by_host.agg(F.sum("price").alias("price"))
     top_hosts = hosts.top_hosts_by_income(prices, tables["calendar"], k=1)
     copies = placed.groupBy("id", "city").agg(F.count("*").alias("copies"))
-    visits = guests.with_listing(guests.visits(tables["reviews"]), copies, "city", "copies")
-    top_guests = guests.busiest_guests(visits.withColumn("bookings", F.expr("bookings * copies")), 1)
+    visits = guests.visits(tables["reviews"], copies, "city", "copies")
+    visits = visits.withColumn("bookings", F.expr("bookings * copies"))
+    top_guests = guests.busiest_guests(visits, k=1)
     checked = _check_against_labels(placed, tables["neighbourhood_labels"])
     summary = with_leaders(totals, top_hosts, top_guests).join(checked, "city")
     return write_summary(summary, ["n_assigned", "n_different"], output_dir)

@@ -19,16 +19,20 @@ SETTINGS = {
     # Jobs that iterate or stream run the same few hundred generated classes again and again.
     "spark.sql.codegen.cache.maxEntries": "4000",
 }
+LOCAL_SETTINGS = {
+    "spark.driver.memory": "4g",
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
+    # Lets the row groups of a file of a few megabytes go to different cores.
+    "spark.sql.files.openCostInBytes": "64k",
+}
 
 
 def build_session(
     local_cores: int | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start a session on ``local_cores`` threads, or wherever ``spark-submit`` points."""
-    builder = SparkSession.builder.appName("lodgelens")
+    builder = SparkSession.builder.appName("lodgelens").config(map=SETTINGS)
     if local_cores is not None:
-        builder = builder.master(f"local[{local_cores}]")
+        builder = builder.master(f"local[{local_cores}]").config(map=LOCAL_SETTINGS)
         builder = builder.config("spark.sql.shuffle.partitions", local_cores)
-        # Lets the row groups of a file of a few megabytes go to different cores.
-        builder = builder.config("spark.sql.files.openCostInBytes", "64k")
-    return builder.config(map={**SETTINGS, **(settings or {})}).getOrCreate()
+    return builder.config(map=dict(settings or {})).getOrCreate()

@@ -102,7 +102,7 @@ def read_delivery(spark: SparkSession, folder: str, layout: Layout, output_dir:
 
 
 def _with_headers(lines: DataFrame, layout: Layout) -> DataFrame:
-    """Add the file's ``_header``, its ``_width`` and the ``_slots`` of the columns, -1 if absent."""
+    """Add the file's ``_header``, its ``_width`` and the columns' ``_slots``, -1 if absent."""
     if not layout.self_describing:
         width = len(layout.columns)
         return lines.withColumns(

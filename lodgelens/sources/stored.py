@@ -1,13 +1,15 @@
 """Parquet tables that grow or change in numbered batches.
 
-Every batch is a folder of its own, which counts once Spark has marked it complete. So a batch is
-all or nothing, writing it again does no harm, and its cost doesn't depend on the table's size.
-A table takes one writer at a time.
+Every attempt at a batch goes to a new folder, which counts once Spark has marked it complete. So a
+batch is all or nothing, committing it again does no harm, no file is ever changed or deleted, and
+the cost of writing doesn't depend on the table's size. A table takes one writer at a time.
 """
 
 from __future__ import annotations
 
 import math
+import posixpath
+import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -32,7 +34,7 @@ class AppendTable:
 
     def batches(self) -> list[int]:
         """The numbers of the complete batches, ascending."""
-        return self._complete("batch")
+        return sorted(self._complete("batch"))
 
     def commit(self, batch_id: int, rows: DataFrame) -> None:
         """Store a batch, unless one with this number is there already."""
@@ -42,32 +44,35 @@ class AppendTable:
         """The table as it stands."""
         return self._read("batch", self.batches()).drop("batch")
 
-    def _complete(self, kind: str) -> list[int]:
-        markers = find(self.spark, self.path, f"{kind}=*/_SUCCESS")
-        return sorted(int(marker.split("/")[-2].partition("=")[2]) for marker in markers)
+    def _complete(self, kind: str) -> dict[int, str]:
+        """The folder of each complete batch or snapshot, by number."""
+        markers = sorted(find(self.spark, self.path, f"{kind}=*/attempt=*/_SUCCESS"))
+        folders = (posixpath.dirname(marker) for marker in markers)
+        return {int(folder.split("/")[-2].partition("=")[2]): folder for folder in folders}
 
     def _write(self, kind: str, number: int, rows: DataFrame) -> None:
-        folder = child(self.path, f"{kind}={number}")
-        if find(self.spark, folder, "_SUCCESS"):
+        if number in self._complete(kind):
             return
         typed = rows.selectExpr(*(f"CAST(`{c}` AS {t}) AS `{c}`" for c, t in self.columns.items()))
         writer = typed.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.mode("overwrite").parquet(folder)
+        writer.parquet(child(self.path, f"{kind}={number}", f"attempt={uuid.uuid4().hex}"))
 
     def _read(self, kind: str, numbers: Sequence[int]) -> DataFrame:
-        schema = ddl({**self.columns, kind: "bigint"})
+        schema = ddl({**self.columns, kind: "bigint", "attempt": "string"})
         if not numbers:
-            return self.spark.createDataFrame([], schema).limit(0)
-        folders = [child(self.path, f"{kind}={number}") for number in numbers]
-        return self.spark.read.schema(schema).option("basePath", str(self.path)).parquet(*folders)
+            # The limit tells the optimizer that there are no rows, so it drops joins with them.
+            return self.spark.createDataFrame([], schema).limit(0).drop("attempt")
+        folders = self._complete(kind)
+        reader = self.spark.read.schema(schema).option("basePath", str(self.path))
+        return reader.parquet(*(folders[number] for number in numbers)).drop("attempt")
 
 
 @dataclass
 class KeyedTable(AppendTable):
     """A table with one row per key, in which a batch replaces the rows with its keys.
 
-    Reading overlays the latest snapshot with the batches since. Old snapshots and batches are
-    never deleted, so earlier states stay readable; expiring them is up to the table's owner.
+    Snapshot n is the table before batch n. Reading overlays the latest snapshot with the batches
+    since. Older folders keep earlier states readable; expiring them is up to the table's owner.
     """
 
     keys: Sequence[str]
@@ -89,7 +94,7 @@ class KeyedTable(AppendTable):
 
     def read(self, before: float = math.inf) -> DataFrame:
         """The table as it stands, or as it stood before some batch."""
-        latest = [number for number in self._complete("snapshot") if number <= before][-1:]
+        latest = sorted(number for number in self._complete("snapshot") if number <= before)[-1:]
         pending = [number for number in self.batches() if max(latest, default=0) <= number < before]
         snapshot = self._read("snapshot", latest).drop("snapshot")
         if not pending:
@@ -123,16 +128,19 @@ class VersionedTable(KeyedTable):
 
     def news(self, updates: DataFrame) -> DataFrame:
         """The latest update of each key, if it is newer than the stored row."""
-        latest = top_k(updates, self.keys, [F.desc(name) for name in UPDATE_VERSION], 1).drop("rank")
+        newest_first = [F.desc(name) for name in UPDATE_VERSION]
+        latest = top_k(updates, self.keys, newest_first, 1).drop("rank")
+        if self.next_batch() == 0:
+            return latest
         version = F.struct(*UPDATE_VERSION)
-        updated = self.read().where(F.col("update_id").isNotNull())
+        updated = self.rows_for(latest).where(F.col("update_id").isNotNull())
         stored = updated.select(*self.keys, version.alias("_stored"))
         is_news = F.col("_stored").isNull() | (version > F.col("_stored"))
         return latest.join(stored, list(self.keys), "left").where(is_news).drop("_stored")
 
     def next_batch(self) -> int:
         """The number that follows the last complete batch."""
-        return max(self.batches(), default=-1) + 1
+        return max([0, *self._complete("snapshot"), *(number + 1 for number in self.batches())])
 
     def merge(self, updates: DataFrame) -> None:
         """Commit the ``news`` among the updates as the next batch."""

@@ -1,13 +1,14 @@
-"""The Parquet tables of a data folder, where table ``name`` is the file or folder ``name.parquet``."""
+"""The Parquet tables of a data folder. Table ``name`` is the file or folder ``name.parquet``."""
 
 from __future__ import annotations
 
+import posixpath
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
-from lodgelens.filesystem import child, escape_glob, find, is_file
+from lodgelens.filesystem import child, escape_glob, exists, is_file, touch
 from lodgelens.schemas import TABLES, ddl
 
 BYTES_PER_BATCH = 64 * 2**30
@@ -54,10 +55,15 @@ def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
 
 
 def replacing_writer(rows: DataFrame, path: str) -> DataFrameWriter:
-    """A writer that replaces earlier Spark output at ``path``, but refuses anything else."""
+    """A writer that replaces this library's earlier output at ``path``, but nothing else.
+
+    Output is known by a hidden file beside it, which is made before anything is written.
+    """
     spark = rows.sparkSession
-    # Every name but Spark's markers and part files, which are too many to list one by one.
-    others = find(spark, path, "{[!_.p],p[!a],pa[!r],par[!t],part[!-]}*")
-    if is_file(spark, path) or any("=" not in other.rsplit("/", 1)[-1] for other in others):
-        raise FileExistsError(f"{path} holds files that aren't earlier output.")
+    folder, name = posixpath.split(str(path).rstrip("/"))
+    claim = posixpath.join(folder, f".{name}.lodgelens")
+    if not exists(spark, claim):
+        if exists(spark, path):
+            raise FileExistsError(f"{path} exists and isn't the output of an earlier run.")
+        touch(spark, claim)
     return rows.write.mode("overwrite")

@@ -25,7 +25,7 @@ def run_stream(
     apply: Callable[[int, DataFrame], None],
     poll_seconds: int | None = None,
 ) -> None:
-    """Pass each micro-batch and its number to ``apply``, resuming from the checkpoint in ``folder``.
+    """Pass each micro-batch and its number to ``apply``, with a checkpoint in ``folder``.
 
     Returns once the files present are processed, unless ``poll_seconds`` keeps it looking for
     more. After a failure Spark replays the last batch under the same number, which a stored table

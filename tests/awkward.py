@@ -30,7 +30,7 @@ _ARROW_TYPES = {
 _CITIES = ["New York"] * 6 + ["Seattle", "Seattle", "new york", "Seattle ", "", None, "Tab\tTown"]
 _ROOMS = ["Entire home/apt"] * 4 + ["Private room"] * 3 + ["Shared room", "private room", "", None]
 _PRICES = ["$100.00"] * 4 + ["$130.00", "$130.01", "$77", "$169.00", "$1,250.00", "95.00$", "$0.10"]
-_ODD_PRICES = ["$0.00", "-5", " 1e2 ", "$$.5$", "1d", "NaN", "1e999", "0x1p3", "€95", "9\n", "", None]
+_ODD_PRICES = [*"$0.00|-5| 1e2 |$$.5$|1d|NaN|1e999|0x1p3|€95|9\n|".split("|"), None]
 _ZIPCODES = ["02134", "10001-1234", "10001.0", " 7 ", "+8", "2147483648", "9\t", "", None]
 _NAMES = ["Loft", "loft", "", None, '"Quoted', "#1 flat", " padded ", "Ünit", "😀", "～", "a\\b"]
 _AMENITIES = ["TV", "tv", '"Cable TV"', "Cat(s)", "cats", '"Pots, Pans"', "Étagère", " TV", ""]
@@ -109,15 +109,16 @@ def boundary_files():
         geometry = kind and {"coordinates": coordinates, "type": kind}
         return {"type": "Feature", "properties": properties, "geometry": geometry}
 
+    with_heights = [[*vertex, 9] for vertex in square(20, 10, 0.008)]
     first = [
         feature("Point", [20, 10], {"neighbourhood": "Dot"}),
-        feature("Polygon", [[[*v, 9] for v in square(20, 10, 0.008)]], {"neighbourhood": "Çentre"}),
+        feature("Polygon", [with_heights], {"neighbourhood": "Çentre"}),
         feature(None, None, {}),
         feature("MultiPolygon", [[[]]], None),
     ]
     parts = [[square(20, 10, 0.02), square(20.001, 10.001, 0.001)], [square(5, 5, 1)]]
-    second = [feature("MultiPolygon", parts, {"neighbourhood_group": "G", "neighbourhood": "North"})]
-    whole = json.dumps({"type": "FeatureCollection", "features": second})
+    second = feature("MultiPolygon", parts, {"neighbourhood_group": "G", "neighbourhood": "North"})
+    whole = json.dumps({"type": "FeatureCollection", "features": [second]})
     return {
         "B first+.geojson": json.dumps({"features": first}, indent=2),
         "a%20.geojson": whole,
@@ -245,6 +246,7 @@ def _long_runs():
 
 def _review(rng, number):
     guest = rng.choice([1, 1, 2, rng.randrange(400), rng.randrange(400), rng.randrange(9), None])
+    rare_word = f"w{number % 150}"
     day = datetime.date(2015, 1, 1) + datetime.timedelta(rng.randrange(700))
     return {
         "listing_id": _some_listing(rng),
@@ -252,7 +254,7 @@ def _review(rng, number):
         "date": rng.choice([day] * 9 + [None]),
         "reviewer_id": guest,
         "reviewer_name": rng.choice(["Ana"] * 5 + ["", None]),
-        "comments": rng.choice([" ".join(rng.choices(_WORDS, k=3)) + f" w{number % 150}", "", None]),
+        "comments": rng.choice([" ".join([*rng.choices(_WORDS, k=3), rare_word]), "", None]),
     }
 
 

@@ -12,7 +12,7 @@ from tests import awkward
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session(4, {"spark.driver.memory": "4g"})
+    session = build_session(local_cores=4)
     session.sparkContext.setLogLevel("ERROR")
     return session
 
@@ -58,7 +58,7 @@ def configure(spark):
 
 @pytest.fixture
 def as_if_large(configure, monkeypatch):
-    """Make small tables take the paths of large ones: no broadcasts, salted keys, several slices."""
+    """Make small tables take the paths of large ones: no broadcasts, salts, slices."""
     monkeypatch.setattr(joins, "ROWS_PER_SHARD", 20)
     monkeypatch.setattr(grid, "POINTS_PER_SHARD", 20)
     configure(

@@ -33,7 +33,8 @@ def test_every_job_has_a_command_with_help(capsys):
 
 def test_options_get_the_types_of_the_parameters():
     parse = cli.build_parser().parse_args
-    assert parse(["available_listings", ".", "--date", "2017-01-02"]).date == datetime.date(2017, 1, 2)
+    day = datetime.date(2017, 1, 2)
+    assert parse(["available_listings", ".", "--date", "2017-01-02"]).date == day
     assert parse(["tfidf_document", ".", "--ids", "1", "2"]).ids == [1, 2]
     assert parse(["assign_neighbourhoods", ".", "--rings", "all"]).rings == "all"
 
@@ -62,7 +63,8 @@ def test_one_request_for_keywords(run, small_dir, flag, column):
             FROM ({DEFINITIONS["requested_keywords"]}) JOIN keyword_requests USING (request_id)
             WHERE flag = '{flag}' QUALIFY request_id = min(request_id) OVER ()""",
     )
-    written = run("requested_keywords", f"--flag={flag}", f"--target={answers[0][0]}", table="keywords")
+    options = f"--flag={flag}", f"--target={answers[0][0]}"
+    written = run("requested_keywords", *options, table="keywords")
     assert_rows(written.drop("request_id"), [row[1:] for row in answers])
 
 

@@ -65,14 +65,16 @@ def test_unwritable_rows_are_set_aside_and_a_rerun_replaces_all(spark, tmp_path,
 
 def test_files_without_a_header_are_read_by_position(spark, tmp_path):
     (tmp_path / "rows.tsv").write_text('"a\tx17\t\nb\t2\tc\n')
-    assert_rows(read_tsv(spark, str(tmp_path), TEXTS, header=False), [('"a', None, ""), ("b", 2, "c")])
+    rows = read_tsv(spark, str(tmp_path), TEXTS, header=False)
+    assert_rows(rows, [('"a', None, ""), ("b", 2, "c")])
 
 
-def test_a_folder_with_other_files_is_never_replaced(spark, tmp_path):
-    (tmp_path / "partners.txt").write_text("keep me")
+def test_a_table_that_something_else_wrote_is_never_replaced(spark, tmp_path):
+    path = str(tmp_path / "theirs.parquet")
+    spark.range(3).write.parquet(path)
     with pytest.raises(FileExistsError):
-        write_table(spark.range(1), str(tmp_path))
-    assert (tmp_path / "partners.txt").read_text() == "keep me"
+        write_table(spark.range(1), path)
+    assert spark.read.parquet(path).count() == 3
 
 
 def test_listing_files_are_read_by_their_own_headers(spark, delivery_dir, tmp_path, rejected):

@@ -44,7 +44,7 @@ def test_prices(spark):
 
 
 def test_columns_are_kept_in_table_order_and_cast_together(spark):
-    raw = spark.createDataFrame([("x", "$5", "7", 2.0)], "extra string, b string, a string, c double")
+    raw = spark.createDataFrame([("x", "$5", "7", 2.0)], ["extra", "b", "a", "c"])
     types = {"a": "int", "b": "double", "c": "bigint", "absent": "int"}
     typed = cast_columns(keep_columns(raw, types), types, prepare={"b": strip_currency})
     assert typed.dtypes == [("b", "double"), ("a", "int"), ("c", "bigint")]
@@ -86,5 +86,6 @@ def test_a_square_owns_its_top_and_right_sides(spark, closed):
     edges = rings.edges(F.lit(corners + corners[:closed]))
     inside = [[2, 2], [4, 2], [2, 4], [4, 4]]
     outside = [[0, 2], [2, 0], [0, 0], [4, 0], [0, 4], [5, 2]]
-    held = evaluate(spark, "array<int>", inside + outside, lambda p: rings.encloses(edges, p[0], p[1]))
+    points = inside + outside
+    held = evaluate(spark, "array<int>", points, lambda p: rings.encloses(edges, p[0], p[1]))
     assert held == [True] * len(inside) + [False] * len(outside)

@@ -18,7 +18,7 @@ from tests.comparing import DEFINITIONS, assert_rows, query, rows_of
 def price_error_ratio(spark, data_dir):
     """The model's held-out error over that of always guessing the median."""
     rows = jobs.price_model(spark, data_dir).collect()
-    assert sorted((row.id,) for row in rows) == query(data_dir, "SELECT id FROM listings ORDER BY 1")
+    assert sorted((row.id,) for row in rows) == sorted(query(data_dir, "SELECT id FROM listings"))
     assert all(0 < row.predicted_price < math.inf for row in rows)
     priced = [row for row in rows if (row.price or 0) > 0]
     median = statistics.median(row.price for row in priced if not row.held_out)
@@ -70,7 +70,8 @@ def recommendation_hits(spark, data_dir):
     """How many later bookings the model foresees, and how many the most popular listings do."""
     bookings = """
         SELECT reviewer_id, listing_id, min(date) < DATE '2016-07-01' FROM reviews
-        WHERE reviewer_id IS NOT NULL AND date IS NOT NULL AND listing_id IN (SELECT id FROM listings)
+        WHERE reviewer_id IS NOT NULL AND date IS NOT NULL
+          AND listing_id IN (SELECT id FROM listings)
         GROUP BY ALL"""
     earlier, later, offered = defaultdict(set), defaultdict(set), defaultdict(list)
     for guest, listing, is_earlier in query(data_dir, bookings):
@@ -96,7 +97,7 @@ def segment_quality(spark, data_dir):
     rows = jobs.amenity_segments(spark, data_dir).collect()
     held = set(query(data_dir, DEFINITIONS["amenity_sets"]))
     amenities = sorted({amenity for _, amenity in held})
-    vectors = np.array([[(row.id, name) in held for name in amenities] for row in rows], dtype=float)
+    vectors = np.array([[(row.id, name) in held for name in amenities] for row in rows], float)
     segments = np.array([row.segment for row in rows])
     used = sorted(set(segments))
     assert set(used) <= set(range(8))
@@ -160,7 +161,8 @@ def tampered_dir(tmp_path_factory):
     "job", [jobs.price_model, jobs.neighbourhood_classifier, jobs.guest_recommendations]
 )
 def test_held_out_data_changes_no_prediction(spark, awkward_dir, tampered_dir, job):
-    assert_rows(job(spark, tampered_dir).drop("price"), rows_of(job(spark, awkward_dir).drop("price")))
+    expected = rows_of(job(spark, awkward_dir).drop("price"))
+    assert_rows(job(spark, tampered_dir).drop("price"), expected)
 
 
 def test_held_out_room_types_teach_nothing(spark, tmp_path):
@@ -183,7 +185,7 @@ def test_topics_recover_the_theme_of_each_neighbourhood(spark, tmp_path):
             "id": number,
             "latitude": 0.5,
             "longitude": number % 3 + 0.5,
-            "description": " ".join(f"the {themes[number % 3]}{n}" for n in rng.integers(30, size=15)),
+            "description": " ".join(f"the {themes[number % 3]}{n}" for n in rng.choice(30, 15)),
         }
         for number in range(300)
     ]

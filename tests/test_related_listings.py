@@ -18,7 +18,8 @@ from tests.comparing import DEFINITIONS, assert_rows, query
 def test_similar_descriptions_are_the_true_top_five(spark, either_dir):
     weights = f"""
         SELECT city, id, term, occurrences * idf
-        FROM ({DEFINITIONS["term_frequency"]}) JOIN ({DEFINITIONS["document_frequency"]}) USING (term)
+        FROM ({DEFINITIONS["term_frequency"]})
+        JOIN ({DEFINITIONS["document_frequency"]}) USING (term)
         JOIN listings USING (id)
         WHERE city IS NOT NULL"""
     cities = defaultdict(lambda: defaultdict(dict))
@@ -53,7 +54,7 @@ def test_centrality_is_pagerank_after_twenty_iterations(spark, either_dir):
 def test_pagerank_after_any_number_of_iterations(spark, iterations):
     links = [(1, "a"), (1, "b"), (2, "b"), (3, "c")]
     ranks = brute_force.pagerank(links, iterations)
-    scores = bipartite_pagerank(spark.createDataFrame(links, "x long, y string"), "x", "y", iterations)
+    scores = bipartite_pagerank(spark.createDataFrame(links, ["x", "y"]), "x", "y", iterations)
     assert_rows(scores, [(node, *ranks[node]) for node in (1, 2, 3)])
 
 
@@ -73,7 +74,7 @@ def test_companions_are_exact_with_many_large_baskets(spark, monkeypatch):
 
 def test_components_of_a_long_chain_a_star_and_a_loop(spark):
     edges = [(n, n + 1) for n in range(200)] + [(1000, n) for n in range(1001, 1100)] + [(-1, -1)]
-    found = dict(connected_components(spark.createDataFrame(edges, "source long, target long")).collect())
+    found = dict(connected_components(spark.createDataFrame(edges, ["source", "target"])).collect())
     expected = brute_force.smallest_reachable({node for edge in edges for node in edge}, edges)
     assert {node: expected[component] for node, component in found.items()} == expected
     assert len(set(found.values())) == 3

@@ -5,9 +5,10 @@ from itertools import accumulate
 import pytest
 from pyspark.sql import functions as F
 
-from lodgelens.operators import joins
+from lodgelens.operators import broadcasts, joins
 from lodgelens.operators.ranking import SLICE, in_slices, running_total, top_k
-from tests.comparing import assert_rows, rows_of
+from lodgelens.plans.keywords.jobs import tfidf_document
+from tests.comparing import DEFINITIONS, assert_matches_sql, assert_rows, rows_of
 
 N_ROWS = 3_000
 
@@ -48,11 +49,16 @@ def test_hot_keys_beyond_the_list_are_still_joined(spark, skewed, monkeypatch):
 
 
 def test_only_a_table_measured_as_small_is_broadcast(spark, monkeypatch):
-    monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", 10_000)
-    assert joins.fits_broadcast(spark.range(100))
-    assert not joins.fits_broadcast(spark.range(1_000))
+    monkeypatch.setattr(broadcasts, "BROADCAST_LIMIT_BYTES", 10_000)
+    assert broadcasts.fits_broadcast(spark.range(100))
+    assert not broadcasts.fits_broadcast(spark.range(1_000))
     nested = spark.range(1).selectExpr("array(NULL, struct(repeat('x', 10000) AS text)) AS deep")
-    assert not joins.fits_broadcast(nested)
+    assert not broadcasts.fits_broadcast(nested)
+
+
+def test_keywords_when_only_the_common_terms_fit_a_broadcast(spark, small_dir, monkeypatch):
+    monkeypatch.setattr(broadcasts, "BROADCAST_LIMIT_BYTES", 20_000)
+    assert_matches_sql(tfidf_document(spark, small_dir), small_dir, DEFINITIONS["tfidf_document"])
 
 
 @pytest.mark.usefixtures("as_if_large")

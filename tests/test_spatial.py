@@ -5,11 +5,10 @@ import statistics
 from fractions import Fraction
 
 import numpy as np
-import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from lodgelens.operators import joins, proximity
+from lodgelens.operators import broadcasts, proximity
 from lodgelens.operators.local_median import peer_medians
 from lodgelens.operators.nearest import nearest_others
 from lodgelens.operators.radius import radius_join
@@ -53,7 +52,7 @@ def test_radius_join_anywhere_on_the_globe(spark, positions):
 
 
 def test_radius_join_with_some_levels_broadcast_and_some_shuffled(spark, monkeypatch):
-    monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", 30_000)
+    monkeypatch.setattr(broadcasts, "BROADCAST_LIMIT_BYTES", 30_000)
     assert_radius_join_is_exact(spark, blobs(random.Random(1), 8, 25, 0.0003) + [(-40.0, 10.0)])
 
 
@@ -63,7 +62,7 @@ def test_nearest_others_in_crowds_and_far_from_them(spark):
     positions = blobs(rng, 5, 40, 0.0002) + remote + [remote[0]] * 9
     expected = []
     for number, distances in enumerate(distances_km(positions, positions)):
-        order = sorted((round(km, 6), other) for other, km in enumerate(distances) if other != number)
+        order = sorted((round(km, 6), n) for n, km in enumerate(distances) if n != number)
         expected += [(number, rank, other) for rank, (_, other) in enumerate(order[:3], 1)]
     assert_rows(nearest_others(numbered(spark, positions, POINTS), 3).drop("distance"), expected)
 

@@ -86,15 +86,15 @@ def test_snapshots_keep_reads_short_and_history_whole(table, rows, monkeypatch):
     for batch_id, pair in enumerate([("a", 1), (None, 2), ("a", 3)]):
         table.commit(batch_id, rows(pair))
     assert_rows(table.read(), [("a", 3), (None, 2), ("kept", 0)])
-    assert {path.split("/")[-2] for path in table.read().inputFiles()} == {"snapshot=2", "batch=2"}
+    assert {path.split("/")[-3] for path in table.read().inputFiles()} == {"snapshot=2", "batch=2"}
     replaced, written = table.changes(1)
     assert (replaced.collect(), written.collect()) == ([(None, 0)], [(None, 2)])
 
 
 def test_an_unfinished_batch_is_unseen_and_can_be_written_again(table, rows, tmp_path):
     # A half-written file, made up for the test.
-    (tmp_path / "batch=0").mkdir()
-    (tmp_path / "batch=0" / "part-0.parquet").write_bytes(b"PAR1")
+    (tmp_path / "batch=0" / "attempt=lost").mkdir(parents=True)
+    (tmp_path / "batch=0" / "attempt=lost" / "part-0.parquet").write_bytes(b"PAR1")
     assert table.read().isEmpty()
     table.commit(0, rows(("a", 1)))
     table.commit(0, rows(("a", 2)))

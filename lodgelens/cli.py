@@ -13,6 +13,22 @@ from lodgelens.catalog import Job, jobs
 from lodgelens.session import build_session
 from lodgelens.sources.tsv import export
 
+_OPTION_HELP = {
+    "batches": "in how many batches to apply the updates",
+    "before": "learn only from bookings before this date",
+    "cities": "only these cities",
+    "exclude_self": "don't offer a listing as its own alternative",
+    "ids": "only these listings",
+    "k": "how many to return",
+    "max_pct": "how much more the dearer of two substitutes may cost, in percent",
+    "mode": "use all descriptions of a neighbourhood, or only that of its first listing",
+    "n": "how many alternatives to return",
+    "neighbourhoods": "only these neighbourhoods",
+    "poll_seconds": "keep running, and look for new files this often",
+    "price_pct": "how much more than the listing an alternative may cost, in percent",
+    "rings": "test only a boundary's first outline, or also its holes and further polygons",
+}
+
 
 def build_parser() -> argparse.ArgumentParser:
     """A parser with one subcommand per job."""
@@ -48,13 +64,15 @@ def _add_arguments(command: argparse.ArgumentParser, job: Job) -> None:
     command.add_argument("--local-cores", type=int, help="run here instead of on a cluster")
     hints = typing.get_type_hints(job)
     for parameter in parameters:
-        if parameter.name != "output_dir":
-            command.add_argument(
-                "--" + parameter.name.replace("_", "-"),
-                default=parameter.default,
-                help=None if parameter.default is None else "default: %(default)s",
-                **_reader(hints[parameter.name]),
-            )
+        if parameter.name == "output_dir":
+            continue
+        default = "" if parameter.default is None else " (default: %(default)s)"
+        command.add_argument(
+            "--" + parameter.name.replace("_", "-"),
+            default=parameter.default,
+            help=_OPTION_HELP.get(parameter.name, "") + default,
+            **_reader(hints[parameter.name]),
+        )
 
 
 def _reader(hint: object) -> dict[str, object]:

@@ -47,10 +47,10 @@ def exists(spark: SparkSession, location: str) -> bool:
     return filesystem.exists(path)
 
 
-def touch(spark: SparkSession, location: str) -> None:
-    """Create an empty file, and the folders above it, unless it is there already."""
+def make_folder(spark: SparkSession, location: str) -> None:
+    """Create a folder, and those above it, unless it is there already."""
     filesystem, path = _resolve(spark, location)
-    filesystem.createNewFile(path)
+    filesystem.mkdirs(path)
 
 
 class TemporaryFolder:

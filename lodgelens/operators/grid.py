@@ -40,10 +40,12 @@ def grid_join(
     """
     sizes = bytes_by_part(covers, F.col("_level")) or {0: 0}
     parts = split_at_limit(covers, {level: sizes[level] for level in sorted(sizes, key=sizes.get)})
+    # Spark computes a join key that might be null a second time, to filter by it.
+    cell = {name: F.zeroifnull(number) for name, number in point_cell.items()}
 
     def join_on(levels: list[int]) -> DataFrame:
         return lookup_join(
-            points.withColumn("_level", F.explode(F.lit(levels))).withColumns(dict(point_cell)),
+            points.withColumn("_level", F.explode(F.lit(levels))).withColumns(cell),
             covers if len(levels) == len(sizes) else covers.where(F.col("_level").isin(levels)),
             [*_CELL, *on],
             how,

@@ -6,9 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lodgelens.operators import joins
+from lodgelens.operators.broadcasts import fits_broadcast
 from lodgelens.workspace import materialize
 
 _STEPS_PER_PLAN = 5
+"""Scores are stored this often, and after the last step, to keep plans and lineage short."""
+_BYTES_PER_SCORE = 24
 
 
 def bipartite_pagerank(
@@ -39,28 +42,32 @@ def bipartite_pagerank(
 
 
 class _Side:
-    """The links as seen from one side, sorted once so that only scores move afterwards.
+    """The links as seen from one side, laid out once so that only scores move afterwards.
 
-    If the side has a hub, its links are split into shards that each get a copy of its score.
+    The scores of a small side are broadcast. Otherwise the links are sorted by node, and those of
+    a hub are split into shards that each get a copy of its score.
     """
 
     def __init__(self, links: DataFrame, node: str, neighbour: str) -> None:
-        edges = links.select(F.col(node).alias("node"), F.col(neighbour).alias("neighbour"))
-        self.degrees = edges.groupBy("node").agg(F.count("*").alias("degree"))
-        self.n_nodes, most = self.degrees.agg(F.count("*"), F.max("degree")).first()
+        self.edges = links.select(F.col(node).alias("node"), F.col(neighbour).alias("neighbour"))
+        self.degrees = self.edges.groupBy("node").agg(F.count("*").alias("degree"))
+        self.n_nodes, most = self.degrees.agg(F.count("*"), F.zeroifnull(F.max("degree"))).first()
+        self._is_small = fits_broadcast(links, self.n_nodes * _BYTES_PER_SCORE)
         self._shards = F.ceil(F.col("degree") / joins.ROWS_PER_SHARD)
         self._keys = ["node"]
-        if (most or 0) > joins.ROWS_PER_SHARD:
+        if self._is_small:
+            return
+        if most > joins.ROWS_PER_SHARD:
             self._keys.append("shard")
             hubs = self.degrees.where(self._shards > 1)
             shard = F.pmod(F.xxhash64("neighbour"), F.coalesce(self._shards, F.lit(1)))
-            edges = joins.lookup_join(edges, hubs, ["node"], "left")
-            edges = edges.select("node", "neighbour", shard.alias("shard"))
-        self.edges = edges.repartition(*self._keys).sortWithinPartitions(*self._keys).persist()
+            marked = joins.lookup_join(self.edges, hubs, ["node"], "left")
+            self.edges = marked.select("node", "neighbour", shard.alias("shard"))
+        self.edges = self.edges.repartition(*self._keys).sortWithinPartitions(*self._keys).persist()
 
     def send(self, scores: DataFrame) -> DataFrame:
         """Each link's ``neighbour``, with the ``share`` of the node's score that goes to it."""
         if "shard" in self._keys:
             scores = scores.withColumn("shard", F.explode(F.sequence(F.lit(0), self._shards - 1)))
         shares = scores.select(*self._keys, F.expr("score / degree AS share"))
-        return self.edges.join(shares.hint("merge"), self._keys)
+        return self.edges.join(shares.hint("broadcast" if self._is_small else "merge"), self._keys)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from lodgelens.functions import rings as geometry
 from lodgelens.functions.sphere import SLACK
 from lodgelens.operators.grid import grid_join
-from lodgelens.operators.joins import lookup_join
+from lodgelens.operators.joins import lookup_join, spread
 from lodgelens.workspace import materialize
 
 Rings = Literal["first", "all"]
@@ -127,6 +127,7 @@ def _first_of(features: DataFrame) -> Column:
 
 def _rings(features: DataFrame, which: Rings) -> DataFrame:
     """One row per complete ring, with its bounding box."""
+    features = spread(features, "feature_idx")
     if which == "first":
         rings = features.withColumn("_ring", F.get(F.get("coordinates", 0), 0))
     elif which == "all":
@@ -135,10 +136,11 @@ def _rings(features: DataFrame, which: Rings) -> DataFrame:
     else:
         raise ValueError(f"rings must be 'first' or 'all', not {which!r}.")
     ring = F.col("_ring")
+    # A complete ring's bounds aren't null. Saying so spares Spark computing them again to check.
     return (
         rings.drop("coordinates", "_rings")
         .where(geometry.is_complete(ring))
-        .withColumns(dict(zip(_BOX, geometry.bounds(ring))))
+        .withColumns(dict(zip(_BOX, map(F.zeroifnull, geometry.bounds(ring)))))
     )
 
 

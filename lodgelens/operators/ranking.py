@@ -41,6 +41,9 @@ def running_total(
 
     Without a weight this numbers the rows from 1, and without ``by`` the table is one group.
     """
+    if not by:
+        whole = rows.withColumn("_group", F.lit(0))
+        return running_total(whole, ["_group"], order, name, weight).drop("_group")
     amount = F.col(weight) if weight else F.lit(1)
     summed = fold_preceding(in_slices(rows, by, order), by, order, F.sum, amount, name)
     return summed.withColumn(name, F.zeroifnull(name) + amount).drop(SLICE)

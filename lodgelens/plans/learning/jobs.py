@@ -44,9 +44,11 @@ def guest_recommendations(
     return recommendations.recommend(read_listings(spark, data_dir), bookings, k)
 
 
-def amenity_segments(spark: SparkSession, data_dir: str, k: int = 8, seed: int = 7) -> DataFrame:
+def amenity_segments(
+    spark: SparkSession, data_dir: str, n_segments: int = 8, seed: int = 7
+) -> DataFrame:
     """The listings, divided into segments with similar amenities."""
-    return segments.amenity_segments(read_listings(spark, data_dir), k, seed)
+    return segments.amenity_segments(read_listings(spark, data_dir), n_segments, seed)
 
 
 def description_topics(

@@ -21,7 +21,8 @@ MAX_TRAITS = 512
 """The commonest room types and amenities get a coefficient."""
 PRIOR_EXAMPLES = 3
 """Every effect is fitted as if this many further examples showed that there is none."""
-OUTLIER_SHARE = 0.005
+MAX_DEVIATIONS = 3
+"""Prices and suggestions are held within this many standard deviations of the mean logarithm."""
 FALLBACK_PRICE = 100.0
 """What is suggested when there is nothing to learn from."""
 
@@ -29,14 +30,15 @@ FALLBACK_PRICE = 100.0
 def suggest_prices(listings: DataFrame) -> DataFrame:
     """Each listing's ``predicted_price``, learned from the positive prices not ``held_out``."""
     rows = _features(listings)
-    limits = F.percentile_approx("log_price", [OUTLIER_SHARE, 1 - OUTLIER_SHARE])
-    n_examples, mean, limits = rows.agg(F.count("log_price"), F.avg("log_price"), limits).first()
+    moments = rows.agg(F.count("log_price"), F.avg("log_price"), F.stddev_pop("log_price"))
+    n_examples, mean, deviation = moments.first()
     result = ["id", "held_out", "price"]
     if not n_examples:
         return rows.select(*result, F.lit(FALLBACK_PRICE).alias("predicted_price"))
 
     def plausible(log_price: Column) -> Column:
-        return F.least(F.greatest(log_price, F.lit(limits[0])), F.lit(limits[1]))
+        margin = MAX_DEVIATIONS * deviation
+        return F.least(F.greatest(log_price, F.lit(mean - margin)), F.lit(mean + margin))
 
     label = F.when(F.col("log_price").isNotNull(), plausible(F.col("log_price")))
     rows = rows.withColumns({"label": label, "fit": F.lit(mean)})
@@ -54,7 +56,9 @@ def suggest_prices(listings: DataFrame) -> DataFrame:
     offers = model.transform(rows).withColumn("fit", F.expr("fit + prediction"))
     fitted = materialize(offers.select(*result, "city", "cell", "label", "fit"))
     fitted = _add_effect(_add_effect(fitted, "city"), "cell")
-    return fitted.select(*result, F.exp(plausible(F.col("fit"))).alias("predicted_price"))
+    # Cutting off the noise that the order of adding leaves makes reruns agree.
+    suggestion = F.exp(F.round(plausible(F.col("fit")), 6))
+    return fitted.select(*result, suggestion.alias("predicted_price"))
 
 
 def _features(listings: DataFrame) -> DataFrame:

@@ -46,7 +46,7 @@ def _own_and_world() -> Column:
 def _interests(links: DataFrame, popularity: DataFrame) -> DataFrame:
     """Each guest's ``interest`` in a chart, and how many of its listings they have ``booked``."""
     # A listing that everybody books says little about where a guest likes to go.
-    evidence = F.sum(1 / F.sqrt("guests"))
+    evidence = F.round(F.sum(1 / F.sqrt("guests")), 9)
     interest = F.when(F.col("chart") == _WORLD, WANDERLUST).otherwise(evidence)
     return (
         lookup_join(links, popularity.drop("chart"), ["listing_id"])

@@ -21,25 +21,32 @@ def bookings_per_listing(reviews: DataFrame) -> DataFrame:
 
 
 def with_listing(
-    rows: DataFrame, reviews: DataFrame, listings: DataFrame, *columns: str, how: str = "inner"
+    rows: DataFrame,
+    listings: DataFrame,
+    *columns: str,
+    how: str = "inner",
+    source: DataFrame | None = None,
 ) -> DataFrame:
-    """Add listing columns to rows made from ``reviews``, which show the hot listings cheaply."""
+    """Add columns of the listing that ``listing_id`` names, however many rows name the same.
+
+    If ``rows`` is an aggregate, its ``source`` shows the hot listings without computing it twice.
+    """
     details = listings.select(F.col("id").alias("listing_id"), *columns)
-    key_counts = reviews.groupBy("listing_id").count()
+    key_counts = None if source is None else source.groupBy("listing_id").count()
     return lookup_join(rows, details, ["listing_id"], how, key_counts=key_counts)
 
 
 def visits(reviews: DataFrame, listings: DataFrame, *columns: str) -> DataFrame:
     """The number of ``bookings`` per known listing and guest, with some listing columns."""
     counts = reviews.groupBy("listing_id", *GUEST).agg(F.count("*").alias("bookings"))
-    return with_listing(counts, reviews, listings, *columns)
+    return with_listing(counts, listings, *columns, source=reviews)
 
 
 def guest_links(reviews: DataFrame, listings: DataFrame, *columns: str) -> DataFrame:
     """The distinct pairs of a known listing and a guest id, with some listing columns."""
     identified = reviews.where(F.col("reviewer_id").isNotNull())
     pairs = identified.select("listing_id", "reviewer_id").distinct()
-    return with_listing(pairs, reviews, listings, *columns)
+    return with_listing(pairs, listings, *columns, source=reviews)
 
 
 def top_guests_by_bookings(
@@ -78,7 +85,7 @@ def guest_sketches(listings: DataFrame, reviews: DataFrame) -> DataFrame:
         .distinct()
     )
     return (
-        with_listing(yearly_guests, reviews, with_city(listings), "city")
+        with_listing(yearly_guests, with_city(listings), "city", source=reviews)
         .groupBy("city", "review_year")
         .agg(F.hll_sketch_agg("reviewer_id", SKETCH_BITS).alias("sketch"))
     )

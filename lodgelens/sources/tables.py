@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
-from lodgelens.filesystem import child, escape_glob, exists, is_file, touch
+from lodgelens.filesystem import child, escape_glob, exists, is_file, make_folder
 from lodgelens.schemas import TABLES, ddl
 
 BYTES_PER_BATCH = 64 * 2**30
@@ -57,13 +57,13 @@ def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
 def replacing_writer(rows: DataFrame, path: str) -> DataFrameWriter:
     """A writer that replaces this library's earlier output at ``path``, but nothing else.
 
-    Output is known by a hidden file beside it, which is made before anything is written.
+    Output is known by an entry in a hidden folder beside it, made before anything is written.
     """
     spark = rows.sparkSession
     folder, name = posixpath.split(str(path).rstrip("/"))
-    claim = posixpath.join(folder, f".{name}.lodgelens")
+    claim = posixpath.join(folder, ".lodgelens", name)
     if not exists(spark, claim):
         if exists(spark, path):
             raise FileExistsError(f"{path} exists and isn't the output of an earlier run.")
-        touch(spark, claim)
+        make_folder(spark, claim)
     return rows.write.mode("overwrite")

@@ -55,8 +55,7 @@ def stream_review_ingest(
 
     def append(batch_id: int, reviews: DataFrame) -> None:
         listings = _reviewed_listings(reviews, data_dir)
-        bookings = with_listing(reviews, reviews, listings, "city", "price", how="left")
-        table.commit(batch_id, bookings)
+        table.commit(batch_id, with_listing(reviews, listings, "city", "price", how="left"))
 
     run_stream(_first_arrivals(spark, data_dir), folder, append, poll_seconds)
     return table.read()
@@ -76,7 +75,8 @@ def stream_monthly_bookings(
         month = F.trunc("date", "month").alias("month_start")
         counts = reviews.where("date IS NOT NULL").groupBy("listing_id", month).agg(_bookings())
         listings = with_city(_reviewed_listings(reviews, data_dir))
-        _add_spending(table, batch_id, with_listing(counts, reviews, listings, "city", "price"))
+        priced = with_listing(counts, listings, "city", "price", source=reviews)
+        _add_spending(table, batch_id, priced)
 
     run_stream(_first_arrivals(spark, data_dir), folder, add, poll_seconds)
     return table.read()
@@ -96,7 +96,7 @@ def stream_guest_spend(
         counts = reviews.groupBy("listing_id", *GUEST).agg(
             _bookings(), F.max("date").alias("last_date")
         )
-        priced = with_listing(counts, reviews, _reviewed_listings(reviews, data_dir), "price")
+        priced = with_listing(counts, _reviewed_listings(reviews, data_dir), "price", source=reviews)
         _add_spending(table, batch_id, priced, F.max("last_date").alias("last_date"))
 
     stream = stream_table(spark, data_dir, "reviews").select("listing_id", *GUEST, "date")

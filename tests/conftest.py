@@ -1,13 +1,13 @@
 """The Spark session and the data folders that all tests share."""
 
 import os
+from contextlib import ExitStack
 from pathlib import Path
 
 import pytest
 
-from lodgelens.operators import grid, joins
 from lodgelens.session import build_session
-from tests import awkward
+from tests import awkward, sessions
 
 
 @pytest.fixture(scope="session")
@@ -44,26 +44,11 @@ def either_dir(request):
 @pytest.fixture
 def configure(spark):
     """Change session settings for the length of one test."""
-    earlier = {}
-
-    def apply(settings):
-        for key, value in settings.items():
-            earlier.setdefault(key, spark.conf.get(key))
-            spark.conf.set(key, value)
-
-    yield apply
-    for key, value in earlier.items():
-        spark.conf.set(key, value)
+    with ExitStack() as stack:
+        yield lambda settings: stack.enter_context(sessions.configured(spark, settings))
 
 
 @pytest.fixture
-def as_if_large(configure, monkeypatch):
-    """Make small tables take the paths of large ones: no broadcasts, salts, slices."""
-    monkeypatch.setattr(joins, "ROWS_PER_SHARD", 20)
-    monkeypatch.setattr(grid, "POINTS_PER_SHARD", 20)
-    configure(
-        {
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
-            "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        }
-    )
+def as_if_large(spark):
+    with sessions.as_if_large(spark):
+        yield

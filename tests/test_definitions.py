@@ -1,19 +1,39 @@
 """Every job with an exact result returns what its plain-SQL definition says."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from lodgelens.catalog import jobs
+from tests import sessions
 from tests.comparing import DEFINITIONS, assert_matches_sql
 
 DEFINED_JOBS = {name: job for name, job in jobs().items() if name in DEFINITIONS}
 
 
-@pytest.mark.parametrize("name", DEFINED_JOBS)
-def test_on_ordinary_data(spark, small_dir, name):
-    assert_matches_sql(DEFINED_JOBS[name](spark, small_dir), small_dir, DEFINITIONS[name])
+@pytest.fixture(scope="module", params=["ordinary", "awkward"])
+def data_dir(request, spark):
+    if request.param == "ordinary":
+        yield request.getfixturevalue("small_dir")
+    else:
+        with sessions.as_if_large(spark):
+            yield request.getfixturevalue("awkward_dir")
+
+
+@pytest.fixture(scope="module")
+def comparisons(request, spark, data_dir):
+    """Starts the selected comparisons side by side, as one small job leaves most cores idle."""
+
+    def compare(name):
+        assert_matches_sql(DEFINED_JOBS[name](spark, data_dir), data_dir, DEFINITIONS[name])
+
+    selected = (item for item in request.session.items if item.module is request.module)
+    names = dict.fromkeys(item.callspec.params["name"] for item in selected)
+    pool = ThreadPoolExecutor(4)
+    yield {name: pool.submit(compare, name) for name in names}
+    pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.usefixtures("as_if_large")
 @pytest.mark.parametrize("name", DEFINED_JOBS)
-def test_on_awkward_data_without_broadcasts(spark, awkward_dir, name):
-    assert_matches_sql(DEFINED_JOBS[name](spark, awkward_dir), awkward_dir, DEFINITIONS[name])
+def test_job_matches_its_definition(comparisons, name):
+    comparisons[name].result()

@@ -50,4 +50,6 @@ def _cluster(sets: DataFrame, k: int, seed: int) -> DataFrame:
         return sets.withColumn("segment", F.lit(0))
     encoder = CountVectorizer(inputCol="amenities", outputCol="features", vocabSize=MAX_DIMENSIONS)
     vectors = encoder.fit(sets).transform(sets)
-    return KMeans(k=k, seed=seed, predictionCol="segment", tol=0.01).fit(vectors).transform(vectors)
+    # The other solver, which Spark picks for dense data, fails on fewer than k distinct sets.
+    k_means = KMeans(k=k, seed=seed, predictionCol="segment", tol=0.01, solver="row")
+    return k_means.fit(vectors).transform(vectors)

@@ -130,8 +130,7 @@ class VocabularyStore:
         two steps is completed by the next.
         """
         self.descriptions.merge(updates)
-        counted = set(self.frequencies.batches())
-        for batch_id in sorted(set(self.descriptions.batches()) - counted):
+        for batch_id in range(self.frequencies.next_batch(), self.descriptions.next_batch()):
             old, new = self.descriptions.changes(batch_id)
             signed = old.withColumn("sign", F.lit(-1)).unionByName(new.withColumn("sign", F.lit(1)))
             increments = materialize(

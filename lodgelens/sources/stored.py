@@ -10,8 +10,9 @@ from __future__ import annotations
 import math
 import posixpath
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import islice
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,39 +33,48 @@ class AppendTable:
     path: str
     columns: Columns
 
-    def batches(self) -> list[int]:
-        """The numbers of the complete batches, ascending."""
-        return sorted(self._complete("batch"))
-
     def commit(self, batch_id: int, rows: DataFrame) -> None:
         """Store a batch, unless one with this number is there already."""
         self._write("batch", batch_id, rows)
 
     def read(self) -> DataFrame:
         """The table as it stands."""
-        return self._read("batch", self.batches()).drop("batch")
+        return self._read("batch", dict(self._complete("batch"))).drop("batch")
 
-    def _complete(self, kind: str) -> dict[int, str]:
-        """The folder of each complete batch or snapshot, by number."""
-        markers = sorted(find(self.spark, self.path, f"{kind}=*/attempt=*/_SUCCESS"))
-        folders = (posixpath.dirname(marker) for marker in markers)
-        return {int(folder.split("/")[-2].partition("=")[2]): folder for folder in folders}
+    def next_batch(self) -> int:
+        """The number that follows the last complete batch."""
+        last, _ = next(self._complete("batch"), (-1, None))
+        return last + 1
+
+    def _folder(self, kind: str, number: int) -> str | None:
+        """Where a batch or snapshot is stored, if it is complete."""
+        markers = find(self.spark, child(self.path, f"{kind}={number}"), "attempt=*/_SUCCESS")
+        return posixpath.dirname(min(markers)) if markers else None
+
+    def _complete(
+        self, kind: str, start: int = 0, stop: float = math.inf
+    ) -> Iterator[tuple[int, str]]:
+        """The number and folder of each complete batch or snapshot in a range, latest first."""
+        begun = (int(path.rpartition("=")[2]) for path in find(self.spark, self.path, f"{kind}=*"))
+        for number in sorted(begun, reverse=True):
+            if start <= number < stop and (folder := self._folder(kind, number)):
+                yield number, folder
 
     def _write(self, kind: str, number: int, rows: DataFrame) -> None:
-        if number in self._complete(kind):
+        if self._folder(kind, number):
             return
         typed = rows.selectExpr(*(f"CAST(`{c}` AS {t}) AS `{c}`" for c, t in self.columns.items()))
         writer = typed.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.parquet(child(self.path, f"{kind}={number}", f"attempt={uuid.uuid4().hex}"))
 
-    def _read(self, kind: str, numbers: Sequence[int]) -> DataFrame:
+    def _read(self, kind: str, folders: dict[int, str]) -> DataFrame:
+        """The rows in some folders, with the folder's number in a column named ``kind``."""
         schema = ddl({**self.columns, kind: "bigint", "attempt": "string"})
-        if not numbers:
+        if not folders:
             # The limit tells the optimizer that there are no rows, so it drops joins with them.
             return self.spark.createDataFrame([], schema).limit(0).drop("attempt")
-        folders = self._complete(kind)
         reader = self.spark.read.schema(schema).option("basePath", str(self.path))
-        return reader.parquet(*(folders[number] for number in numbers)).drop("attempt")
+        return reader.parquet(*folders.values()).drop("attempt")
 
 
 @dataclass
@@ -72,14 +82,15 @@ class KeyedTable(AppendTable):
     """A table with one row per key, in which a batch replaces the rows with its keys.
 
     Snapshot n is the table before batch n. Reading overlays the latest snapshot with the batches
-    since. Older folders keep earlier states readable; expiring them is up to the table's owner.
+    since. Folders numbered below the last snapshot but one serve only to read earlier states, and
+    the table's owner may expire them.
     """
 
     keys: Sequence[str]
 
     def is_initialized(self) -> bool:
         """Whether the rows that the table starts with have been stored."""
-        return bool(self._complete("snapshot"))
+        return any(self._complete("snapshot"))
 
     def initialize(self, rows: DataFrame) -> None:
         """Store the rows that the table starts with, unless it has been started already."""
@@ -94,8 +105,8 @@ class KeyedTable(AppendTable):
 
     def read(self, before: float = math.inf) -> DataFrame:
         """The table as it stands, or as it stood before some batch."""
-        latest = sorted(number for number in self._complete("snapshot") if number <= before)[-1:]
-        pending = [number for number in self.batches() if max(latest, default=0) <= number < before]
+        latest = dict(islice(self._complete("snapshot", stop=before + 1), 1))
+        pending = dict(self._complete("batch", start=max(latest, default=0), stop=before))
         snapshot = self._read("snapshot", latest).drop("snapshot")
         if not pending:
             return snapshot
@@ -105,9 +116,13 @@ class KeyedTable(AppendTable):
             changes = top_k(changes, self.keys, [F.desc("batch")], 1)
         return untouched.unionByName(changes.select(*self.columns))
 
+    def rows_for(self, rows: DataFrame, before: float = math.inf) -> DataFrame:
+        """The stored rows that have the keys of ``rows``."""
+        return null_safe_join(self.read(before), rows.select(*self.keys), self.keys, "semi")
+
     def changes(self, batch_id: int) -> tuple[DataFrame, DataFrame]:
         """The rows that a batch replaced, and the rows that it wrote."""
-        written = self._read("batch", [batch_id]).drop("batch")
+        written = self._read("batch", {batch_id: self._folder("batch", batch_id)}).drop("batch")
         return self.rows_for(written, before=batch_id), written
 
     def accumulate(self, batch_id: int, increments: DataFrame, *totals: Column) -> None:
@@ -115,10 +130,6 @@ class KeyedTable(AppendTable):
         stored = self.rows_for(increments, before=batch_id)
         self.commit(batch_id, stored.unionByName(increments).groupBy(*self.keys).agg(*totals))
 
-    def rows_for(self, rows: DataFrame, before: float = math.inf) -> DataFrame:
-        """The stored rows that have the keys of ``rows``."""
-        return null_safe_join(self.read(before), rows.select(*self.keys), self.keys, "semi")
-
 
 class VersionedTable(KeyedTable):
     """A keyed table whose rows carry the ``UPDATE_VERSION`` that wrote them, null at the start.
@@ -138,10 +149,6 @@ class VersionedTable(KeyedTable):
         is_news = F.col("_stored").isNull() | (version > F.col("_stored"))
         return latest.join(stored, list(self.keys), "left").where(is_news).drop("_stored")
 
-    def next_batch(self) -> int:
-        """The number that follows the last complete batch."""
-        return max([0, *self._complete("snapshot"), *(number + 1 for number in self.batches())])
-
     def merge(self, updates: DataFrame) -> None:
         """Commit the ``news`` among the updates as the next batch."""
         self.commit(self.next_batch(), self.news(updates.select(*self.columns)))

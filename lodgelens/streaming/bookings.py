@@ -96,7 +96,8 @@ def stream_guest_spend(
         counts = reviews.groupBy("listing_id", *GUEST).agg(
             _bookings(), F.max("date").alias("last_date")
         )
-        priced = with_listing(counts, _reviewed_listings(reviews, data_dir), "price", source=reviews)
+        listings = _reviewed_listings(reviews, data_dir)
+        priced = with_listing(counts, listings, "price", source=reviews)
         _add_spending(table, batch_id, priced, F.max("last_date").alias("last_date"))
 
     stream = stream_table(spark, data_dir, "reviews").select("listing_id", *GUEST, "date")

@@ -71,9 +71,9 @@ def write_folder(folder, contents):
     return str(folder)
 
 
-def tables():
+def tables(seed=11):
     """The rows of every table."""
-    rng = random.Random(11)
+    rng = random.Random(seed)
     listings = [_listing(rng, number) for number in range(N_LISTINGS)]
     listings[-1]["id"] = 2**40
     return {

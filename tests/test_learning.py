@@ -133,6 +133,13 @@ def test_segments_explain_amenities(spark, either_dir):
     assert left <= 0.87 and settled >= 0.9
 
 
+def test_fewer_amenity_sets_than_segments(spark, tmp_path):
+    listings = [{"id": n, "amenities": text} for n, text in enumerate(["{TV}", "{tv}", "{TV,Gym}"])]
+    folder = awkward.write_folder(tmp_path, {"listings": listings})
+    rows = sorted(jobs.amenity_segments(spark, folder).collect())
+    assert rows[0].segment == rows[1].segment != rows[2].segment
+
+
 @pytest.mark.usefixtures("as_if_large")
 @pytest.mark.parametrize(
     "check", [price_error_ratio, room_type_gain, neighbourhood_gain, recommendation_hits]

@@ -1,6 +1,8 @@
 """Stored tables, and the jobs and streams that keep them current through stops and failures."""
 
 import random
+import time
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -8,6 +10,7 @@ from pyspark.errors import StreamingQueryException
 from lodgelens.catalog import jobs
 from lodgelens.plans.updates import stores
 from lodgelens.sources import stored
+from lodgelens.streaming.bookings import stream_guest_spend
 from tests import awkward
 from tests.comparing import DEFINITIONS, assert_matches_sql, assert_rows
 
@@ -38,8 +41,10 @@ class Arrivals:
             awkward.write_table(folder / f"{other}.parquet", other, rows)
 
     def deliver(self, half):
-        path = self.data_dir / f"{self._name}.parquet" / f"{half}.parquet"
+        # A stream may look at any moment, so the file gets a visible name only once it is whole.
+        path = self.data_dir / f"{self._name}.parquet" / ".incoming"
         awkward.write_table(path, self._name, self._rows[half::2])
+        path.rename(path.with_name(f"{half}.parquet"))
 
 
 def fail_after_next_commit(patch):
@@ -70,6 +75,24 @@ def test_resumes_after_a_stop_and_after_a_failure(spark, tmp_path, monkeypatch,
     assert_matches_sql(run(), arrivals.data_dir, DEFINITIONS[name])
 
 
+def test_a_polling_stream_picks_up_new_files_across_a_snapshot(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(stored, "BATCHES_PER_SNAPSHOT", 1)
+    arrivals = Arrivals(tmp_path / "data", "reviews")
+    arrivals.deliver(0)
+    with ThreadPoolExecutor(1) as pool:
+        run = pool.submit(stream_guest_spend, spark, str(arrivals.data_dir), poll_seconds=1)
+        while not (spark.streams.active or run.done()):
+            time.sleep(0.1)
+        (query,) = spark.streams.active
+        try:
+            query.processAllAvailable()
+            arrivals.deliver(1)
+            query.processAllAvailable()
+        finally:
+            query.stop()
+    assert_matches_sql(run.result(), arrivals.data_dir, DEFINITIONS["stream_guest_spend"])
+
+
 @pytest.fixture
 def table(spark, tmp_path):
     return stored.KeyedTable(spark, str(tmp_path), {"key": "string", "value": "int"}, ["key"])

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import re
 import uuid
+from collections.abc import Sequence
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,8 +23,12 @@ def escape_glob(path: str) -> str:
 
 def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The paths in ``folder`` that match a glob pattern; none if the folder is missing."""
-    filesystem, path = _resolve(spark, child(escape_glob(folder), pattern))
-    return [status.getPath().toString() for status in filesystem.globStatus(path) or []]
+    return [status.getPath().toString() for status in _matches(spark, folder, pattern)]
+
+
+def has_match(spark: SparkSession, folder: str, pattern: str) -> bool:
+    """Whether ``find`` has any result, without fetching them."""
+    return len(_matches(spark, folder, pattern)) > 0
 
 
 def is_file(spark: SparkSession, location: str) -> bool:
@@ -36,9 +42,10 @@ def count_input_files(rows: DataFrame) -> int:
     return len(rows._jdf.inputFiles())
 
 
-def source_file_name() -> Column:
-    """The name of the file that a row was read from, which Spark reports percent-encoded."""
-    return F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
+def decoded(name: Column) -> Column:
+    """Undo the percent-encoding of a name from the ``_metadata`` column of a file source."""
+    plain = F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
+    return F.when(name.contains("%"), plain).otherwise(name)
 
 
 def exists(spark: SparkSession, location: str) -> bool:
@@ -68,6 +75,11 @@ class TemporaryFolder:
         self._filesystem.cancelDeleteOnExit(self._made)
 
 
-def _resolve(spark: SparkSession, location: str):
+def _matches(spark: SparkSession, folder: str, pattern: str) -> Sequence[JavaObject]:
+    filesystem, path = _resolve(spark, child(escape_glob(folder), pattern))
+    return filesystem.globStatus(path) or []
+
+
+def _resolve(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
     path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(location))
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

@@ -101,7 +101,8 @@ def null_safe_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how:
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Share out a table of few files among all cores, before costly work on each row.
 
-    A table of many files is spread already, and is returned without a shuffle.
+    Unique ``keys`` let a later grouping by them reuse the shuffle. A table of many files is spread
+    already, and is returned as it is.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
     return rows.repartition(cores, *keys) if count_input_files(rows) < cores else rows

@@ -115,7 +115,7 @@ def widespread_terms(reviews: DataFrame, min_share: float) -> DataFrame:
     """
     tracked = 2 ** math.ceil(math.log2(14 / min_share))
     reported = math.ceil(2 / min_share)
-    comments = spread(reviews.select("id", "comments"), "id")
+    comments = spread(reviews.select("comments"))
     held = comments.select(F.explode(F.array_distinct(terms(F.col("comments")))).alias("term"))
     return (
         held.groupBy(merge_group())

@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lodgelens.filesystem import source_file_name
+from lodgelens.filesystem import child, decoded, escape_glob, has_match
 from lodgelens.functions.parsing import parse
 from lodgelens.operators.columns import with_column_once
 from lodgelens.operators.joins import lookup_join
@@ -53,13 +53,21 @@ LAYOUTS = (LISTING_FILES, CALENDAR_FILES, REVIEW_FILES, LABEL_FILES)
 def read_lines(spark: SparkSession, folder: str, layout: Layout) -> DataFrame:
     """Every ``line`` of a folder's files of one kind, with ``file_name`` and ``position``.
 
+    A large file may come as a folder of that name, with parts that follow each other by name.
     Positions order the lines of a file, even when several tasks read it, but don't count them.
     """
-    position = F.struct("_metadata.file_block_start", F.monotonically_increasing_id())
-    return spark.read.text(str(folder), pathGlobFilter=f"{layout.prefix}*").select(
-        source_file_name().alias("file_name"),
-        position.alias("position"),
-        F.col("value").alias("line"),
+    pattern = f"{layout.prefix}*"
+    if has_match(spark, folder, pattern):
+        lines = spark.read.text(child(escape_glob(folder), pattern))
+    else:
+        # A pattern without a match is an error, while a filter without one gives no rows.
+        lines = spark.read.text(escape_glob(folder), pathGlobFilter=pattern)
+    own_name = F.col("_metadata.file_name")
+    parent_name = F.expr("substring_index(substring_index(_metadata.file_path, '/', -2), '/', 1)")
+    name = F.when(own_name.startswith(layout.prefix), own_name).otherwise(parent_name)
+    position = F.struct(own_name, "_metadata.file_block_start", F.monotonically_increasing_id())
+    return lines.select(
+        decoded(name).alias("file_name"), position.alias("position"), F.col("value").alias("line")
     )
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lodgelens.filesystem import source_file_name
+from lodgelens.filesystem import decoded
 from lodgelens.operators.columns import with_column_once
 from lodgelens.operators.ranking import running_total
 from lodgelens.schemas import BOUNDARIES
@@ -28,7 +28,8 @@ _FEATURE = """
 def read_files(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
     """The ``file_name`` and whole ``content`` of a folder's files."""
     files = spark.read.text(str(folder), wholetext=True, pathGlobFilter=pattern)
-    return files.select(source_file_name().alias("file_name"), F.col("value").alias("content"))
+    name = decoded(F.col("_metadata.file_name"))
+    return files.select(name.alias("file_name"), F.col("value").alias("content"))
 
 
 def parse_features(files: DataFrame) -> DataFrame:

@@ -98,6 +98,15 @@ def test_the_header_is_found_in_a_file_that_many_tasks_read(spark, tmp_path, con
     assert_rows(loaded.select("id", "city"), [(number, "Town") for number in range(1_000)])
 
 
+def test_a_file_may_come_as_a_folder_of_parts(spark, tmp_path):
+    (tmp_path / "listings_big").mkdir()
+    for name, text in {"part-0": "city\tid\nA\t1", "part-1": "Bigger part\t2\nC\t3"}.items():
+        (tmp_path / "listings_big" / name).write_text(text)
+    loaded = jobs.load_listing_files(spark, str(tmp_path)).select("file_name", "id")
+    assert_rows(loaded, [("listings_big", number) for number in (1, 2, 3)])
+    assert jobs.load_review_files(spark, str(tmp_path)).isEmpty()
+
+
 def test_calendar_files_are_stored_by_date(spark, delivery_dir, tmp_path, rejected):
     for _ in range(2):
         loaded = jobs.load_calendar_files(spark, delivery_dir, str(tmp_path))

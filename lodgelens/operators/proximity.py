@@ -62,7 +62,8 @@ def linked_clusters(points: DataFrame, closeness: Closeness) -> DataFrame:
         closeness.band(closeness.value()).alias("_band"),
         sphere.tight_cell(*POSITION, closeness.radius_km).alias("_place"),
     )
-    placed = points.withColumn("_key", cell)
+    # Sines may differ in the last bit between machines, so each point gets its cell only once.
+    placed = materialize(points.withColumn("_key", cell))
     sites = materialize(
         placed.groupBy("_key", *POSITION, closeness.value().alias("value")).agg(
             F.min("id").alias("id"), F.count("*").alias("n_points")

@@ -26,14 +26,23 @@ def top_k(rows: DataFrame, by: Sequence[str], order: Order, k: int) -> DataFrame
     Spark cuts each group to ``k`` rows in every task before it shuffles, but only for small ``k``.
     Beyond that the groups are ranked in slices.
     """
-    threshold = rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")
-    if k <= int(threshold):
+    if k <= _largest_small_k(rows):
         window = Window.partitionBy(*by).orderBy(*order)
         return rows.withColumn("rank", F.row_number().over(window)).where(F.col("rank") <= k)
     ranked = running_total(rows, by, order, "rank").where(F.col("rank") <= k)
     return ranked.withColumn("rank", F.col("rank").cast("int"))
 
 
+def top_n(rows: DataFrame, by: Sequence[str], order: Order, n: str, largest: int) -> DataFrame:
+    """``top_k`` of distinct rows, with each group's own k in column ``n``, at most ``largest``."""
+    small = _largest_small_k(rows)
+    if largest > small > 0:
+        # Cut the modest groups first, so that a few demanding ones don't make all of them costly.
+        spared = rows.withColumn("_spared", F.when(F.col(n) > small, F.struct(*rows.columns)))
+        rows = top_k(spared, [*by, "_spared"], order, small).drop("_spared", "rank")
+    return top_k(rows, by, order, largest).where(F.col("rank") <= F.col(n))
+
+
 def running_total(
     rows: DataFrame, by: Sequence[str], order: Order, name: str, weight: str | None = None
 ) -> DataFrame:
@@ -89,3 +98,7 @@ def fold_preceding(
         .withColumn(name, _MERGE[fold](F.col(name), F.col("_carried")))
         .drop("_carried")
     )
+
+
+def _largest_small_k(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold"))

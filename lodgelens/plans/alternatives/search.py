@@ -18,7 +18,7 @@ from lodgelens.functions.amenities import count_common, match_fingerprints
 from lodgelens.functions.sphere import POSITION
 from lodgelens.operators.joins import share_answers, spread
 from lodgelens.operators.radius import radius_join
-from lodgelens.operators.ranking import top_k
+from lodgelens.operators.ranking import top_n
 from lodgelens.plans.availability.days import arrival_masks, block_of, includes
 from lodgelens.workspace import materialize
 
@@ -95,8 +95,8 @@ def best_offers(
         .withColumn(merits[0], count_common(F.col("amenities"), F.col("wanted")))
         .select(*_QUESTION, "most", "id", *merits)
     )
-    best = top_k(scored, _QUESTION, [*map(F.desc_nulls_last, merits), "id"], most or 1)
-    answers = share_answers(asked, best.where("rank <= most"), _QUESTION).where("rank <= n")
+    best = top_n(scored, _QUESTION, [*map(F.desc_nulls_last, merits), "id"], "most", most or 1)
+    answers = share_answers(asked, best, _QUESTION).where("rank <= n")
     return answers.selectExpr(
         "request_id",
         "rank",

@@ -22,7 +22,8 @@ def neighbourhood_amenities(
 ) -> DataFrame:
     """The amenities on offer in each neighbourhood of each city, also exported as ``amenities``."""
     placed = read_assignments(spark, data_dir, keep=("city", "amenities"))
-    return export(offers.neighbourhood_amenities(placed), output_dir, "amenities")
+    offered = offers.neighbourhood_amenities(placed)
+    return export(offered, output_dir, "amenities", order_by=["neighbourhood", "city"])
 
 
 def amenity_price_premium(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -24,8 +24,8 @@ from lodgelens.workspace import materialize
 
 Sections = Mapping[str, Callable[[], DataFrame]]
 
-EXPORTED_SECTIONS = ("amenities", "price_map")
-"""Besides the assignments, these sections are also written as tab-separated files."""
+EXPORTED_SECTIONS = {"amenities": ["neighbourhood", "city"], "price_map": []}
+"""The sections that are also written as tab-separated files, with the columns to sort them by."""
 
 
 def write_market_report(
@@ -123,7 +123,7 @@ def _write_sections(
     def write(name: str) -> DataFrame:
         rows = sections[name]()
         if name in EXPORTED_SECTIONS:
-            return export(rows, output_dir, name)
+            return export(rows, output_dir, name, EXPORTED_SECTIONS[name])
         return write_table(rows, table_path(output_dir, name))
 
     return dict(zip(sections, run_together(spark, *(partial(write, name) for name in sections))))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,7 +32,9 @@ def rejected_path(output_dir: str, name: str) -> str:
     return table_path(child(output_dir, "rejected"), name)
 
 
-def write_tsv(rows: DataFrame, output_dir: str, name: str) -> DataFrame:
+def write_tsv(
+    rows: DataFrame, output_dir: str, name: str, order_by: Sequence[str] = ()
+) -> DataFrame:
     """Write files with a header to ``output_dir/name``, in place of earlier output.
 
     The format can't hold a tab or a line break. Rows with one go to the Parquet table at
@@ -38,8 +42,11 @@ def write_tsv(rows: DataFrame, output_dir: str, name: str) -> DataFrame:
     """
     texts = [column for column, kind in rows.dtypes if kind == "string"]
     unwritable = F.concat_ws("", *texts).rlike("[\t\n\r]")
+    writable = rows.where(~unwritable)
+    if order_by:
+        writable = writable.orderBy(*order_by)
     path = child(output_dir, name)
-    writer = replacing_writer(rows.where(~unwritable), path).options(header=True, **_FORMAT)
+    writer = replacing_writer(writable, path).options(header=True, **_FORMAT)
     _, rejected = run_together(
         rows.sparkSession,
         lambda: writer.csv(path),
@@ -63,9 +70,14 @@ def read_tsv(spark: SparkSession, path: str, columns: Columns, header: bool = Tr
     )
 
 
-def export(rows: DataFrame, output_dir: str | None, name: str) -> DataFrame:
-    """Deliver a result as a Parquet table and as tab-separated files, and return the table."""
+def export(
+    rows: DataFrame, output_dir: str | None, name: str, order_by: Sequence[str] = ()
+) -> DataFrame:
+    """Deliver a result as a Parquet table and as tab-separated files, and return the table.
+
+    With ``order_by``, the files are sorted, each in itself and from one to the next.
+    """
     folder = output_folder(rows.sparkSession, output_dir)
     stored = write_table(rows, table_path(folder, name))
-    write_tsv(stored, folder, name)
+    write_tsv(stored, folder, name, order_by)
     return stored

@@ -63,6 +63,13 @@ def test_unwritable_rows_are_set_aside_and_a_rerun_replaces_all(spark, tmp_path,
     assert rejected("out").isEmpty()
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_sorted_files_follow_each_other_by_name(spark, tmp_path):
+    write_tsv(spark.range(200).repartition(3), str(tmp_path), "out", order_by=["id"])
+    parts = [path.read_text().split()[1:] for path in sorted((tmp_path / "out").glob("part-*"))]
+    assert len(parts) > 1 and [int(line) for part in parts for line in part] == list(range(200))
+
+
 def test_files_without_a_header_are_read_by_position(spark, tmp_path):
     (tmp_path / "rows.tsv").write_text('"a\tx17\t\nb\t2\tc\n')
     rows = read_tsv(spark, str(tmp_path), TEXTS, header=False)

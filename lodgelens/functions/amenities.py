@@ -37,3 +37,19 @@ def count_common(offered: Column, wanted: Column) -> Column:
     """How many offered entries, repeats included, are among the wanted; 0 if either is null."""
     common = F.filter(offered, lambda entry: F.array_contains(wanted, entry))
     return F.coalesce(F.array_size(common), F.lit(0))
+
+
+def signature(fingerprints: Column) -> Column:
+    """64 bits, of which each entry sets one. Lists can't share an entry whose bit one lacks."""
+
+    def with_bit(bits: Column, entry: Column) -> Column:
+        slot = entry.bitwiseAND(63).cast("int")
+        return bits.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("bigint"), slot))
+
+    return F.zeroifnull(F.aggregate(fingerprints, F.lit(0).cast("bigint"), with_bit))
+
+
+def most_in_common(offered: Column, offered_signature: Column, wanted_signature: Column) -> Column:
+    """An upper bound of ``count_common`` that takes a few machine instructions."""
+    unwanted = F.bit_count(offered_signature.bitwiseAND(F.bitwise_not(wanted_signature)))
+    return F.zeroifnull(F.array_size(offered)) - unwanted

@@ -14,8 +14,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lodgelens.concurrency import run_together
-from lodgelens.functions.amenities import count_common, match_fingerprints
-from lodgelens.functions.sphere import POSITION
+from lodgelens.functions.amenities import (
+    count_common,
+    match_fingerprints,
+    most_in_common,
+    signature,
+)
+from lodgelens.functions.sphere import POSITION, is_located
 from lodgelens.operators.joins import share_answers, spread
 from lodgelens.operators.radius import radius_join
 from lodgelens.operators.ranking import top_n
@@ -24,6 +29,12 @@ from lodgelens.workspace import materialize
 
 _SEARCH = ("anchor_id", "price_pct", "radius_km")
 _QUESTION = (*_SEARCH, "date")
+_SCORE = "number_of_common_amenities"
+_MERITS = (_SCORE, "name", "distance", "price")
+
+FLOORS_PAY_ABOVE = 200
+"""Finding floors saves more than it costs once a listing has this many requests next door."""
+_WELL_EQUIPPED_QUANTILE = 0.9
 
 
 def affordable_nearby(listings: DataFrame, requests: DataFrame) -> DataFrame:
@@ -65,6 +76,7 @@ def bookable(listings: DataFrame, calendar: DataFrame, nights: int = 1) -> DataF
     return (
         spread(details, "id")
         .withColumn("amenities", match_fingerprints(F.col("amenities")))
+        .withColumn("signature", signature(F.col("amenities")))
         .join(materialize(arrivals), "id")
     )
 
@@ -79,35 +91,70 @@ def best_offers(
     """
     asked = requests.withColumnRenamed("listing_id", "anchor_id").where("n >= 1")
     asked = asked.select("request_id", *_QUESTION, "n").dropna()
-    questions = asked.groupBy(*_QUESTION).agg(F.max("n").alias("most"))
-    questions, (most,) = run_together(
+    questions = (
+        _anchored(asked.groupBy(*_QUESTION).agg(F.max("n").alias("most")), listings)
+        .withColumn("wanted", match_fingerprints(F.col("wanted")))
+        .withColumns({"wanted_signature": signature(F.col("wanted")), "block": block_of("date")})
+    )
+    questions, (n_requests, most), crowding = run_together(
         requests.sparkSession,
-        partial(materialize, _anchored(questions, listings).withColumn("block", block_of("date"))),
-        asked.agg(F.max("n")).first,
+        partial(materialize, questions),
+        asked.selectExpr("count(*)", "coalesce(max(n), 1)").first,
+        partial(_crowding, listings),
     )
 
-    is_open = includes("arrivals", "date")
+    eligible = includes("arrivals", "date")
     if exclude_self:
-        is_open &= F.col("id") != F.col("anchor_id")
-    merits = ("number_of_common_amenities", "name", "distance", "price")
-    scored = (
-        _matches(questions, offers, ["block"], is_open)
-        .withColumn(merits[0], count_common(F.col("amenities"), F.col("wanted")))
-        .select(*_QUESTION, "most", "id", *merits)
-    )
-    best = top_n(scored, _QUESTION, [*map(F.desc_nulls_last, merits), "id"], "most", most or 1)
+        eligible &= F.col("id") != F.col("anchor_id")
+    if n_requests * crowding > FLOORS_PAY_ABOVE:
+        offers = spread(materialize(offers), "id")
+        questions = _with_floors(questions, offers, eligible, most)
+        at_best = most_in_common(*map(F.col, ("amenities", "signature", "wanted_signature")))
+        eligible &= at_best >= F.col("floor")
+    best = _ranked(questions, offers, eligible, most)
     answers = share_answers(asked, best, _QUESTION).where("rank <= n")
     return answers.selectExpr(
         "request_id",
         "rank",
         "id AS listing_id",
         "name AS listing_name",
-        "number_of_common_amenities",
+        _SCORE,
         "distance",
         "price",
     )
 
 
+def _ranked(questions: DataFrame, offers: DataFrame, eligible: Column, most: int) -> DataFrame:
+    """Each question's best eligible offers, as many as it asks for."""
+    scored = (
+        _matches(questions, offers, ["block"], eligible)
+        .withColumn(_SCORE, count_common(F.col("amenities"), F.col("wanted")))
+        .select(*_QUESTION, "most", "id", *_MERITS)
+    )
+    return top_n(scored, _QUESTION, [*map(F.desc_nulls_last, _MERITS), "id"], "most", most)
+
+
+def _crowding(listings: DataFrame) -> float:
+    """The chance that two listings, such as an anchor and an offer, lie in one small map cell."""
+    cell = (F.floor(F.col(degrees) * 100) for degrees in POSITION)
+    sizes = listings.where(is_located()).groupBy(*cell).count()
+    return sizes.selectExpr("zeroifnull(sum(pow(count, 2)) / pow(sum(count), 2))").first()[0]
+
+
+def _with_floors(questions: DataFrame, offers: DataFrame, eligible: Column, most: int) -> DataFrame:
+    """Add a ``floor``: a score that all of the question's answers are sure to reach.
+
+    It is the score of the last answer when only well-equipped offers compete, or 0 if they are too
+    few. More competition can only raise it. In crowded places the floor rules out nearly all
+    offers inside the join, before they are scored, sorted or shuffled.
+    """
+    equipment = F.zeroifnull(F.array_size("amenities"))
+    (usual,) = offers.agg(F.percentile_approx(equipment, _WELL_EQUIPPED_QUANTILE)).first()
+    trial = _ranked(questions, offers.where(equipment > usual), eligible, most)
+    floors = trial.where("rank = most").select(*_QUESTION, F.col(_SCORE).alias("floor"))
+    return materialize(questions.join(floors, list(_QUESTION), "left").fillna({"floor": 0}))
+
+
 def _requested_days(calendar: DataFrame, requests: DataFrame, nights: int) -> DataFrame:
     """Narrow the calendar by literal dates, with which a table stored by date skips the others."""
     days = requests.selectExpr("unix_date(min(date))", f"unix_date(max(date)) + {nights - 1}")
@@ -123,14 +170,10 @@ def _anchored(searches: DataFrame, listings: DataFrame) -> DataFrame:
         "longitude AS centre_lon",
         "room_type",
         "price",
-        "amenities",
-    )
-    return (
-        searches.join(anchors, "anchor_id")
-        .withColumn("price_cap", F.expr("price * (1 + price_pct / 100)"))
-        .withColumn("wanted", match_fingerprints(F.col("amenities")))
-        .drop("price", "amenities")
+        "amenities AS wanted",
     )
+    price_cap = F.expr("price * (1 + price_pct / 100)")
+    return searches.join(anchors, "anchor_id").withColumn("price_cap", price_cap).drop("price")
 
 
 def _matches(

@@ -5,6 +5,7 @@ from contextlib import contextmanager
 import pytest
 
 from lodgelens.operators import grid, joins
+from lodgelens.plans.alternatives import search
 
 
 @contextmanager
@@ -30,4 +31,5 @@ def as_if_large(spark):
     with configured(spark, settings), pytest.MonkeyPatch.context() as patch:
         patch.setattr(joins, "ROWS_PER_SHARD", 20)
         patch.setattr(grid, "POINTS_PER_SHARD", 20)
+        patch.setattr(search, "FLOORS_PAY_ABOVE", 0)
         yield

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from lodgelens.operators import broadcasts, joins
 from lodgelens.operators.ranking import SLICE, in_slices, running_total, top_k
+from lodgelens.plans.alternatives import search
+from lodgelens.plans.alternatives.jobs import alternative_listings
 from lodgelens.plans.keywords.jobs import tfidf_document
 from tests.comparing import DEFINITIONS, assert_matches_sql, assert_rows, rows_of
 
@@ -56,6 +58,12 @@ def test_only_a_table_measured_as_small_is_broadcast(spark, monkeypatch):
     assert not broadcasts.fits_broadcast(nested)
 
 
+def test_floors_change_no_answer(spark, small_dir, monkeypatch):
+    monkeypatch.setattr(search, "FLOORS_PAY_ABOVE", 0)
+    answers = alternative_listings(spark, small_dir)
+    assert_matches_sql(answers, small_dir, DEFINITIONS["alternative_listings"])
+
+
 def test_keywords_when_only_the_common_terms_fit_a_broadcast(spark, small_dir, monkeypatch):
     monkeypatch.setattr(broadcasts, "BROADCAST_LIMIT_BYTES", 20_000)
     assert_matches_sql(tfidf_document(spark, small_dir), small_dir, DEFINITIONS["tfidf_document"])

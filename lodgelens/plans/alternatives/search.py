@@ -8,19 +8,17 @@ Requests that ask the same question are answered once.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lodgelens.concurrency import run_together
 from lodgelens.functions.amenities import (
     count_common,
     match_fingerprints,
     most_in_common,
     signature,
 )
-from lodgelens.functions.sphere import POSITION, is_located
+from lodgelens.functions.sphere import KM_PER_DEGREE, POSITION, SLACK, is_located
 from lodgelens.operators.joins import share_answers, spread
 from lodgelens.operators.radius import radius_join
 from lodgelens.operators.ranking import top_n
@@ -91,22 +89,20 @@ def best_offers(
     """
     asked = requests.withColumnRenamed("listing_id", "anchor_id").where("n >= 1")
     asked = asked.select("request_id", *_QUESTION, "n").dropna()
-    questions = (
-        _anchored(asked.groupBy(*_QUESTION).agg(F.max("n").alias("most")), listings)
-        .withColumn("wanted", match_fingerprints(F.col("wanted")))
-        .withColumns({"wanted_signature": signature(F.col("wanted")), "block": block_of("date")})
-    )
-    questions, (n_requests, most), crowding = run_together(
-        requests.sparkSession,
-        partial(materialize, questions),
-        asked.selectExpr("count(*)", "coalesce(max(n), 1)").first,
-        partial(_crowding, listings),
-    )
+    questions = _questions(asked, listings)
+    n_questions, most, south, north = questions.selectExpr(
+        "count(*)",
+        "coalesce(max(most), 1)",
+        f"min(centre_lat - radius_km / {KM_PER_DEGREE}) - {SLACK}",
+        f"max(centre_lat + radius_km / {KM_PER_DEGREE}) + {SLACK}",
+    ).first()
+    # For a few requests, these literal bounds drop nearly all listings as they are read.
+    offers = offers.where(F.col("latitude").between(south, north))
 
     eligible = includes("arrivals", "date")
     if exclude_self:
         eligible &= F.col("id") != F.col("anchor_id")
-    if n_requests * crowding > FLOORS_PAY_ABOVE:
+    if _floors_pay(n_questions, listings):
         offers = spread(materialize(offers), "id")
         questions = _with_floors(questions, offers, eligible, most)
         at_best = most_in_common(*map(F.col, ("amenities", "signature", "wanted_signature")))
@@ -124,6 +120,15 @@ def best_offers(
     )
 
 
+def _questions(asked: DataFrame, listings: DataFrame) -> DataFrame:
+    """The distinct questions, each with its anchor and the ``most`` answers that anyone wants."""
+    return materialize(
+        _anchored(asked.groupBy(*_QUESTION).agg(F.max("n").alias("most")), listings)
+        .withColumn("wanted", match_fingerprints(F.col("wanted")))
+        .withColumns({"wanted_signature": signature(F.col("wanted")), "block": block_of("date")})
+    )
+
+
 def _ranked(questions: DataFrame, offers: DataFrame, eligible: Column, most: int) -> DataFrame:
     """Each question's best eligible offers, as many as it asks for."""
     scored = (
@@ -134,11 +139,14 @@ def _ranked(questions: DataFrame, offers: DataFrame, eligible: Column, most: int
     return top_n(scored, _QUESTION, [*map(F.desc_nulls_last, _MERITS), "id"], "most", most)
 
 
-def _crowding(listings: DataFrame) -> float:
-    """The chance that two listings, such as an anchor and an offer, lie in one small map cell."""
+def _floors_pay(n_questions: int, listings: DataFrame) -> bool:
+    """Goes by the chance that two listings, such as an anchor and an offer, share a map cell."""
+    if n_questions <= FLOORS_PAY_ABOVE:
+        return False
     cell = (F.floor(F.col(degrees) * 100) for degrees in POSITION)
     sizes = listings.where(is_located()).groupBy(*cell).count()
-    return sizes.selectExpr("zeroifnull(sum(pow(count, 2)) / pow(sum(count), 2))").first()[0]
+    (chance,) = sizes.selectExpr("zeroifnull(sum(pow(count, 2)) / pow(sum(count), 2))").first()
+    return n_questions * chance > FLOORS_PAY_ABOVE
 
 
 def _with_floors(questions: DataFrame, offers: DataFrame, eligible: Column, most: int) -> DataFrame:

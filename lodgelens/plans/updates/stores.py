@@ -71,7 +71,7 @@ class CalendarStore:
 
 
 class AssignmentStore:
-    """Each listing's neighbourhood, with the position it was found for and the ``origin``al one."""
+    """Each listing's neighbourhood and position. ``origin`` is its position before any update."""
 
     _FACTS = ("city", "price", *POSITION)
 

@@ -32,16 +32,15 @@ def one_row(spark: SparkSession, name: str, values: Sequence[object]) -> DataFra
     )
 
 
-def stream_table(
-    spark: SparkSession, data_dir: str, name: str, bytes_per_batch: int = BYTES_PER_BATCH
-) -> DataFrame:
+def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table as a stream of its files, those present and those still to come."""
     path = table_path(data_dir, name)
     if is_file(spark, path):
         # A file stream takes a folder or a pattern, but not the name of a single file.
         path = child(escape_glob(data_dir), f"{{{name}.parquet}}")
-    reader = spark.readStream.schema(ddl(TABLES[name]))
-    return reader.option("maxBytesPerTrigger", bytes_per_batch).parquet(path)
+    # By default Spark skips files that are dated a week before the newest, as late copies may be.
+    reader = spark.readStream.options(maxFileAge="36500d", maxBytesPerTrigger=BYTES_PER_BATCH)
+    return reader.schema(ddl(TABLES[name])).parquet(path)
 
 
 def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:

@@ -43,12 +43,12 @@ def stream_alternatives(
 ) -> DataFrame:
     """Answer requests for alternative listings as they arrive, each exactly once.
 
-    The calendar is condensed once, when the run starts, and serves all its batches.
+    The listings are joined with their free days once, when the run starts, for all its batches.
     """
     folder = child(output_folder(spark, output_dir), "answered_requests")
     table = AppendTable(spark, child(folder, "table"), ALTERNATIVES)
     listings = read_listings(spark, data_dir)
-    offers = bookable(listings, read_table(spark, data_dir, "calendar"))
+    offers = materialize(bookable(listings, read_table(spark, data_dir, "calendar")))
 
     def answer(batch_id: int, requests: DataFrame) -> None:
         table.commit(batch_id, best_offers(listings, offers, requests))

@@ -10,7 +10,7 @@ from lodgelens.plans.alternatives import search
 from lodgelens.plans.availability.occupancy import available_listings
 from lodgelens.plans.keywords.extraction import listing_keywords
 from lodgelens.plans.listings.cleaning import read_listings
-from lodgelens.sources.tables import read_table, table_path, write_table
+from lodgelens.sources.tables import one_row, read_table, table_path, write_table
 
 
 @pytest.fixture
@@ -54,6 +54,14 @@ def test_alternatives_are_cut_before_their_shuffle(spark, small_dir, plan):
     assert re.search(r"row_number\(\), \d+, Partial", text)
 
 
+def test_one_request_reads_only_its_own_latitudes(spark, small_dir, plan):
+    listings, calendar = read_listings(spark, small_dir), read_table(spark, small_dir, "calendar")
+    anchor = listings.where("latitude BETWEEN 40.5 AND 40.9").first().id
+    request = one_row(spark, "stay_requests", (1, anchor, datetime.date(2016, 12, 15), 30, 2, 5))
+    text = plan(search.alternative_listings(listings, calendar, request))
+    assert "GreaterThanOrEqual(latitude,40." in text and "LessThanOrEqual(latitude,40." in text
+
+
 @pytest.mark.usefixtures("as_if_large")
 @pytest.mark.parametrize("name", ["radius_join", "point_in_polygon_join", "label_agreement"])
 def test_spatial_joins_are_equi_joins_inside_the_jvm(spark, small_dir, plan, name):

@@ -1,5 +1,6 @@
 """Stored tables, and the jobs and streams that keep them current through stops and failures."""
 
+import os
 import random
 import time
 from concurrent.futures import ThreadPoolExecutor
@@ -44,6 +45,8 @@ class Arrivals:
         # A stream may look at any moment, so the file gets a visible name only once it is whole.
         path = self.data_dir / f"{self._name}.parquet" / ".incoming"
         awkward.write_table(path, self._name, self._rows[half::2])
+        # A copied file may keep its old date, so the later arrival looks much the older.
+        os.utime(path, (0, time.time() - half * 100 * 24 * 3600))
         path.rename(path.with_name(f"{half}.parquet"))
 
 

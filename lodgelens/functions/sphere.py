@@ -8,6 +8,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 EARTH_RADIUS_KM = 6371.0
+"""The mean radius of the Earth."""
 KM_PER_DEGREE = EARTH_RADIUS_KM * math.pi / 180
 SLACK = 1e-6
 """The relative margin by which a geometric bound is loosened, to absorb floating-point error."""

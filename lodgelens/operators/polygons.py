@@ -53,7 +53,10 @@ def point_in_polygon_join(
 def first_feature(points: DataFrame, features: DataFrame, rings: Rings = "first") -> DataFrame:
     """Give each point the columns of the first feature that holds it, or nulls."""
     if rings == "first":
-        hits = _join_rings(points, _rings(features, rings), "left")
+        # Of features with the same outline, only the first can ever win.
+        copies = spread(_outlines(features), "_ring").groupBy("_ring")
+        distinct = copies.agg(_first_of(features)).select("_first.*", "_ring")
+        hits = _join_rings(points, _boxed(distinct), "left")
     else:
         hits = point_in_polygon_join(points, features, rings)
         hits = hits.unionByName(points, allowMissingColumns=True)
@@ -125,23 +128,27 @@ def _first_of(features: DataFrame) -> Column:
     return F.min_by(F.struct(*_attributes(features)), "feature_idx").alias("_first")
 
 
+def _outlines(features: DataFrame) -> DataFrame:
+    return features.withColumn("_ring", F.get(F.get("coordinates", 0), 0)).drop("coordinates")
+
+
 def _rings(features: DataFrame, which: Rings) -> DataFrame:
     """One row per complete ring, with its bounding box."""
     features = spread(features, "feature_idx")
     if which == "first":
-        rings = features.withColumn("_ring", F.get(F.get("coordinates", 0), 0))
-    elif which == "all":
-        polygons = features.select("*", F.posexplode("coordinates").alias("_polygon_no", "_rings"))
-        rings = polygons.select("*", F.posexplode("_rings").alias("_ring_no", "_ring"))
-    else:
+        return _boxed(_outlines(features))
+    if which != "all":
         raise ValueError(f"rings must be 'first' or 'all', not {which!r}.")
+    polygons = features.select("*", F.posexplode("coordinates").alias("_polygon_no", "_rings"))
+    rings = polygons.select("*", F.posexplode("_rings").alias("_ring_no", "_ring"))
+    return _boxed(rings.drop("coordinates", "_rings"))
+
+
+def _boxed(rings: DataFrame) -> DataFrame:
     ring = F.col("_ring")
     # A complete ring's bounds aren't null. Saying so spares Spark computing them again to check.
-    return (
-        rings.drop("coordinates", "_rings")
-        .where(geometry.is_complete(ring))
-        .withColumns(dict(zip(_BOX, map(F.zeroifnull, geometry.bounds(ring)))))
-    )
+    box = map(F.zeroifnull, geometry.bounds(ring))
+    return rings.where(geometry.is_complete(ring)).withColumns(dict(zip(_BOX, box)))
 
 
 def _join_rings(points: DataFrame, rings: DataFrame, how: str) -> DataFrame:

@@ -18,6 +18,7 @@ from lodgelens.operators.tfidf import Vocabulary, keywords, pooled_term_counts,
 from lodgelens.workspace import materialize
 
 LISTING_FLAG, NEIGHBOURHOOD_FLAG = "-l", "-n"
+"""How a request says which kind of target it names."""
 
 GroupText = Literal["concat", "first"]
 """Whether a group's text is all its descriptions together, or only that of its lowest id."""

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from lodgelens.functions.estimates import TYPICAL_STAYS, StayModel
 
 QUANTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75, "p95": 0.95}
-QUANTILE_ACCURACY = 2_000
-"""A reported quantile is off by at most 1/2,000 of its group's rows."""
+QUANTILE_ACCURACY = 500
+"""A reported quantile is off by at most 1/500 of its group's rows."""
 
 
 def with_city(listings: DataFrame, cities: list[str] | None = None) -> DataFrame:

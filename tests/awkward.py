@@ -269,6 +269,7 @@ def _boundaries():
         ("Incomplete", [[[[20.0, 10.0], [21.0], [21.0, 11.0], [20.0, 11.0]]]]),
         ("Null vertex", [[[[19.0, 9.0], None, [21.0, None], [20.0, 11.0]]]]),
         ("Centre", [[square(20.0, 10.0, 0.01)]]),
+        ("Copy of the centre", [[square(20.0, 10.0, 0.01)]]),
         (None, [[square(20.01, 10.0, 0.005)]]),
         ("Holed", [[square(20.0, 10.01, 0.01), square(20.004, 10.012, 0.0003)], None]),
         ("North", [[square(20.0, 10.015, 0.012)], [square(20.005, 10.0, 0.02)]]),

@@ -23,5 +23,5 @@ SELECT *,
             WHEN kind IN ('calendar', 'reviews') AND integers[1] IS NULL THEN 'bad_key'
             WHEN kind = 'calendar' AND dates[2] IS NULL THEN 'bad_key'
             ELSE 'good'
-       END AS verdict
+       END AS status
 FROM split

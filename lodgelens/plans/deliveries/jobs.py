@@ -17,7 +17,7 @@ from lodgelens.functions.rings import bounds
 from lodgelens.operators.ranking import top_k
 from lodgelens.plans.listings.cleaning import type_listings
 from lodgelens.sources import deliveries
-from lodgelens.sources.deliveries import LAYOUTS, Layout, judge_lines, read_delivery, read_lines
+from lodgelens.sources.deliveries import LAYOUTS, Layout, classify_lines, read_delivery, read_lines
 from lodgelens.sources.geojson import read_boundaries
 from lodgelens.sources.tables import read_table, table_path, write_table
 from lodgelens.sources.tsv import read_tsv, write_tsv
@@ -114,12 +114,12 @@ def import_delivery(
 def export_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Account for every line in ``export_lines``, per file: skipped, malformed or loadable."""
     lines = read_table(spark, data_dir, "export_lines").withColumnRenamed("line_no", "position")
-    return _tally(judge_lines(lines, layout) for layout in LAYOUTS)
+    return _tally(classify_lines(lines, layout) for layout in LAYOUTS)
 
 
 def delivery_audit(spark: SparkSession, input_dir: str) -> DataFrame:
     """Account for every line of a folder's files, without loading them."""
-    return _tally(judge_lines(read_lines(spark, input_dir, layout), layout) for layout in LAYOUTS)
+    return _tally(classify_lines(read_lines(spark, input_dir, kind), kind) for kind in LAYOUTS)
 
 
 def tsv_roundtrip(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -136,9 +136,10 @@ def _load(spark: SparkSession, input_dir: str, layout: Layout, output_dir: str |
     return write_table(rows, table_path(output_dir, layout.table), layout.partition_by)
 
 
-def _tally(judged: Iterable[DataFrame]) -> DataFrame:
-    verdicts = reduce(DataFrame.union, (lines.select("file_name", "verdict") for lines in judged))
-    return verdicts.groupBy("file_name").agg(
+def _tally(classified: Iterable[DataFrame]) -> DataFrame:
+    per_kind = (lines.select("file_name", "status") for lines in classified)
+    statuses = reduce(DataFrame.union, per_kind)
+    return statuses.groupBy("file_name").agg(
         F.count("*").alias("n_lines"),
-        *(F.count_if(F.col("verdict") == name).alias(f"n_{name}") for name in deliveries.VERDICTS),
+        *(F.count_if(F.col("status") == name).alias(f"n_{name}") for name in deliveries.STATUSES),
     )

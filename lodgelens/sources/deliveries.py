@@ -22,7 +22,7 @@ from lodgelens.workspace import materialize
 
 SKIPPED = ("blank", "header")
 REJECTED = ("short", "long", "bad_key")
-VERDICTS = (*SKIPPED, *REJECTED, "good")
+STATUSES = (*SKIPPED, *REJECTED, "good")
 
 
 @dataclass(frozen=True)
@@ -54,7 +54,8 @@ def read_lines(spark: SparkSession, folder: str, layout: Layout) -> DataFrame:
     """Every ``line`` of a folder's files of one kind, with ``file_name`` and ``position``.
 
     A large file may come as a folder of that name, with parts that follow each other by name.
-    Positions order the lines of a file, even when several tasks read it, but don't count them.
+    Positions serve to find a file's first line, which has the least. They are null in the blocks
+    that can't hold it.
     """
     pattern = f"{layout.prefix}*"
     if has_match(spark, folder, pattern):
@@ -65,32 +66,33 @@ def read_lines(spark: SparkSession, folder: str, layout: Layout) -> DataFrame:
     own_name = F.col("_metadata.file_name")
     parent_name = F.expr("substring_index(substring_index(_metadata.file_path, '/', -2), '/', 1)")
     name = F.when(own_name.startswith(layout.prefix), own_name).otherwise(parent_name)
-    position = F.struct(own_name, "_metadata.file_block_start", F.monotonically_increasing_id())
+    in_first_block = F.col("_metadata.file_block_start") == 0
+    position = F.when(in_first_block, F.struct(own_name, F.monotonically_increasing_id()))
     return lines.select(
         decoded(name).alias("file_name"), position.alias("position"), F.col("value").alias("line")
     )
 
 
-def judge_lines(lines: DataFrame, layout: Layout) -> DataFrame:
-    """Give each line the first of the ``VERDICTS`` that fits, and its fields as typed columns."""
+def classify_lines(lines: DataFrame, layout: Layout) -> DataFrame:
+    """Give each line the first of the ``STATUSES`` that fits, and its fields as typed columns."""
     rows = _with_headers(lines.where(F.col("file_name").startswith(layout.prefix)), layout)
     rows = with_column_once(rows, "_fields", F.split("line", "\t"))
     values = {
         name: parse(F.expr(f"get(_fields, _slots[{number}])"), kind)
         for number, (name, kind) in enumerate(layout.columns.items())
     }
-    verdict = (
+    status = (
         F.when(F.col("line") == "", "blank")
         .when(F.col("line") == F.col("_header"), "header")
         .when(F.size("_fields") < F.col("_width"), "short")
         .when(F.size("_fields") > F.col("_width"), "long")
     )
     for key in layout.keys:
-        verdict = verdict.when(values[key].isNull(), "bad_key")
+        status = status.when(values[key].isNull(), "bad_key")
     return rows.select(
         "file_name",
         "line",
-        verdict.otherwise("good").alias("verdict"),
+        status.otherwise("good").alias("status"),
         *(value.alias(name) for name, value in values.items()),
     )
 
@@ -100,13 +102,13 @@ def read_delivery(spark: SparkSession, folder: str, layout: Layout, output_dir:
 
     Rejected lines are quarantined in the output folder, with their file and the reason.
     """
-    judged = judge_lines(read_lines(spark, folder, layout), layout)
-    rejected = judged.where(F.col("verdict").isin(*REJECTED))
+    classified = classify_lines(read_lines(spark, folder, layout), layout)
+    rejected = classified.where(F.col("status").isin(*REJECTED))
     write_table(
-        rejected.select("file_name", F.col("verdict").alias("reason"), "line"),
+        rejected.select("file_name", F.col("status").alias("reason"), "line"),
         rejected_path(output_dir, layout.table),
     )
-    return judged.where(F.col("verdict") == "good").select("file_name", *layout.columns)
+    return classified.where(F.col("status") == "good").select("file_name", *layout.columns)
 
 
 def _with_headers(lines: DataFrame, layout: Layout) -> DataFrame:
@@ -125,7 +127,8 @@ def _with_headers(lines: DataFrame, layout: Layout) -> DataFrame:
         F.lit(list(layout.columns)), lambda name: F.array_position(names, name).cast("int") - 1
     )
     headers = materialize(
-        lines.groupBy("file_name")
+        lines.where(F.col("position").isNotNull())
+        .groupBy("file_name")
         .agg(F.min_by("line", "position").alias("_header"))
         .withColumns({"_width": F.size(names), "_slots": slots})
     )

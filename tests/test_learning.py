@@ -32,8 +32,8 @@ def room_type_gain(spark, data_dir):
     rows = jobs.room_type_classifier(spark, data_dir).collect()
     texts = dict(query(data_dir, "SELECT id, description FROM listings"))
     assert len(rows) == len(texts) and {row.predicted_room_type for row in rows} <= set(ROOM_TYPES)
-    verdicts = {(texts[row.id], row.predicted_room_type) for row in rows}
-    assert len(verdicts) == len(set(texts.values()))
+    statuses = {(texts[row.id], row.predicted_room_type) for row in rows}
+    assert len(statuses) == len(set(texts.values()))
     labelled = [row for row in rows if row.room_type in ROOM_TYPES]
     commonest = statistics.mode(row.room_type for row in labelled if not row.held_out)
     return statistics.mean(

@@ -12,11 +12,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lodgelens.operators.joins import lookup_join
+from lodgelens.operators.joins import lookup_join, spread
 from lodgelens.operators.ranking import top_k
 from lodgelens.workspace import materialize
 
 SMALL_BASKET = 128
+_ITEMS_PER_SHARD = 2_000
+"""An item may get many proposals, so large baskets are split sooner than ordinary join keys."""
 _PAIR = ["item", "other"]
 
 
@@ -55,7 +57,8 @@ def _proposals(large: DataFrame, k: int) -> DataFrame:
     halves = {f"class_{n}": F.bit_xor(F.xxhash64(F.lit(n), "basket")).over(larger) for n in (0, 1)}
     firsts = top_k(large.withColumns(halves), ["basket", *halves], ["item"], k + 1)
     others = materialize(firsts.selectExpr("basket", "item AS other"))
-    return lookup_join(large, others, ["basket"]).where("item <> other").select(*_PAIR)
+    pairs = lookup_join(spread(large, "item"), others, ["basket"], rows_per_shard=_ITEMS_PER_SHARD)
+    return pairs.where("item <> other").select(*_PAIR)
 
 
 def _large_basket_counts(pairs: DataFrame, large: DataFrame) -> DataFrame:

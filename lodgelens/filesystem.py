@@ -37,9 +37,18 @@ def is_file(spark: SparkSession, location: str) -> bool:
     return filesystem.isFile(path)
 
 
-def count_input_files(rows: DataFrame) -> int:
-    """The length of ``rows.inputFiles()``, without fetching what may be a million names."""
-    return len(rows._jdf.inputFiles())
+def count_input_splits(rows: DataFrame) -> int:
+    """How many tasks can share the reading of the files behind ``rows``, at least."""
+    split_bytes = rows.sparkSession._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+    # The length of the Java array is known without fetching what may be a million names.
+    return max(len(rows._jdf.inputFiles()), input_bytes(rows) // split_bytes)
+
+
+def input_bytes(rows: DataFrame) -> int:
+    """The size of the files behind ``rows``, from Spark's listing of them."""
+    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
+    scans = (leaves.apply(number) for number in range(leaves.size()))
+    return sum(scan.relation().sizeInBytes() for scan in scans if scan.nodeName() == "LogicalRelation")
 
 
 def decoded(name: Column) -> Column:

@@ -8,7 +8,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lodgelens.workspace import materialize
+from lodgelens.operators import joins
+from lodgelens.workspace import materialize, materialize_alone
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -19,28 +20,35 @@ def connected_components(edges: DataFrame) -> DataFrame:
     time, so the number of passes is logarithmic, even for long chains. Luck is a hash, so retried
     tasks agree on it.
     """
+    return materialize_alone(edges.sparkSession, lambda: _contract_all(edges))
+
+
+def _contract_all(edges: DataFrame) -> DataFrame:
     edges = materialize(edges.select("source", "target"))
-    passes = [_leaders(edges, seed=0)]
-    while not (edges := _contract(edges, passes[-1])).isEmpty():
-        passes.append(_leaders(edges, seed=len(passes)))
+    n_edges = edges.count()
+    passes = [(_leaders(edges, n_edges, seed=0), n_edges)]
+    while n_edges := (edges := _contract(edges, *passes[-1])).count():
+        passes.append((_leaders(edges, n_edges, seed=len(passes)), n_edges))
 
     # Going backwards keeps the joins small: each pass is joined only with the one after it.
-    labels = passes.pop()
-    for leaders in reversed(passes):
-        labels = _follow(leaders, "component", labels)
+    labels, _ = passes.pop()
+    for leaders, n_edges in reversed(passes):
+        labels = _follow(leaders, "component", labels, n_edges)
     return labels
 
 
-def _leaders(edges: DataFrame, seed: int) -> DataFrame:
+def _leaders(edges: DataFrame, n_edges: int, seed: int) -> DataFrame:
     luckier = F.expr(f"if(xxhash64(source, {seed}) < xxhash64(target, {seed}), source, target)")
     offers = edges.select(F.expr("explode(array(source, target)) AS node"), luckier.alias("end"))
     luckiest = F.min_by("end", F.xxhash64("end", F.lit(seed)))
     nearest = offers.groupBy("node").agg(luckiest.alias("component"))
-    return materialize(_follow(nearest, "component", nearest))
+    return materialize(_follow(nearest, "component", nearest, n_edges))
 
 
-def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:
-    merged = _follow(_follow(edges, "source", leaders), "target", leaders)
+def _contract(edges: DataFrame, leaders: DataFrame, n_edges: int) -> DataFrame:
+    merged = edges
+    for end in ("source", "target"):
+        merged = _follow(merged, end, leaders, n_edges, counted=edges)
     return materialize(
         merged.where("source <> target")
         .selectExpr("least(source, target) AS source", "greatest(source, target) AS target")
@@ -48,11 +56,17 @@ def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:
     )
 
 
-def _follow(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
-    """Replace the nodes in a column by their component, where they have one."""
-    steps = labels.selectExpr("node AS _from", "component AS _to")
-    return (
-        rows.join(steps, F.col(column) == F.col("_from"), "left")
-        .withColumn(column, F.coalesce("_to", column))
-        .drop("_from", "_to")
-    )
+def _follow(
+    rows: DataFrame, column: str, labels: DataFrame, n_edges: int, counted: DataFrame | None = None
+) -> DataFrame:
+    """Replace the nodes in a column by their component, where they have one.
+
+    In a graph that is large enough to have a hub, the hubs of ``counted`` or ``rows`` are salted.
+    """
+    steps = labels.selectExpr(f"node AS {column}", "component AS _to")
+    if n_edges > joins.ROWS_PER_SHARD:
+        degrees = (counted or rows).groupBy(column).count()
+        joined = joins.salted_join(rows, steps, [column], "left", key_counts=degrees)
+    else:
+        joined = rows.join(steps, column, "left")
+    return joined.withColumn(column, F.coalesce("_to", column)).select(*rows.columns)

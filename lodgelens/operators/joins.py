@@ -9,7 +9,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lodgelens.filesystem import count_input_files
+from lodgelens.filesystem import count_input_splits
 from lodgelens.operators.broadcasts import fits_broadcast
 
 ROWS_PER_SHARD = 100_000
@@ -99,13 +99,13 @@ def null_safe_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how:
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
-    """Share out a table of few files among all cores, before costly work on each row.
+    """Share out a table of a few small files among all cores, before costly work on each row.
 
-    Unique ``keys`` let a later grouping by them reuse the shuffle. A table of many files is spread
-    already, and is returned as it is.
+    Unique ``keys`` let a later grouping by them reuse the shuffle. A table with a file or a full
+    split for every core is spread already, and is returned as it is.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores, *keys) if count_input_files(rows) < cores else rows
+    return rows.repartition(cores, *keys) if count_input_splits(rows) < cores else rows
 
 
 def _join(

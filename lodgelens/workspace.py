@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -62,6 +62,16 @@ def materialize(rows: DataFrame, read_with: SparkSession | None = None) -> DataF
     The table outlives any executor, cuts the lineage, and tells Spark its true size.
     """
     spark = read_with or rows.sparkSession
+    return _write_and_read(rows, spark, scratch_path(spark))
+
+
+def materialize_alone(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize what ``build`` returns, and free the intermediate tables that it made."""
     path = scratch_path(spark)
+    with scratch_scope(spark):
+        return _write_and_read(build(), spark, path)
+
+
+def _write_and_read(rows: DataFrame, spark: SparkSession, path: str) -> DataFrame:
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)

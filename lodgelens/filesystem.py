@@ -69,6 +69,15 @@ def make_folder(spark: SparkSession, location: str) -> None:
     filesystem.mkdirs(path)
 
 
+def change_suffix(spark: SparkSession, folder: str, old: str, new: str) -> None:
+    """Give the part files that Spark has just written to ``folder`` the suffix of their format."""
+    filesystem, _ = _resolve(spark, folder)
+    for location in find(spark, folder, f"part-*{old}"):
+        renamed = location.removesuffix(old) + new
+        if not filesystem.rename(_resolve(spark, location)[1], _resolve(spark, renamed)[1]):
+            raise OSError(f"Can't rename {location} to {renamed}.")
+
+
 class TemporaryFolder:
     """A newly made folder with a unique name, which goes away on request or when Spark exits."""
 

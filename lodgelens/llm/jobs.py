@@ -2,12 +2,61 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import datetime
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lodgelens.llm import decontamination, mixing, near_copies, quality, recipe, repeats
+from lodgelens.filesystem import child
+from lodgelens.llm import (
+    decontamination,
+    licences,
+    mixing,
+    near_copies,
+    quality,
+    recipe,
+    repeats,
+    transactions,
+    warc,
+)
 from lodgelens.llm.expressions import words
+from lodgelens.llm.storage import store
 from lodgelens.llm.tables import read_table
+from lodgelens.workspace import scratch_path
+
+
+def archive_pages(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write the pages as web archives, and report every capture as it is read back from them.
+
+    A revisit's size and digest are those of the payload that it refers to. The archives stay in
+    ``archives`` in the output folder, if one is given.
+    """
+    folder = child(output_dir, "archives") if output_dir else scratch_path(spark)
+    warc.write_archives(read_table(spark, data_dir, "pages"), folder, datetime.datetime.now())
+    records = warc.read_records(spark, folder).select(
+        *("record_id", "type", "target_uri", "concurrent_to", "refers_to", "http_head"),
+        F.length("payload").cast("bigint").alias("payload_bytes"),
+        warc.payload_digest("payload").alias("payload_digest"),
+        F.when(F.col("type") == "metadata", F.col("payload").cast("string")).alias("fields"),
+    )
+    captures = transactions.resolve_revisits(store(transactions.assemble_captures(store(records))))
+
+    def page_id(metadata: str) -> Column:
+        return warc.named_field(f"{metadata}.fields", "page-id").cast("bigint")
+
+    return captures.withColumn("holder", F.coalesce("original.response", "response")).select(
+        page_id("metadata").alias("page_id"),
+        "holder.payload_bytes",
+        "holder.payload_digest",
+        F.col("response.type").alias("record_type"),
+        page_id("original.metadata").alias("refers_to"),
+        *("request", "response", "metadata"),
+    )
+
+
+def document_licences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Name the licences that each document states, and how far the strictest allows its reuse."""
+    return licences.scan_licences(read_table(spark, data_dir, "documents"))
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:

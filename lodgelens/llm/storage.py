@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from functools import wraps
 from typing import Any
 
@@ -34,12 +35,18 @@ def stored_result(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame
     return run
 
 
-def _write(rows: DataFrame, path: str) -> DataFrame:
-    spark = rows.sparkSession
+@contextmanager
+def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Within the block, have Spark free each action's shuffle files when that action ends."""
     earlier = spark.conf.get(_FREE_SHUFFLES)
     spark.conf.set(_FREE_SHUFFLES, "true")
     try:
-        rows.write.parquet(path)
+        yield
     finally:
         spark.conf.set(_FREE_SHUFFLES, earlier)
-    return spark.read.schema(rows.schema).parquet(path)
+
+
+def _write(rows: DataFrame, path: str) -> DataFrame:
+    with freeing_shuffles(rows.sparkSession):
+        rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -17,8 +17,8 @@ from lodgelens.functions.amenities import amenity_set
 from lodgelens.operators.joins import lookup_join, spread
 from lodgelens.workspace import materialize
 
-MAX_TRAITS = 512
-"""The commonest room types and amenities get a coefficient."""
+OWN_SLOTS, SHARED_SLOTS = 2000, 2000
+"""Every room type and amenity has a coefficient: the commonest their own, the others by a hash."""
 PRIOR_EXAMPLES = 3
 """Every effect is fitted as if this many further examples showed that there is none."""
 MAX_DEVIATIONS = 3
@@ -41,18 +41,19 @@ def suggest_prices(listings: DataFrame) -> DataFrame:
         return F.least(F.greatest(log_price, F.lit(mean - margin)), F.lit(mean + margin))
 
     label = F.when(F.col("log_price").isNotNull(), plausible(F.col("log_price")))
-    rows = rows.withColumns({"label": label, "fit": F.lit(mean)})
+    rows = rows.withColumns({"label": label, "fit": F.lit(mean), "traits": _slots(rows)})
     # Cities go first, so that the regression doesn't credit amenities with their differences.
     examples = _add_effect(rows, "city").where("label IS NOT NULL")
+    examples = examples.withColumn("label", F.expr("label - fit"))
+    # MLlib divides the penalty by the labels' standard deviation.
+    penalty = PRIOR_EXAMPLES / n_examples * examples.agg(F.stddev_pop("label")).first()[0]
     model = Pipeline(
         stages=[
-            CountVectorizer(inputCol="traits", outputCol="has_traits", vocabSize=MAX_TRAITS),
+            CountVectorizer(inputCol="traits", outputCol="has_traits"),
             VectorAssembler(inputCols=["has_traits", "beds", "log_beds"], outputCol="features"),
-            LinearRegression(
-                solver="normal", regParam=PRIOR_EXAMPLES / n_examples, standardization=False
-            ),
+            LinearRegression(solver="normal", regParam=penalty, standardization=False),
         ]
-    ).fit(examples.withColumn("label", F.expr("label - fit")))
+    ).fit(examples)
     offers = model.transform(rows).withColumn("fit", F.expr("fit + prediction"))
     fitted = materialize(offers.select(*result, "city", "cell", "label", "fit"))
     fitted = _add_effect(_add_effect(fitted, "city"), "cell")
@@ -67,6 +68,7 @@ def _features(listings: DataFrame) -> DataFrame:
         concat_ws('=', 'room', lower(trim(room_type)), ''),
         if(accommodates IS NULL, 'beds=unknown', 'beds=known'))""")
     beds = F.expr("double(least(greatest(coalesce(accommodates, 2), 1), 16))")
+    traits = F.concat(kind, amenity_set(F.col("amenities")))
     return materialize(
         spread(listings, "id").select(
             "id",
@@ -75,13 +77,24 @@ def _features(listings: DataFrame) -> DataFrame:
             F.expr("if(NOT held_out AND price > 0, ln(price), NULL) AS log_price"),
             F.expr("lower(trim(coalesce(city, ''))) AS city"),
             F.expr("struct(floor(latitude * 100) AS y, floor(longitude * 100) AS x) AS cell"),
-            F.concat(kind, amenity_set(F.col("amenities"))).alias("traits"),
+            F.transform(traits, lambda trait: F.xxhash64(trait)).alias("traits"),
             beds.alias("beds"),
             F.log(beds).alias("log_beds"),
         )
     )
 
 
+def _slots(rows: DataFrame) -> Column:
+    """The coefficient of each of a row's traits. They are few enough to be solved for exactly."""
+    traits = rows.where("log_price IS NOT NULL").select(F.explode("traits").alias("trait"))
+    commonest = traits.groupBy("trait").count().orderBy(F.desc("count"), "trait").take(OWN_SLOTS)
+    own = [row.trait for row in commonest]
+    return F.transform(
+        "traits",
+        lambda trait: F.when(trait.isin(own), trait).otherwise(F.pmod(trait, F.lit(SHARED_SLOTS))),
+    ).cast("array<string>")
+
+
 def _add_effect(rows: DataFrame, place: str) -> DataFrame:
     """Raise each row's ``fit`` by the shrunken mean residual of the examples in its place."""
     effect = F.sum(F.expr("label - fit")) / (F.count("label") + PRIOR_EXAMPLES)

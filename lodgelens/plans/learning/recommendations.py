@@ -32,7 +32,7 @@ def recommend(listings: DataFrame, bookings: DataFrame, k: int) -> DataFrame:
     chances = (
         lookup_join(_places_to_read(interests, k), charts, ["chart", "rank"])
         .groupBy("reviewer_id", "listing_id")
-        .agg(F.expr("sum(interest * share) AS chance"))
+        .agg(F.max(F.expr("interest * city_share") + F.col("world_chance")).alias("chance"))
         .join(links, ["reviewer_id", "listing_id"], "anti")
     )
     best = top_k(chances, ["reviewer_id"], [F.desc("chance"), "listing_id"], k)
@@ -71,10 +71,17 @@ def _places_to_read(interests: DataFrame, k: int) -> DataFrame:
 
 
 def _charts(popularity: DataFrame, length: int) -> DataFrame:
-    """The top listings of each chart, with their ``rank`` and their ``share`` of its guests."""
+    """The top listings of each chart by ``rank``, with all that their chance is made of.
+
+    Each has its ``world_chance``, however far down the worldwide chart it is. On that chart its
+    ``city_share`` is 0: a guest who knows its city finds it on the city's chart, if it can win.
+    """
+    (n_links,) = popularity.agg(F.sum("guests")).first()
     entries = popularity.withColumn("chart", _own_and_world())
     totals = entries.groupBy("chart").agg(F.sum("guests").alias("total"))
     top = top_k(entries, ["chart"], [F.desc("guests"), "listing_id"], length)
-    return lookup_join(top, totals, ["chart"]).selectExpr(
-        "chart", "rank", "listing_id", "guests / total AS share"
+    return lookup_join(top, totals, ["chart"]).select(
+        *("chart", "rank", "listing_id"),
+        F.when(F.col("chart") == _WORLD, 0).otherwise(F.expr("guests / total")).alias("city_share"),
+        (WANDERLUST * (F.col("guests") / n_links)).alias("world_chance"),
     )

@@ -1,18 +1,25 @@
-"""Segments of listings with similar amenities, by k-means."""
+"""Segments of listings with similar amenities, by k-means over all amenities.
+
+The distinct amenity sets are clustered, each weighted by its listings. MLlib makes a first guess on
+hashed amenities. Lloyd's method then settles it exactly, with the centres kept as a table.
+"""
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import CountVectorizer
+from pyspark.ml.feature import HashingTF
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lodgelens.functions.amenities import amenity_set
 from lodgelens.operators.joins import lookup_join, spread
-from lodgelens.workspace import materialize
+from lodgelens.workspace import materialize, materialize_alone
 
-MAX_DIMENSIONS = 4096
-"""Centres span the commonest amenities. Reported distances always cover all of them."""
+UNSETTLED_SHARE = 0.01
+"""The passes end once at most this share of the listings lies nearer another segment's mean."""
+_GUESS_SLOTS = 2**14
 
 
 def amenity_segments(listings: DataFrame, k: int, seed: int) -> DataFrame:
@@ -20,36 +27,60 @@ def amenity_segments(listings: DataFrame, k: int, seed: int) -> DataFrame:
 
     A listing is a vector of 0 and 1 over the amenities, so equal sets share a segment.
     """
-    sets = spread(listings.select("id", "amenities"), "id")
-    sets = materialize(sets.withColumn("amenities", amenity_set(F.col("amenities"))))
-    segmented = materialize(_cluster(sets, k, seed).select("id", "amenities", "segment"))
-
-    held = segmented.select("id", "segment", F.explode_outer("amenities").alias("amenity"))
-    sizes = segmented.groupBy("segment").count()
-    holders = held.groupBy("segment", "amenity").agg(F.count("amenity").alias("holders"))
-    # The two broadcast tables have one row per segment.
-    means = holders.join(F.broadcast(sizes), "segment")
-    means = materialize(means.selectExpr("segment", "amenity", "holders / count AS mean"))
-    lengths = means.groupBy("segment").agg(F.expr("sum(mean * mean) AS squared_length"))
-    return (
-        lookup_join(held, means, ["segment", "amenity"], "left")
-        .groupBy("id", "segment")
-        .agg(F.expr("int(count(amenity)) AS n_amenities"), F.expr("zeroifnull(sum(mean)) AS dot"))
-        .join(F.broadcast(lengths), "segment")
-        .selectExpr(
-            "id",
-            "n_amenities",
-            "segment",
-            "greatest(n_amenities - 2 * dot + squared_length, 0D) AS squared_distance",
-        )
+    held = spread(listings.select("id", "amenities"), "id")
+    held = materialize(held.withColumn("amenities", amenity_set(F.col("amenities"))))
+    settled = materialize_alone(held.sparkSession, partial(_settle, held, k, seed))
+    return lookup_join(held, settled, ["amenities"], key_counts=settled).select(
+        "id", F.size("amenities").alias("n_amenities"), "segment", "squared_distance"
     )
 
 
-def _cluster(sets: DataFrame, k: int, seed: int) -> DataFrame:
+def _settle(held: DataFrame, k: int, seed: int) -> DataFrame:
+    sets = held.groupBy("amenities").agg(F.min("id").alias("set_id"), F.count("*").alias("count"))
+    sets = materialize(_first_guess(materialize(sets), k, seed))
+    while True:
+        measured = materialize(_with_distances(sets, k))
+        unsettled = "sum(if(squared_distance > nearest.distance + 1e-9, count, 0)) / sum(count)"
+        if measured.selectExpr(f"zeroifnull({unsettled})").first()[0] <= UNSETTLED_SHARE:
+            return measured.drop("nearest")
+        sets = measured.withColumn("segment", F.col("nearest.segment")).select(*sets.columns)
+
+
+def _first_guess(sets: DataFrame, k: int, seed: int) -> DataFrame:
     if sets.where(F.size("amenities") > 0).isEmpty():
         return sets.withColumn("segment", F.lit(0))
-    encoder = CountVectorizer(inputCol="amenities", outputCol="features", vocabSize=MAX_DIMENSIONS)
-    vectors = encoder.fit(sets).transform(sets)
+    encoder = HashingTF(inputCol="amenities", outputCol="features", numFeatures=_GUESS_SLOTS)
+    vectors = encoder.transform(spread(sets, "set_id"))
     # The other solver, which Spark picks for dense data, fails on fewer than k distinct sets.
-    k_means = KMeans(k=k, seed=seed, predictionCol="segment", tol=0.01, solver="row")
-    return k_means.fit(vectors).transform(vectors)
+    k_means = KMeans(
+        k=k, seed=seed, weightCol="count", predictionCol="segment", tol=0.01, solver="row"
+    )
+    return k_means.fit(vectors).transform(vectors).drop("features")
+
+
+def _with_distances(sets: DataFrame, k: int) -> DataFrame:
+    """Add each set's ``squared_distance`` from its segment's mean, and the ``nearest`` mean."""
+    sizes = dict(sets.groupBy("segment").sum("count").take(k)) or {0: 1}
+    entries = sets.select("set_id", "segment", "count", F.explode("amenities").alias("amenity"))
+    means = (
+        F.expr(f"sum(if(segment = {s}, count, 0)) / {n} AS mean_{s}") for s, n in sizes.items()
+    )
+    centres = materialize(entries.groupBy("amenity").agg(*means))
+    lengths = centres.selectExpr(*(f"zeroifnull(sum(mean_{s} * mean_{s}))" for s in sizes)).first()
+    products = (
+        lookup_join(entries, centres, ["amenity"])
+        .groupBy("set_id")
+        .agg(*(F.sum(f"mean_{s}").alias(f"dot_{s}") for s in sizes))
+    )
+    distances = {
+        s: F.greatest(F.size("amenities") - 2 * F.zeroifnull(f"dot_{s}") + length, F.lit(0.0))
+        for s, length in zip(sizes, lengths)
+    }
+    own = F.coalesce(*(F.when(F.col("segment") == s, far) for s, far in distances.items()))
+    options = (
+        F.struct(far.alias("distance"), F.lit(s).alias("segment")) for s, far in distances.items()
+    )
+    nearest = F.array_min(F.array(*options))
+    return sets.join(products, "set_id", "left").select(
+        *sets.columns, own.alias("squared_distance"), nearest.alias("nearest")
+    )

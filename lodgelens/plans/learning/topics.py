@@ -1,23 +1,28 @@
-"""The themes of descriptions, by latent Dirichlet allocation."""
+"""The themes of descriptions, by latent Dirichlet allocation.
+
+Every term of every description counts. Terms are hashed into the model, so its size is fixed, and
+the words that label a topic are found afterwards, by an aggregation over the real terms.
+"""
 
 from __future__ import annotations
 
-from pyspark.ml.clustering import LDA, LDAModel
-from pyspark.ml.feature import CountVectorizerModel
+import numpy as np
+from pyspark.ml.clustering import LDA
+from pyspark.ml.feature import IDF, ElementwiseProduct, HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lodgelens.functions.text import terms
-from lodgelens.operators.tfidf import document_frequency
+from lodgelens.operators.ranking import top_k
 from lodgelens.plans.keywords.extraction import descriptions
 from lodgelens.workspace import materialize
 
-MAX_TERMS = 5_000
-THEME_SHARES = (0.01, 0.2)
-"""Terms in a smaller share of the descriptions are names or noise; those in a larger are filler."""
-ITERATIONS = 20
-_MIN_DOCUMENTS_PER_ITERATION = 2_000
+TERM_SLOTS = 2**16
+PASSES = 12
+"""How often the fit goes over the whole corpus, whatever its size."""
+FILLER_SHARE = 0.1
+"""A term in more of the descriptions than this weighs the less, the more of them have it."""
 _TERMS_PER_LABEL = 8
 _RESULT = """neighbourhood string, city string, topic int, top_terms string,
              n_listings bigint, share double"""
@@ -28,40 +33,45 @@ def neighbourhood_topics(
 ) -> DataFrame:
     """Per neighbourhood, city and ``topic``: its ``top_terms`` and its mean ``share`` there.
 
-    ``n_listings`` counts the descriptions with any thematic term. Their shares add up to 1.
+    ``n_listings`` counts the descriptions that have a term. Their shares add up to 1.
     """
-    documents = descriptions(listings)
-    n_documents = listings.count()
-    vocabulary = _thematic_terms(documents, n_documents)
-    if not vocabulary:
+    texts = descriptions(listings).select("id", terms(F.col("description")).alias("terms"))
+    texts = materialize(texts).where(F.size("terms") > 0)
+    if texts.isEmpty():
         return listings.sparkSession.createDataFrame([], _RESULT)
-    encoder = CountVectorizerModel.from_vocabulary(vocabulary, "terms", "features")
-    bags = encoder.transform(documents.withColumn("terms", terms(F.col("description"))))
-    bags = materialize(bags.select("id", "features"))
-
-    # Mini-batches go over the corpus at least twice, and over a small one more often.
-    batch_share = min(max(2 / ITERATIONS, _MIN_DOCUMENTS_PER_ITERATION / n_documents), 1.0)
-    model = LDA(
-        k=n_topics, seed=seed, maxIter=ITERATIONS, subsamplingRate=batch_share, learningOffset=1.0
-    ).fit(bags)
-    mixes = model.transform(bags).select("id", vector_to_array("topicDistribution").alias("mix"))
+    bags = _weighted_bags(texts)
+    model = LDA(k=n_topics, seed=seed, maxIter=PASSES, subsamplingRate=1.0, learningOffset=1.0)
+    mix = vector_to_array("topicDistribution").alias("mix")
+    mixes = materialize(model.fit(bags).transform(bags).select("id", "terms", mix))
     return (
-        materialize(mixes)
-        .where(F.array_max("mix") > 0)
-        .join(assignments, "id")
+        mixes.join(assignments, "id")
         .select("neighbourhood", "city", F.posexplode("mix").alias("topic", "share"))
-        .withColumn("top_terms", F.get(F.lit(_labels(model, vocabulary)), "topic"))
+        .withColumn("top_terms", F.get(F.lit(_labels(mixes, n_topics)), "topic"))
         .groupBy("neighbourhood", "city", "topic", "top_terms")
         .agg(F.count("*").alias("n_listings"), F.avg("share").alias("share"))
     )
 
 
-def _thematic_terms(documents: DataFrame, n_documents: int) -> list[str]:
-    least, most = (share * n_documents for share in THEME_SHARES)
-    thematic = document_frequency(documents, "description").where(F.col("df").between(least, most))
-    return [row.term for row in thematic.orderBy(F.desc("df"), "term").take(MAX_TERMS)]
+def _weighted_bags(texts: DataFrame) -> DataFrame:
+    hasher = HashingTF(inputCol="terms", outputCol="counts", numFeatures=TERM_SLOTS)
+    counted = hasher.transform(texts)
+    rarity = IDF(inputCol="counts").fit(counted).idf.toArray()
+    weights = np.clip(rarity / -np.log(FILLER_SHARE), 0.01, 1) ** 2
+    weigher = ElementwiseProduct(scalingVec=weights, inputCol="counts", outputCol="features")
+    return weigher.transform(counted)
 
 
-def _labels(model: LDAModel, vocabulary: list[str]) -> list[str]:
-    topics = sorted(model.describeTopics(_TERMS_PER_LABEL).collect())
-    return [" ".join(vocabulary[index] for index in topic.termIndices) for topic in topics]
+def _labels(mixes: DataFrame, n_topics: int) -> list[str]:
+    """For each topic, the terms whose descriptions have most of it beyond what chance gives."""
+    shares = [F.col("mix")[topic] for topic in range(n_topics)]
+    usual = mixes.agg(*map(F.avg, shares)).first()
+    excess = (F.sum(share) * F.log(F.avg(share) / mean) for share, mean in zip(shares, usual))
+    scores = (
+        mixes.withColumn("term", F.explode(F.array_distinct("terms")))
+        .groupBy("term")
+        .agg(F.array(*excess).alias("scores"))
+        .select("term", F.posexplode("scores").alias("topic", "score"))
+    )
+    best = top_k(scores, ["topic"], [F.round("score", 6).desc(), "term"], _TERMS_PER_LABEL)
+    rows = sorted(best.select("rank", "topic", "term").collect())
+    return [" ".join(row.term for row in rows if row.topic == topic) for topic in range(n_topics)]

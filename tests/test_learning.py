@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 
 from lodgelens.plans.learning import jobs
+from lodgelens.plans.learning.recommendations import WANDERLUST
 from lodgelens.plans.learning.room_types import ROOM_TYPES
 from tests import awkward, brute_force
 from tests.comparing import DEFINITIONS, assert_rows, query, rows_of
@@ -209,3 +210,65 @@ def test_topics_recover_the_theme_of_each_neighbourhood(spark, tmp_path):
         assert sum(row.share for row in mix) == pytest.approx(1)
         own = [row for row in mix if all(term.startswith(theme) for term in row.top_terms.split())]
         assert sum(row.share for row in own) > 0.8
+
+
+def test_a_rare_language_keeps_its_neighbourhood(spark, tmp_path):
+    texts = [f"flat near park{number % 9}" for number in range(397)] + ["flat", "дом", "у моря"]
+    listings = [
+        {"id": number, "description": text, "latitude": 0.5, "longitude": text.isascii() + 0.5}
+        for number, text in enumerate(texts)
+    ]
+    boundaries = [
+        {"feature_idx": 0, "neighbourhood": "Bay", "coordinates": [[awkward.square(0, 0, 1)]]}
+    ]
+    folder = awkward.write_folder(tmp_path, {"listings": listings, "boundaries": boundaries})
+    mixes = jobs.description_topics(spark, folder, n_topics=2)
+    totals = mixes.groupBy("neighbourhood", "n_listings").sum("share")
+    assert_rows(totals, [("Bay", 2, 1.0), ("", 398, 1.0)])
+
+
+def test_rare_amenities_behind_thousands_of_common_ones_make_the_segments(spark, tmp_path):
+    common = ",".join(f"common{n}" for n in range(4200))
+    own = [",".join(f"own{group}x{n}" for n in range(10)) for group in range(8)]
+    listings = [{"id": n, "amenities": f"{common},{own[n % 8]}"} for n in range(48)]
+    folder = awkward.write_folder(tmp_path, {"listings": listings})
+    rows = jobs.amenity_segments(spark, folder).collect()
+    assert len({row.segment for row in rows}) == 8
+    assert max(row.squared_distance for row in rows) == 0
+
+
+def test_a_trait_behind_hundreds_of_commoner_ones_moves_the_price(spark, tmp_path):
+    def listing(number):
+        amenities = [f"usual{(number * 13 + n) % 600}" for n in range(26)]
+        amenities += ["helipad"] * (number < 15)
+        return {
+            "id": number, "amenities": ",".join(amenities), "price": str(100 + 50 * (number < 15))
+        }
+
+    folder = awkward.write_folder(tmp_path, {"listings": [listing(n) for n in range(600)]})
+    predicted = {row.id: row.predicted_price for row in jobs.price_model(spark, folder).collect()}
+    assert predicted[5] > 1.1 * predicted[305]
+
+
+def test_recommendations_are_the_likeliest_of_the_whole_mixture(spark, small_dir):
+    links = query(
+        small_dir,
+        """SELECT DISTINCT reviewer_id, listing_id, city
+           FROM reviews r JOIN listings l ON l.id = listing_id
+           WHERE reviewer_id IS NOT NULL AND date < DATE '2016-07-01'""",
+    )
+    guests = Counter((listing, city) for _, listing, city in links)
+    totals, interests = Counter(city for _, _, city in links), defaultdict(Counter)
+    for guest, listing, city in links:
+        interests[guest][city] += guests[listing, city] ** -0.5
+    booked, offered = {link[:2] for link in links}, defaultdict(list)
+    for guest, _, listing in sorted(jobs.guest_recommendations(spark, small_dir).collect()):
+        offered[guest].append(listing)
+    for guest, interest in interests.items():
+        chances = {
+            listing: n * (interest[city] / totals[city] + WANDERLUST / len(links))
+            for (listing, city), n in guests.items()
+            if (guest, listing) not in booked
+        }
+        best = sorted(chances.values(), reverse=True)[:10]
+        assert [chances[listing] for listing in offered[guest]] == pytest.approx(best)

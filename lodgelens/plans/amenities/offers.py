@@ -37,19 +37,28 @@ def neighbourhood_amenities(placed: DataFrame) -> DataFrame:
 
 
 def price_premium(listings: DataFrame) -> DataFrame:
-    """Per room type and amenity, the mean price of the listings with it and of those without."""
-    priced = listings.where("room_type IS NOT NULL AND price IS NOT NULL")
-    sums = F.expr("struct(count(*) AS n, count_if(price <> 0) AS n_paid, sum(price) AS total)")
-    everyone = priced.groupBy("room_type").agg(sums.alias("all"))
-    holders = (
-        priced.withColumn("amenity", F.explode(amenity_set(F.col("amenities"))))
-        .groupBy("room_type", "amenity")
-        .agg(sums.alias("some"))
-    )
-    # Subtracting two sums of doubles needn't give exactly 0 when all the others are free.
-    others_total = F.expr("if(all.n_paid = some.n_paid, 0, all.total - some.total)")
+    """Per room type and amenity, the mean price of the listings with it and of those without.
+
+    What the others cost is what all cost less what the holders cost. Prices are summed and
+    subtracted by their ``band`` of magnitude, so that an outlier can't swamp the ordinary ones.
+    """
+    band = F.expr("struct(signum(price) AS sign, floor(log(256, abs(price))) AS magnitude)")
+    priced = listings.where("room_type IS NOT NULL AND price IS NOT NULL").withColumn("band", band)
+
+    def by_band(rows: DataFrame, name: str, *keys: str) -> DataFrame:
+        sums = F.expr("struct(count(*) AS n, sum(price) AS total) AS sums")
+        bands = F.expr("map_from_entries(collect_list(struct(band, sums))) AS bands")
+        whole = F.struct(F.sum("sums.n").alias("n"), F.sum("sums.total").alias("total"), bands)
+        return rows.groupBy(*keys, "band").agg(sums).groupBy(*keys).agg(whole.alias(name))
+
+    held = priced.withColumn("amenity", F.explode(amenity_set(F.col("amenities"))))
+    others_total = F.expr("""aggregate(
+        map_values(map_zip_with(all.bands, some.bands,
+            (band, whole, part) -> if(whole.n = part.n, 0, whole.total - zeroifnull(part.total)))),
+        0D, (so_far, rest) -> so_far + rest)""")
     return (
-        holders.join(everyone, "room_type")
+        by_band(held, "some", "room_type", "amenity")
+        .join(by_band(priced, "all", "room_type"), "room_type")
         .select(
             "room_type",
             "amenity",

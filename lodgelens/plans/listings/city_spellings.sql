@@ -1,9 +1,9 @@
-WITH listings AS (
-    SELECT city AS id, city AS description, count(*) AS n_listings
-    FROM main.listings
-    GROUP BY city)
-SELECT id AS city, n_listings,
-       first(id) OVER (
-           PARTITION BY regexp_extract_all(normalized, '[^ ]+') ORDER BY n_listings DESC, id
+SELECT city, count(*) AS n_listings,
+       first(city) OVER (
+           PARTITION BY translate(regexp_replace(city, '[\x09-\x0D -/:-@\[-`{-~]', '', 'g'),
+                                  'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')
+           ORDER BY count(*) DESC, city
        ) AS usual_spelling
-FROM listings JOIN ${normalize_text} USING (id)
+FROM listings
+WHERE city IS NOT NULL
+GROUP BY city

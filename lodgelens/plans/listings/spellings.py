@@ -5,16 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lodgelens.functions.text import terms
+from lodgelens.functions.text import normalize
 
 
 def city_spellings(listings: DataFrame) -> DataFrame:
     """Each ``city`` as typed, with its ``n_listings`` and the ``usual_spelling`` of that name.
 
-    Spellings belong together if they have the same terms, so ASCII case, punctuation and spacing
-    don't matter. The usual one has the most listings; ties go to the first by code point.
+    Spellings belong together if they differ only in ASCII case, punctuation and spacing. The usual
+    one has the most listings; ties go to the first by code point.
     """
     typed = listings.where(F.col("city").isNotNull()).groupBy("city").count()
-    named = typed.withColumn("name", F.array_join(terms(F.col("city")), " "))
+    named = typed.withColumn("name", F.regexp_replace(normalize(F.col("city"), keep=""), r"\s", ""))
     usual = named.groupBy("name").agg(F.expr("min(struct(-count, city)).city AS usual_spelling"))
     return named.join(usual, "name").selectExpr("city", "count AS n_listings", "usual_spelling")

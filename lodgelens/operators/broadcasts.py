@@ -13,7 +13,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from lodgelens.filesystem import input_bytes
+
 BROADCAST_LIMIT_BYTES = 48 * 2**20
+MEASURE_UP_TO_BYTES = 64 * 2**30
+"""A table from larger files is taken as too large, rather than reading them once more to see."""
 
 
 def fits_broadcast(table: DataFrame, size_bytes: int | None = None) -> bool:
@@ -21,6 +25,8 @@ def fits_broadcast(table: DataFrame, size_bytes: int | None = None) -> bool:
     if table.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
         return False
     if size_bytes is None:
+        if input_bytes(table) > MEASURE_UP_TO_BYTES:
+            return False
         size_bytes = table.agg(_total_bytes(table)).first()[0]
     return size_bytes <= BROADCAST_LIMIT_BYTES
 

@@ -13,12 +13,14 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lodgelens.operators.broadcasts import bytes_by_part, split_at_limit
-from lodgelens.operators.joins import lookup_join
+from lodgelens.operators.broadcasts import bytes_by_part, fits_broadcast, split_at_limit
+from lodgelens.operators.joins import lookup_join, shard
+from lodgelens.workspace import materialize
 
 _CELL = ("_column", "_row", "_level")
 POINTS_PER_SHARD = 2_000
 """A point may meet many shapes, so crowded cells are split sooner than ordinary join keys."""
+SHAPES_PER_SHARD = 20_000
 
 
 def grid_join(
@@ -33,10 +35,11 @@ def grid_join(
 
     ``covers`` has one row per shape and cell, given by ``_level``, ``_row`` and ``_column``.
     ``point_cell`` computes a point's row and column from the level. A left join gives an unmatched
-    row for each level without a match.
+    row for each level or shard without a match.
 
     The levels with the fewest shapes are broadcast, as many as fit. Points are shuffled only for
-    the other levels.
+    the other levels, where a crowded cell is cut along both sides: no task pairs more than one
+    shard of its points with one shard of its shapes.
     """
     sizes = bytes_by_part(covers, F.col("_level")) or {0: 0}
     parts = split_at_limit(covers, {level: sizes[level] for level in sorted(sizes, key=sizes.get)})
@@ -44,14 +47,22 @@ def grid_join(
     cell = {name: F.zeroifnull(number) for name, number in point_cell.items()}
 
     def join_on(levels: list[int]) -> DataFrame:
+        placed = points.withColumn("_level", F.explode(F.lit(levels))).withColumns(cell)
+        shapes = covers if len(levels) == len(sizes) else covers.where(F.col("_level").isin(levels))
+        keys, shape_bytes = [*_CELL, *on], sum(sizes[level] for level in levels)
+        if not fits_broadcast(shapes, shape_bytes):
+            shapes, placed = shard(
+                materialize(shapes), placed, keys, "_lane", None, SHAPES_PER_SHARD
+            )
+            keys.append("_lane")
         return lookup_join(
-            points.withColumn("_level", F.explode(F.lit(levels))).withColumns(cell),
-            covers if len(levels) == len(sizes) else covers.where(F.col("_level").isin(levels)),
-            [*_CELL, *on],
+            placed,
+            shapes,
+            keys,
             how,
             condition=condition,
-            table_bytes=sum(sizes[level] for level in levels),
+            table_bytes=shape_bytes,
             rows_per_shard=POINTS_PER_SHARD,
-        ).drop(*_CELL)
+        ).drop(*_CELL, "_lane")
 
     return reduce(DataFrame.unionByName, (join_on(levels) for levels in parts if levels))

@@ -59,6 +59,19 @@ def salted_join(
     """
     if how not in ("inner", "left", "semi", "anti"):
         raise ValueError(f"A salted join can't be a {how!r} join.")
+    split, copied = shard(rows, table, keys, "_shard", key_counts, rows_per_shard)
+    return _join(split, copied.hint("merge"), [*keys, "_shard"], how, condition).drop("_shard")
+
+
+def shard(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    name: str,
+    key_counts: DataFrame | None = None,
+    rows_per_shard: int | None = None,
+) -> tuple[DataFrame, DataFrame]:
+    """Give both sides of a join a further key: ``rows`` split by it, and ``table`` copied to it."""
     rows_per_shard = rows_per_shard or ROWS_PER_SHARD
     if key_counts is None:
         key_counts = rows.groupBy(*keys).count()
@@ -74,13 +87,12 @@ def salted_join(
     key_types = dict(rows.dtypes)
     key_hash = F.xxhash64(*(F.col(key).cast(key_types[key]) for key in keys))
 
-    def with_shard(side: DataFrame, shard: Column) -> DataFrame:
+    def with_shard(side: DataFrame, number: Column) -> DataFrame:
         marked = side.join(F.broadcast(hot), key_hash == F.col("_hot_key"), "left")
-        return marked.select(*side.columns, shard.alias("_shard"))
+        return marked.select(*side.columns, number.alias(name))
 
     split = with_shard(rows, F.pmod(F.xxhash64(*rows.columns), shards))
-    copied = with_shard(table, F.explode(F.sequence(F.lit(0), shards - 1)))
-    return _join(split, copied.hint("merge"), [*keys, "_shard"], how, condition).drop("_shard")
+    return split, with_shard(table, F.explode(F.sequence(F.lit(0), shards - 1)))
 
 
 def share_answers(askers: DataFrame, answers: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -108,6 +120,12 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(cores, *keys) if count_input_splits(rows) < cores else rows
 
 
+def cluster_by(rows: DataFrame, *keys: str) -> DataFrame:
+    """Like ``spread``, but always shuffle, while rows are few and before they are exploded."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(max(cores, count_input_splits(rows)), *keys)
+
+
 def _join(
     rows: DataFrame,
     table: DataFrame,

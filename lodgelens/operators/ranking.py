@@ -7,7 +7,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lodgelens.operators.joins import null_safe_join
+from lodgelens.operators.joins import lookup_join, null_safe_join
 from lodgelens.workspace import materialize
 
 Order = Sequence[Column | str]
@@ -17,6 +17,7 @@ _MERGE = {
     F.sum: lambda one, other: F.coalesce(one + other, one, other),
     F.min: F.least,
     F.max: F.greatest,
+    F.bit_or: lambda one, other: F.coalesce(one.bitwiseOR(other), one, other),
 }
 
 
@@ -33,14 +34,17 @@ def top_k(rows: DataFrame, by: Sequence[str], order: Order, k: int) -> DataFrame
     return ranked.withColumn("rank", F.col("rank").cast("int"))
 
 
-def top_n(rows: DataFrame, by: Sequence[str], order: Order, n: str, largest: int) -> DataFrame:
-    """``top_k`` of distinct rows, with each group's own k in column ``n``, at most ``largest``."""
-    small = _largest_small_k(rows)
-    if largest > small > 0:
-        # Cut the modest groups first, so that a few demanding ones don't make all of them costly.
-        spared = rows.withColumn("_spared", F.when(F.col(n) > small, F.struct(*rows.columns)))
-        rows = top_k(spared, [*by, "_spared"], order, small).drop("_spared", "rank")
-    return top_k(rows, by, order, largest).where(F.col("rank") <= F.col(n))
+def medians(rows: DataFrame, by: Sequence[str], value: str) -> DataFrame:
+    """Each group's ``count`` and the exact ``median`` of a column. Nothing given may be null."""
+    histogram = materialize(rows.groupBy(*by, value).agg(F.count("*").alias("_weight")))
+    sizes = materialize(histogram.groupBy(*by).agg(F.sum("_weight").alias("count")))
+    passed = running_total(histogram, by, [value], "_passed", weight="_weight")
+    return (
+        lookup_join(passed, sizes, by, key_counts=sizes)
+        .where("count BETWEEN 2 * (_passed - _weight) AND 2 * _passed")
+        .groupBy(*by, "count")
+        .agg(F.avg(value).alias("median"))
+    )
 
 
 def running_total(
@@ -76,7 +80,7 @@ def fold_preceding(
     name: str,
     backwards: bool = False,
 ) -> DataFrame:
-    """Add the ``F.sum``, ``F.min`` or ``F.max`` of a value over the group's earlier rows, or null.
+    """Add the ``F.sum``, ``min``, ``max`` or ``bit_or`` of the group's earlier values, or null.
 
     This is a window function that never holds more than a slice: each slice is folded on its own,
     then merged with what its group has gathered in the slices before. Set ``backwards`` if

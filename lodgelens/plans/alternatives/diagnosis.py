@@ -7,14 +7,12 @@ from pyspark.sql import functions as F
 
 from lodgelens.functions.sphere import is_located
 from lodgelens.operators.joins import lookup_join
-from lodgelens.plans.alternatives.search import alternative_listings
+from lodgelens.plans.alternatives.search import answerable
 
 
 def unanswered_requests(listings: DataFrame, calendar: DataFrame, requests: DataFrame) -> DataFrame:
     """Each request without any alternative, with the first ``reason`` that applies."""
-    # One answer is enough to tell, so no request needs its full list.
-    probes = requests.where("n >= 1").withColumn("n", F.lit(1))
-    answered = alternative_listings(listings, calendar, probes).select("request_id")
+    answered = answerable(listings, calendar, requests)
     anchors = listings.select(
         F.col("id").alias("listing_id"),
         F.coalesce(is_located(), F.lit(False)).alias("is_located"),

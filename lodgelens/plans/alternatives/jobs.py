@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from lodgelens.plans.alternatives import diagnosis, related, search
 from lodgelens.plans.listings.cleaning import read_listings
 from lodgelens.sources.tables import one_row, read_table
-from lodgelens.sources.tsv import export
+from lodgelens.sources.tsv import export_ranked
 
 
 def alternative_listings(
@@ -38,7 +38,7 @@ def alternative_listings(
     calendar = read_table(spark, data_dir, "calendar")
     listings = read_listings(spark, data_dir)
     answers = search.alternative_listings(listings, calendar, requests, exclude_self)
-    return export(answers, output_dir, "alternatives")
+    return export_ranked(answers, output_dir, "alternatives", "request_id")
 
 
 def multi_night_alternatives(spark: SparkSession, data_dir: str, nights: int = 3) -> DataFrame:

@@ -2,12 +2,14 @@
 
 Requests have the columns of ``lodgelens.schemas.STAY_REQUESTS``. One that can't be answered, for
 want of a known anchor, a price or a position, gives no rows and doesn't affect the others.
-Requests that ask the same question are answered once.
+A question is known by what it asks for and not by its anchor, so the equal units of a building
+are searched for once.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,33 +21,59 @@ from lodgelens.functions.amenities import (
     signature,
 )
 from lodgelens.functions.sphere import KM_PER_DEGREE, POSITION, SLACK, is_located
-from lodgelens.operators.joins import share_answers, spread
+from lodgelens.operators.joins import lookup_join, share_answers, spread
 from lodgelens.operators.radius import radius_join
-from lodgelens.operators.ranking import top_n
-from lodgelens.plans.availability.days import arrival_masks, block_of, includes
+from lodgelens.operators.ranking import fold_preceding, in_slices, top_k
+from lodgelens.plans.availability.days import arrival_masks, bit_of, block_of, each_date, includes
 from lodgelens.workspace import materialize
 
-_SEARCH = ("anchor_id", "price_pct", "radius_km")
-_QUESTION = (*_SEARCH, "date")
+_SEARCH = ("centre_lat", "centre_lon", "radius_km", "room_type", "price_cap")
+_QUESTION = (*_SEARCH, "date", "wanted")
 _SCORE = "number_of_common_amenities"
 _MERITS = (_SCORE, "name", "distance", "price")
+_ALIKE = (*POSITION, "room_type", "price", "amenities")
 
 FLOORS_PAY_ABOVE = 200
 """Finding floors saves more than it costs once a listing has this many requests next door."""
+CROWD = 200
+"""Among more listings than this at one position, it pays to drop those that can't win."""
+_BANDS = (16, 128, 1000)
+"""Questions are ranked in bands of how many answers they want, each with a limit of its own."""
 _WELL_EQUIPPED_QUANTILE = 0.9
 
 
 def affordable_nearby(listings: DataFrame, requests: DataFrame) -> DataFrame:
     """Each request with all listings of its anchor's room type within its radius and price cap."""
-    asked = requests.withColumnRenamed("listing_id", "anchor_id").select("request_id", *_SEARCH)
-    searches = materialize(_anchored(asked.select(*_SEARCH).distinct(), listings).drop("wanted"))
+    asked = _asked(requests, listings, _SEARCH)
+    searches = materialize(asked.select("question", *_SEARCH).distinct())
     offers = spread(listings.select("id", "room_type", "price", *POSITION), "id")
-    matches = _matches(searches, offers).select(*_SEARCH, "id", "distance")
-    return share_answers(asked, matches, _SEARCH).selectExpr(
+    matches = _matches(searches, offers).select("question", "id", "distance")
+    return share_answers(asked.select("request_id", "question"), matches, ["question"]).selectExpr(
         "request_id", "id AS listing_id", "distance"
     )
 
 
+def answerable(listings: DataFrame, calendar: DataFrame, requests: DataFrame) -> DataFrame:
+    """The ``request_id`` of each request that has an alternative. Nothing is scored or ranked."""
+    asked = _asked(requests.where("n >= 1"), listings, (*_SEARCH, "date"))
+    searches = asked.select("question", *_SEARCH, "date", block_of("date").alias("block"))
+    place = [*POSITION, "room_type", "block"]
+    prices = materialize(
+        bookable(listings, _requested_days(calendar, requests, nights=1))
+        .where(F.col("price").isNotNull())
+        .groupBy(*place, "price")
+        .agg(F.bit_or("arrivals").alias("arrivals"))
+    )
+    # A price counts only if it is the lowest in its place on some day.
+    sliced = in_slices(prices, place, ["price"])
+    undercut = fold_preceding(sliced, place, ["price"], F.bit_or, F.col("arrivals"), "cheaper")
+    cheapest = undercut.where("arrivals & ~zeroifnull(cheaper) <> 0")
+    free = includes("arrivals", "date")
+    met = _matches(materialize(searches.distinct()), materialize(cheapest), ["block"], free)
+    askers = asked.select("request_id", "question")
+    return share_answers(askers, met.select("question").distinct(), ["question"]).drop("question")
+
+
 def alternative_listings(
     listings: DataFrame, calendar: DataFrame, requests: DataFrame, exclude_self: bool = False
 ) -> DataFrame:
@@ -73,7 +101,7 @@ def bookable(listings: DataFrame, calendar: DataFrame, nights: int = 1) -> DataF
     details = listings.select("id", "name", "room_type", "price", "amenities", *POSITION)
     return (
         spread(details, "id")
-        .withColumn("amenities", match_fingerprints(F.col("amenities")))
+        .withColumn("amenities", F.sort_array(match_fingerprints(F.col("amenities"))))
         .withColumn("signature", signature(F.col("amenities")))
         .join(materialize(arrivals), "id")
     )
@@ -87,29 +115,39 @@ def best_offers(
     Offers are ranked by the amenities they share with the anchor, then by name, distance and
     price, all descending. The anchor is its own alternative unless ``exclude_self`` is set.
     """
-    asked = requests.withColumnRenamed("listing_id", "anchor_id").where("n >= 1")
-    asked = asked.select("request_id", *_QUESTION, "n").dropna()
-    questions = _questions(asked, listings)
-    n_questions, most, south, north = questions.selectExpr(
-        "count(*)",
-        "coalesce(max(most), 1)",
-        f"min(centre_lat - radius_km / {KM_PER_DEGREE}) - {SLACK}",
-        f"max(centre_lat + radius_km / {KM_PER_DEGREE}) + {SLACK}",
-    ).first()
+    asked = _asked(requests.where("n >= 1 AND date IS NOT NULL"), listings, _QUESTION)
+    # An anchor may be among its question's answers, so leaving it out takes one answer more.
+    most = F.max("n").cast("bigint") + int(exclude_self)
+    questions = materialize(
+        asked.groupBy("question", *_QUESTION)
+        .agg(most.alias("most"), sum((most > top).cast("int") for top in _BANDS).alias("band"))
+        .withColumns({"wanted_signature": signature(F.col("wanted")), "block": block_of("date")})
+    )
+    reach = f"(radius_km / {KM_PER_DEGREE} + {SLACK})"
+    summary = ("count(*)", "max(most)", f"min(centre_lat - {reach})", f"max(centre_lat + {reach})")
+    bands = questions.groupBy("band").agg(*map(F.expr, summary)).collect() or [(0, 0, 1, 0, 0)]
+    numbers, sizes, mosts, souths, norths = zip(*bands)
+    limits = dict(zip(numbers, mosts))
     # For a few requests, these literal bounds drop nearly all listings as they are read.
-    offers = offers.where(F.col("latitude").between(south, north))
-
-    eligible = includes("arrivals", "date")
+    offers = offers.where(F.col("latitude").between(min(souths), max(norths)))
+
+    offers, eligible = offers.withColumn("place", F.lit(1)), includes("arrivals", "date")
+    if sum(sizes) > FLOORS_PAY_ABOVE:
+        largest_crowd, chance_next_door = _crowding(listings)
+        if largest_crowd > CROWD:
+            offers = _possible_winners(materialize(offers), max(mosts))
+        if sum(sizes) * chance_next_door > FLOORS_PAY_ABOVE:
+            offers = spread(materialize(offers), "id")
+            questions = _with_floors(questions, offers, eligible, limits)
+            eligible &= _may_reach_floor()
+    best = _ranked(questions, offers, eligible, limits)
+
+    askers = asked.select("request_id", "anchor_id", "n", "question")
+    answers = share_answers(askers, best, ["question"])
     if exclude_self:
-        eligible &= F.col("id") != F.col("anchor_id")
-    if _floors_pay(n_questions, listings):
-        offers = spread(materialize(offers), "id")
-        questions = _with_floors(questions, offers, eligible, most)
-        at_best = most_in_common(*map(F.col, ("amenities", "signature", "wanted_signature")))
-        eligible &= at_best >= F.col("floor")
-    best = _ranked(questions, offers, eligible, most)
-    answers = share_answers(asked, best, _QUESTION).where("rank <= n")
-    return answers.selectExpr(
+        others = answers.where("id <> anchor_id AND rank - 1 <= n").withColumnRenamed("rank", "was")
+        answers = top_k(others, ["request_id"], ["was"], max(mosts))
+    return answers.where("rank <= n").selectExpr(
         "request_id",
         "rank",
         "id AS listing_id",
@@ -120,47 +158,94 @@ def best_offers(
     )
 
 
-def _questions(asked: DataFrame, listings: DataFrame) -> DataFrame:
-    """The distinct questions, each with its anchor and the ``most`` answers that anyone wants."""
+def _asked(requests: DataFrame, listings: DataFrame, terms: Sequence[str]) -> DataFrame:
+    """Each searchable request, with its ``terms`` and their digest as its ``question``."""
+    anchors = listings.select(
+        F.col("id").alias("listing_id"),
+        F.col("latitude").alias("centre_lat"),
+        F.col("longitude").alias("centre_lon"),
+        *("room_type", "price", "amenities"),
+    )
+    derived = {
+        "anchor_id": F.col("listing_id"),
+        "price_cap": F.expr("price * (1 + price_pct / 100)"),
+        "wanted": F.sort_array(F.array_distinct(match_fingerprints(F.col("amenities")))),
+    }
+    question = F.unhex(F.md5(F.to_json(F.struct(*terms)))).alias("question")
     return materialize(
-        _anchored(asked.groupBy(*_QUESTION).agg(F.max("n").alias("most")), listings)
-        .withColumn("wanted", match_fingerprints(F.col("wanted")))
-        .withColumns({"wanted_signature": signature(F.col("wanted")), "block": block_of("date")})
+        share_answers(requests, anchors, ["listing_id"])
+        .withColumns(derived)
+        .dropna(subset=list(_SEARCH))
+        .select("request_id", "anchor_id", "n", question, *terms)
     )
 
 
-def _ranked(questions: DataFrame, offers: DataFrame, eligible: Column, most: int) -> DataFrame:
+def _ranked(
+    questions: DataFrame, offers: DataFrame, eligible: Column, limits: Mapping[int, int]
+) -> DataFrame:
     """Each question's best eligible offers, as many as it asks for."""
-    scored = (
-        _matches(questions, offers, ["block"], eligible)
-        .withColumn(_SCORE, count_common(F.col("amenities"), F.col("wanted")))
-        .select(*_QUESTION, "most", "id", *_MERITS)
-    )
-    return top_n(scored, _QUESTION, [*map(F.desc_nulls_last, _MERITS), "id"], "most", most)
+    scored = _matches(questions, offers, ["block"], eligible & F.expr("place <= most"))
+    scored = scored.withColumn(_SCORE, count_common(F.col("amenities"), F.col("wanted")))
 
+    def of_band(band: int, limit: int) -> DataFrame:
+        # Spark applies these two tests to the questions and the offers, before it joins them.
+        rivals = scored.where((F.col("band") == band) & (F.col("place") <= limit))
+        rivals = rivals.select("question", "most", "id", *_MERITS)
+        return top_k(rivals, ["question"], [*map(F.desc_nulls_last, _MERITS), "id"], limit)
 
-def _floors_pay(n_questions: int, listings: DataFrame) -> bool:
-    """Goes by the chance that two listings, such as an anchor and an offer, share a map cell."""
-    if n_questions <= FLOORS_PAY_ABOVE:
-        return False
+    return reduce(DataFrame.union, map(of_band, limits, limits.values())).where("rank <= most")
+
+
+def _crowding(listings: DataFrame) -> tuple[int, float]:
+    """The most listings at one position, and the chance that two listings share a map cell."""
     cell = (F.floor(F.col(degrees) * 100) for degrees in POSITION)
-    sizes = listings.where(is_located()).groupBy(*cell).count()
-    (chance,) = sizes.selectExpr("zeroifnull(sum(pow(count, 2)) / pow(sum(count), 2))").first()
-    return n_questions * chance > FLOORS_PAY_ABOVE
+    positions = listings.where(is_located()).groupBy(*POSITION).count()
+    cells = positions.groupBy(*cell).agg(F.max("count").alias("crowd"), F.sum("count").alias("n"))
+    figures = ("max(crowd)", "sum(pow(n, 2)) / pow(sum(n), 2)")
+    return cells.selectExpr(*(f"zeroifnull({figure})" for figure in figures)).first()
 
 
-def _with_floors(questions: DataFrame, offers: DataFrame, eligible: Column, most: int) -> DataFrame:
-    """Add a ``floor``: a score that all of the question's answers are sure to reach.
+def _possible_winners(offers: DataFrame, most: int) -> DataFrame:
+    """Number a crowd of like offers by ``place`` on each day, and drop those beyond ``most``.
 
-    It is the score of the last answer when only well-equipped offers compete, or 0 if they are too
-    few. More competition can only raise it. In crowded places the floor rules out nearly all
-    offers inside the join, before they are scored, sorted or shuffled.
+    Whatever the question, such offers rank among themselves by name and id.
     """
-    equipment = F.zeroifnull(F.array_size("amenities"))
+    keyed = offers.withColumn("kind", F.struct(*_ALIKE, "block"))
+    crowds = materialize(keyed.groupBy("kind").count().where(F.col("count") > CROWD))
+    crowded, others = (
+        lookup_join(keyed, crowds, ["kind"], how, key_counts=crowds) for how in ("semi", "anti")
+    )
+    order = [F.desc_nulls_last("name"), "id"]
+    winners = (
+        top_k(each_date(crowded, "arrivals"), ["kind", "date"], order, most)
+        .withColumn("place", F.col("rank"))
+        .groupBy(*offers.drop("arrivals").columns)
+        .agg(F.bit_or(bit_of("date")).alias("arrivals"))
+    )
+    return others.drop("kind").unionByName(materialize(winners))
+
+
+def _with_floors(
+    questions: DataFrame, offers: DataFrame, eligible: Column, limits: Mapping[int, int]
+) -> DataFrame:
+    """Add a ``floor`` and ``floor_name``: a score and name that all answers are sure to reach.
+
+    They are those of the last answer when only the best equipped tenth of the offers compete, or 0
+    and null if these are too few. More competition can only raise them. In crowded places the floor
+    rules out nearly all offers inside the join, before they are scored, sorted or shuffled.
+    """
+    # A hash below 1 settles ties, so that a tenth is chosen even if all are equipped alike.
+    equipment = F.expr("zeroifnull(array_size(amenities)) + pmod(xxhash64(id), 1024) / 1024")
     (usual,) = offers.agg(F.percentile_approx(equipment, _WELL_EQUIPPED_QUANTILE)).first()
-    trial = _ranked(questions, offers.where(equipment > usual), eligible, most)
-    floors = trial.where("rank = most").select(*_QUESTION, F.col(_SCORE).alias("floor"))
-    return materialize(questions.join(floors, list(_QUESTION), "left").fillna({"floor": 0}))
+    trial = _ranked(questions, offers.where(equipment > usual), eligible, limits)
+    floors = trial.where("rank = most").selectExpr("question", f"{_SCORE} floor", "name floor_name")
+    return materialize(questions.join(floors, "question", "left").fillna({"floor": 0}))
+
+
+def _may_reach_floor() -> Column:
+    at_best = most_in_common(*map(F.col, ("amenities", "signature", "wanted_signature")))
+    loses_a_tie = F.expr("floor_name IS NOT NULL AND (name IS NULL OR name < floor_name)")
+    return (at_best >= F.col("floor")) & ((at_best > F.col("floor")) | ~loses_a_tie)
 
 
 def _requested_days(calendar: DataFrame, requests: DataFrame, nights: int) -> DataFrame:
@@ -170,20 +255,6 @@ def _requested_days(calendar: DataFrame, requests: DataFrame, nights: int) -> Da
     return calendar.where(F.col("date").between(first, last))
 
 
-def _anchored(searches: DataFrame, listings: DataFrame) -> DataFrame:
-    """Add what each search takes from its anchor."""
-    anchors = listings.selectExpr(
-        "id AS anchor_id",
-        "latitude AS centre_lat",
-        "longitude AS centre_lon",
-        "room_type",
-        "price",
-        "amenities AS wanted",
-    )
-    price_cap = F.expr("price * (1 + price_pct / 100)")
-    return searches.join(anchors, "anchor_id").withColumn("price_cap", price_cap).drop("price")
-
-
 def _matches(
     searches: DataFrame, offers: DataFrame, on: Sequence[str] = (), also: Column | None = None
 ) -> DataFrame:

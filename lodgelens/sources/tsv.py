@@ -32,8 +32,17 @@ def rejected_path(output_dir: str, name: str) -> str:
     return table_path(child(output_dir, "rejected"), name)
 
 
+def fits_fields(rows: DataFrame) -> bool:
+    """Whether the format can hold all columns, which rules out nested and binary ones."""
+    return not any("<" in kind or kind == "binary" for _, kind in rows.dtypes)
+
+
 def write_tsv(
-    rows: DataFrame, output_dir: str, name: str, order_by: Sequence[str] = ()
+    rows: DataFrame,
+    output_dir: str,
+    name: str,
+    order_by: Sequence[str] = (),
+    across_files: bool = True,
 ) -> DataFrame:
     """Write files with a header to ``output_dir/name``, in place of earlier output.
 
@@ -44,7 +53,7 @@ def write_tsv(
     unwritable = F.concat_ws("", *texts).rlike("[\t\n\r]")
     writable = rows.where(~unwritable)
     if order_by:
-        writable = writable.orderBy(*order_by)
+        writable = (writable.orderBy if across_files else writable.sortWithinPartitions)(*order_by)
     path = child(output_dir, name)
     writer = replacing_writer(writable, path).options(header=True, **_FORMAT)
     _, rejected = run_together(
@@ -81,3 +90,18 @@ def export(
     stored = write_table(rows, table_path(folder, name))
     write_tsv(stored, folder, name, order_by)
     return stored
+
+
+def export_ranked(
+    rows: DataFrame, output_dir: str | None, name: str, target: str, grouped: bool = False
+) -> DataFrame:
+    """``export`` a ranking, with each ``target``'s rows together in one file, by ``rank``.
+
+    If they were ranked in one task, ``grouped`` saves a shuffle. A target's rows may then go on in
+    a second file, where a task's share was too large to be read back in one piece.
+    """
+    folder = output_folder(rows.sparkSession, output_dir)
+    stored = write_table(rows, table_path(folder, name))
+    together = stored if grouped else stored.repartition(target)
+    write_tsv(together, folder, name, [target, "rank"], across_files=False)
+    return stored

@@ -1,10 +1,14 @@
 """For each item, the items that share the most baskets with it.
 
-Pairing up the items of a basket is quadratic, so it is done for small baskets only. In a large
-basket, items that lie in just the same still larger baskets are interchangeable: whatever one of
-them shares with an item through these baskets, the others share too. Ties go to the smaller item,
-so only the first few of each such class can win through large baskets alone. These are proposed,
-and every proposed pair is then counted exactly.
+Pairing up the items of a basket is quadratic, so pairs are stored for small baskets only. A pair
+that shares nothing but large baskets is looked at in the smallest of these, and only if it can win:
+
+- An item's r-th largest basket is skipped if the item already has k companions with more than r.
+- Items that lie in just the same still larger baskets are interchangeable there. Ties go to the
+  smaller item, so only the first few of each such class are tried.
+
+Each item carries the list of its large baskets, so such a pair is counted as it comes out of the
+join, and each task keeps only its best k per item. Items with too long a list are counted apart.
 """
 
 from __future__ import annotations
@@ -17,8 +21,10 @@ from lodgelens.operators.ranking import top_k
 from lodgelens.workspace import materialize
 
 SMALL_BASKET = 128
+LONGEST_LIST = 256
+"""An item in more large baskets than this is a hub, and carries no list of them."""
 _ITEMS_PER_SHARD = 2_000
-"""An item may get many proposals, so large baskets are split sooner than ordinary join keys."""
+"""An item may meet many others, so large baskets are split sooner than ordinary join keys."""
 _PAIR = ["item", "other"]
 
 
@@ -29,13 +35,12 @@ def top_companions(links: DataFrame, k: int) -> DataFrame:
     sized = lookup_join(links, large_sizes, ["basket"], "left")
     shared = _small_basket_counts(sized.where("size IS NULL"))
     if not large_sizes.isEmpty():
-        shared = materialize(shared)
-        large = materialize(sized.where("size IS NOT NULL"))
-        pairs = shared.select(*_PAIR).unionByName(_proposals(large, k)).distinct()
-        shared = shared.unionByName(_large_basket_counts(pairs, large))
-        shared = shared.groupBy(*_PAIR).agg(F.sum("shared").alias("shared"))
-    best = top_k(shared, ["item"], [F.desc("shared"), "other"], k)
-    return best.select("item", "rank", "other", "shared")
+        shared = _with_large_baskets(shared, materialize(sized.where("size IS NOT NULL")), k)
+    return _best(shared, k).select("item", "rank", "other", "shared")
+
+
+def _best(counts: DataFrame, k: int) -> DataFrame:
+    return top_k(counts, ["item"], [F.desc("shared"), "other"], k)
 
 
 def _small_basket_counts(links: DataFrame) -> DataFrame:
@@ -50,30 +55,56 @@ def _small_basket_counts(links: DataFrame) -> DataFrame:
     )
 
 
-def _proposals(large: DataFrame, k: int) -> DataFrame:
+def _with_large_baskets(small_counts: DataFrame, large: DataFrame, k: int) -> DataFrame:
+    """The full counts of the pairs so far, and of all further pairs that can win."""
+    hubs = materialize(large.groupBy("item").count().where(F.col("count") > LONGEST_LIST))
+    of_hubs, ordinary = (
+        lookup_join(large, hubs, ["item"], how, key_counts=hubs) for how in ("semi", "anti")
+    )
+    smallest_first = F.expr("sort_array(collect_list(struct(size, basket))).basket AS baskets")
+    lists = materialize(ordinary.groupBy("item").agg(smallest_first))
+
+    known = small_counts.unionByName(_hub_counts(of_hubs, ordinary))
+    known = materialize(known.groupBy(*_PAIR).agg(F.sum("shared").alias("shared")))
+    for end in _PAIR:
+        known = lookup_join(known, lists.toDF(end, f"{end}_baskets"), [end], "left")
+    in_lists = "zeroifnull(array_size(array_intersect(item_baskets, other_baskets)))"
+    best = materialize(_best(known.selectExpr(*_PAIR, f"shared + {in_lists} AS shared"), k))
+
+    floors = best.where(F.col("rank") == k).selectExpr("item", "shared AS floor")
+    further = _best(_large_basket_counts(ordinary, lists, floors, k), k)
+    return best.unionByName(further).groupBy(*_PAIR).agg(F.max("shared").alias("shared"))
+
+
+def _hub_counts(of_hubs: DataFrame, ordinary: DataFrame) -> DataFrame:
+    """The large baskets shared by each pair that has a hub, in both directions."""
+
+    def counts_with(links: DataFrame) -> DataFrame:
+        pairs = lookup_join(links, of_hubs.selectExpr("basket", "item AS other"), ["basket"])
+        return pairs.where("item <> other").groupBy(*_PAIR).agg(F.count("*").alias("shared"))
+
+    both_ways = "inline(array(struct(item, other), struct(other AS item, item AS other)))"
+    return counts_with(of_hubs).union(counts_with(ordinary).selectExpr(both_ways, "shared"))
+
+
+def _large_basket_counts(
+    links: DataFrame, lists: DataFrame, floors: DataFrame, k: int
+) -> DataFrame:
     """Pair each item of a large basket with the first ``k + 1`` of every class there."""
-    larger = Window.partitionBy("item").orderBy(F.desc("size"), "basket")
+    larger = Window.partitionBy("item").orderBy(F.desc("size"), F.desc("basket"))
     # A 128-bit fingerprint stands for the set of baskets.
     halves = {f"class_{n}": F.bit_xor(F.xxhash64(F.lit(n), "basket")).over(larger) for n in (0, 1)}
-    firsts = top_k(large.withColumns(halves), ["basket", *halves], ["item"], k + 1)
-    others = materialize(firsts.selectExpr("basket", "item AS other"))
-    pairs = lookup_join(spread(large, "item"), others, ["basket"], rows_per_shard=_ITEMS_PER_SHARD)
-    return pairs.where("item <> other").select(*_PAIR)
-
-
-def _large_basket_counts(pairs: DataFrame, large: DataFrame) -> DataFrame:
-    """One row per pair and shared large basket, found from whichever item has fewer of them."""
-    degrees = materialize(large.groupBy("item").count())
-    for end in _PAIR:
-        pairs = lookup_join(materialize(pairs), degrees.toDF(end, f"{end}_degree"), [end])
-    oriented = materialize(
-        pairs.selectExpr(
-            *_PAIR,
-            "if(item_degree <= other_degree, item, other) AS rarer",
-            "if(item_degree <= other_degree, other, item) AS commoner",
-        )
+    placed = links.withColumns({**halves, "reach": F.row_number().over(larger)})
+    placed = materialize(placed.join(lists, "item").join(floors, "item", "left"))
+    firsts = top_k(placed, ["basket", *halves], ["item"], k + 1)
+    others = materialize(firsts.selectExpr("basket", "item AS other", "baskets AS other_baskets"))
+    seekers = spread(placed.where("reach >= zeroifnull(floor)"), "item")
+    # The count is 0 in all of a pair's baskets but the smallest.
+    shared = """transform(array(array_intersect(baskets, other_baskets)),
+                          common -> if(common[0] = basket, bigint(size(common)), 0))"""
+    return (
+        lookup_join(seekers, others, ["basket"], rows_per_shard=_ITEMS_PER_SHARD)
+        .select(*_PAIR, "floor", F.explode(F.expr(shared)).alias("shared"))
+        .where("item <> other AND shared >= coalesce(floor, 1)")
+        .drop("floor")
     )
-    links = large.select("item", "basket")
-    tried = lookup_join(oriented, links.toDF("rarer", "basket"), ["rarer"])
-    found = lookup_join(tried, links.toDF("commoner", "basket"), ["commoner", "basket"], "semi")
-    return found.select(*_PAIR, F.lit(1).alias("shared"))

@@ -3,17 +3,20 @@
 No one search radius suits both a city block and a desert. So each position first gets a radius
 of its own that is sure to be large enough: the distance to the k-th nearest of its neighbours
 along a Z-order curve. One radius join then finds the true neighbours.
+
+A circle that reaches from far away into a crowd would meet all of it. Such positions descend a tree
+of boxes around stretches of the curve instead, and open only the boxes that may hold a neighbour.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lodgelens.functions.sphere import POSITION, haversine_km, z_order
-from lodgelens.operators.joins import salted_join, share_answers, spread
+from lodgelens.functions.sphere import EARTH_RADIUS_KM, POSITION, haversine_km, unit_vector, z_order
+from lodgelens.operators.joins import lookup_join, salted_join, share_answers, spread
 from lodgelens.operators.radius import radius_join
 from lodgelens.operators.ranking import running_total, top_k
 from lodgelens.workspace import materialize
@@ -21,6 +24,13 @@ from lodgelens.workspace import materialize
 DISTANCE_DECIMALS = 6
 """Distances that agree to a millimetre are ties."""
 
+DESCENT_PAYS_ABOVE = 10**6
+"""The tree is built once the remote positions and the points make this many pairs."""
+
+_REMOTE = 4
+"""A position is remote if its radius is so many times the extent of its neighbours on the curve."""
+_BRANCHES = 8
+_TIE_KM = 2 * 10.0**-DISTANCE_DECIMALS
 _CENTRE = {"latitude": "centre_lat", "longitude": "centre_lon"}
 
 
@@ -37,8 +47,7 @@ def nearest_points(
     circles = materialize(_search_circles(origins.select(*POSITION).distinct(), candidates, k))
     centre = list(_CENTRE.values())
     order = [F.round("distance", DISTANCE_DECIMALS), *tie_break]
-    in_reach = radius_join(circles, spread(candidates, *POSITION)).drop("radius_km")
-    nearest = top_k(in_reach, centre, order, k)
+    nearest = top_k(_in_reach(circles, candidates, k), centre, order, k)
     return share_answers(origins.withColumnsRenamed(_CENTRE), nearest, centre).drop(*centre)
 
 
@@ -50,6 +59,60 @@ def nearest_others(points: DataFrame, k: int) -> DataFrame:
     return top_k(others, ["id"], ["_place"], k).select("id", "rank", "other_id", "distance")
 
 
+def _in_reach(circles: DataFrame, candidates: DataFrame, k: int) -> DataFrame:
+    """Pair each centre with some candidates, its ``k`` nearest included, at a ``distance``."""
+    columns = [*_CENTRE.values(), *candidates.columns, "distance"]
+
+    def inside(chosen: DataFrame) -> DataFrame:
+        return radius_join(chosen, spread(candidates, *POSITION)).select(*columns)
+
+    remote, n_candidates = circles.where("_is_remote"), candidates.count()
+    if remote.count() * n_candidates <= DESCENT_PAYS_ABOVE:
+        return inside(circles)
+    reached = _descend(remote, candidates, n_candidates, k).select(*columns)
+    return inside(circles.where("NOT _is_remote")).union(reached)
+
+
+def _descend(circles: DataFrame, candidates: DataFrame, n_candidates: int, k: int) -> DataFrame:
+    """Go from the whole curve down to stretches of ``k``, one level of boxes at a time.
+
+    Boxes enclose unit vectors. One that is farther than all of a box with ``k`` points stays shut.
+    """
+    on_curve = candidates.withColumn("_z", z_order(*POSITION))
+    numbered = materialize(running_total(on_curve, [], ["_z", *candidates.columns], "_number"))
+    corners = [
+        bound(part).alias(f"{side}_{axis}")
+        for side, bound in (("low", F.min), ("high", F.max))
+        for axis, part in enumerate(unit_vector(*POSITION))
+    ]
+    centre = list(_CENTRE.values())
+    gaps = [
+        (F.col(f"low_{axis}") - part, part - F.col(f"high_{axis}"))
+        for axis, part in enumerate(unit_vector(*centre))
+    ]
+    at_least = F.sqrt(sum(F.greatest(*gap, F.lit(0.0)) ** 2 for gap in gaps))
+    at_most = F.when(F.col("n") >= k, F.sqrt(sum(F.least(*gap) ** 2 for gap in gaps)))
+    enough = F.min(at_most).over(Window.partitionBy(*centre)) + _TIE_KM / EARTH_RADIUS_KM * 2
+
+    opened, length = circles.select(*centre, F.lit(0).cast("bigint").alias("_box")), k
+    while length < n_candidates:
+        length *= _BRANCHES
+    while (length := length // _BRANCHES) >= k:
+        boxes = materialize(
+            numbered.groupBy(F.expr(f"(_number - 1) div {length} AS _child"))
+            .agg(*corners, F.count("*").alias("n"))
+            .withColumn("_box", F.expr(f"_child div {_BRANCHES}"))
+        )
+        opened = materialize(
+            lookup_join(opened, boxes, ["_box"])
+            .select(*centre, F.col("_child").alias("_box"), (at_least <= enough).alias("_is_open"))
+            .where("_is_open")
+        )
+    leaves = numbered.withColumn("_box", F.expr(f"(_number - 1) div {k}"))
+    distance = haversine_km(*centre, *POSITION)
+    return lookup_join(opened, leaves, ["_box"]).withColumn("distance", distance)
+
+
 def _search_circles(centres: DataFrame, candidates: DataFrame, k: int) -> DataFrame:
     """Circles that hold at least ``k`` candidates, or all there are."""
     stops = candidates.select(*POSITION, F.lit(1).alias("_is_candidate")).unionByName(
@@ -67,12 +130,20 @@ def _search_circles(centres: DataFrame, candidates: DataFrame, k: int) -> DataFr
         .groupBy("_stretch")
         .agg(F.collect_list(F.struct(*POSITION)).alias("_near"))
     )
-    distances = F.transform(
-        "_near", lambda other: haversine_km(*POSITION, other["latitude"], other["longitude"])
-    )
-    radius = F.array_max(F.slice(F.sort_array(distances), 1, k)) + 2 * 10.0**-DISTANCE_DECIMALS
+    def seen_from(lat: Column | str, lon: Column | str, others: Column | str) -> Column:
+        def measured(other: Column) -> Column:
+            place = [other[name].alias(name) for name in POSITION]
+            return F.struct(haversine_km(lat, lon, *place).alias("km"), *place)
+
+        return F.sort_array(F.transform(others, measured))
+
+    first = F.col("_near")[0]
+    radius = F.array_max("_near.km")
+    extent = F.array_max(seen_from(first["latitude"], first["longitude"], "_near")["km"])
     return (
         salted_join(along_curve.where("_is_candidate = 0"), surroundings, ["_stretch"])
-        .select(*POSITION, radius.alias("radius_km"))
+        .withColumn("_near", F.slice(seen_from(*POSITION, "_near"), 1, k))
+        .withColumns({"radius_km": radius + _TIE_KM, "_is_remote": radius > _REMOTE * extent})
+        .select(*POSITION, "radius_km", "_is_remote")
         .withColumnsRenamed(_CENTRE)
     )

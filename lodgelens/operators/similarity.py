@@ -172,14 +172,15 @@ def _tier(weight: Column) -> Column:
 
 
 def _exact_cosines(pairs: DataFrame, postings: DataFrame) -> DataFrame:
-    gathered = postings.groupBy("id").agg(F.collect_list(F.struct("list", "weight")).alias("all"))
-    vectors = materialize(gathered.selectExpr("id", "all.list AS lists", "all.weight AS weights"))
-    product = F.expr("""weights[array_position(lists, list) - 1]
-                        * other_weights[array_position(other_lists, list) - 1]""")
+    """Sorting both documents' entries together puts a shared term's weights side by side."""
+    entries = F.sort_array(F.collect_list(F.struct("list", "weight"))).alias("entries")
+    vectors = materialize(postings.groupBy("id").agg(entries))
+    products = """transform(array(sort_array(concat(entries, other_entries))), merged ->
+        transform(merged, (entry, i) ->
+            if(entry.list = get(merged, i + 1).list, entry.weight * merged[i + 1].weight, 0)))[0]"""
+    cosine = f"least(aggregate({products}, 0D, (total, product) -> total + product), 1D)"
     return (
-        salted_join(pairs, vectors.toDF("other_id", "other_lists", "other_weights"), ["other_id"])
+        salted_join(pairs, vectors.toDF("other_id", "other_entries"), ["other_id"])
         .join(vectors, "id")
-        .withColumn("list", F.explode(F.array_intersect("lists", "other_lists")))
-        .groupBy(*_PAIR)
-        .agg(F.least(F.sum(product), F.lit(1.0)).alias("similarity"))
+        .selectExpr(*_PAIR, f"{cosine} AS similarity")
     )

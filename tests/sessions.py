@@ -4,7 +4,7 @@ from contextlib import contextmanager
 
 import pytest
 
-from lodgelens.operators import grid, joins
+from lodgelens.operators import grid, joins, nearest
 from lodgelens.plans.alternatives import search
 
 
@@ -31,5 +31,8 @@ def as_if_large(spark):
     with configured(spark, settings), pytest.MonkeyPatch.context() as patch:
         patch.setattr(joins, "ROWS_PER_SHARD", 20)
         patch.setattr(grid, "POINTS_PER_SHARD", 20)
+        patch.setattr(grid, "SHAPES_PER_SHARD", 20)
+        patch.setattr(nearest, "DESCENT_PAYS_ABOVE", 0)
+        patch.setattr(search, "CROWD", 1)
         patch.setattr(search, "FLOORS_PAY_ABOVE", 0)
         yield

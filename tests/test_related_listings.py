@@ -58,7 +58,9 @@ def test_pagerank_after_any_number_of_iterations(spark, iterations):
     assert_rows(scores, [(node, *ranks[node]) for node in (1, 2, 3)])
 
 
-def test_companions_are_exact_with_many_large_baskets(spark, monkeypatch):
+@pytest.mark.parametrize("longest_list", [4, 256])
+def test_companions_are_exact_with_many_large_baskets(spark, monkeypatch, longest_list):
+    monkeypatch.setattr(cooccurrence, "LONGEST_LIST", longest_list)
     monkeypatch.setattr(cooccurrence, "SMALL_BASKET", 4)
     rng = random.Random(3)
     baskets = [rng.sample(range(150), size) for size in [140, 120, 60, 60, 30, 9, 9, 5] + [3] * 40]

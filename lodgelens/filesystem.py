@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+import posixpath
 import re
 import uuid
 from collections.abc import Sequence
 
-from py4j.java_gateway import JavaObject
+from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,7 +24,37 @@ def escape_glob(path: str) -> str:
 
 def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The paths in ``folder`` that match a glob pattern; none if the folder is missing."""
-    return [status.getPath().toString() for status in _matches(spark, folder, pattern)]
+    if not (statuses := _matches(spark, folder, pattern)):
+        return []
+    # Joined in the JVM, the names come over in one call however many they are.
+    paths = _java(spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(statuses)
+    return _java(spark, "scala.Predef").genericWrapArray(paths).mkString("\0").split("\0")
+
+
+def file_sizes(spark: SparkSession, folder: str, pattern: str) -> dict[str, int]:
+    """The size of each plain file that ``find`` gives, hidden and empty ones included."""
+    statuses = _matches(spark, folder, pattern)
+    return {status.getPath().toString(): status.getLen() for status in statuses if status.isFile()}
+
+
+def is_hidden(location: str) -> bool:
+    """Whether Spark's readers skip a file because of its name."""
+    return posixpath.basename(location).startswith(("_", ".")) or location.endswith("._COPYING_")
+
+
+def first_line(spark: SparkSession, location: str) -> str:
+    """The first line of a text file, which may be compressed, without reading the rest."""
+    filesystem, path = _resolve(spark, location)
+    codecs = _java(spark, "org.apache.hadoop.io.compress.CompressionCodecFactory")
+    codec = codecs(filesystem.getConf()).getCodec(path)
+    stream = filesystem.open(path)
+    try:
+        stream = codec.createInputStream(stream) if codec else stream
+        text = _java(spark, "java.io.InputStreamReader")(stream, "UTF-8")
+        line = _java(spark, "java.io.BufferedReader")(text).readLine()
+        return (line or "").removeprefix("\ufeff")
+    finally:
+        stream.close()
 
 
 def has_match(spark: SparkSession, folder: str, pattern: str) -> bool:
@@ -48,7 +79,9 @@ def input_bytes(rows: DataFrame) -> int:
     """The size of the files behind ``rows``, from Spark's listing of them."""
     leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
     scans = (leaves.apply(number) for number in range(leaves.size()))
-    return sum(scan.relation().sizeInBytes() for scan in scans if scan.nodeName() == "LogicalRelation")
+    return sum(
+        scan.relation().sizeInBytes() for scan in scans if scan.nodeName() == "LogicalRelation"
+    )
 
 
 def decoded(name: Column) -> Column:
@@ -99,5 +132,9 @@ def _matches(spark: SparkSession, folder: str, pattern: str) -> Sequence[JavaObj
 
 
 def _resolve(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
-    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(location))
+    path = _java(spark, "org.apache.hadoop.fs.Path")(str(location))
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
+
+
+def _java(spark: SparkSession, class_name: str) -> JavaClass:
+    return JavaClass(class_name, spark.sparkContext._gateway._gateway_client)

@@ -1,5 +1,5 @@
 WITH split AS (
-    SELECT file_name, line, string_split(line, chr(9)) AS fields,
+    SELECT file_name, line_no, line, string_split(line, chr(9)) AS fields,
            regexp_extract(file_name, '^(listings|calendar|reviews|labels)_', 1) AS kind,
            CASE kind
                WHEN 'calendar' THEN ['listing_id', 'date', 'available']

@@ -7,17 +7,18 @@ to the output folder, and whatever they reject, with the reason, to ``rejected``
 from __future__ import annotations
 
 from collections.abc import Iterable
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lodgelens.concurrency import run_together
 from lodgelens.filesystem import child
 from lodgelens.functions.rings import bounds
-from lodgelens.operators.ranking import top_k
 from lodgelens.plans.listings.cleaning import type_listings
+from lodgelens.plans.neighbourhoods.assignment import assign_neighbourhoods
 from lodgelens.sources import deliveries
-from lodgelens.sources.deliveries import LAYOUTS, Layout, classify_lines, read_delivery, read_lines
+from lodgelens.sources.deliveries import LAYOUTS, Layout, Screen, classify_folder, classify_lines
 from lodgelens.sources.geojson import read_boundaries
 from lodgelens.sources.tables import read_table, table_path, write_table
 from lodgelens.sources.tsv import read_tsv, write_tsv
@@ -40,7 +41,7 @@ def load_listing_files(
 ) -> DataFrame:
     """Load the ``listings_*`` files, each named by its own header, as ``clean_listings``."""
     output_dir = output_folder(spark, output_dir)
-    rows = read_delivery(spark, input_dir, deliveries.LISTING_FILES, output_dir)
+    rows = deliveries.read_delivery(spark, input_dir, deliveries.LISTING_FILES, output_dir)
     return write_table(type_listings(rows), table_path(output_dir, "clean_listings"))
 
 
@@ -90,25 +91,38 @@ def load_boundary_files(
 def import_delivery(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Turn a whole delivery, ``*.geojson`` files included, into a data folder for the other jobs.
+    """Turn a whole delivery into a data folder for the other jobs, and sum it up per listing.
 
-    Of several lines for one listing, one from the last file is kept. Returns each table's size.
+    Every file that isn't of the four tab-separated kinds is taken as GeoJSON. Of the listing rows
+    with one id, the first by file name and line is kept, and of the reviews with one id those that
+    equal the first. The others are quarantined. Returns each listing with the number of its
+    quarantined repeats and of its calendar rows, reviews and labels, and with its neighbourhood.
     """
     output_dir = output_folder(spark, output_dir)
-    listings = read_delivery(spark, input_dir, deliveries.LISTING_FILES, output_dir)
-    unique = top_k(listings, ["id"], [F.desc("file_name"), F.xxhash64(*listings.columns)], 1)
-    tables = {
-        "listings": write_table(unique.drop("rank"), table_path(output_dir, "listings")),
-        "calendar": load_calendar_files(spark, input_dir, output_dir),
-        "reviews": load_review_files(spark, input_dir, output_dir),
-        "neighbourhood_labels": load_label_files(spark, input_dir, output_dir),
-        "boundaries": load_boundary_files(spark, input_dir, output_dir, "*.geojson"),
+    load = partial(_load, spark, input_dir, output_dir=output_dir)
+    prefixes = tuple(layout.prefix for layout in LAYOUTS)
+    listings, calendar, reviews, labels, features = run_together(
+        spark,
+        partial(load, deliveries.LISTING_FILES, screen=deliveries.first_of_each_id),
+        partial(load, deliveries.CALENDAR_FILES),
+        partial(load, deliveries.REVIEW_FILES, screen=deliveries.copies_of_first),
+        partial(load, deliveries.LABEL_FILES),
+        partial(read_boundaries, spark, input_dir, output_dir, other_prefixes=prefixes),
+    )
+    boundaries = write_table(features, table_path(output_dir, "boundaries"))
+    references = {
+        "n_calendar": calendar.selectExpr("listing_id AS id"),
+        "n_reviews": reviews.selectExpr("listing_id AS id"),
+        "n_labels": labels,
     }
-    sizes = (
-        table.select(F.lit(name).alias("table_name"), F.count("*").alias("n_rows"))
-        for name, table in tables.items()
+    summary = type_listings(listings)
+    for name, ids in references.items():
+        summary = summary.join(ids.groupBy("id").agg(F.count("*").alias(name)), "id", "left")
+    return (
+        summary.join(assign_neighbourhoods(listings, boundaries, keep=()), "id")
+        .fillna(0, list(references))
+        .select(*listings.columns, *references, "neighbourhood")
     )
-    return reduce(DataFrame.unionByName, sizes)
 
 
 def export_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -119,7 +133,7 @@ def export_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def delivery_audit(spark: SparkSession, input_dir: str) -> DataFrame:
     """Account for every line of a folder's files, without loading them."""
-    return _tally(classify_lines(read_lines(spark, input_dir, kind), kind) for kind in LAYOUTS)
+    return _tally(classify_folder(spark, input_dir, layout) for layout in LAYOUTS)
 
 
 def tsv_roundtrip(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -130,9 +144,15 @@ def tsv_roundtrip(spark: SparkSession, data_dir: str, output_dir: str | None = N
     return read_tsv(spark, child(output_dir, "listing_updates"), dict(rows.dtypes))
 
 
-def _load(spark: SparkSession, input_dir: str, layout: Layout, output_dir: str | None) -> DataFrame:
+def _load(
+    spark: SparkSession,
+    input_dir: str,
+    layout: Layout,
+    output_dir: str | None,
+    screen: Screen | None = None,
+) -> DataFrame:
     output_dir = output_folder(spark, output_dir)
-    rows = read_delivery(spark, input_dir, layout, output_dir)
+    rows = deliveries.read_delivery(spark, input_dir, layout, output_dir, screen)
     return write_table(rows, table_path(output_dir, layout.table), layout.partition_by)
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from lodgelens.concurrency import run_together
 from lodgelens.functions.text import terms
 from lodgelens.operators.broadcasts import broadcast_if_small
-from lodgelens.operators.joins import lookup_join, share_answers, spread
+from lodgelens.operators.joins import cluster_by, lookup_join, share_answers, spread
 from lodgelens.operators.profiling import merge_group
 from lodgelens.operators.tfidf import Vocabulary, keywords, pooled_term_counts, term_counts
 from lodgelens.workspace import materialize
@@ -33,9 +33,10 @@ def listing_keywords(
     listings: DataFrame, ids: Sequence[int] | None = None, k: int = 100
 ) -> DataFrame:
     """The top ``k`` terms of all listings or of some, always weighed against all descriptions."""
-    documents = descriptions(listings)
-    targets = documents if ids is None else documents.where(F.col("id").isin(*ids))
-    counts = term_counts(targets, ["id"], "description")
+    targets = listings if ids is None else listings.where(F.col("id").isin(*ids))
+    # The ranking needs a shuffle by id, and a text is far smaller than the rows of its terms.
+    texts = cluster_by(targets.select("id", "description"), "id")
+    counts = term_counts(texts, ["id"], "description")
     return keywords(counts, ["id"], Vocabulary.of(listings, "description"), k)
 
 

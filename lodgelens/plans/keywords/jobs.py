@@ -6,16 +6,20 @@ and A-Z is lower-cased.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lodgelens.concurrency import run_together
 from lodgelens.functions.text import normalize, split_words
 from lodgelens.operators.tfidf import Vocabulary, term_counts
 from lodgelens.plans.keywords import extraction
 from lodgelens.plans.keywords.extraction import descriptions
 from lodgelens.plans.neighbourhoods.assignment import read_assignments
+from lodgelens.sources import deliveries
 from lodgelens.sources.tables import one_row, read_table, write_table
-from lodgelens.sources.tsv import export, rejected_path
+from lodgelens.sources.tsv import export_ranked, rejected_path
 from lodgelens.workspace import output_folder
 
 DEFAULT_SEARCH = ("wi-fi", "garden", "école")
@@ -56,7 +60,7 @@ def tfidf_document(
 ) -> DataFrame:
     """The most characteristic terms of every listing, also exported as ``listing_keywords``."""
     best = extraction.listing_keywords(read_table(spark, data_dir, "listings"), ids, k)
-    return export(best, output_dir, "listing_keywords")
+    return export_ranked(best, output_dir, "listing_keywords", "id", grouped=True)
 
 
 def tfidf_group(
@@ -76,7 +80,7 @@ def tfidf_group(
     if neighbourhoods is not None:
         members = members.where(F.col("neighbourhood").isin(neighbourhoods))
     best = extraction.group_keywords(read_table(spark, data_dir, "listings"), members, k, mode)
-    return export(best, output_dir, "neighbourhood_keywords")
+    return export_ranked(best, output_dir, "neighbourhood_keywords", "neighbourhood")
 
 
 def requested_keywords(
@@ -105,7 +109,41 @@ def requested_keywords(
     listings = read_table(spark, data_dir, "listings")
     labels = read_table(spark, data_dir, "neighbourhood_labels")
     answers = extraction.requested_keywords(listings, labels, requests, k)
-    return export(answers, output_dir, "keywords")
+    return export_ranked(answers, output_dir, "keywords", "request_id")
+
+
+def keywords_from_files(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    flag: str | None = None,
+    target: str | None = None,
+    k: int = 100,
+) -> DataFrame:
+    """The most characteristic terms of every neighbourhood, straight from delivered files.
+
+    The folder holds ``listings_*`` files, of which each id's first row counts, and ``labels_*``
+    files with just an id and a neighbourhood on each line. Flag ``-n`` asks only about the
+    neighbourhood ``target``, and ``-l`` about the listing with that id. The result is also
+    exported as ``keywords``.
+    """
+    flags = (extraction.LISTING_FLAG, extraction.NEIGHBOURHOOD_FLAG)
+    if (flag, target) != (None, None) and (flag not in flags or target is None):
+        raise ValueError("A request needs the flag -l or -n, and a target.")
+    output_dir = output_folder(spark, output_dir)
+    read = partial(deliveries.read_delivery, spark, input_dir, output_dir=output_dir)
+    listings, members = run_together(
+        spark,
+        partial(read, deliveries.LISTING_FILES, screen=deliveries.first_of_each_id),
+        partial(read, deliveries.MEMBERSHIP_FILES),
+    )
+    if flag == extraction.LISTING_FLAG:
+        best = extraction.listing_keywords(listings, [int(target)], k)
+        return export_ranked(best, output_dir, "keywords", "id")
+    if flag == extraction.NEIGHBOURHOOD_FLAG:
+        members = members.where(F.col("neighbourhood") == target)
+    best = extraction.group_keywords(listings, members.select("id", "neighbourhood").distinct(), k)
+    return export_ranked(best, output_dir, "keywords", "neighbourhood")
 
 
 def review_keywords(spark: SparkSession, data_dir: str, k: int = 100) -> DataFrame:

@@ -6,20 +6,30 @@ wrong number of fields, and can't read files whose headers differ.
 
 from __future__ import annotations
 
+import json
+import posixpath
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lodgelens import filesystem
 from lodgelens.filesystem import child, decoded, escape_glob, has_match
 from lodgelens.functions.parsing import parse
 from lodgelens.operators.columns import with_column_once
 from lodgelens.operators.joins import lookup_join
-from lodgelens.schemas import TABLES, Columns
+from lodgelens.schemas import CALENDAR, LABELS, LISTINGS, REVIEWS, Columns
 from lodgelens.sources.tables import write_table
 from lodgelens.sources.tsv import rejected_path
-from lodgelens.workspace import materialize
+from lodgelens.workspace import materialize, materialize_by
 
+Screen = Callable[[DataFrame], DataFrame]
+"""Adds to the good rows of a delivery a ``reason`` to reject them all the same, or null."""
+
+_HEADER_READERS = 16
 SKIPPED = ("blank", "header")
 REJECTED = ("short", "long", "bad_key")
 STATUSES = (*SKIPPED, *REJECTED, "good")
@@ -32,30 +42,32 @@ class Layout:
     prefix: str
     """How the names of these files start."""
     table: str
+    columns: Columns
     keys: tuple[str, ...]
     """A line is rejected unless these fields are readable."""
     self_describing: bool = False
     """Whether each file's first line names its fields. If not, they are the table's columns."""
     partition_by: tuple[str, ...] = ()
 
-    @property
-    def columns(self) -> Columns:
-        return TABLES[self.table]
-
 
-LISTING_FILES = Layout("listings_", "listings", ("id",), self_describing=True)
-CALENDAR_FILES = Layout("calendar_", "calendar", ("listing_id", "date"), partition_by=("date",))
-REVIEW_FILES = Layout("reviews_", "reviews", ("listing_id", "id"))
-LABEL_FILES = Layout("labels_", "neighbourhood_labels", ("id",))
+LISTING_FILES = Layout("listings_", "listings", LISTINGS, ("id",), self_describing=True)
+CALENDAR_FILES = Layout(
+    "calendar_", "calendar", CALENDAR, ("listing_id", "date"), partition_by=("date",)
+)
+REVIEW_FILES = Layout("reviews_", "reviews", REVIEWS, ("listing_id", "id"))
+LABEL_FILES = Layout("labels_", "neighbourhood_labels", LABELS, ("id",))
 LAYOUTS = (LISTING_FILES, CALENDAR_FILES, REVIEW_FILES, LABEL_FILES)
+MEMBERSHIP_FILES = Layout(
+    "labels_", "membership", {"id": "bigint", "neighbourhood": "string"}, ("id",)
+)
+"""Label files that name no city."""
 
 
 def read_lines(spark: SparkSession, folder: str, layout: Layout) -> DataFrame:
     """Every ``line`` of a folder's files of one kind, with ``file_name`` and ``position``.
 
     A large file may come as a folder of that name, with parts that follow each other by name.
-    Positions serve to find a file's first line, which has the least. They are null in the blocks
-    that can't hold it.
+    A file's positions sort like its lines.
     """
     pattern = f"{layout.prefix}*"
     if has_match(spark, folder, pattern):
@@ -66,16 +78,25 @@ def read_lines(spark: SparkSession, folder: str, layout: Layout) -> DataFrame:
     own_name = F.col("_metadata.file_name")
     parent_name = F.expr("substring_index(substring_index(_metadata.file_path, '/', -2), '/', 1)")
     name = F.when(own_name.startswith(layout.prefix), own_name).otherwise(parent_name)
-    in_first_block = F.col("_metadata.file_block_start") == 0
-    position = F.when(in_first_block, F.struct(own_name, F.monotonically_increasing_id()))
+    block = F.col("_metadata.file_block_start")
+    position = F.struct(own_name, block, F.monotonically_increasing_id().alias("row"))
     return lines.select(
         decoded(name).alias("file_name"), position.alias("position"), F.col("value").alias("line")
     )
 
 
-def classify_lines(lines: DataFrame, layout: Layout) -> DataFrame:
-    """Give each line the first of the ``STATUSES`` that fits, and its fields as typed columns."""
-    rows = _with_headers(lines.where(F.col("file_name").startswith(layout.prefix)), layout)
+def classify_folder(spark: SparkSession, folder: str, layout: Layout) -> DataFrame:
+    """``classify_lines`` for a folder's files of one kind, in a single pass over them."""
+    headers = _read_headers(spark, folder, layout) if layout.self_describing else None
+    return classify_lines(read_lines(spark, folder, layout), layout, headers)
+
+
+def classify_lines(lines: DataFrame, layout: Layout, headers: DataFrame | None = None) -> DataFrame:
+    """Give each line the first of the ``STATUSES`` that fits, and its fields as typed columns.
+
+    Unless ``headers`` has each ``file_name`` with its first line, finding these takes another pass.
+    """
+    rows = _with_headers(lines.where(F.col("file_name").startswith(layout.prefix)), layout, headers)
     rows = with_column_once(rows, "_fields", F.split("line", "\t"))
     values = {
         name: parse(F.expr(f"get(_fields, _slots[{number}])"), kind)
@@ -91,27 +112,79 @@ def classify_lines(lines: DataFrame, layout: Layout) -> DataFrame:
         status = status.when(values[key].isNull(), "bad_key")
     return rows.select(
         "file_name",
+        "position",
         "line",
         status.otherwise("good").alias("status"),
         *(value.alias(name) for name, value in values.items()),
     )
 
 
-def read_delivery(spark: SparkSession, folder: str, layout: Layout, output_dir: str) -> DataFrame:
+def read_delivery(
+    spark: SparkSession, folder: str, layout: Layout, output_dir: str, screen: Screen | None = None
+) -> DataFrame:
     """The good lines of a folder's files of one kind, typed and with their ``file_name``.
 
-    Rejected lines are quarantined in the output folder, with their file and the reason.
+    Rejected lines are quarantined in the output folder, with their file and the reason. So are the
+    rows that the ``screen`` rejects, with their values as JSON. The files are read once.
     """
-    classified = classify_lines(read_lines(spark, folder, layout), layout)
-    rejected = classified.where(F.col("status").isin(*REJECTED))
-    write_table(
-        rejected.select("file_name", F.col("status").alias("reason"), "line"),
-        rejected_path(output_dir, layout.table),
+    is_bad = F.col("status").isin(*REJECTED)
+    classified = classify_folder(spark, folder, layout)
+    stored = materialize_by(classified.withColumn("line", F.when(is_bad, F.col("line"))), "status")
+    rejected = stored.where(is_bad).select("file_name", F.col("status").alias("reason"), "line")
+    good = stored.where(F.col("status") == "good").drop("status", "line")
+    if screen is not None:
+        screened, values = screen(good), F.to_json(F.struct(*layout.columns))
+        refused = screened.where("reason IS NOT NULL").select("file_name", "reason", values)
+        rejected, good = rejected.union(refused), screened.where("reason IS NULL").drop("reason")
+    write_table(rejected, rejected_path(output_dir, layout.table))
+    return good.drop("position")
+
+
+def first_of_each_id(rows: DataFrame) -> DataFrame:
+    """Pass each ``id``'s first row, by file name and line, with its other ``n_repeats``."""
+    marked = _against_first(
+        rows.withColumn("_own", F.struct("file_name", "position")), "repeated_id"
     )
-    return classified.where(F.col("status") == "good").select("file_name", *layout.columns)
+    return marked.withColumn("n_repeats", F.zeroifnull(F.col("count") - 1)).drop("count")
+
 
+def copies_of_first(rows: DataFrame) -> DataFrame:
+    """Pass the rows that are equal in every value to the first row with their ``id``."""
+    digest = F.md5(F.to_json(F.struct(*rows.drop("file_name", "position").columns)))
+    return _against_first(rows.withColumn("_own", digest), "conflicting_id").drop("count")
 
-def _with_headers(lines: DataFrame, layout: Layout) -> DataFrame:
+
+def _against_first(rows: DataFrame, reason: str) -> DataFrame:
+    """Give the reason to each row whose ``_own`` value isn't that of the first row with its id."""
+    first = F.min_by("_own", F.struct("file_name", "position")).alias("_first")
+    repeated = rows.groupBy("id").agg(first, F.count("*").alias("count")).where("count > 1")
+    repeated = materialize(repeated)
+    return (
+        lookup_join(rows, repeated, ["id"], "left", key_counts=repeated)
+        .withColumn("reason", F.when(F.col("_first") != F.col("_own"), reason))
+        .drop("_own", "_first")
+    )
+
+
+def _read_headers(spark: SparkSession, folder: str, layout: Layout) -> DataFrame:
+    """Each file's name and first line. Like a Parquet footer, that is one short read per file."""
+
+    def readable(pattern: str) -> list[str]:
+        sizes = filesystem.file_sizes(spark, folder, layout.prefix + pattern)
+        return sorted(path for path in sizes if sizes[path] and not filesystem.is_hidden(path))
+
+    starts = {path: path for path in readable("*")}
+    for part in readable("*/*"):
+        starts.setdefault(posixpath.dirname(part), part)
+    with ThreadPoolExecutor(_HEADER_READERS) as pool:
+        lines = pool.map(partial(filesystem.first_line, spark), starts.values())
+        headers = json.dumps(dict(zip(map(posixpath.basename, starts), lines)))
+    return spark.range(0, 1, 1, 1).select(
+        F.explode(F.from_json(F.lit(headers), "map<string, string>"))
+    )
+
+
+def _with_headers(lines: DataFrame, layout: Layout, headers: DataFrame | None) -> DataFrame:
     """Add the file's ``_header``, its ``_width`` and the columns' ``_slots``, -1 if absent."""
     if not layout.self_describing:
         width = len(layout.columns)
@@ -126,10 +199,8 @@ def _with_headers(lines: DataFrame, layout: Layout) -> DataFrame:
     slots = F.transform(
         F.lit(list(layout.columns)), lambda name: F.array_position(names, name).cast("int") - 1
     )
-    headers = materialize(
-        lines.where(F.col("position").isNotNull())
-        .groupBy("file_name")
-        .agg(F.min_by("line", "position").alias("_header"))
-        .withColumns({"_width": F.size(names), "_slots": slots})
-    )
-    return lookup_join(lines.drop("position"), headers, ["file_name"])
+    if headers is None:
+        headers = materialize(lines.groupBy("file_name").agg(F.expr("min_by(line, position) line")))
+    layouts = headers.toDF("file_name", "_header")
+    layouts = layouts.withColumns({"_width": F.size(names), "_slots": slots})
+    return lookup_join(lines, layouts, ["file_name"])

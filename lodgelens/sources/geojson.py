@@ -1,23 +1,32 @@
-"""Loading GeoJSON feature collections as tables of neighbourhood polygons."""
+"""GeoJSON feature collections as a source and a sink of neighbourhood polygons."""
 
 from __future__ import annotations
 
+import json
+import posixpath
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lodgelens.filesystem import decoded
+from lodgelens.filesystem import change_suffix, decoded, file_sizes, is_hidden
+from lodgelens.functions.rings import is_complete
 from lodgelens.operators.columns import with_column_once
 from lodgelens.operators.ranking import running_total
 from lodgelens.schemas import BOUNDARIES
-from lodgelens.sources.tables import write_table
+from lodgelens.sources.tables import replacing_writer, write_table
 from lodgelens.sources.tsv import rejected_path
 from lodgelens.workspace import materialize
 
+FEATURES_PER_FILE = 1000
+
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "damage",
 }
+_MARKER = re.compile(r"_SUCCESS|\..*\.crc")
+"""The names of the files that Spark and Hadoop leave beside the data."""
 _COLLECTIONS = "documents array<struct<features: array<string>>>, damage string"
 # How deeply coordinates nest depends on the geometry's type, so they are first read as text.
 _FEATURE = """
@@ -74,16 +83,33 @@ def polygon_features(parsed: DataFrame) -> DataFrame:
 
 
 def read_boundaries(
-    spark: SparkSession, folder: str, output_dir: str, pattern: str = "*"
+    spark: SparkSession,
+    folder: str,
+    output_dir: str,
+    pattern: str = "*",
+    other_prefixes: tuple[str, ...] = (),
 ) -> DataFrame:
     """The polygon features of a folder, numbered from 0 by file name and position.
 
-    Rejected files and skipped features are reported in the output folder.
+    Files whose names start with one of the ``other_prefixes`` aren't GeoJSON. Rejected files and
+    skipped features are reported in the output folder. So are the files that Spark's reader passes
+    over in silence: empty ones, and those with a hidden name, which load once they are renamed.
     """
-    parsed = materialize(parse_features(read_files(spark, folder, pattern)))
+    files = read_files(spark, folder, pattern)
+    for prefix in other_prefixes:
+        files = files.where(~F.col("file_name").startswith(prefix))
+    parsed = materialize(parse_features(files))
+    unread = [
+        {"file_name": name, "reason": "hidden_file" if size else "empty_file"}
+        for path, size in file_sizes(spark, folder, pattern).items()
+        if not _MARKER.fullmatch(name := posixpath.basename(path))
+        if (is_hidden(name) or not size) and not name.startswith(other_prefixes)
+    ]
     problems = parsed.where(F.col("problem").isNotNull())
+    problems = problems.select("file_name", "feature_no", F.col("problem").alias("reason"))
+    listed = F.from_json(F.lit(json.dumps(unread)), f"array<{problems.schema.simpleString()}>")
     write_table(
-        problems.select("file_name", "feature_no", F.col("problem").alias("reason")),
+        problems.union(spark.range(0, 1, 1, 1).select(F.inline(listed))),
         rejected_path(output_dir, "boundaries"),
     )
     numbered = running_total(polygon_features(parsed), [], ["file_name", "feature_no"], "_count")
@@ -92,6 +118,47 @@ def read_boundaries(
     )
 
 
+def write_features(features: DataFrame, folder: str) -> None:
+    """Write rows as FeatureCollection files of bounded size, in place of earlier output.
+
+    ``coordinates`` is the MultiPolygon, and all other columns are properties. Rings are written
+    closed. Incomplete rings are left out, and so are the polygons that they outline; a feature with
+    nothing left has a null geometry. ``features`` is evaluated twice.
+    """
+
+    def closed(ring: Column) -> Column:
+        is_open = ring[0] != F.element_at(ring, -1)
+        return F.when(is_open, F.concat(ring, F.slice(ring, 1, 1))).otherwise(ring)
+
+    outlined = F.filter("coordinates", lambda polygon: is_complete(F.get(polygon, 0)))
+    polygons = F.transform(
+        outlined, lambda rings: F.transform(F.filter(rings, is_complete), closed)
+    )
+    shape = F.struct(F.lit("MultiPolygon").alias("type"), "coordinates")
+    feature = F.struct(
+        F.lit("Feature").alias("type"),
+        F.struct(*features.drop("coordinates").columns).alias("properties"),
+        F.when(F.array_size("coordinates") > 0, shape).alias("geometry"),
+    )
+    n_files = features.count() // FEATURES_PER_FILE + 1
+    dealt = features.withColumn("coordinates", polygons).select(feature.alias("feature"))
+    dealt = dealt.withColumn("file", F.pmod(F.hash("feature.properties"), F.lit(n_files)))
+    # Every file gets a row, so that even one without features is a well-formed collection.
+    files = features.sparkSession.range(n_files).selectExpr("int(id) AS file")
+    collection = F.struct(
+        F.lit("FeatureCollection").alias("type"),
+        F.sort_array(F.collect_list("feature")).alias("features"),
+    )
+    texts = (
+        dealt.unionByName(files, allowMissingColumns=True)
+        .repartitionById(n_files, "file")
+        .groupBy("file")
+        .agg(F.to_json(collection, {"ignoreNullFields": "false"}).alias("text"))
+    )
+    replacing_writer(texts.select("text"), folder).option("maxRecordsPerFile", 1).text(folder)
+    change_suffix(features.sparkSession, folder, ".txt", ".geojson")
+
+
 def _flat_coordinates(multipolygon: Column) -> Column:
     """Read the JSON text of a MultiPolygon's coordinates, keeping two numbers of each vertex."""
 

@@ -65,6 +65,11 @@ def materialize(rows: DataFrame, read_with: SparkSession | None = None) -> DataF
     return _write_and_read(rows, spark, scratch_path(spark))
 
 
+def materialize_by(rows: DataFrame, column: str) -> DataFrame:
+    """``materialize`` with a folder per value of a column, so that a filter on it reads no more."""
+    return _write_and_read(rows, rows.sparkSession, scratch_path(rows.sparkSession), column)
+
+
 def materialize_alone(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
     """Materialize what ``build`` returns, and free the intermediate tables that it made."""
     path = scratch_path(spark)
@@ -72,6 +77,8 @@ def materialize_alone(spark: SparkSession, build: Callable[[], DataFrame]) -> Da
         return _write_and_read(build(), spark, path)
 
 
-def _write_and_read(rows: DataFrame, spark: SparkSession, path: str) -> DataFrame:
-    rows.write.parquet(path)
+def _write_and_read(
+    rows: DataFrame, spark: SparkSession, path: str, partition_by: str | None = None
+) -> DataFrame:
+    rows.write.parquet(path, partitionBy=partition_by)
     return spark.read.schema(rows.schema).parquet(path)

@@ -4,8 +4,10 @@ import datetime
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from lodgelens.catalog import jobs
+from lodgelens.operators.joins import spread
 from lodgelens.plans.alternatives import search
 from lodgelens.plans.availability.occupancy import available_listings
 from lodgelens.plans.keywords.extraction import listing_keywords
@@ -41,17 +43,30 @@ def test_a_calendar_stored_by_date_is_read_for_one_date(spark, small_dir, tmp_pa
     assert re.search(r"PartitionFilters: .*= 2016-11-09", plan(free))
 
 
-def test_keywords_tokenize_once_and_shuffle_no_terms(spark, small_dir, plan):
-    text = plan(listing_keywords(read_listings(spark, small_dir)))
+@pytest.mark.parametrize("n_files", [1, 9])
+def test_keywords_tokenize_once_and_shuffle_no_terms(spark, small_dir, tmp_path, plan, n_files):
+    listings = read_listings(spark, small_dir).repartition(n_files)
+    text = plan(listing_keywords(write_table(listings, table_path(str(tmp_path), "listings"))))
     assert text.count("translate(") == 1
-    assert re.findall(r"hashpartitioning\((\w+)#", text) == ["id"]
+    (shuffled,) = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", text)
+    assert re.findall(r"(\w+)#", shuffled) == ["id", "description"]
+
+
+def test_only_a_scan_with_too_few_splits_is_spread(spark, small_dir, configure):
+    listings = read_listings(spark, small_dir)
+    assert spread(listings) is not listings
+    configure({"spark.sql.files.maxPartitionBytes": "10k"})
+    assert spread(listings) is listings
 
 
 @pytest.mark.usefixtures("as_if_large")
-def test_alternatives_are_cut_before_their_shuffle(spark, small_dir, plan):
-    tables = (read_table(spark, small_dir, name) for name in ("calendar", "stay_requests"))
-    text = plan(search.alternative_listings(read_listings(spark, small_dir), *tables))
-    assert re.search(r"row_number\(\), \d+, Partial", text)
+def test_alternatives_are_cut_to_their_own_limits_before_their_shuffle(spark, small_dir, plan):
+    calendar, requests = (
+        read_table(spark, small_dir, name) for name in ("calendar", "stay_requests")
+    )
+    requests = requests.withColumn("n", F.expr("if(listing_id % 7 = 0, 1000, 5)"))
+    text = plan(search.alternative_listings(read_listings(spark, small_dir), calendar, requests))
+    assert set(re.findall(r"row_number\(\), (\d+), Partial", text)) == {"5", "1000"}
 
 
 def test_one_request_reads_only_its_own_latitudes(spark, small_dir, plan):

@@ -1,8 +1,9 @@
 """Parquet tables that grow or change in numbered batches.
 
 Every attempt at a batch goes to a new folder, which counts once Spark has marked it complete. So a
-batch is all or nothing, committing it again does no harm, no file is ever changed or deleted, and
-the cost of writing doesn't depend on the table's size. A table takes one writer at a time.
+batch is all or nothing, committing it again does no harm, and no file is ever changed or deleted.
+Each ``FAN_IN`` batches are merged into one run, and as many runs into a longer one, so a read opens
+a logarithmic number of folders. A table takes one writer at a time.
 """
 
 from __future__ import annotations
@@ -10,19 +11,26 @@ from __future__ import annotations
 import math
 import posixpath
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
-from itertools import islice
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
-from lodgelens.filesystem import child, find
+from lodgelens.filesystem import child, find, input_bytes
 from lodgelens.operators.joins import null_safe_join
 from lodgelens.operators.ranking import top_k
 from lodgelens.schemas import UPDATE_VERSION, Columns, ddl
 
-BATCHES_PER_SNAPSHOT = 16
+FAN_IN = 16
+SNAPSHOT_AT_SHARE = 0.25
+"""A keyed table is written anew only once its changes are this large beside its last snapshot."""
+ROWS_PER_PAGE = 256
+MAX_SOUGHT_KEYS = 512
+"""Up to so many keys are sought page by page. More of them are joined with a scan of the table."""
+
+_HASH = "_key_hash"
+_LEAST_PAGE_BYTES = 16 * ROWS_PER_PAGE
 
 
 @dataclass
@@ -34,42 +42,65 @@ class AppendTable:
     columns: Columns
 
     def commit(self, batch_id: int, rows: DataFrame) -> None:
-        """Store a batch, unless one with this number is there already."""
+        """Store a batch, unless one with this number is there already, and the run that it ends."""
         self._write("batch", batch_id, rows)
+        if (length := _run_lengths(batch_id)[0]) > 1:
+            self._write(
+                "batch", batch_id, self._batches(batch_id + 1 - length, batch_id + 1), length
+            )
 
     def read(self) -> DataFrame:
         """The table as it stands."""
-        return self._read("batch", dict(self._complete("batch"))).drop("batch")
+        return self._batches(0, self.next_batch()).select(*self.columns)
 
     def next_batch(self) -> int:
         """The number that follows the last complete batch."""
-        last, _ = next(self._complete("batch"), (-1, None))
-        return last + 1
+        return max(self._latest("batch"), default=-1) + 1
 
-    def _folder(self, kind: str, number: int) -> str | None:
-        """Where a batch or snapshot is stored, if it is complete."""
-        markers = find(self.spark, child(self.path, f"{kind}={number}"), "attempt=*/_SUCCESS")
+    def _folder(self, kind: str, number: int, length: int = 1) -> str | None:
+        """Where a snapshot, or a run of batches up to ``number``, is stored, if it is complete."""
+        folder = child(self.path, f"{kind}={number}")
+        markers = find(self.spark, folder, f"{_attempt(length)}[0-9a-f]*/_SUCCESS")
         return posixpath.dirname(min(markers)) if markers else None
 
-    def _complete(
-        self, kind: str, start: int = 0, stop: float = math.inf
-    ) -> Iterator[tuple[int, str]]:
-        """The number and folder of each complete batch or snapshot in a range, latest first."""
+    def _latest(self, kind: str, stop: float = math.inf) -> dict[int, str]:
+        """The number and folder of the last complete batch or snapshot below ``stop``, if any."""
         begun = (int(path.rpartition("=")[2]) for path in find(self.spark, self.path, f"{kind}=*"))
         for number in sorted(begun, reverse=True):
-            if start <= number < stop and (folder := self._folder(kind, number)):
-                yield number, folder
-
-    def _write(self, kind: str, number: int, rows: DataFrame) -> None:
-        if self._folder(kind, number):
+            if number < stop and (folder := self._folder(kind, number)):
+                return {number: folder}
+        return {}
+
+    def _runs(self, start: int, stop: int) -> dict[int, str]:
+        """The fewest folders that hold a range of batches, by the number of their last batch."""
+        runs, last = {}, stop - 1
+        while last >= start:
+            for length in _run_lengths(last):
+                if last + 1 - length >= start and (folder := self._folder("batch", last, length)):
+                    runs[last] = folder
+                    break
+            last -= length
+        return runs
+
+    def _batches(self, start: int, stop: int) -> DataFrame:
+        """What a range of batches adds to the table."""
+        return self._read("batch", self._runs(start, stop))
+
+    def _write(self, kind: str, number: int, rows: DataFrame, length: int = 1) -> None:
+        if self._folder(kind, number, length):
             return
         typed = rows.selectExpr(*(f"CAST(`{c}` AS {t}) AS `{c}`" for c, t in self.columns.items()))
-        writer = typed.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(child(self.path, f"{kind}={number}", f"attempt={uuid.uuid4().hex}"))
+        writer = self._writer(typed, compact=kind == "snapshot" or length > 1)
+        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(
+            child(self.path, f"{kind}={number}", _attempt(length) + uuid.uuid4().hex)
+        )
+
+    def _writer(self, rows: DataFrame, compact: bool) -> DataFrameWriter:
+        return (rows.hint("rebalance") if compact else rows).write
 
     def _read(self, kind: str, folders: dict[int, str]) -> DataFrame:
         """The rows in some folders, with the folder's number in a column named ``kind``."""
-        schema = ddl({**self.columns, kind: "bigint", "attempt": "string"})
+        schema = ddl({**self.columns, _HASH: "int", kind: "bigint", "attempt": "string"})
         if not folders:
             # The limit tells the optimizer that there are no rows, so it drops joins with them.
             return self.spark.createDataFrame([], schema).limit(0).drop("attempt")
@@ -84,13 +115,17 @@ class KeyedTable(AppendTable):
     Snapshot n is the table before batch n. Reading overlays the latest snapshot with the batches
     since. Folders numbered below the last snapshot but one serve only to read earlier states, and
     the table's owner may expire them.
+
+    Files are sorted by a hash of the keys, so Parquet's page index leads a small batch to the few
+    pages that it touches. With ``sought_by``, only these of the keys are hashed and looked up.
     """
 
     keys: Sequence[str]
+    sought_by: Sequence[str] = ()
 
     def is_initialized(self) -> bool:
         """Whether the rows that the table starts with have been stored."""
-        return any(self._complete("snapshot"))
+        return bool(self._latest("snapshot"))
 
     def initialize(self, rows: DataFrame) -> None:
         """Store the rows that the table starts with, unless it has been started already."""
@@ -100,36 +135,64 @@ class KeyedTable(AppendTable):
     def commit(self, batch_id: int, rows: DataFrame) -> None:
         """Insert or replace ``rows``, which hold each key once. Take a snapshot when one is due."""
         super().commit(batch_id, rows)
-        if (batch_id + 1) % BATCHES_PER_SNAPSHOT == 0:
-            self._write("snapshot", batch_id + 1, self.read(before=batch_id + 1))
+        if (after := batch_id + 1) % FAN_IN == 0:
+            snapshot, changes = self._layers(after)
+            if input_bytes(changes) >= SNAPSHOT_AT_SHARE * input_bytes(snapshot):
+                self._write("snapshot", after, self._overlay(snapshot, changes))
 
     def read(self, before: float = math.inf) -> DataFrame:
         """The table as it stands, or as it stood before some batch."""
-        latest = dict(islice(self._complete("snapshot", stop=before + 1), 1))
-        pending = dict(self._complete("batch", start=max(latest, default=0), stop=before))
-        snapshot = self._read("snapshot", latest).drop("snapshot")
-        if not pending:
-            return snapshot
-        changes = self._read("batch", pending)
-        untouched = null_safe_join(snapshot, changes.select(*self.keys), self.keys, "anti")
-        if len(pending) > 1:
-            changes = top_k(changes, self.keys, [F.desc("batch")], 1)
-        return untouched.unionByName(changes.select(*self.columns))
+        return self._overlay(*self._layers(before))
 
     def rows_for(self, rows: DataFrame, before: float = math.inf) -> DataFrame:
-        """The stored rows that have the keys of ``rows``."""
-        return null_safe_join(self.read(before), rows.select(*self.keys), self.keys, "semi")
+        """The stored rows that have the keys of ``rows``, which is evaluated twice."""
+        keys, layers = self.sought_by or self.keys, self._layers(before)
+        # Seeking pays only for fewer keys than the table has pages.
+        if most := min(MAX_SOUGHT_KEYS, sum(map(input_bytes, layers)) // _LEAST_PAGE_BYTES):
+            hashes = rows.select(self._key_hash()).distinct().take(most + 1)
+            if len(hashes) <= most:
+                # Parquet would test a list only by its least and greatest value.
+                tests = [f"{_HASH} IS NULL", *(f"{_HASH} = {value}" for (value,) in hashes)]
+                layers = self._layers(before, " OR ".join(tests))
+        return null_safe_join(self._overlay(*layers), rows.select(*keys), keys, "semi")
 
     def changes(self, batch_id: int) -> tuple[DataFrame, DataFrame]:
         """The rows that a batch replaced, and the rows that it wrote."""
-        written = self._read("batch", {batch_id: self._folder("batch", batch_id)}).drop("batch")
+        written = self._batches(batch_id, batch_id + 1).select(*self.columns)
         return self.rows_for(written, before=batch_id), written
 
     def accumulate(self, batch_id: int, increments: DataFrame, *totals: Column) -> None:
         """Commit the aggregates ``totals`` over each key's increments and its stored row."""
         stored = self.rows_for(increments, before=batch_id)
+        if self.sought_by:
+            stored = null_safe_join(stored, increments.select(*self.keys), self.keys, "semi")
         self.commit(batch_id, stored.unionByName(increments).groupBy(*self.keys).agg(*totals))
 
+    def _layers(self, before: float, sought: str = "true") -> list[DataFrame]:
+        """The ``sought`` rows of the last snapshot up to a batch, and of the changes since."""
+        latest = self._latest("snapshot", stop=before + 1)
+        changes = self._batches(max(latest, default=0), min(before, self.next_batch()), sought)
+        return [self._read("snapshot", latest).where(sought), changes]
+
+    def _overlay(self, snapshot: DataFrame, changes: DataFrame) -> DataFrame:
+        untouched = null_safe_join(snapshot, changes.select(*self.keys), self.keys, "anti")
+        return untouched.select(*self.columns).union(changes.select(*self.columns))
+
+    def _batches(self, start: int, stop: int, sought: str = "true") -> DataFrame:
+        runs = self._runs(start, stop)
+        changes = self._read("batch", runs).where(sought)
+        return top_k(changes, self.keys, [F.desc("batch")], 1) if len(runs) > 1 else changes
+
+    def _writer(self, rows: DataFrame, compact: bool) -> DataFrameWriter:
+        hashed = rows.withColumn(_HASH, self._key_hash())
+        if compact:
+            hashed = hashed.hint("rebalance", _HASH)
+        ordered = hashed.sortWithinPartitions(_HASH)
+        return ordered.write.option("parquet.page.row.count.limit", ROWS_PER_PAGE)
+
+    def _key_hash(self) -> Column:
+        return F.hash(*(F.col(key).cast(self.columns[key]) for key in self.sought_by or self.keys))
+
 
 class VersionedTable(KeyedTable):
     """A keyed table whose rows carry the ``UPDATE_VERSION`` that wrote them, null at the start.
@@ -152,3 +215,15 @@ class VersionedTable(KeyedTable):
     def merge(self, updates: DataFrame) -> None:
         """Commit the ``news`` among the updates as the next batch."""
         self.commit(self.next_batch(), self.news(updates.select(*self.columns)))
+
+
+def _run_lengths(last: int) -> list[int]:
+    """The lengths of the runs that end with a batch, from the longest down to 1."""
+    lengths = [1]
+    while (last + 1) % (lengths[0] * FAN_IN) == 0:
+        lengths.insert(0, lengths[0] * FAN_IN)
+    return lengths
+
+
+def _attempt(length: int) -> str:
+    return "attempt=" if length == 1 else f"attempt=run{length}-"

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lodgelens.filesystem import child
-from lodgelens.operators.joins import lookup_join
 from lodgelens.plans.alternatives.search import best_offers, bookable
 from lodgelens.plans.availability.days import FREE
 from lodgelens.plans.listings.cleaning import read_listings, type_listings
@@ -33,6 +32,7 @@ SUPPLY: Columns = {
     "avg_price": "double",
 }
 _AREA = ("neighbourhood", "city")
+_PRICE_COUNTS: Columns = {**dict.fromkeys(_AREA, "string"), "price": "double", "count": "bigint"}
 
 
 def stream_alternatives(
@@ -87,32 +87,34 @@ def stream_neighbourhood_supply(
 ) -> DataFrame:
     """Keep each neighbourhood's listing count and mean price as listings come, change and go.
 
-    Each batch recounts just the neighbourhoods that its listings left or entered. Unlike running
+    A table counts the listings at each price in each neighbourhood. A batch corrects those counts,
+    and sums them anew for just the neighbourhoods that its listings left or entered. Unlike running
     sums of doubles, that leaves no trace of a price that has been taken out.
     """
     folder = child(output_folder(spark, output_dir), "neighbourhood_supply")
     store = AssignmentStore(read_table(spark, data_dir, "boundaries"), folder)
+    prices = KeyedTable(spark, child(folder, "prices"), _PRICE_COUNTS, (*_AREA, "price"), _AREA)
     supply = KeyedTable(spark, child(folder, "table"), SUPPLY, _AREA)
     store.initialize(read_listings(spark, data_dir))
-    supply.initialize(_supply(store.table.read(before=0)))
+    prices.initialize(store.table.read(before=0).groupBy(*prices.keys).count())
+    supply.initialize(_supply(prices.read(before=0)))
 
     def recount(batch_id: int, updates: DataFrame) -> None:
         store.apply(batch_id, updates)
         old, new = store.table.changes(batch_id)
-        # As part of a struct, a null city equals a null city.
-        area = F.struct(*_AREA).alias("area")
-        touched = materialize(surviving(old.unionByName(new)).select(area).distinct())
-        current = surviving(store.table.read(before=batch_id + 1)).select(area, "id", "price")
-        residents = lookup_join(current, touched, ["area"], "semi")
-        with_emptied = residents.unionByName(touched, allowMissingColumns=True)
-        supply.commit(batch_id, _supply(with_emptied.select("area.*", "id", "price")))
+        signed = old.withColumn("count", F.lit(-1)).unionByName(new.withColumn("count", F.lit(1)))
+        total = F.sum("count").alias("count")
+        moves = materialize(surviving(signed).groupBy(*prices.keys).agg(total).where("count <> 0"))
+        prices.accumulate(batch_id, moves, total)
+        supply.commit(batch_id, _supply(prices.rows_for(moves, before=batch_id + 1)))
 
     updates = type_listings(stream_table(spark, data_dir, "listing_updates"))
     run_stream(updates.drop("name", "description", "amenities"), folder, recount, poll_seconds)
     return supply.read().where("n_listings > 0")
 
 
-def _supply(placed: DataFrame) -> DataFrame:
-    return placed.groupBy(*_AREA).agg(
-        F.count("id").alias("n_listings"), F.avg("price").alias("avg_price")
+def _supply(price_counts: DataFrame) -> DataFrame:
+    mean = F.expr("try_divide(sum(price * count), sum(count) FILTER (WHERE price IS NOT NULL))")
+    return price_counts.groupBy(*_AREA).agg(
+        F.sum("count").alias("n_listings"), mean.alias("avg_price")
     )

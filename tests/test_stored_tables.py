@@ -79,7 +79,7 @@ def test_resumes_after_a_stop_and_after_a_failure(spark, tmp_path, monkeypatch,
 
 
 def test_a_polling_stream_picks_up_new_files_across_a_snapshot(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(stored, "BATCHES_PER_SNAPSHOT", 1)
+    monkeypatch.setattr(stored, "FAN_IN", 2)
     arrivals = Arrivals(tmp_path / "data", "reviews")
     arrivals.deliver(0)
     with ThreadPoolExecutor(1) as pool:
@@ -107,7 +107,7 @@ def rows(spark):
 
 
 def test_snapshots_keep_reads_short_and_history_whole(table, rows, monkeypatch):
-    monkeypatch.setattr(stored, "BATCHES_PER_SNAPSHOT", 2)
+    monkeypatch.setattr(stored, "FAN_IN", 2)
     table.initialize(rows(("a", 0), (None, 0), ("kept", 0)))
     for batch_id, pair in enumerate([("a", 1), (None, 2), ("a", 3)]):
         table.commit(batch_id, rows(pair))
@@ -117,6 +117,30 @@ def test_snapshots_keep_reads_short_and_history_whole(table, rows, monkeypatch):
     assert (replaced.collect(), written.collect()) == ([(None, 0)], [(None, 2)])
 
 
+def test_appended_batches_are_merged_into_ever_longer_runs(spark, rows, tmp_path, monkeypatch):
+    monkeypatch.setattr(stored, "FAN_IN", 2)
+    table = stored.AppendTable(spark, str(tmp_path), {"key": "string", "value": "int"})
+    for batch_id in [0, 1, 1, 2, 3, 4, 5, 6]:
+        table.commit(batch_id, rows(("a", batch_id)))
+    assert_rows(table.read(), [("a", number) for number in range(7)])
+    assert sorted(path.split("/")[-3] for path in table.read().inputFiles())[:3] == [
+        "batch=3",
+        "batch=5",
+        "batch=6",
+    ]
+
+
+def test_a_few_changes_do_not_rewrite_a_large_table(spark, table, rows, tmp_path, monkeypatch):
+    monkeypatch.setattr(stored, "FAN_IN", 2)
+    table.initialize(spark.range(10_000).selectExpr("string(id) AS key", "0 AS value"))
+    for batch_id, key in enumerate("7877"):
+        table.commit(batch_id, rows((key, batch_id)))
+    assert [path.name for path in tmp_path.glob("snapshot=*")] == ["snapshot=0"]
+    sought = rows(("6", None), ("7", None), ("8", None))
+    assert_rows(table.rows_for(sought), [("6", 0), ("7", 3), ("8", 1)])
+    assert_rows(table.rows_for(sought, before=3), [("6", 0), ("7", 2), ("8", 1)])
+
+
 def test_an_unfinished_batch_is_unseen_and_can_be_written_again(table, rows, tmp_path):
     # A half-written file, made up for the test.
     (tmp_path / "batch=0" / "attempt=lost").mkdir(parents=True)

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from lodgelens.concurrency import run_together
 from lodgelens.filesystem import child
-from lodgelens.functions.estimates import TYPICAL_STAYS
 from lodgelens.operators import profiling
+from lodgelens.operators.joins import null_safe_join
 from lodgelens.plans.amenities.offers import neighbourhood_amenities
 from lodgelens.plans.listings.cleaning import PROFILED_COLUMNS, SUMMARIZED_COLUMNS, clean_listings
 from lodgelens.plans.maps.prices import price_map_points
@@ -37,27 +37,26 @@ def write_market_report(
     """
     listings = materialize(clean_listings(tables["listings"]).drop("name", "description"))
     spark, labels = listings.sparkSession, tables["neighbourhood_labels"]
-    statistics = _statistics(listings, tables["calendar"], tables["reviews"], map_city)
-    placed, written = run_together(
+    statistics = _statistics(listings, tables["calendar"], map_city)
+    placed, totals, visits, written = run_together(
         spark,
         partial(_place_through_files, listings, tables["boundaries"], output_dir),
+        lambda: materialize(cities.city_totals(listings)),
+        lambda: materialize(guests.visits(tables["reviews"], listings, "city", "price")),
         partial(_write_sections, spark, statistics, output_dir),
     )
-    by_neighbourhood = {
+    derived = {
+        "amenities": partial(neighbourhood_amenities, placed),
         "label_agreement": partial(label_agreement, placed, labels),
         "missing_labels": partial(missing_labels, placed, labels),
-        "amenities": partial(neighbourhood_amenities, placed),
+        "top_guests_by_bookings": partial(guests.busiest_guests, cities.with_city(visits), k=3),
+        "top_spenders": partial(guests.biggest_spenders, visits, k=1),
+        **_city_sections(totals),
     }
-    written |= _write_sections(spark, by_neighbourhood, output_dir)
-
-    totals = placed.groupBy("city").agg(
-        F.count("*").alias("n_listings"),
-        F.avg("price").alias("avg_price"),
-        F.avg("reviews_per_month").alias("avg_reviews_per_month"),
-        F.sum(TYPICAL_STAYS.nights_per_year()).alias("nights_per_year"),
-        F.sum(TYPICAL_STAYS.spend_per_year()).alias("spend_per_year"),
-        F.count_if(F.col("neighbourhood") != "").alias("n_assigned"),
-    )
+    written |= _write_sections(spark, derived, output_dir)
+
+    assigned = placed.groupBy("city").agg(F.expr("count_if(neighbourhood <> '') AS n_assigned"))
+    totals = null_safe_join(totals, assigned, ["city"], "inner")
     summary = with_leaders(
         totals, written["top_hosts_by_income"], written["top_guests_by_bookings"]
     ).join(written["label_agreement"].select("city", "agreement"), "city", "left")
@@ -81,34 +80,39 @@ def write_summary(summary: DataFrame, last_columns: list[str], output_dir: str)
     return write_table(ordered, table_path(output_dir, "summary"))
 
 
-def _statistics(
-    listings: DataFrame, calendar: DataFrame, reviews: DataFrame, map_city: str
-) -> Sections:
-    """The sections that don't depend on neighbourhoods, the slowest first."""
+def _statistics(listings: DataFrame, calendar: DataFrame, map_city: str) -> Sections:
+    """The sections that share no work with others, the slowest first."""
     return {
         "top_hosts_by_income": partial(hosts.top_hosts_by_income, listings, calendar),
-        "top_guests_by_bookings": partial(guests.top_guests_by_bookings, listings, reviews),
-        "top_spenders": partial(guests.top_spenders, listings, reviews),
         "price_map": partial(price_map_points, listings, map_city),
         "distinct_counts": partial(profiling.distinct_counts, listings, PROFILED_COLUMNS),
         "numeric_summary": partial(profiling.numeric_summary, listings, SUMMARIZED_COLUMNS),
-        "listings_per_city": partial(cities.listings_per_city, listings),
-        "avg_price_by_city": partial(cities.avg_price_by_city, listings),
         "avg_price_by_room_type": partial(cities.avg_price_by_room_type, listings),
-        "avg_reviews_by_city": partial(cities.avg_reviews_by_city, listings),
-        "nights_booked": partial(cities.nights_booked, listings),
-        "annual_spend": partial(cities.annual_spend, listings),
         "avg_listings_per_host": partial(hosts.avg_listings_per_host, listings),
         "multi_listing_host_share": partial(hosts.multi_listing_host_share, listings),
     }
 
 
+def _city_sections(totals: DataFrame) -> Sections:
+    """The sections that are columns of ``city_totals``."""
+    named = cities.with_city(totals)
+    counted = "if(city IS NULL, 0, n_listings) AS n_listings"
+    return {
+        "listings_per_city": partial(totals.selectExpr, "city", counted),
+        "avg_price_by_city": partial(named.select, "city", "avg_price"),
+        "avg_reviews_by_city": partial(named.select, "city", "avg_reviews_per_month"),
+        "nights_booked": partial(totals.select, "city", "nights_per_year"),
+        "annual_spend": partial(totals.select, "city", "spend_per_year"),
+    }
+
+
 def _place_through_files(listings: DataFrame, boundaries: DataFrame, output_dir: str) -> DataFrame:
     """Write the assignments, and give the listings their neighbourhoods as read back from there.
 
     The later sections thus describe the files that readers of the report get.
     """
-    set_aside = write_tsv(assign_neighbourhoods(listings, boundaries), output_dir, "assignments")
+    assignments = materialize(assign_neighbourhoods(listings, boundaries))
+    set_aside = write_tsv(assignments, output_dir, "assignments")
     columns = {"id": "bigint", "neighbourhood": "string"}
     delivered = read_tsv(listings.sparkSession, child(output_dir, "assignments"), columns)
     facts = listings.select("id", "city", "price", "reviews_per_month", "amenities")

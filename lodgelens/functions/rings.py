@@ -60,6 +60,20 @@ def km_per_degree_east(lat: Column) -> Column:
     return MAP_KM_PER_DEGREE * F.cos(F.radians(lat))
 
 
+def area_km2(ring: Column) -> Column:
+    """The area of a ring on a flat map through its middle latitude; 0 if it isn't complete."""
+    # Measured from the first vertex, the products stay small and lose no digits.
+    x0, y0 = ring[0][0], ring[0][1]
+
+    def with_edge(total: Column, edge: Column) -> Column:
+        return total + (edge["x1"] - x0) * (edge["y2"] - y0) - (edge["x2"] - x0) * (edge["y1"] - y0)
+
+    _, south, _, north = bounds(ring)
+    square_degrees = F.abs(F.aggregate(edges(ring), F.lit(0.0), with_edge)) / 2
+    area = square_degrees * MAP_KM_PER_DEGREE * F.abs(km_per_degree_east((south + north) / 2))
+    return F.when(is_complete(ring), area).otherwise(0.0)
+
+
 def outline_distance_km(ring_edges: Column, x: Column, y: Column, km_per_x: Column) -> Column:
     """The distance from a point to the nearest point of any edge, on a flat local map."""
 

@@ -6,7 +6,7 @@ import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lodgelens.plans.availability import days, occupancy
+from lodgelens.plans.availability import days, lead_times, occupancy
 from lodgelens.plans.listings.cleaning import read_listings
 from lodgelens.sources.tables import read_table
 
@@ -37,3 +37,9 @@ def income_estimates_compared(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each city's yearly income as estimated from review rates and from unavailable days."""
     calendar = read_table(spark, data_dir, "calendar")
     return occupancy.income_estimates_compared(read_listings(spark, data_dir), calendar)
+
+
+def booking_lead_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many days ahead each city's nights change from free to taken in the calendar updates."""
+    tables = (read_table(spark, data_dir, name) for name in ("calendar", "calendar_updates"))
+    return lead_times.lead_times(read_listings(spark, data_dir), lead_times.bookings(*tables))

@@ -4,12 +4,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lodgelens.filesystem import child
 from lodgelens.functions.sphere import is_located
 from lodgelens.operators.nearest import nearest_others
 from lodgelens.operators.proximity import density_clusters
 from lodgelens.plans.listings.cleaning import read_listings
-from lodgelens.plans.maps import prices
+from lodgelens.plans.maps import misplaced, prices
+from lodgelens.plans.maps.shading import shaded_boundaries
+from lodgelens.sources.geojson import write_features
+from lodgelens.sources.tables import read_table, table_path, write_table
 from lodgelens.sources.tsv import export
+from lodgelens.workspace import output_folder
 
 
 def price_map_points(
@@ -23,6 +28,22 @@ def price_map_points(
     return export(points, output_dir, "price_map")
 
 
+def neighbourhood_map(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Each boundary's area, listing density and mean price, also exported as GeoJSON files."""
+    output_dir, name = output_folder(spark, output_dir), "neighbourhood_map"
+    listings, boundaries = read_listings(spark, data_dir), read_table(spark, data_dir, "boundaries")
+    shaded = write_table(shaded_boundaries(listings, boundaries), table_path(output_dir, name))
+    write_features(shaded, child(output_dir, name))
+    return shaded.drop("coordinates")
+
+
+def misplaced_listings(spark: SparkSession, data_dir: str, max_km: float = 50.0) -> DataFrame:
+    """The listings that lie far from the rest of their city, and whether a swap would mend them."""
+    return misplaced.misplaced_listings(read_listings(spark, data_dir), max_km)
+
+
 def price_map_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Prices per map cell at three zoom levels, for maps too large to draw point by point."""
     return prices.price_map_grid(read_listings(spark, data_dir))

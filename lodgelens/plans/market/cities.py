@@ -49,6 +49,17 @@ def annual_spend(listings: DataFrame, stays: StayModel = TYPICAL_STAYS) -> DataF
     return listings.groupBy("city").agg(F.sum(stays.spend_per_year()).alias("spend_per_year"))
 
 
+def city_totals(listings: DataFrame, stays: StayModel = TYPICAL_STAYS) -> DataFrame:
+    """The counts, means and estimates of each city in one aggregation, the null city included."""
+    return listings.groupBy("city").agg(
+        F.count("*").alias("n_listings"),
+        F.avg("price").alias("avg_price"),
+        F.avg("reviews_per_month").alias("avg_reviews_per_month"),
+        F.sum(stays.nights_per_year()).alias("nights_per_year"),
+        F.sum(stays.spend_per_year()).alias("spend_per_year"),
+    )
+
+
 def price_quantiles(listings: DataFrame) -> DataFrame:
     """Estimated ``QUANTILES`` of the prices per city and room type, from mergeable summaries."""
     estimates = F.percentile_approx("price", list(QUANTILES.values()), QUANTILE_ACCURACY)

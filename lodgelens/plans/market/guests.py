@@ -67,9 +67,13 @@ def top_spenders(
     listings: DataFrame, reviews: DataFrame, k: int = 1, stays: StayModel = TYPICAL_STAYS
 ) -> DataFrame:
     """The ``k`` guests with the highest estimated spending over all cities."""
+    return biggest_spenders(visits(reviews, listings, "price"), k, stays)
+
+
+def biggest_spenders(priced: DataFrame, k: int, stays: StayModel = TYPICAL_STAYS) -> DataFrame:
+    """Rank the guests by their spending, from ``visits`` that have their listing's ``price``."""
     return (
-        visits(reviews, listings, "price")
-        .groupBy(*GUEST)
+        priced.groupBy(*GUEST)
         .agg(F.expr("sum(bookings * price) AS prices"))
         .orderBy(richest_first("prices"), *map(F.asc_nulls_last, GUEST))
         .limit(k)

@@ -1,14 +1,20 @@
 """Reading and writing tab-separated and GeoJSON files."""
 
 import datetime
+import json
+from itertools import groupby
 from pathlib import Path
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from lodgelens.plans.alternatives.jobs import alternative_listings
 from lodgelens.plans.deliveries import jobs
+from lodgelens.plans.keywords import jobs as keywords
+from lodgelens.plans.maps.jobs import neighbourhood_map
 from lodgelens.plans.neighbourhoods.jobs import assign_neighbourhoods
+from lodgelens.sources import geojson
 from lodgelens.sources.tables import read_table, write_table
 from lodgelens.sources.tsv import read_tsv, rejected_path, write_tsv
 from tests import awkward
@@ -156,7 +162,97 @@ def test_boundary_files(spark, delivery_dir, tmp_path, rejected):
     assert_rows(rejected("boundaries"), problems)
 
 
-def test_an_imported_delivery_is_a_data_folder(spark, delivery_dir, tmp_path):
-    sizes = dict(jobs.import_delivery(spark, delivery_dir, str(tmp_path)).collect())
-    assert sizes == dict(listings=2, calendar=3, reviews=3, neighbourhood_labels=3, boundaries=3)
-    assert_rows(assign_neighbourhoods(spark, str(tmp_path)), [(1, "", "Tacoma"), (2, "", "")])
+def test_boundary_files_that_spark_passes_over_are_reported(spark, tmp_path, rejected):
+    folder, valid = tmp_path / "in", awkward.boundary_files()["a%20.geojson"]
+    folder.mkdir()
+    contents = {"a.geojson": valid, "_under.geojson": valid, "zero.geojson": "", "_SUCCESS": ""}
+    for name, content in contents.items():
+        (folder / name).write_text(content)
+    assert jobs.load_boundary_files(spark, str(folder), str(tmp_path)).count() == 1
+    expected = [("_under.geojson", None, "hidden_file"), ("zero.geojson", None, "empty_file")]
+    assert_rows(rejected("boundaries"), expected)
+
+
+@pytest.fixture
+def small_delivery(tmp_path_factory):
+    folder = tmp_path_factory.mktemp("small")
+    files = {
+        "listings_1.csv": [
+            "id|latitude|longitude|room_type|price|amenities|description",
+            "1|10.01|20.01|Room|$80|{TV,Gym}|sea view sea",
+            "2|10.01|20.01|Room|$70|{TV}|sea garden",
+            "1|0|0|Room|$1|{}|later",
+        ],
+        "listings_2.csv": ["description|id", "last|1"],
+        "calendar_1.csv": ["2|2016-12-15|t", "2|2016-12-15|t", "9|2016-12-15|t"],
+        "reviews_1.csv": ["1|5||||fine", "2|5||||fine", "1|5||||fine", "1|5||||other"],
+        "labels_1.csv": ["1|Shore|", "2|Shore"],
+        "labels_2.csv": ["id|neighbourhood", "1|Shore", "1|Shore", "1|", "9|Shore", "x|Shore"],
+        "areas.json": [awkward.boundary_files()["a%20.geojson"]],
+    }
+    for name, lines in files.items():
+        (folder / name).write_text("\n".join(lines).replace("|", "\t"))
+    return str(folder)
+
+
+def test_an_imported_delivery_answers_requests(spark, small_delivery, tmp_path, rejected):
+    folder = str(tmp_path)
+    imported = jobs.import_delivery(spark, small_delivery, folder)
+    expected = [(1, 80.0, 2, 0, 2, 1, "North"), (2, 70.0, 0, 2, 0, 0, "North")]
+    assert_rows(imported.select("id", "price", *imported.columns[-5:]), expected)
+    repeats = [(f"listings_{number}.csv", "repeated_id") for number in (1, 2)]
+    assert_rows(rejected("listings").drop("line"), repeats)
+    assert_rows(rejected("reviews").drop("line"), [("reviews_1.csv", "conflicting_id")] * 2)
+
+    assert_rows(assign_neighbourhoods(spark, folder), [(1, "North", None), (2, "North", None)])
+    request = (1, datetime.date(2016, 12, 15), 0, 1, 5)
+    assert_rows(
+        alternative_listings(spark, folder, None, *request), [(0, 1, 2, None, 1, 0.0, 70.0)]
+    )
+    terms = [(0, 1, "garden", 1.0), (0, 2, "sea", 0.5)]
+    assert_rows(keywords.requested_keywords(spark, folder, flag="-l", target="2"), terms)
+
+
+def test_keywords_come_straight_from_membership_files(spark, small_delivery, tmp_path, rejected):
+    shore = [("Shore", 1, "sea", 0.6), ("Shore", 2, "garden", 0.4), ("Shore", 3, "view", 0.4)]
+    unnamed = [("", 1, "sea", 2 / 3), ("", 2, "view", 2 / 3)]
+    assert_rows(keywords.keywords_from_files(spark, small_delivery, str(tmp_path)), shore + unnamed)
+    assert_rows(rejected("membership").select("reason"), [("bad_key",), ("long",)])
+    assert_rows(keywords.keywords_from_files(spark, small_delivery, None, "-n", ""), unnamed)
+    one = keywords.keywords_from_files(spark, small_delivery, None, "-l", "2", k=1)
+    assert_rows(one, [(2, 1, "garden", 1.0)])
+
+
+@pytest.mark.parametrize(
+    ("job", "name"),
+    [
+        (alternative_listings, "alternatives"),
+        (keywords.tfidf_document, "listing_keywords"),
+        (keywords.tfidf_group, "neighbourhood_keywords"),
+        (keywords.requested_keywords, "keywords"),
+    ],
+)
+def test_exported_rankings_read_back_in_rank_order(spark, small_dir, tmp_path, job, name):
+    result = job(spark, small_dir, str(tmp_path))
+    assert_rows(
+        read_tsv(spark, str(tmp_path / name), dict(result.dtypes)), result.fillna("").collect()
+    )
+    for path in (tmp_path / name).glob("part-*"):
+        rows = [line.split("\t") for line in path.read_bytes().decode().split("\n")[1:-1]]
+        for _, of_target in groupby(rows, lambda fields: fields[0]):
+            ranks = [int(fields[1]) for fields in of_target]
+            assert ranks == list(range(1, len(ranks) + 1))
+
+
+def test_the_map_files_hold_every_feature_once(spark, awkward_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(geojson, "FEATURES_PER_FILE", 2)
+    for _ in range(2):
+        rows = sorted(neighbourhood_map(spark, awkward_dir, str(tmp_path)).collect())
+    files = [json.loads(path.read_text()) for path in tmp_path.glob("neighbourhood_map/*.geojson")]
+    assert len(files) > 1 and {file["type"] for file in files} == {"FeatureCollection"}
+    features = [feature for file in files for feature in file["features"]]
+    features.sort(key=lambda feature: feature["properties"]["feature_idx"])
+    assert [feature["properties"] for feature in features] == [row.asDict() for row in rows]
+    shapes = [feature["geometry"] for feature in features]
+    rings = [ring for shape in shapes if shape for part in shape["coordinates"] for ring in part]
+    assert None in shapes and rings and all(ring[0] == ring[-1] for ring in rings)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import importlib
 import inspect
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
@@ -28,11 +28,11 @@ JOB_MODULES = (
 )
 
 
-def jobs() -> dict[str, Job]:
-    """The public functions of the ``JOB_MODULES``."""
+def jobs(modules: Sequence[str] = JOB_MODULES) -> dict[str, Job]:
+    """The public functions of some modules."""
     return {
         name: member
-        for module in JOB_MODULES
+        for module in modules
         for name, member in vars(importlib.import_module(module)).items()
         if inspect.isfunction(member) and member.__module__ == module and not name.startswith("_")
     }

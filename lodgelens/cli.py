@@ -4,14 +4,16 @@ from __future__ import annotations
 
 import argparse
 import datetime
+import importlib
 import inspect
 import types
 import typing
 from collections.abc import Sequence
 
-from lodgelens.catalog import Job, jobs
+from lodgelens.catalog import JOB_MODULES, Job, jobs
 from lodgelens.session import build_session
-from lodgelens.sources.tsv import export
+from lodgelens.sources.tables import table_path, write_table
+from lodgelens.sources.tsv import export, fits_fields
 
 _OPTION_HELP = {
     "batches": "in how many batches to apply the updates",
@@ -30,28 +32,35 @@ _OPTION_HELP = {
 }
 
 
-def build_parser() -> argparse.ArgumentParser:
-    """A parser with one subcommand per job."""
-    parser = argparse.ArgumentParser(
-        prog="lodgelens", description="Analytics for short-term-rental data."
-    )
+def build_parser(
+    program: str = "lodgelens", modules: Sequence[str] = JOB_MODULES
+) -> argparse.ArgumentParser:
+    """A parser for the package ``program``, with one subcommand per job of the modules."""
+    summary = inspect.getdoc(importlib.import_module(program)).splitlines()[0]
+    parser = argparse.ArgumentParser(prog=program, description=summary)
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
-    for name, job in jobs().items():
+    for name, job in jobs(modules).items():
         text = inspect.getdoc(job).replace("``", "")
         _add_arguments(commands.add_parser(name, help=text.splitlines()[0], description=text), job)
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(
+    arguments: Sequence[str] | None = None,
+    program: str = "lodgelens",
+    modules: Sequence[str] = JOB_MODULES,
+) -> None:
     """Run one job, write its result if an output folder is given, and print its first rows."""
-    options = vars(build_parser().parse_args(arguments))
+    options = vars(build_parser(program, modules).parse_args(arguments))
     name, folder, show = options.pop("job"), options.pop("folder"), options.pop("show")
-    job = jobs()[name]
+    job = jobs(modules)[name]
     writes_itself = "output_dir" in inspect.signature(job).parameters
     export_dir = None if writes_itself else options.pop("output_dir")
     result = job(build_session(options.pop("local_cores")), folder, **options)
-    if export_dir is not None:
+    if export_dir is not None and fits_fields(result):
         result = export(result, export_dir, name)
+    elif export_dir is not None:
+        result = write_table(result, table_path(export_dir, name))
     if show:
         result.show(show, truncate=40)
 

@@ -27,7 +27,9 @@ class DomainModel(NamedTuple):
     slots: DataFrame
 
 
-def fit_domains(docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES) -> DomainModel:
+def fit_domains(
+    docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES
+) -> DomainModel:
     """Learn the words of each ``domain`` that ``labels`` gives to a ``doc_id``.
 
     At most ``max_examples`` labelled documents are used, drawn by a hash of the id. Null domains
@@ -66,7 +68,7 @@ def domain_posteriors(docs: DataFrame, model: DomainModel) -> DataFrame:
     membership mixed. A null or empty text gets the priors. Repeated rows count once, and rows
     without a ``doc_id`` are left out.
     """
-    # The words of a document follow one another, so each task sums them before anything is shuffled.
+    # The words of a document follow one another, so each task sums them before the shuffle.
     n_rows = F.count_if(_is_first("position"))
     n_tokens = (F.count("word") / n_rows).cast("bigint")
     scores = [

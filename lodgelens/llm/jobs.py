@@ -10,18 +10,21 @@ from pyspark.sql import functions as F
 from lodgelens.filesystem import child
 from lodgelens.llm import (
     decontamination,
+    fingerprints,
     licences,
     mixing,
     near_copies,
     quality,
+    quotations,
     recipe,
     repeats,
     transactions,
+    urls,
     warc,
 )
 from lodgelens.llm.expressions import words
 from lodgelens.llm.storage import store
-from lodgelens.llm.tables import read_table
+from lodgelens.llm.tables import read_table, texts_of
 from lodgelens.workspace import scratch_path
 
 
@@ -54,6 +57,24 @@ def archive_pages(spark: SparkSession, data_dir: str, output_dir: str | None = N
     )
 
 
+def filter_urls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Allow or block every page, by whether the table ``blocklist`` has its canonical URL."""
+    pages, blocklist = (read_table(spark, data_dir, name) for name in ("pages", "blocklist"))
+    return urls.judge_urls(pages, blocklist)
+
+
+def thread_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Put each conversation's messages in the reply order that their quotes show, unquoted."""
+    return quotations.conversations(read_table(spark, data_dir, "conversations"))
+
+
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every document a fingerprint from which a later version can tell what has changed."""
+    digests = fingerprints.paragraph_digests("text")
+    texts = texts_of(read_table(spark, data_dir, "documents"))
+    return texts.select("doc_id", fingerprints.fingerprint(digests).alias("fingerprint"))
+
+
 def document_licences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Name the licences that each document states, and how far the strictest allows its reuse."""
     return licences.scan_licences(read_table(spark, data_dir, "documents"))

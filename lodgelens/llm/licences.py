@@ -25,7 +25,7 @@ _SENTENCE_END = r"[.!?](?<!\bv\.)\s|\n[ \t\r]*\n"
 
 
 def scan_licences(docs: DataFrame, rulebook: Rulebook = RULEBOOK) -> DataFrame:
-    """For every row: its ``doc_id``, ``sentence_ids``, ``licences`` and their strictest ``category``.
+    """Each row's ``doc_id``, ``sentence_ids``, ``licences`` and their strictest ``category``.
 
     The whole text is read. Identifiers and distinct licences are listed as they occur. Where rules
     overlap, the earlier rule takes the sentences. Without a licence, the category is ``unknown`` if
@@ -70,7 +70,7 @@ def _normalised(sentence: Column) -> Column:
 
 
 def _apply_rules(sentence_ids: Column, rulebook: Rulebook) -> Column:
-    """Write the identifiers as ``<a><b>``, and let each rule in turn replace its run by ``[name]``."""
+    """Write the identifiers as ``<a><b>``, and let each rule replace its run by ``[name]``."""
     runs = F.lit(["".join(f"<{name}>" for name in rule.sentences) for rule in rulebook.rules])
     names = F.lit([f"[{rule.licence}]" for rule in rulebook.rules])
     rewritten = F.aggregate(

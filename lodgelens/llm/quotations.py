@@ -124,9 +124,9 @@ def _links(keyed: DataFrame, numbered: DataFrame) -> DataFrame:
         .groupBy("conv", "unit")
         .agg(F.min("number").alias("source"))
     )
-    earlier = F.col("source") < F.col("number")
+    quoted, earlier = units.where("level > 0"), F.col("source") < F.col("number")
     return (
-        salted_join(units.where("level > 0"), originals, ["conv", "unit"], "left", condition=earlier)
+        salted_join(quoted, originals, ["conv", "unit"], "left", condition=earlier)
         .groupBy("conv", "number", "passage", "level", "source")
         .agg(F.sum(F.nvl2("source", "length", F.lit(0))).alias("n_matched"))
         .groupBy("conv", "number", "passage", "level")
@@ -163,7 +163,8 @@ def _units(lines: Column) -> Column:
     """The hash and ``length`` of each distinct normalised line and sentence."""
     sentences = F.split(F.array_join(lines, " "), r"[.!?]\s")
     normalised = F.transform(
-        F.concat(lines, sentences), lambda piece: F.regexp_replace(F.lower(piece), r"[^\pL\pN]+", "")
+        F.concat(lines, sentences),
+        lambda piece: F.regexp_replace(F.lower(piece), r"[^\pL\pN]+", ""),
     )
     return F.transform(
         F.array_distinct(F.array_remove(normalised, "")),

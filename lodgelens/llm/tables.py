@@ -22,6 +22,7 @@ TABLES: Mapping[str, Columns] = {
     "labels": {"doc_id": "bigint", "quality": "int", "toxic": "int"},
     "benchmark": {"item_id": "bigint", "text": "string"},
     "pages": {"page_id": "bigint", "url": "string", "html": "string"},
+    "blocklist": {"url": "string"},
     "conversations": {"conv_id": "bigint", "turn": "bigint", "role": "string", "text": "string"},
 }
 

@@ -46,7 +46,8 @@ def verify_packs(seats: DataFrame, texts: DataFrame, width: int, threshold: Frac
     )
     # Members fill the first blocks, and meet all blocks. Visitors meet only the members' blocks.
     luck, members = F.xxhash64("doc_id"), F.col("member_blocks")
-    block = F.when(visitor, members + F.pmod(luck, "visitor_blocks")).otherwise(F.pmod(luck, members))
+    visitors_block = members + F.pmod(luck, "visitor_blocks")
+    block = F.when(visitor, visitors_block).otherwise(F.pmod(luck, members))
     n_met = F.when(visitor, members).otherwise(members + F.col("visitor_blocks"))
     placed = salted_join(
         seats.withColumnRenamed("count", "copies"), packs, ["pack"], key_counts=packs

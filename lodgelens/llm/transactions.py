@@ -89,7 +89,9 @@ def resolve_revisits(captures: DataFrame) -> DataFrame:
     That is null unless the capture is a revisit whose original is among ``captures``. These are
     read several times, so store them first.
     """
-    originals = captures.select(F.col("capture_id").alias("sought"), F.struct("*").alias("original"))
+    originals = captures.select(
+        F.col("capture_id").alias("sought"), F.struct("*").alias("original")
+    )
     revisit = F.col("response.type") == "revisit"
     seeking = captures.withColumn("sought", F.col("response.refers_to"))
     resolved = salted_join(seeking.where(revisit), originals, ["sought"], "left").drop("sought")

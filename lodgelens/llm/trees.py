@@ -45,7 +45,7 @@ def _steps(nodes: DataFrame) -> DataFrame:
     """The step into each node, numbered like it, and the step out, with its negative number."""
     family = ["tree", "parent"]
     sliced = in_slices(nodes, family, ["node"])
-    youngest = nodes.groupBy("tree", F.col("parent").alias("node")).agg(F.max("node").alias("child"))
+    youngest = nodes.groupBy(*family).max("node").toDF("tree", "node", "child")
     both = """inline(array(
         named_struct('step', node, 'back', coalesce(-elder, parent), 'entered', 1L, 'left', 0L),
         named_struct('step', -node, 'back', coalesce(-child, node), 'entered', 0L, 'left', 1L)))"""

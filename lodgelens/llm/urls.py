@@ -78,11 +78,8 @@ def judge_urls(
     probed = store(bloom.probe(parsed, "canonical_url", "possible_hit"))
 
     suspects = probed.where("possible_hit")
-    checked = store(
-        suspects.groupBy("canonical_url")
-        .count()
-        .join(listed.withColumn("listed", F.lit(True)).hint("shuffle_hash"), "canonical_url", "left")
-    )
+    exact = listed.withColumn("listed", F.lit(True)).hint("shuffle_hash")
+    checked = store(suspects.groupBy("canonical_url").count().join(exact, "canonical_url", "left"))
     looked_up = (
         salted_join(suspects, checked.drop("count"), ["canonical_url"], "left", key_counts=checked)
         .unionByName(probed.where("NOT possible_hit"), allowMissingColumns=True)
@@ -106,7 +103,9 @@ def _ruling(rules: Sequence[UrlRule]) -> Column:
     fitting = [
         F.when(
             dotted_host.endswith(f".{rule.host}") & F.col("path").startswith(rule.path),
-            F.struct(F.lit(rule.host + rule.path).alias("rule"), F.lit(rule.verdict).alias("verdict")),
+            F.struct(
+                F.lit(rule.host + rule.path).alias("rule"), F.lit(rule.verdict).alias("verdict")
+            ),
         )
         for rule in sorted(rules, key=lambda rule: -len(rule.host + rule.path))
     ]

@@ -46,7 +46,9 @@ def test_every_placement_of_two_substitutions_and_none_of_three(spark):
         for number, changed in enumerate(changes)
     ]
     texts += [prose(rng, 40, vocabulary=2) for _ in range(30)]
-    spans = benchmark_overlaps(documents(spark, texts), documents(spark, items).toDF("item_id", "text"))
+    spans = benchmark_overlaps(
+        documents(spark, texts), documents(spark, items).toDF("item_id", "text")
+    )
     found = [(*row[:2], at) for row in spans.collect() for at in range(row.start, row.end)]
     assert sorted(found) == sorted(covered_terms(texts, items))
     assert {doc_id for doc_id, item_id, _ in found if item_id == 0} == set(range(78))
@@ -54,7 +56,8 @@ def test_every_placement_of_two_substitutions_and_none_of_three(spark):
 
 def test_short_items_odd_rows_and_columns(spark):
     # These questions are made up for the test.
-    long, short = "which of the five rivers of the north runs dry in a cold spring", "a b c d e f g h"
+    long = "which of the five rivers of the north runs dry in a cold spring"
+    short = "a b c d e f g h"
     items = [(1, long), (1, long), (2, long), (3, short), (4, "yes"), (5, None), (6, "")]
     benchmark = spark.createDataFrame(items, ITEMS)
     leaks = [(1, long.upper().replace(" ", ", ")), (2, f"{'filler ' * 200_000}{short}")] * 2

@@ -31,7 +31,9 @@ def test_larger_sketches_are_tried_until_all_differences_come_out(versions):
     rows = versions.withColumn("found", fingerprints.paragraph_changes("old", "new")).collect()
     for row in rows:
         assert (row.found.removed, row.found.added) == differences(row)
-        assert row.found.likeness == pytest.approx(1 - row.n_changes / max(len({*row.old, *row.new}), 1))
+        assert row.found.likeness == pytest.approx(
+            1 - row.n_changes / max(len({*row.old, *row.new}), 1)
+        )
         assert row.n_changes <= row.found.n_cells <= max(400, 25 * row.n_changes)
 
 
@@ -50,7 +52,9 @@ def test_fingerprints_have_one_size_and_ignore_layout(spark):
 
 
 def test_odd_rows_and_columns(spark):
-    old = spark.createDataFrame([(1, "a\nb"), (1, "a\nb"), (2, None), (3, "c"), (None, "x")], DOCUMENTS)
+    old = spark.createDataFrame(
+        [(1, "a\nb"), (1, "a\nb"), (2, None), (3, "c"), (None, "x")], DOCUMENTS
+    )
     new = spark.createDataFrame([(1, "a\nc\nd"), (2, ""), (4, "e")], DOCUMENTS)
     changes = fingerprints.compare_versions(with_clashes(old, "old", "changes"), new)
     sizes = changes.selectExpr("doc_id", "size(removed)", "size(added)", "likeness")

@@ -13,14 +13,19 @@ BINARY = "2. Redistributions in binary form must\n *    reproduce the above copy
 ENDORSE = "3. No name may be used to endorse or promote products derived from this software."
 AS_IS = 'THIS SOFTWARE IS PROVIDED BY THE AUTHORS "AS IS".'
 MIT_GRANT = "Permission is hereby granted, free of charge, to any person obtaining a copy of it."
-MIT_NOTICE = "The above copyright notice and this permission notice shall be included in all copies."
+MIT_NOTICE = "The above copyright notice and this permission notice shall be included with it."
 GNU = """This program is free software; you can redistribute it and/or modify
 # it under the terms of the GNU {}General Public License as published by
-# the Free Software Foundation; either version {} of the License, or (at your option) any later version."""
+# the Free Software Foundation; either version {} of the License,
+# or (at your option) any later version."""
 
 CASES = [
     ([GRANT, SOURCE, BINARY, AS_IS], ["BSD-2-Clause"], "permissive"),
-    (["All rights reserved.", GRANT, SOURCE, BINARY, ENDORSE, AS_IS], ["BSD-3-Clause"], "permissive"),
+    (
+        ["All rights reserved.", GRANT, SOURCE, BINARY, ENDORSE, AS_IS],
+        ["BSD-3-Clause"],
+        "permissive",
+    ),
     ([GRANT, BINARY, SOURCE, AS_IS], [], "unknown"),
     ([MIT_GRANT, MIT_NOTICE, "Have fun.", AS_IS], ["MIT"], "permissive"),
     ([MIT_GRANT, AS_IS], ["MIT-0"], "permissive"),
@@ -28,13 +33,29 @@ CASES = [
     ([GNU.format("", "2")], ["GPL-2.0-or-later"], "copyleft"),
     ([GNU.format("Lesser ", "2.1")], ["LGPL-2.1-or-later"], "copyleft"),
     (["// SPDX-License-Identifier: AGPL-3.0-only"], ["AGPL-3.0-only"], "copyleft"),
-    (["It is subject to the terms of the Mozilla Public License, v. 2.0."], ["MPL-2.0"], "copyleft"),
-    (["Licenced under a Creative Commons Attribution-ShareAlike 3.0 Licence."], ["CC-BY-SA-3.0"], "copyleft"),
-    (["Released under the MIT License.", "Licensed under CC BY-NC 4.0."] * 2, ["MIT", "CC-BY-NC-4.0"], "restricted"),
+    (
+        ["It is subject to the terms of the Mozilla Public License, v. 2.0."],
+        ["MPL-2.0"],
+        "copyleft",
+    ),
+    (
+        ["Licenced under a Creative Commons Attribution-ShareAlike 3.0 Licence."],
+        ["CC-BY-SA-3.0"],
+        "copyleft",
+    ),
+    (
+        ["Released under the MIT License.", "Licensed under CC BY-NC 4.0."] * 2,
+        ["MIT", "CC-BY-NC-4.0"],
+        "restricted",
+    ),
     (["This is not licensed under the MIT License."], [], "unknown"),
     (["menu | home\nAll Rights Reserved"], [RESERVED], "restricted"),
     (["The software was written at MIT."], [], "none"),
-    (["Filler."] * 200_000 + ["Licensed under the Apache License, Version 2.0."], ["Apache-2.0"], "permissive"),
+    (
+        ["Filler."] * 200_000 + ["Licensed under the Apache License, Version 2.0."],
+        ["Apache-2.0"],
+        "permissive",
+    ),
 ]
 
 
@@ -54,7 +75,9 @@ def test_job_finds_the_licence_lines(spark, small_dir):
 
 
 def test_own_rules_odd_rows_and_columns(spark):
-    rulebook = Rulebook(("share",), {"a": "share it", "b": "share alike"}, (Rule("Own", "copyleft", ("a", "b")),))
+    rulebook = Rulebook(
+        ("share",), {"a": "share it", "b": "share alike"}, (Rule("Own", "copyleft", ("a", "b")),)
+    )
     rows = [(None, "Share it! Share alike.")] * 2 + [(1, None), (2, "")]
     docs = with_clashes(spark.createDataFrame(rows, DOCUMENTS), "licences", "category")
     expected = [(None, ["a", "b"], ["Own"], "copyleft")] * 2 + [(n, [], [], "none") for n in (1, 2)]

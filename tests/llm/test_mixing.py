@@ -19,7 +19,9 @@ def fitted(spark, tokens, posteriors, weights):
     """The rates, and each domain's expected share of the original number of tokens."""
     rows = [(n, size, list(map(float, p))) for n, (size, p) in enumerate(zip(tokens, posteriors))]
     members = spark.createDataFrame(rows, "doc_id long, n_tokens long, posteriors array<double>")
-    rates = np.array([row.rate for row in sorted(fit_rates(members, list(weights), weights).collect())])
+    rates = np.array(
+        [row.rate for row in sorted(fit_rates(members, list(weights), weights).collect())]
+    )
     return rates, (rates * tokens) @ np.array(posteriors) / sum(tokens)
 
 
@@ -44,13 +46,16 @@ def test_job_recognises_languages_and_meets_the_targets(spark, small_dir):
     assert all(abs(row.n_copies - row.rate) < 1 for row in rows)
 
 
-def test_soft_memberships_need_some_rates_at_zero(spark):
+def test_rates_stay_nonnegative_where_a_free_fit_would_not(spark):
     rng = np.random.default_rng(2)
     weights = {"a": 0.6, "b": 0.3, "c": 0.1}
     tokens, posteriors = rng.integers(1, 500, 300).tolist(), rng.dirichlet([0.7] * 3, 300)
     rates, shares = fitted(spark, tokens, posteriors, weights)
     assert shares == pytest.approx(list(weights.values()), abs=2e-5)
-    assert rates.min() == 0
+    held = posteriors.T * tokens
+    missing = np.array(list(weights.values())) * sum(tokens) - held.sum(axis=1)
+    free_rates = 1 + posteriors @ np.linalg.solve(held @ posteriors, missing)
+    assert free_rates.min() < -0.1 and rates.min() >= 0
 
 
 def test_targets_out_of_reach_get_the_least_squares_fit(spark):
@@ -60,7 +65,9 @@ def test_targets_out_of_reach_get_the_least_squares_fit(spark):
 
 def test_mixed_and_odd_documents(spark, model):
     rows = [(1, "a1 a2 a3 a4")] * 2 + [(2, "b1 " * 100_000), (3, "a1 b1 a2 b2"), (4, None), (5, "")]
-    docs = with_clashes(spark.createDataFrame([*rows, (None, "a1")], DOCUMENTS), "copy", "rate", "doc")
+    docs = with_clashes(
+        spark.createDataFrame([*rows, (None, "a1")], DOCUMENTS), "copy", "rate", "doc"
+    )
     plan = plan_mixture(docs, model, {"b": 1, "absent": 5}, total_tokens=300_000)
     found = {row.doc_id: row for row in plan.collect()}
     assert [found[n].n_tokens for n in sorted(found)] == [4, 100_000, 4, 0, 0]

@@ -41,7 +41,9 @@ def test_sets_at_the_threshold_share_more_than_their_spare_signatures(common, pe
     shingles = np.random.default_rng(seed).integers(2**64, size=union, dtype=np.uint64)
     own = round(split * (union - common))
     one, other = shingles[: own + common], shingles[own:]
-    signed = signatures(ShingleSets(np.append(one, other), np.array([len(one), len(other)])), threshold)
+    signed = signatures(
+        ShingleSets(np.append(one, other), np.array([len(one), len(other)])), threshold
+    )
     band = min(signed.band[signed.row == row].max() for row in (0, 1))
     there = signed.band == band
     shared = np.intersect1d(*(signed.signature[there & (signed.row == row)] for row in (0, 1)))

@@ -31,7 +31,9 @@ def planted_dir(spark, tmp_path_factory):
     }
     joined = {n: " ".join(words) for n, words in texts.items()}
     tables = {
-        "documents": [(n, text or None, LANGUAGES[n % 6], None, len(text)) for n, text in joined.items()],
+        "documents": [
+            (n, text or None, LANGUAGES[n % 6], None, len(text)) for n, text in joined.items()
+        ],
         "labels": [(n, int(n in CLEAN), 0) for n in (*CLEAN, *JUNK)],
         "benchmark": [(0, " ".join(item))],
     }
@@ -44,7 +46,9 @@ def test_each_stage_removes_its_own_cases(spark, planted_dir):
     docs = with_clashes(read_table(spark, planted_dir, "documents"), "score", "n_removed", "doc")
     before = {row.doc_id: row for row in docs.collect()}
     docs = docs.union(docs.where("doc_id = 5"))
-    for (_, stage), gone in zip(corpus_pipeline.STAGES, [JUNK, [COPY, NEAR_COPY], [EXCERPT], [LEAK]]):
+    for (_, stage), gone in zip(
+        corpus_pipeline.STAGES, [JUNK, [COPY, NEAR_COPY], [EXCERPT], [LEAK]]
+    ):
         kept = store(stage(spark, docs, planted_dir))
         assert kept.dtypes == docs.dtypes
         assert {row.doc_id for row in docs.join(kept, "doc_id", "anti").collect()} == set(gone)

@@ -17,7 +17,9 @@ LABELS = "doc_id bigint, quality int"
 def made_up_text(rng, number):
     """Prose for even numbers, and shouting or stammering for odd ones."""
     words = prose(rng, rng.randrange(20, 80), vocabulary=300)
-    return " ".join([words, [f"{word.upper()}!!" for word in words], words, words[:1] * 40][number % 4])
+    return " ".join(
+        [words, [f"{word.upper()}!!" for word in words], words, words[:1] * 40][number % 4]
+    )
 
 
 @pytest.fixture(scope="module")
@@ -60,8 +62,13 @@ def test_odd_rows_and_columns(spark, model):
     late_junk = f"{good} {'SALE!! ' * 300_000}"
     kept = [(1, good), (1, good), (None, good), (2, None), (3, " ")]
     docs = spark.createDataFrame([*kept, (4, late_junk)], DOCUMENTS)
-    assert_rows(quality.keep_good(with_clashes(docs, "score", "doc"), model), [(*row, *["mine"] * 3) for row in kept])
-    assert_rows(quality.quality_scores(docs.where("doc_id IN (2, 3)"), model), [(2, 0.5, 1), (3, 0.5, 1)])
+    assert_rows(
+        quality.keep_good(with_clashes(docs, "score", "doc"), model),
+        [(*row, *["mine"] * 3) for row in kept],
+    )
+    assert_rows(
+        quality.quality_scores(docs.where("doc_id IN (2, 3)"), model), [(2, 0.5, 1), (3, 0.5, 1)]
+    )
 
 
 def test_examples_are_bounded_and_may_be_missing(spark):

@@ -24,7 +24,9 @@ THREAD = [
 
 def test_passages_are_linked_to_their_originals_at_every_level(spark):
     links = quote_links(spark.createDataFrame(THREAD, MESSAGES))
-    expected = [(1, 3, 1, 1), (1, 5, 1, 2), (1, 6, 2, 1), (1, 6, 1, 3), (1, 6, 1, None), (2, 1, 1, None)]
+    expected = [
+        (1, 3, 1, 1), (1, 5, 1, 2), (1, 6, 2, 1), (1, 6, 1, 3), (1, 6, 1, None), (2, 1, 1, None)
+    ]
     assert_rows(links.select("conv_id", "number", "level", "source"), expected)
 
 
@@ -33,8 +35,20 @@ def test_conversations_are_in_reply_order_without_quotes(spark):
     assert_rows(
         parts.select("conv_id", "part", "messages.reply_to", "messages.depth", "transcript"),
         [
-            (1, 0, [None, 1, 2], [0, 1, 2], f"ann: {THREAD[0][3]}\n\nbo: Who has the key?\n\ned: I do, since 2 > 1."),
-            (1, 1, [1, 3, 3], [1, 2, 2], "cy: Not after six.\n\ndi: Pity.\n\nflo: Five, then.\nAgreed?"),
+            (
+                1,
+                0,
+                [None, 1, 2],
+                [0, 1, 2],
+                f"ann: {THREAD[0][3]}\n\nbo: Who has the key?\n\ned: I do, since 2 > 1.",
+            ),
+            (
+                1,
+                1,
+                [1, 3, 3],
+                [1, 2, 2],
+                "cy: Not after six.\n\ndi: Pity.\n\nflo: Five, then.\nAgreed?",
+            ),
             (2, 0, [None], [0], "gus: Wrong thread."),
         ],
     )
@@ -73,4 +87,6 @@ def test_preorder_of_deep_wide_and_random_trees(spark):
             node, depth = waiting.pop()
             expected.append((tree, node, position, depth))
             waiting += [(child, depth + 1) for child in reversed(children[node])]
-    assert_rows(preorder(spark.createDataFrame(nodes, "tree long, node long, parent long")), expected)
+    assert_rows(
+        preorder(spark.createDataFrame(nodes, "tree long, node long, parent long")), expected
+    )

@@ -22,19 +22,31 @@ def pages(spark, urls):
 def test_the_longest_rule_decides_and_else_the_list(spark):
     cases = [
         ("http://a.Example.COM/en/1?x#y", "a.example.com", "/en/1", "example.com/en/", "block"),
-        ("http://m.www.example.com/en/", "m.www.example.com", "/en/", "www.example.com/en/", "allow"),
+        (
+            "http://m.www.example.com/en/",
+            "m.www.example.com",
+            "/en/",
+            "www.example.com/en/",
+            "allow",
+        ),
         ("http://badexample.com/en/", "badexample.com", "/en/", "com/", "allow"),
         ("http://example.com/listed", "example.com", "/listed", "com/", "allow"),
         ("http://example.com?to=http://b/en/", "example.com", "", None, "allow"),
-        ("https://u@WWW.example.org.:443/p/?b=2&utm_source=x&a=1#top", "u@www.example.org.:443", "/p/", None, "block"),
+        (
+            "https://u@WWW.example.org.:443/p/?b=2&utm_source=x&a=1#top",
+            "u@www.example.org.:443",
+            "/p/",
+            None,
+            "block",
+        ),
         ("http://example.org/P?a=1&b=2", "example.org", "/P", None, "allow"),
         ("http://É.org/" + "x" * 10**6, "É.org", "/" + "x" * 10**6, None, "allow"),
         ("example.com/en/", "", "", None, "allow"),
         (None, "", "", None, "allow"),
     ]
-    listed = ["http://example.org/p?a=1&b=2", "http://example.com/listed", "example.com/en/", None] * 2
+    listed = ["http://example.org/p?a=1&b=2", "http://example.com/listed", "example.com/en/", None]
     asked = spark.createDataFrame([(None, case[0]) for case in cases] * 2, PAGES)
-    judged = judge_urls(with_clashes(asked, "host", "listed"), pages(spark, listed), RULES)
+    judged = judge_urls(with_clashes(asked, "host", "listed"), pages(spark, listed * 2), RULES)
     assert_rows(judged.select("host", "path", "rule", "verdict"), [case[1:] for case in cases] * 2)
 
 

@@ -36,7 +36,8 @@ def gzip_members(data):
 
 def record(kind, name, block=b"", *fields):
     lines = ["WARC/1.0", f"warc-type: {kind}", f"WARC-Record-ID: <{name}>", *fields]
-    return "\r\n".join([*lines, f"Content-Length: {len(block)}\r\n\r\n"]).encode() + block + b"\r\n\r\n"
+    header = "\r\n".join([*lines, f"Content-Length: {len(block)}\r\n\r\n"])
+    return header.encode() + block + b"\r\n\r\n"
 
 
 def test_pages_survive_the_round_trip(spark, small_dir):
@@ -80,7 +81,9 @@ def test_captures_are_assembled_across_files_and_directions(spark, tmp_path):
         *(record("metadata", f"a-note{n:02}", b"", link("a")) for n in range(60)),
     ]
     plain = [record("request", "a-asked")] * 2 + [record("revisit", "b")] * 2
-    plain += [record("metadata", "b-note", b"", link("b-asked")), record("resource", "c", b"12345")[:-7]]
+    plain += [
+        record("metadata", "b-note", b"", link("b-asked")), record("resource", "c", b"12345")[:-7]
+    ]
     (tmp_path / "one.warc.gz").write_bytes(b"".join(map(gzip.compress, zipped)))
     (tmp_path / "two.warc").write_bytes(b"stray bytes\n".join(plain))
 

@@ -61,7 +61,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def mix_domains(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or skip documents until each domain has its share of the tokens, numbering each ``copy``.
+    """Repeat or skip documents until each domain has its share, and number each ``copy``.
 
     The mixture is expected to have as many tokens as ``docs``. Null and blank texts are drawn like
     a document of average membership. Repeated rows count once, and rows without a ``doc_id`` go.

@@ -1,8 +1,9 @@
 """The exact median of a value among the other points within some radius of each point.
 
 Points that lie close together have nearly the same peers, so they are handled as one patch. What
-is in reach of the whole patch is summed into one histogram that all its sites share, and only the
-rim beyond is tested site by site. Points at the same position are one site.
+is in reach of the whole patch is summed into one histogram that all its sites share. The same is
+then done for each small part of the patch, and only the thin rim that is left is tested site by
+site. Points at the same position are one site.
 """
 
 from __future__ import annotations
@@ -19,6 +20,10 @@ from lodgelens.operators.radius import radius_join
 from lodgelens.operators.ranking import running_total
 from lodgelens.workspace import materialize
 
+SITES_PER_PART = 12
+_HERE, _THERE = ("_x", "_y", "_z"), ("_u", "_v", "_w")
+_SQUARED_CHORD = " + ".join(f"({a} - {b}) * ({a} - {b})" for a, b in zip(_HERE, _THERE))
+
 
 def peer_medians(points: DataFrame, value: str, radius_km: float, same: Sequence[str]) -> DataFrame:
     """Add ``n_peers`` and their ``median``, which is null without peers.
@@ -33,6 +38,7 @@ def peer_medians(points: DataFrame, value: str, radius_km: float, same: Sequence
     )
     sites = materialize(_patched_sites(offers, radius_km, same))
     reach = _patch_reach(sites, spread(offers, "id"), radius_km, same)
+    reach = _part_reach(sites, reach, radius_km)
     middles = _middle_values(_site_histograms(sites, reach, radius_km))
     per_site = middles.join(sites.select("_site", *same, *POSITION), "_site")
 
@@ -47,7 +53,7 @@ def peer_medians(points: DataFrame, value: str, radius_km: float, same: Sequence
 
 
 def _patched_sites(offers: DataFrame, radius_km: float, same: Sequence[str]) -> DataFrame:
-    """Each ``_site`` with its ``_patch`` and the circle that encloses the patch.
+    """Each ``_site`` with its ``_patch``, the circle that encloses it, and its ``_part`` of it.
 
     Patches are stretches of a Z-order curve through one cell. Larger ones share more but have a
     wider rim; the two costs balance when their size grows as the cube root of the cell's.
@@ -69,7 +75,8 @@ def _patched_sites(offers: DataFrame, radius_km: float, same: Sequence[str]) ->
         numbered.withColumn("_stretch", F.expr("floor(pow(_number, 2 / 3) / 8)"))
         .withColumns({name: bound.over(patch) for name, bound in box.items()})
         .withColumns(sphere.enclosing_circle())
-        .select("_patch", "_site", *same, *POSITION, "mid_lat", "mid_lon", "spread_km")
+        .withColumn("_part", F.expr(f"_number div {SITES_PER_PART}"))
+        .select("_patch", "_part", "_site", *same, *POSITION, "mid_lat", "mid_lon", "spread_km")
     )
 
 
@@ -97,29 +104,56 @@ def _patch_reach(
     )
 
 
+def _part_reach(sites: DataFrame, reach: DataFrame, radius_km: float) -> DataFrame:
+    """Narrow the reach of each patch to that of its parts, in the task that holds the patch."""
+    parts = (
+        sites.groupBy("_patch", "_part")
+        .agg(*sphere.bounding_box(*POSITION))
+        .withColumns(sphere.enclosing_circle())
+        .withColumns(dict(zip(_HERE, sphere.unit_vector("mid_lat", "mid_lon"))))
+    )
+    apart, limit = F.sqrt(F.expr(_SQUARED_CHORD)), sphere.chord(radius_km)
+    margin = F.col("spread_km") / sphere.EARTH_RADIUS_KM + limit * SLACK
+    merged = {
+        name: F.when(apart + margin <= limit, F.col(centre)).otherwise(F.col(name))
+        for name, centre in (("_lat", "mid_lat"), ("_lon", "mid_lon"))
+    }
+    return (
+        _with_vectors(reach)
+        .join(parts.hint("merge"), "_patch")
+        .where(apart - margin <= limit)
+        .withColumns(merged)
+        .groupBy("_patch", "_part", "_lat", "_lon", "_value")
+        .agg(F.sum("_weight").alias("_weight"))
+    )
+
+
+def _with_vectors(reach: DataFrame) -> DataFrame:
+    return reach.withColumns(dict(zip(_THERE, sphere.unit_vector("_lat", "_lon"))))
+
+
 def _site_histograms(sites: DataFrame, reach: DataFrame, radius_km: float) -> DataFrame:
     """The ``_weight`` of each ``_value`` within the radius of each site."""
-    here = dict(zip(("_x", "_y", "_z"), sphere.unit_vector(*POSITION)))
-    there = dict(zip(("_u", "_v", "_w"), sphere.unit_vector("_lat", "_lon")))
+    here = dict(zip(_HERE, sphere.unit_vector(*POSITION)))
     # The straight-line distance needs no trigonometry, and settles all but borderline cases.
-    squared = F.expr("(_x - _u) * (_x - _u) + (_y - _v) * (_y - _v) + (_z - _w) * (_z - _w)")
+    squared = F.expr(_SQUARED_CHORD)
     limit = sphere.chord(radius_km) ** 2
     in_reach = (squared <= limit * (1 + SLACK)) & (
         (squared <= limit * (1 - SLACK))
         | (sphere.haversine_km(*POSITION, "_lat", "_lon") <= radius_km)
     )
     return (
-        reach.withColumns(there)
-        .join(sites.withColumns(here).hint("merge"), "_patch")
+        _with_vectors(reach)
+        .join(sites.withColumns(here).hint("merge"), ["_patch", "_part"])
         .where(in_reach)
-        .groupBy("_patch", "_site", "_value")
+        .groupBy("_patch", "_part", "_site", "_value")
         .agg(F.sum("_weight").alias("_weight"))
     )
 
 
 def _middle_values(histograms: DataFrame) -> DataFrame:
     """Each site's ``n_peers``, and the three values from the middle of its histogram on."""
-    ascending = Window.partitionBy("_site", "_patch").orderBy("_value")
+    ascending = Window.partitionBy("_site", "_patch", "_part").orderBy("_value")
     so_far = ascending.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     whole = ascending.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     middles = [
@@ -130,6 +164,6 @@ def _middle_values(histograms: DataFrame) -> DataFrame:
         histograms.withColumns(
             {"_so_far": F.sum("_weight").over(so_far), "_total": F.sum("_weight").over(whole)}
         )
-        .groupBy("_patch", "_site")
+        .groupBy("_patch", "_part", "_site")
         .agg((F.max("_total") - 1).alias("n_peers"), *middles)
     )

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lodgelens.operators import joins
 from lodgelens.operators.broadcasts import fits_broadcast
-from lodgelens.workspace import materialize
+from lodgelens.workspace import materialize, materialize_alone
 
 _STEPS_PER_PLAN = 5
 """Scores are stored this often, and after the last step, to keep plans and lineage short."""
@@ -23,6 +25,13 @@ def bipartite_pagerank(
     on the other side's previous ones, so each iteration computes just the side that leads to the
     result.
     """
+    iterate = partial(_iterate, links, side, other_side, iterations, damping)
+    return materialize_alone(links.sparkSession, iterate)
+
+
+def _iterate(
+    links: DataFrame, side: str, other_side: str, iterations: int, damping: float
+) -> DataFrame:
     sides = [_Side(links, side, other_side), _Side(links, other_side, side)]
     n_nodes = max(sum(each.n_nodes for each in sides), 1)
     scores = sides[iterations % 2].degrees.withColumn("score", F.lit(1 / n_nodes))

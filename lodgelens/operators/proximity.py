@@ -23,7 +23,7 @@ from lodgelens.operators.components import connected_components
 from lodgelens.operators.joins import lookup_join
 from lodgelens.operators.radius import radius_join
 from lodgelens.operators.ranking import top_k
-from lodgelens.workspace import materialize
+from lodgelens.workspace import materialize, materialize_alone
 
 WITNESSES = 32
 """How many positions of a box are tried before it is split."""
@@ -70,7 +70,8 @@ def linked_clusters(points: DataFrame, closeness: Closeness) -> DataFrame:
         )
     )
     boxes = _boxes(sites)
-    components = connected_components(_links(sites, boxes, closeness))
+    links = materialize_alone(sites.sparkSession, lambda: _links(sites, boxes, closeness))
+    components = connected_components(links)
     cells = materialize(
         boxes.selectExpr("_key", "box.id AS node", "box.n_points")
         .join(components, "node", "left")

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from lodgelens.concurrency import run_together
 from lodgelens.functions.text import terms
-from lodgelens.operators.broadcasts import bytes_by_part, split_at_limit
+from lodgelens.operators.broadcasts import bytes_by_part, fits_broadcast, split_at_limit
 from lodgelens.operators.joins import null_safe_join, salted_join, spread
 from lodgelens.operators.ranking import top_k
 from lodgelens.workspace import materialize
@@ -28,9 +28,18 @@ class Vocabulary:
     n_documents: int
 
     @classmethod
-    def of(cls, documents: DataFrame, text: str) -> Vocabulary:
-        """Count a corpus with one document per ``id``. Documents without terms count in ``N``."""
-        frequencies = document_frequency(spread(documents.select("id", text), "id"), text)
+    def of(cls, documents: DataFrame, text: str, targets: DataFrame | None = None) -> Vocabulary:
+        """Count a corpus with one document per ``id``. Documents without terms count in ``N``.
+
+        If only a few ``targets`` among the documents are to be weighed, all terms but theirs may be
+        left out, and are then dropped before the shuffle.
+        """
+        held = _held_terms(spread(documents.select("id", text), "id"), text)
+        if targets is not None:
+            wanted = materialize(_held_terms(targets, text).distinct())
+            if fits_broadcast(wanted):
+                held = held.join(F.broadcast(wanted), "term", "semi")
+        frequencies = held.groupBy("term").agg(F.count("*").alias("df"))
         spark = documents.sparkSession
         return cls(*run_together(spark, lambda: materialize(frequencies), documents.count))
 
@@ -58,8 +67,11 @@ class Vocabulary:
 
 def document_frequency(documents: DataFrame, text: str) -> DataFrame:
     """Every ``term``, with the number ``df`` of rows whose text holds it."""
-    held = documents.select(F.explode(F.array_distinct(terms(F.col(text)))).alias("term"))
-    return held.groupBy("term").agg(F.count("*").alias("df"))
+    return _held_terms(documents, text).groupBy("term").agg(F.count("*").alias("df"))
+
+
+def _held_terms(documents: DataFrame, text: str) -> DataFrame:
+    return documents.select(F.explode(F.array_distinct(terms(F.col(text)))).alias("term"))
 
 
 def term_counts(

@@ -37,15 +37,21 @@ def listing_keywords(
     # The ranking needs a shuffle by id, and a text is far smaller than the rows of its terms.
     texts = cluster_by(targets.select("id", "description"), "id")
     counts = term_counts(texts, ["id"], "description")
-    return keywords(counts, ["id"], Vocabulary.of(listings, "description"), k)
+    vocabulary = Vocabulary.of(listings, "description", None if ids is None else targets)
+    return keywords(counts, ["id"], vocabulary, k)
 
 
 def group_keywords(
-    listings: DataFrame, members: DataFrame, k: int = 100, mode: GroupText = "concat"
+    listings: DataFrame,
+    members: DataFrame,
+    k: int = 100,
+    mode: GroupText = "concat",
+    few: bool = False,
 ) -> DataFrame:
     """The top ``k`` terms of groups of listings. ``N`` and ``df`` count listings, not groups.
 
-    ``members`` has distinct rows of a listing ``id`` and the columns that name a group.
+    ``members`` has distinct rows of a listing ``id`` and the columns that name a group. If they
+    are ``few``, only their own terms are counted in the other listings.
     """
     keys = members.drop("id").columns
     if mode == "first":
@@ -53,10 +59,11 @@ def group_keywords(
         members = known.groupBy(*keys).agg(F.min("id").alias("id"))
     elif mode != "concat":
         raise ValueError(f"mode must be 'concat' or 'first', not {mode!r}.")
+    targets = listings.join(members, "id", "semi") if few else None
     stored_members, vocabulary = run_together(
         listings.sparkSession,
         lambda: broadcast_if_small(materialize(members)),
-        lambda: Vocabulary.of(listings, "description"),
+        lambda: Vocabulary.of(listings, "description", targets),
     )
     texts = descriptions(listings).join(stored_members, "id")
     return keywords(pooled_term_counts(texts, keys, "description"), keys, vocabulary, k)
@@ -69,7 +76,7 @@ def wrongly_flagged(requests: DataFrame) -> DataFrame:
 
 
 def requested_keywords(
-    listings: DataFrame, labels: DataFrame, requests: DataFrame, k: int = 100
+    listings: DataFrame, labels: DataFrame, requests: DataFrame, k: int = 100, few: bool = False
 ) -> DataFrame:
     """The top ``k`` terms for each request. A target is analysed once, however often it's asked.
 
@@ -85,7 +92,7 @@ def requested_keywords(
     names = asked.where(flag == NEIGHBOURHOOD_FLAG).select("flag", "target").distinct()
     labelled = labels.selectExpr("neighbourhood AS target", "id").distinct()
     members = single.distinct().unionByName(lookup_join(labelled, names, ["target"]))
-    answers = group_keywords(listings, members, k)
+    answers = group_keywords(listings, members, k, few=few)
     return share_answers(asked, answers, ["flag", "target"]).select(
         "request_id", "rank", "term", "tf_idf"
     )

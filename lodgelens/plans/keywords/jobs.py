@@ -108,7 +108,7 @@ def requested_keywords(
     )
     listings = read_table(spark, data_dir, "listings")
     labels = read_table(spark, data_dir, "neighbourhood_labels")
-    answers = extraction.requested_keywords(listings, labels, requests, k)
+    answers = extraction.requested_keywords(listings, labels, requests, k, few=flag is not None)
     return export_ranked(answers, output_dir, "keywords", "request_id")
 
 
@@ -142,7 +142,8 @@ def keywords_from_files(
         return export_ranked(best, output_dir, "keywords", "id")
     if flag == extraction.NEIGHBOURHOOD_FLAG:
         members = members.where(F.col("neighbourhood") == target)
-    best = extraction.group_keywords(listings, members.select("id", "neighbourhood").distinct(), k)
+    members = members.select("id", "neighbourhood").distinct()
+    best = extraction.group_keywords(listings, members, k, few=flag is not None)
     return export_ranked(best, output_dir, "keywords", "neighbourhood")
 
 

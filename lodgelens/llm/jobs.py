@@ -32,7 +32,7 @@ def archive_pages(spark: SparkSession, data_dir: str, output_dir: str | None = N
     """Write the pages as web archives, and report every capture as it is read back from them.
 
     A revisit's size and digest are those of the payload that it refers to. The archives stay in
-    ``archives`` in the output folder, if one is given.
+    the new folder ``archives`` of the output folder, if one is given.
     """
     folder = child(output_dir, "archives") if output_dir else scratch_path(spark)
     warc.write_archives(read_table(spark, data_dir, "pages"), folder, datetime.datetime.now())

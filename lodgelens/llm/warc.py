@@ -23,7 +23,6 @@ from lodgelens.filesystem import change_suffix
 from lodgelens.llm.expressions import let
 from lodgelens.llm.storage import freeing_shuffles, store
 from lodgelens.operators.joins import salted_join, spread
-from lodgelens.sources.tables import replacing_writer
 
 _MAGIC, _VERSION, _CRLF = "WARC/", "1.1", "\r\n"
 _SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -57,7 +56,7 @@ def named_field(fields: Column | str, name: str) -> Column:
 
 
 def write_archives(pages: DataFrame, folder: str, fetched_at: datetime.datetime) -> None:
-    """Write each page's request, response and metadata to ``.warc.gz`` files, one per task.
+    """Write each page's request, response and metadata to ``.warc.gz`` files in a new folder.
 
     The payload is the ``html`` in UTF-8, and empty if that is null. Of pages with equal payloads,
     the smallest ``page_id`` gets the response, and the others revisit it. The metadata record holds
@@ -90,7 +89,7 @@ def write_archives(pages: DataFrame, folder: str, fetched_at: datetime.datetime)
     )
     # The text format ends each row with a separator, which gives back the byte that it lacks.
     with freeing_shuffles(pages.sparkSession):
-        replacing_writer(members.selectExpr("string(members)"), folder).text(folder, "none", "\0")
+        members.selectExpr("string(members)").write.text(folder, compression="none", lineSep="\0")
     change_suffix(pages.sparkSession, folder, ".txt", ".warc.gz")
 
 

@@ -7,12 +7,15 @@
    visits that pack. Candidates are thus named per set and pack, and never listed as pairs.
 4. Each pack's members and visitors are compared exactly, by matrix products in tiles of bounded
    size. A tile returns only a link count and a spanning tree, from which the components follow.
+
+Counting the links of a huge group takes all its tiles. Finding its components doesn't: two linear
+passes connect most of it, and sets that are known to be connected needn't be compared.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from fractions import Fraction
 from functools import partial
 
@@ -26,13 +29,15 @@ from lodgelens.llm.batches import as_lists, chain, run_lengths, run_starts, slic
 from lodgelens.llm.partenum import ShingleSets, shingle_sets
 from lodgelens.llm.storage import store, stored_result
 from lodgelens.llm.tables import texts_of
-from lodgelens.llm.tiles import verify_packs
+from lodgelens.llm.tiles import n_blocks, verify_packs
 from lodgelens.operators.components import connected_components
 from lodgelens.operators.joins import salted_join
 
 SHINGLE_WORDS = 5
 THRESHOLD = 0.8
-SIGNATURES_PER_TASK = 2_000_000
+SIGNATURES_PER_TASK = 4_000_000
+HUGE_PACK_BLOCKS = 8
+"""In a pack with more blocks, connecting most sets first saves more than it costs."""
 
 _BAND_BITS = len(partenum.BAND_TOPS).bit_length()
 """A *signer* is a set in one band: its ``set_key`` followed by so many bits for the band."""
@@ -49,7 +54,7 @@ def drop_near_copies(
     Of its repeated rows, one stays. Documents without words all stay, as they resemble nothing,
     and rows without a ``doc_id`` go.
     """
-    groups = jaccard_components(docs, shingle_words, threshold)
+    groups = jaccard_components(docs, shingle_words, threshold, count_links=False)
     first = groups.where("doc_id = component_id").select("doc_id")
     kept = docs.join(first, docs["doc_id"] == first["doc_id"], "semi")
     return kept.dropDuplicates(["doc_id"])
@@ -57,15 +62,18 @@ def drop_near_copies(
 
 @stored_result
 def jaccard_components(
-    docs: DataFrame, shingle_words: int = SHINGLE_WORDS, threshold: float = THRESHOLD
+    docs: DataFrame,
+    shingle_words: int = SHINGLE_WORDS,
+    threshold: float = THRESHOLD,
+    count_links: bool = True,
 ) -> DataFrame:
     """Link all documents whose shingle sets have a Jaccard similarity of at least ``threshold``.
 
     One row per ``doc_id``: its ``n_shingles``, the smallest id that links lead to as
-    ``component_id``, and ``n_links`` to other documents. A similarity equal to the threshold links.
-    Words are split at ASCII white space, with A-Z lower-cased. A text with fewer words than a
-    shingle is one shingle. A null or blank text has none and links with nothing. Repeated rows
-    count once, and rows without a ``doc_id`` are left out.
+    ``component_id``, and with ``count_links`` its ``n_links`` to other documents. A similarity
+    equal to the threshold links. Words are split at ASCII white space, with A-Z lower-cased. A text
+    with fewer words than a shingle is one shingle. A null or blank text has none and links with
+    nothing. Repeated rows count once, and rows without a ``doc_id`` are left out.
     """
     if shingle_words < 1 or not 0 < threshold <= 1:
         raise ValueError("Shingles need a word, and the threshold must be above 0 and at most 1.")
@@ -80,19 +88,22 @@ def jaccard_components(
     )
     n_shingles = described.agg(F.zeroifnull(F.sum("n_shingles"))).first()[0]
     seats = _seats(store(_shared_signatures(texts, shingle_words, ratio, n_shingles)))
-    links = store(verify_packs(sets.join(seats, "set_key"), texts, shingle_words, ratio))
+    seats = sets.join(seats, "set_key").drop(*_SET)
+    verify = partial(verify_packs, texts=texts, width=shingle_words, threshold=ratio)
+    links = store(verify(seats) if count_links else _spanning_links(seats, verify))
 
     verdicts = sets.join(_components(links), "doc_id", "left").select(
         *_SET,
         F.coalesce("component_id", "doc_id").alias("component_id"),
         (F.zeroifnull("n_links") + F.col("count") - 1).alias("n_links"),
     )
-    return salted_join(described, verdicts, _SET, key_counts=sets).selectExpr(
+    judged = salted_join(described, verdicts, _SET, key_counts=sets).selectExpr(
         "doc_id",
         "n_shingles",
         "if(n_shingles > 0, component_id, doc_id) AS component_id",
         "if(n_shingles > 0, n_links, 0) AS n_links",
     )
+    return judged if count_links else judged.drop("n_links")
 
 
 def _shared_signatures(
@@ -143,6 +154,32 @@ def _seats(shared: DataFrame) -> DataFrame:
     )
 
 
+def _spanning_links(seats: DataFrame, verify: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Enough links to connect all that is connected.
+
+    Each huge pack is twice dealt at random into single tiles. Its largest component after that is
+    seated as its visitors, since visitors are compared with all members but not with each other.
+    """
+    sizes = seats.groupBy("pack").agg(n_blocks(F.lit(True)).alias("n"), F.count("*").alias("count"))
+    huge = store(sizes.where(F.col("n") > HUGE_PACK_BLOCKS))
+    if huge.isEmpty():
+        return verify(seats)
+    sized = store(salted_join(seats, huge.drop("count"), ["pack"], "left", key_counts=huge))
+    crowded = sized.where("n IS NOT NULL")
+    deals = (F.expr(f"xxhash64(pack, {d}, pmod(xxhash64({d}, doc_id), 2 * n))") for d in (0, 1))
+    dealt = crowded.withColumn("pack", F.explode(F.array(*deals)))
+    found = store(verify(dealt.withColumn("visitor", F.lit(False))))
+
+    labelled = store(crowded.join(_components(found), "doc_id", "left"))
+    counts = labelled.dropna().groupBy("pack", "component_id").count()
+    largest = counts.groupBy("pack").agg(F.max(F.struct("count", "component_id")).alias("largest"))
+    reseated = salted_join(labelled, largest, ["pack"], "left", key_counts=huge).withColumn(
+        "visitor", F.expr("(component_id = largest.component_id) IS TRUE")
+    )
+    everyone = sized.where("n IS NULL").union(reseated.select(*sized.columns))
+    return found.union(verify(store(everyone)))
+
+
 def _components(links: DataFrame) -> DataFrame:
     """Merge the tiles' spanning trees and counts into a ``component_id`` and ``n_links``."""
     trees = links.where("doc_id <> root").selectExpr("doc_id AS source", "root AS target")

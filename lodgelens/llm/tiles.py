@@ -22,6 +22,12 @@ _SET_SHINGLES = 300
 _MATRIX_COLUMNS = 2048
 
 
+def n_blocks(chosen: Column) -> Column:
+    """An aggregate of the blocks that the chosen sets fill, from their ``n_shingles``."""
+    weight = F.when(chosen, F.col("n_shingles") + _SET_SHINGLES).otherwise(0)
+    return F.ceil(F.sum(weight) / BLOCK_SHINGLES)
+
+
 def verify_packs(seats: DataFrame, texts: DataFrame, width: int, threshold: Fraction) -> DataFrame:
     """Compare each pack's members with one another and with its visitors, each pair once.
 
@@ -29,11 +35,6 @@ def verify_packs(seats: DataFrame, texts: DataFrame, width: int, threshold: Frac
     whether it is a ``visitor`` there. Each tile gives a row for each set that has a link in it: the
     ``n_links`` to documents, and as ``root`` the smallest id that the tile connects it with.
     """
-
-    def n_blocks(chosen: Column) -> Column:
-        weight = F.when(chosen, F.col("n_shingles") + _SET_SHINGLES).otherwise(0)
-        return F.ceil(F.sum(weight) / BLOCK_SHINGLES)
-
     visitor = F.col("visitor")
     packs = store(
         seats.groupBy("pack")
@@ -42,7 +43,7 @@ def verify_packs(seats: DataFrame, texts: DataFrame, width: int, threshold: Frac
             n_blocks(visitor).alias("visitor_blocks"),
             F.count("*").alias("count"),
         )
-        .where("count > 1")
+        .where("count > 1 AND member_blocks > 0")
     )
     # Members fill the first blocks, and meet all blocks. Visitors meet only the members' blocks.
     luck, members = F.xxhash64("doc_id"), F.col("member_blocks")

@@ -16,6 +16,7 @@ from lodgelens.llm.partenum import ShingleSets, signatures
 from tests.brute_force import smallest_reachable
 from tests.comparing import DEFINITIONS, assert_matches_sql, assert_rows
 from tests.llm.corpus import DOCUMENTS, documents, edited, prose, with_clashes
+from tests.metrics import executed_steps, rows_from
 
 
 def all_pairs(texts, width, threshold):
@@ -74,9 +75,9 @@ def test_hot_groups_chains_and_tiny_texts(spark, monkeypatch, width, threshold):
 def test_a_hot_group_takes_a_few_seats_per_text_and_boilerplate_none(spark, monkeypatch):
     seated = []
 
-    def counting(seats, *arguments):
+    def counting(seats, **arguments):
         seated.extend(row.doc_id for row in seats.collect())
-        return tiles.verify_packs(seats, *arguments)
+        return tiles.verify_packs(seats, **arguments)
 
     monkeypatch.setattr(near_copies, "verify_packs", counting)
     rng = random.Random(4)
@@ -88,6 +89,17 @@ def test_a_hot_group_takes_a_few_seats_per_text_and_boilerplate_none(spark, monk
     assert len(seated) < 3000 and max(seated) < 1000
 
 
+def test_a_huge_group_is_connected_without_comparing_all_its_blocks(spark, monkeypatch):
+    monkeypatch.setattr(tiles, "BLOCK_SHINGLES", 10_000)
+    rng = random.Random(5)
+    base = prose(rng, 200)
+    texts = [edited(rng, base, 2) for _ in range(600)] + [edited(rng, base, 4) for _ in range(12)]
+    with executed_steps(spark, "Generate") as steps:
+        found = jaccard_components(documents(spark, texts), count_links=False)
+    assert_rows(found, [row[:3] for row in all_pairs(texts, 5, 0.8)])
+    assert 0 < rows_from(steps, "n_met") < 5 * len(texts)
+
+
 def test_odd_rows_and_columns(spark):
     rows = [(1, "Tiny text"), (1, "Tiny text"), (2, " tiny\nTEXT "), (3, "É"), (4, "é")]
     rows += [(5, None), (6, None), (7, " \t"), (None, "Tiny text")]

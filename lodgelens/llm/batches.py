@@ -96,6 +96,6 @@ def flatten_lists(lists: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.repeat(np.arange(len(lists)), lengths), lists.flatten().to_numpy()
 
 
-def as_lists(values: np.ndarray, starts: np.ndarray) -> pa.Array:
+def as_lists(values: np.ndarray | pa.Array, starts: np.ndarray) -> pa.Array:
     """An Arrow column of lists, each of which runs from one of ``starts`` to the next."""
     return pa.ListArray.from_arrays(np.append(starts, len(values)).astype(np.int32), values)

@@ -8,9 +8,11 @@ a path occur in the same documents, and the path can be judged once for all of t
 1. Walks are cut into stretches of nodes with one minimizer. Equal nodes have equal minimizers, so
    only stretches whose minimizer occurs in two documents can repeat, and junctions lie only where
    those stretches differ. This spares most of a corpus from being shuffled word by word.
-2. The nodes of the differing stretches are grouped to find the junctions. Joining these back to
-   the walks compacts each walk into its nonbranching paths.
-3. Each path's words are read again at its coordinates and digested. A span counts as repeated
+2. What a document repeats from an earlier one in its own batch is settled there. So a passage
+   enters the shuffles once per batch, however many documents hold it.
+3. The other nodes of the differing stretches are grouped to find the junctions. Joining these back
+   to the walks compacts each walk into its nonbranching paths.
+4. Each path's words are read again at its coordinates and digested. A span counts as repeated
    only if that digest is found at coordinates in an earlier document, which is named as its source.
 
 See Minkin, Pham and Medvedev, "TwoPaCo", 2017, and Chikhi, Limasset and Medvedev, "Compacting de
@@ -30,6 +32,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lodgelens.llm.batches import (
+    as_lists,
     chain,
     enumerate_runs,
     flatten_lists,
@@ -50,6 +53,9 @@ WINDOW = 50
 _MINIMIZER_SHARE = 0.4
 """A minimizer's share of a node's words. Shorter ones give fewer stretches but more false leads."""
 
+_SUSPECTS = """doc_id bigint, text string, branching array<int>,
+    settled array<struct<start: int, end: int, source_id: bigint, source_start: int>>"""
+
 
 def remove_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     """Cut from ``text`` each word in a window that a document with a smaller ``doc_id`` also holds.
@@ -81,17 +87,18 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
 
 @stored_result
 def repeated_spans(docs: DataFrame, window: int = WINDOW) -> DataFrame:
-    """The nonbranching paths that also occur in a document with a smaller ``doc_id``.
+    """The paths of each document that also occur in one with a smaller ``doc_id``.
 
     One row per occurrence: its words from ``start`` up to but not including ``end``, counted from
-    0, and the ``source_id`` and ``source_start`` of the first occurrence. Spans have at least
+    0, and the ``source_id`` and ``source_start`` of an earlier occurrence. Spans have at least
     ``window`` words, and those that meet at a junction overlap. Words are split at ASCII white
     space and compared exactly. Null texts have none, and rows without a ``doc_id`` take no part.
     """
     if window < 2:
         raise ValueError(f"A window needs at least two words, not {window}.")
     texts = texts_of(docs).where(F.col("doc_id").isNotNull())
-    suspects = store(texts.join(_shared_stretches(texts, window), "doc_id"))
+    suspects = texts.join(_shared_stretches(texts, window), "doc_id")
+    suspects = store(suspects.mapInArrow(partial(_settle_within_batches, window), _SUSPECTS))
     paths = store(
         suspects.join(_junctions(suspects, window), "doc_id", "left").mapInArrow(
             partial(_paths, window), "digest binary, doc_id bigint, start int, end int"
@@ -103,12 +110,9 @@ def repeated_spans(docs: DataFrame, window: int = WINDOW) -> DataFrame:
         .where("count > 1")
     )
     earlier = F.col("source.doc_id") < F.col("doc_id")
-    return salted_join(paths, sources, ["digest"], condition=earlier, key_counts=sources).select(
-        "doc_id",
-        "start",
-        "end",
-        F.col("source.doc_id").alias("source_id"),
-        F.col("source.start").alias("source_start"),
+    across_batches = salted_join(paths, sources, ["digest"], condition=earlier, key_counts=sources)
+    return suspects.select("doc_id", F.inline("settled")).union(
+        across_batches.select("doc_id", "start", "end", "source.*")
     )
 
 
@@ -184,21 +188,21 @@ class _Walks:
     """The nodes that the texts of a batch visit, in order, with one array element per visit."""
 
     def __init__(self, batch: pa.RecordBatch, window: int) -> None:
-        words, counts = split_words(batch["text"])
-        tokens, width = hash_strings(words), window - 1
+        self.words, counts = split_words(batch["text"])
+        tokens, width = hash_strings(self.words), window - 1
         n_nodes = np.maximum(counts - width + 1, 0)
         self.row, self.position = enumerate_runs(n_nodes)
         self.doc_id = batch["doc_id"].to_numpy()[self.row]
-        first_word = offsets(counts)[self.row] + self.position
-        self.node = slide(tokens, width, chain)[first_word]
+        self.word = offsets(counts)[self.row] + self.position
+        self.node = slide(tokens, width, chain)[self.word]
 
         # A turn is the pair of edges by which a walk enters and leaves a node; 0 stands for none.
-        edge_out = chain(self.node, np.roll(self.node, -1))
-        edge_out[self.position == n_nodes[self.row] - 1] = 0
-        self.turn = chain(np.roll(edge_out, 1), edge_out)
+        self.edge_out = chain(self.node, np.roll(self.node, -1))
+        self.edge_out[self.position == n_nodes[self.row] - 1] = 0
+        self.turn = chain(np.roll(self.edge_out, 1), self.edge_out)
 
         gram = max(1, int(width * _MINIMIZER_SHARE))
-        self.minimizer = slide(slide(tokens, gram, chain), width - gram + 1, np.minimum)[first_word]
+        self.minimizer = slide(slide(tokens, gram, chain), width - gram + 1, np.minimum)[self.word]
         self.stretch_starts = run_starts(self.row, self.minimizer)
         self.stretch_lengths = run_lengths(self.stretch_starts, len(self.row))
 
@@ -220,8 +224,47 @@ def _stretches(window: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Re
         )
 
 
+def _settle_within_batches(
+    window: int, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Add the ``settled`` spans: runs of edges that follow an earlier walk of the same batch."""
+    for batch in slices(batches):
+        batch = batch.sort_by("doc_id")
+        walks = _Walks(batch, window)
+        order = np.argsort(walks.edge_out)
+        alike, first = run_starts(walks.edge_out[order]), np.empty_like(order)
+        first[order] = np.repeat(np.minimum.reduceat(order, alike), run_lengths(alike, len(order)))
+        again = np.flatnonzero((walks.edge_out != 0) & (walks.doc_id[first] < walks.doc_id))
+
+        runs = run_starts(again - np.arange(len(again)), again - first[again])
+        visit, n_words = again[runs], run_lengths(runs, len(again)) + window - 1
+        ours, theirs = (
+            _digests(walks.words, walks.word[at], walks.word[at] + n_words)
+            for at in (visit, first[visit])
+        )
+        verified = pc.equal(ours, theirs).to_numpy(zero_copy_only=False)
+        visit, n_words = visit[verified], n_words[verified]
+        spans = {
+            "start": walks.position[visit].astype(np.int32),
+            "end": (walks.position[visit] + n_words).astype(np.int32),
+            "source_id": walks.doc_id[first[visit]],
+            "source_start": walks.position[first[visit]].astype(np.int32),
+        }
+        by_row = np.searchsorted(walks.row[visit], np.arange(len(batch)))
+        settled = as_lists(pa.record_batch(spans).to_struct_array(), by_row)
+        yield batch.append_column("settled", settled)
+
+
+def _is_settled(batch: pa.RecordBatch, window: int, edges: np.ndarray) -> np.ndarray:
+    """Whether the edges at some ``_coordinates`` lie in the batch's ``settled`` spans."""
+    row, spans = pc.list_parent_indices(batch["settled"]).to_numpy(), batch["settled"].flatten()
+    firsts = _coordinates(row, spans.field("start").to_numpy())
+    lasts = _coordinates(row, spans.field("end").to_numpy() - window)
+    return np.searchsorted(firsts, edges, "right") > np.searchsorted(lasts, edges, "left")
+
+
 def _visits(window: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each visit to a node within the ``branching`` stretches."""
+    """Each visit to a node of the ``branching`` stretches, unless both its edges are settled."""
     for batch in slices(batches):
         walks = _Walks(batch, window)
         starts = walks.stretch_starts
@@ -229,7 +272,8 @@ def _visits(window: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Recor
             _coordinates(walks.row[starts], walks.position[starts]),
             _coordinates(*flatten_lists(batch["branching"])),
         )
-        chosen = np.repeat(branching, walks.stretch_lengths)
+        settled = _is_settled(batch, window, _coordinates(walks.row, walks.position))
+        chosen = np.repeat(branching, walks.stretch_lengths) & ~(settled & np.roll(settled, 1))
         yield pa.record_batch(
             {
                 "node": walks.node[chosen].view(np.int64),
@@ -241,7 +285,7 @@ def _visits(window: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Recor
 
 
 def _paths(window: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The paths between a walk's ends and its ``junctions``, each with a digest of its words."""
+    """The unsettled paths between a walk's ends and ``junctions``, with digests of their words."""
     for batch in slices(batches):
         words, counts = split_words(batch["text"])
         rows, last_node = np.arange(len(counts)), np.maximum(counts - window + 1, 0)
@@ -251,8 +295,9 @@ def _paths(window: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Record
             _coordinates(row, np.minimum(position, last_node[row])),
             _coordinates(rows, last_node),
         ]
-        row, position = np.divmod(np.unique(np.concatenate(cuts)), 2**32)
-        within = np.flatnonzero(row[:-1] == row[1:])
+        cuts = np.unique(np.concatenate(cuts))
+        row, position = np.divmod(cuts, 2**32)
+        within = np.flatnonzero((row[:-1] == row[1:]) & ~_is_settled(batch, window, cuts[:-1]))
         row, start, end = row[within], position[within], position[within + 1] + window - 1
         first_word = offsets(counts)[row]
         yield pa.record_batch(

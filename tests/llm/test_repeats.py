@@ -45,18 +45,32 @@ def test_copies_hot_passages_periodic_and_long_texts(spark):
     assert_matches_brute_force(spark, texts, 50)
 
 
-def test_a_graph_that_branches_everywhere(spark):
+@pytest.mark.parametrize("texts_per_batch", [1, 7, 1000])
+def test_a_graph_that_branches_everywhere(spark, configure, texts_per_batch):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": texts_per_batch})
     rng = random.Random(2)
     texts = [prose(rng, rng.randrange(40), vocabulary=2) for _ in range(150)]
     assert_matches_brute_force(spark, texts, 11)
 
 
-def test_spans_name_their_first_occurrence(spark):
+def test_spans_from_other_batches_are_paths_between_junctions(spark, configure):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": 1})
     docs = documents(spark, ["a b c d e f", "x b c d e y", "c d e f", "a b x d e"])
     spans = [(1, 1, 4, 0, 1), (1, 2, 5, 0, 2), (2, 0, 3, 0, 2), (2, 1, 4, 0, 3)]
     assert_rows(repeated_spans(docs, 3), spans)
 
 
+def test_a_hot_passage_full_of_junctions_is_not_cut_up_in_every_document(spark):
+    rng = random.Random(3)
+    passage = prose(rng, 120)
+    texts = [prose(rng, 9) + passage for _ in range(1000)] + [passage[:n] for n in range(50, 120)]
+    spans = repeated_spans(documents(spark, texts)).collect()
+    assert len(spans) < 2 * len(texts)
+    for doc_id, start, end, source_id, source_start in spans:
+        assert source_id < doc_id
+        assert texts[doc_id][start:end] == texts[source_id][source_start:][: end - start]
+
+
 def test_odd_rows_and_columns(spark):
     rows = [
         (1, " a b c ", " a b c ", 0),

@@ -23,7 +23,7 @@ MAX_BLOCKS = 2**19
 """Bounds the broadcast to 32 MB of bits. More keys only let more absent ones through."""
 
 _WORDS = [f"_bloom_word_{number}" for number in range(8)]
-_BLOCK, _HASH = "_bloom_block", "_bloom_hash"
+_BLOCK, _HASH, _LIKELY = "_bloom_block", "_bloom_hash", "_bloom_likely"
 
 
 class BlockedBloomFilter:
@@ -48,6 +48,11 @@ class BlockedBloomFilter:
             .drop(_BLOCK, _HASH, *_WORDS)
         )
 
+    def split(self, rows: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+        """The rows whose ``key`` may be in the filter, and the others, which need no join."""
+        probed, likely = self.probe(rows, key, _LIKELY), F.col(_LIKELY)
+        return probed.where(likely).drop(_LIKELY), probed.where(~likely).drop(_LIKELY)
+
     def _hashed(self, rows: DataFrame, key: str) -> DataFrame:
         block = F.pmod(F.xxhash64(_HASH), F.lit(self.n_blocks))
         return rows.withColumn(_HASH, F.xxhash64(key)).withColumn(_BLOCK, block)

@@ -21,8 +21,8 @@ from pyspark.sql import functions as F
 from lodgelens.llm.bloom import BlockedBloomFilter
 from lodgelens.llm.expressions import let, terms
 from lodgelens.llm.storage import store, stored_result
-from lodgelens.llm.tables import texts_of
-from lodgelens.operators.joins import lookup_join
+from lodgelens.llm.tables import split_concerned, texts_of
+from lodgelens.operators.joins import lookup_join, null_safe_join
 
 _FILTER_BITS_PER_SEED = 64
 """Nearly every probe is of an absent seed, so the filter lets under one in a million through."""
@@ -66,8 +66,10 @@ def decontaminate(docs: DataFrame, benchmark: DataFrame, seeds: Seeds = Seeds())
     Repeated rows share their fate. Rows without a ``doc_id`` can't be told apart: they all go if
     one of them has an overlap.
     """
-    leaks = benchmark_overlaps(docs, benchmark, seeds).select("doc_id").distinct()
-    return docs.join(leaks, docs["doc_id"].eqNullSafe(leaks["doc_id"]), "anti")
+    leaks = benchmark_overlaps(docs, benchmark, seeds)
+    concerned, others = split_concerned(docs, leaks)
+    clean = null_safe_join(concerned, leaks.select("doc_id"), ["doc_id"], "anti")
+    return others.union(clean).select("doc.*")
 
 
 def contamination(docs: DataFrame, benchmark: DataFrame, seeds: Seeds = Seeds()) -> DataFrame:

@@ -28,7 +28,7 @@ from lodgelens.llm import partenum
 from lodgelens.llm.batches import as_lists, chain, run_lengths, run_starts, slices
 from lodgelens.llm.partenum import ShingleSets, shingle_sets
 from lodgelens.llm.storage import store, stored_result
-from lodgelens.llm.tables import texts_of
+from lodgelens.llm.tables import split_concerned, texts_of
 from lodgelens.llm.tiles import n_blocks, verify_packs
 from lodgelens.operators.components import connected_components
 from lodgelens.operators.joins import salted_join
@@ -55,9 +55,13 @@ def drop_near_copies(
     and rows without a ``doc_id`` go.
     """
     groups = jaccard_components(docs, shingle_words, threshold, count_links=False)
-    first = groups.where("doc_id = component_id").select("doc_id")
-    kept = docs.join(first, docs["doc_id"] == first["doc_id"], "semi")
-    return kept.dropDuplicates(["doc_id"])
+    repeated = docs.groupBy("doc_id").count().where("count > 1")
+    decisions = store(
+        groups.join(repeated, "doc_id", "left").where("doc_id <> component_id OR count > 1")
+    )
+    concerned, others = split_concerned(docs.where(F.col("doc_id").isNotNull()), decisions)
+    firsts = concerned.join(decisions.where("doc_id <> component_id"), "doc_id", "anti")
+    return others.union(firsts.dropDuplicates(["doc_id"])).select("doc.*")
 
 
 @stored_result

@@ -46,7 +46,7 @@ from lodgelens.llm.batches import (
 )
 from lodgelens.llm.expressions import SPACE, WORD, let, matches, trimmed
 from lodgelens.llm.storage import store, stored_result
-from lodgelens.llm.tables import texts_of
+from lodgelens.llm.tables import split_concerned, texts_of, with_texts
 from lodgelens.operators.joins import salted_join
 
 WINDOW = 50
@@ -66,11 +66,9 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     a window, those that repeat only themselves, and those without a ``doc_id``. Repeated rows are
     all cut alike.
     """
-    spans = repeated_spans(docs, window)
-    by_doc = spans.groupBy("doc_id").agg(
-        F.sort_array(F.collect_set(F.struct("start", "end"))).alias("spans")
-    )
-    rows = docs.select(F.struct("*").alias("doc"))
+    spans = F.sort_array(F.collect_set(F.struct("start", "end"))).alias("spans")
+    by_doc = store(repeated_spans(docs, window).groupBy("doc_id").agg(spans))
+    concerned, others = split_concerned(docs, by_doc)
     cut = F.when(F.col("spans").isNotNull(), _without(F.col("doc.text"), F.col("spans")))
     doc = (
         F.col("doc")
@@ -78,8 +76,9 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
         .withField("n_removed", F.zeroifnull("cut.n_removed").cast("bigint"))
     )
     return (
-        rows.join(by_doc, F.col("doc.doc_id") == F.col("doc_id"), "left")
+        concerned.join(by_doc, "doc_id", "left")
         .select("doc", cut.alias("cut"))
+        .unionByName(others.select("doc"), allowMissingColumns=True)
         .select(doc.alias("doc"))
         .select("doc.*")
     )
@@ -97,7 +96,7 @@ def repeated_spans(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     if window < 2:
         raise ValueError(f"A window needs at least two words, not {window}.")
     texts = texts_of(docs).where(F.col("doc_id").isNotNull())
-    suspects = texts.join(_shared_stretches(texts, window), "doc_id")
+    suspects = with_texts(_shared_stretches(texts, window), texts)
     suspects = store(suspects.mapInArrow(partial(_settle_within_batches, window), _SUSPECTS))
     paths = store(
         suspects.join(_junctions(suspects, window), "doc_id", "left").mapInArrow(

@@ -7,6 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lodgelens.llm.bloom import BlockedBloomFilter
 from lodgelens.operators.joins import spread
 from lodgelens.schemas import Columns, ddl
 from lodgelens.sources.tables import table_path
@@ -39,6 +40,21 @@ def texts_of(docs: DataFrame) -> DataFrame:
     )
 
 
+def split_concerned(docs: DataFrame, decisions: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows that a stored table of decisions may name by ``doc_id``, and those that it doesn't.
+
+    Only the former need a shuffle to meet it. Both have ``doc_id``, and the whole row as ``doc``.
+    """
+    rows = docs.select(F.col("doc_id").cast("bigint"), F.struct("*").alias("doc"))
+    return BlockedBloomFilter(decisions, "doc_id").split(rows, "doc_id")
+
+
+def with_texts(rows: DataFrame, texts: DataFrame) -> DataFrame:
+    """Add the ``text`` to each row of a stored table, shuffling hardly any other texts."""
+    wanted, _ = BlockedBloomFilter(rows, "doc_id").split(texts, "doc_id")
+    return wanted.join(rows, "doc_id")
+
+
 def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, size: int) -> DataFrame:
     """Up to ``size`` documents as ``doc_id``, ``text`` and ``label``, drawn by a hash of the id.
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from lodgelens.llm.partenum import ShingleSets, shingle_sets
 from lodgelens.llm.storage import store
+from lodgelens.llm.tables import with_texts
 from lodgelens.operators.joins import salted_join
 
 BLOCK_SHINGLES = 400_000
@@ -58,7 +59,7 @@ def verify_packs(seats: DataFrame, texts: DataFrame, width: int, threshold: Frac
         return _verify_tile(tile, key[1].as_py(), key[2].as_py(), width, threshold)
 
     return (
-        texts.join(placed, "doc_id")
+        with_texts(store(placed), texts)
         .withColumn("met", F.explode(F.sequence(F.lit(0), F.col("n_met") - 1)))
         .withColumns({"low": F.least("block", "met"), "high": F.greatest("block", "met")})
         .drop("met", "n_met")

@@ -8,12 +8,13 @@ are searched for once.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
-from functools import reduce
+from collections.abc import Callable, Mapping, Sequence
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lodgelens.concurrency import run_together
 from lodgelens.functions.amenities import (
     count_common,
     match_fingerprints,
@@ -59,7 +60,7 @@ def answerable(listings: DataFrame, calendar: DataFrame, requests: DataFrame) ->
     searches = asked.select("question", *_SEARCH, "date", block_of("date").alias("block"))
     place = [*POSITION, "room_type", "block"]
     prices = materialize(
-        bookable(listings, _requested_days(calendar, requests, nights=1))
+        _requested_offers(listings, calendar, requests, nights=1)
         .where(F.col("price").isNotNull())
         .groupBy(*place, "price")
         .agg(F.bit_or("arrivals").alias("arrivals"))
@@ -78,7 +79,7 @@ def alternative_listings(
     listings: DataFrame, calendar: DataFrame, requests: DataFrame, exclude_self: bool = False
 ) -> DataFrame:
     """The ``n`` best of each request's ``affordable_nearby`` listings that are free on its date."""
-    offers = bookable(listings, _requested_days(calendar, requests, nights=1))
+    offers = partial(_requested_offers, listings, calendar, requests, nights=1)
     return best_offers(listings, offers, requests, exclude_self)
 
 
@@ -87,7 +88,7 @@ def multi_night_alternatives(
 ) -> DataFrame:
     """Like ``alternative_listings``, among the listings that allow a stay and are free for it."""
     willing = listings.where(F.coalesce(F.col("minimum_nights") <= nights, F.lit(True)))
-    offers = bookable(willing, _requested_days(calendar, requests, nights), nights)
+    offers = partial(_requested_offers, willing, calendar, requests, nights)
     return (
         best_offers(listings, offers, requests)
         .withColumn("stay_price", F.col("price") * nights)
@@ -108,24 +109,19 @@ def bookable(listings: DataFrame, calendar: DataFrame, nights: int = 1) -> DataF
 
 
 def best_offers(
-    listings: DataFrame, offers: DataFrame, requests: DataFrame, exclude_self: bool = False
+    listings: DataFrame,
+    find_offers: Callable[[], DataFrame],
+    requests: DataFrame,
+    exclude_self: bool = False,
 ) -> DataFrame:
     """Answer the requests from ``bookable`` offers. Anchors may be any of the ``listings``.
 
     Offers are ranked by the amenities they share with the anchor, then by name, distance and
     price, all descending. The anchor is its own alternative unless ``exclude_self`` is set.
     """
-    asked = _asked(requests.where("n >= 1 AND date IS NOT NULL"), listings, _QUESTION)
-    # An anchor may be among its question's answers, so leaving it out takes one answer more.
-    most = F.max("n").cast("bigint") + int(exclude_self)
-    questions = materialize(
-        asked.groupBy("question", *_QUESTION)
-        .agg(most.alias("most"), sum((most > top).cast("int") for top in _BANDS).alias("band"))
-        .withColumns({"wanted_signature": signature(F.col("wanted")), "block": block_of("date")})
+    (asked, questions, bands), offers = run_together(
+        listings.sparkSession, partial(_questions, requests, listings, exclude_self), find_offers
     )
-    reach = f"(radius_km / {KM_PER_DEGREE} + {SLACK})"
-    summary = ("count(*)", "max(most)", f"min(centre_lat - {reach})", f"max(centre_lat + {reach})")
-    bands = questions.groupBy("band").agg(*map(F.expr, summary)).collect() or [(0, 0, 1, 0, 0)]
     numbers, sizes, mosts, souths, norths = zip(*bands)
     limits = dict(zip(numbers, mosts))
     # For a few requests, these literal bounds drop nearly all listings as they are read.
@@ -158,6 +154,27 @@ def best_offers(
     )
 
 
+def _questions(
+    requests: DataFrame, listings: DataFrame, exclude_self: bool
+) -> tuple[DataFrame, DataFrame, list[tuple]]:
+    """The requests as asked, their distinct questions, and a summary of each band of these.
+
+    That is its number, its size, the most answers wanted, and its least and greatest latitude.
+    """
+    asked = _asked(requests.where("n >= 1 AND date IS NOT NULL"), listings, _QUESTION)
+    # An anchor may be among its question's answers, so leaving it out takes one answer more.
+    most = F.max("n").cast("bigint") + int(exclude_self)
+    questions = materialize(
+        asked.groupBy("question", *_QUESTION)
+        .agg(most.alias("most"), sum((most > top).cast("int") for top in _BANDS).alias("band"))
+        .withColumns({"wanted_signature": signature(F.col("wanted")), "block": block_of("date")})
+    )
+    reach = f"(radius_km / {KM_PER_DEGREE} + {SLACK})"
+    summary = ("count(*)", "max(most)", f"min(centre_lat - {reach})", f"max(centre_lat + {reach})")
+    bands = questions.groupBy("band").agg(*map(F.expr, summary)).collect()
+    return asked, questions, bands or [(0, 0, 1, 0, 0)]
+
+
 def _asked(requests: DataFrame, listings: DataFrame, terms: Sequence[str]) -> DataFrame:
     """Each searchable request, with its ``terms`` and their digest as its ``question``."""
     anchors = listings.select(
@@ -248,11 +265,13 @@ def _may_reach_floor() -> Column:
     return (at_best >= F.col("floor")) & ((at_best > F.col("floor")) | ~loses_a_tie)
 
 
-def _requested_days(calendar: DataFrame, requests: DataFrame, nights: int) -> DataFrame:
+def _requested_offers(
+    listings: DataFrame, calendar: DataFrame, requests: DataFrame, nights: int
+) -> DataFrame:
     """Narrow the calendar by literal dates, with which a table stored by date skips the others."""
     days = requests.selectExpr("unix_date(min(date))", f"unix_date(max(date)) + {nights - 1}")
     first, last = (F.date_from_unix_date(F.lit(day).cast("int")) for day in days.first())
-    return calendar.where(F.col("date").between(first, last))
+    return bookable(listings, calendar.where(F.col("date").between(first, last)), nights)
 
 
 def _matches(

@@ -51,7 +51,7 @@ def stream_alternatives(
     offers = materialize(bookable(listings, read_table(spark, data_dir, "calendar")))
 
     def answer(batch_id: int, requests: DataFrame) -> None:
-        table.commit(batch_id, best_offers(listings, offers, requests))
+        table.commit(batch_id, best_offers(listings, lambda: offers, requests))
 
     run_stream(stream_table(spark, data_dir, "stay_requests"), folder, answer, poll_seconds)
     return table.read()

@@ -53,8 +53,8 @@ WINDOW = 50
 _MINIMIZER_SHARE = 0.4
 """A minimizer's share of a node's words. Shorter ones give fewer stretches but more false leads."""
 
-_SUSPECTS = """doc_id bigint, text string, branching array<int>,
-    settled array<struct<start: int, end: int, source_id: bigint, source_start: int>>"""
+_SPANS = "array<struct<start: int, end: int, source_id: bigint, source_start: int>>"
+_SUSPECTS = f"doc_id bigint, text string, branching array<int>, settled {_SPANS}"
 
 
 def remove_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
@@ -66,8 +66,7 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     a window, those that repeat only themselves, and those without a ``doc_id``. Repeated rows are
     all cut alike.
     """
-    spans = F.sort_array(F.collect_set(F.struct("start", "end"))).alias("spans")
-    by_doc = store(repeated_spans(docs, window).groupBy("doc_id").agg(spans))
+    by_doc = _spans_by_document(docs, window)
     concerned, others = split_concerned(docs, by_doc)
     cut = F.when(F.col("spans").isNotNull(), _without(F.col("doc.text"), F.col("spans")))
     doc = (
@@ -84,7 +83,6 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     )
 
 
-@stored_result
 def repeated_spans(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     """The paths of each document that also occur in one with a smaller ``doc_id``.
 
@@ -93,6 +91,11 @@ def repeated_spans(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     ``window`` words, and those that meet at a junction overlap. Words are split at ASCII white
     space and compared exactly. Null texts have none, and rows without a ``doc_id`` take no part.
     """
+    return _spans_by_document(docs, window).select("doc_id", F.inline("spans"))
+
+
+@stored_result
+def _spans_by_document(docs: DataFrame, window: int) -> DataFrame:
     if window < 2:
         raise ValueError(f"A window needs at least two words, not {window}.")
     texts = texts_of(docs).where(F.col("doc_id").isNotNull())
@@ -110,8 +113,13 @@ def repeated_spans(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     )
     earlier = F.col("source.doc_id") < F.col("doc_id")
     across_batches = salted_join(paths, sources, ["digest"], condition=earlier, key_counts=sources)
-    return suspects.select("doc_id", F.inline("settled")).union(
-        across_batches.select("doc_id", "start", "end", "source.*")
+    span = F.struct("start", "end", "source.doc_id", "source.start")
+    return (
+        suspects.select("doc_id", "settled")
+        .where(F.size("settled") > 0)
+        .union(across_batches.select("doc_id", F.array(span).cast(_SPANS)))
+        .groupBy("doc_id")
+        .agg(F.sort_array(F.flatten(F.collect_set("settled"))).alias("spans"))
     )
 
 
@@ -230,30 +238,44 @@ def _settle_within_batches(
     for batch in slices(batches):
         batch = batch.sort_by("doc_id")
         walks = _Walks(batch, window)
-        order = np.argsort(walks.edge_out)
-        alike, first = run_starts(walks.edge_out[order]), np.empty_like(order)
-        first[order] = np.repeat(np.minimum.reduceat(order, alike), run_lengths(alike, len(order)))
-        again = np.flatnonzero((walks.edge_out != 0) & (walks.doc_id[first] < walks.doc_id))
-
-        runs = run_starts(again - np.arange(len(again)), again - first[again])
-        visit, n_words = again[runs], run_lengths(runs, len(again)) + window - 1
+        again, earlier = _repeated_edges(walks)
+        runs = run_starts(again - np.arange(len(again)), again - earlier)
+        visit, source = again[runs], earlier[runs]
+        n_words = run_lengths(runs, len(again)) + window - 1
         ours, theirs = (
             _digests(walks.words, walks.word[at], walks.word[at] + n_words)
-            for at in (visit, first[visit])
+            for at in (visit, source)
         )
         verified = pc.equal(ours, theirs).to_numpy(zero_copy_only=False)
-        visit, n_words = visit[verified], n_words[verified]
+        visit, source, n_words = visit[verified], source[verified], n_words[verified]
         spans = {
             "start": walks.position[visit].astype(np.int32),
             "end": (walks.position[visit] + n_words).astype(np.int32),
-            "source_id": walks.doc_id[first[visit]],
-            "source_start": walks.position[first[visit]].astype(np.int32),
+            "source_id": walks.doc_id[source],
+            "source_start": walks.position[source].astype(np.int32),
         }
         by_row = np.searchsorted(walks.row[visit], np.arange(len(batch)))
         settled = as_lists(pa.record_batch(spans).to_struct_array(), by_row)
         yield batch.append_column("settled", settled)
 
 
+def _repeated_edges(walks: _Walks) -> tuple[np.ndarray, np.ndarray]:
+    """The visits that leave by an edge of an earlier walk, and for each such an earlier visit.
+
+    Consecutive edges stay with the walk that their first one met, wherever that agrees. Otherwise a
+    cycle, as periodic text makes, would begin a new span on each lap.
+    """
+    edges, order = walks.edge_out, np.argsort(walks.edge_out)
+    alike, first = run_starts(edges[order]), np.empty_like(order)
+    first[order] = np.repeat(np.minimum.reduceat(order, alike), run_lengths(alike, len(order)))
+    again = np.flatnonzero((edges != 0) & (walks.doc_id[first] < walks.doc_id))
+    starts = run_starts(again - np.arange(len(again)))
+    run, step = enumerate_runs(run_lengths(starts, len(again)))
+    along = first[again[starts]][run] + step
+    agrees = (edges[along] == edges[again]) & (walks.doc_id[along] < walks.doc_id[again])
+    return again, np.where(agrees, along, first[again])
+
+
 def _is_settled(batch: pa.RecordBatch, window: int, edges: np.ndarray) -> np.ndarray:
     """Whether the edges at some ``_coordinates`` lie in the batch's ``settled`` spans."""
     row, spans = pc.list_parent_indices(batch["settled"]).to_numpy(), batch["settled"].flatten()

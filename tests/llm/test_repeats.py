@@ -71,6 +71,11 @@ def test_a_hot_passage_full_of_junctions_is_not_cut_up_in_every_document(spark):
         assert texts[doc_id][start:end] == texts[source_id][source_start:][: end - start]
 
 
+def test_a_periodic_passage_is_one_span(spark):
+    texts = [[f"own{number}", *["tick", "tock"] * 60] for number in range(500)]
+    assert repeated_spans(documents(spark, texts)).count() < 2 * len(texts)
+
+
 def test_odd_rows_and_columns(spark):
     rows = [
         (1, " a b c ", " a b c ", 0),

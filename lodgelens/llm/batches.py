@@ -9,7 +9,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-SLICE_BYTES = 4 * 2**20
+SLICE_BYTES = 2 * 2**20
 _ROW_BYTES = 2**11
 """What even an empty text counts for, so that a slice has a bounded number of rows too."""
 

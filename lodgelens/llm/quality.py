@@ -11,6 +11,7 @@ See Deerwester and others, "Indexing by latent semantic analysis", 1990.
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -20,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lodgelens.llm.batches import as_lists, hash_strings, slices, split_words
+from lodgelens.llm.storage import store
 from lodgelens.llm.tables import labelled_sample, texts_of
 
 MAX_EXAMPLES = 10_000
@@ -50,25 +52,24 @@ def fit_quality(
 ) -> QualityModel:
     """Learn from the documents whose ``quality`` in ``labels`` is 1 (good) or 0 (bad).
 
-    At most ``max_examples`` of them are used, drawn by a hash of the id. That bounds both the
-    profiles that are collected (4 kB each) and the model that is broadcast. Other and null labels
-    are ignored, and a document with both labels is bad.
+    At most ``max_examples`` of them are used, drawn by a hash of the id. That bounds the task that
+    finds the axes, and the vectors that are collected and broadcast. Other and null labels are
+    ignored, and a document with both labels is bad.
     """
     known = labels.where(F.col("quality").isin(0, 1))
-    examples = (
+    profiled = store(
         labelled_sample(docs, known, "quality", max_examples)
-        .select(F.col("doc_id").cast("bigint"), F.col("label").cast("int"), "text")
-        .mapInArrow(_profile_examples, "doc_id bigint, label int, profile array<float>")
-        .toArrow()
-        .sort_by("doc_id")
+        .select(F.col("label").cast("int"), "text")
+        .mapInArrow(_profile_examples, "label int, profile array<float>")
     )
-    profiles = pc.list_flatten(examples["profile"]).to_numpy().reshape(-1, _SLOTS)
-    rarity = 1 + np.log((1 + len(profiles)) / (1 + np.count_nonzero(profiles, axis=0)))
-    _, directions = np.linalg.eigh((profiles.T @ profiles) * np.outer(rarity, rarity))
-    axes = rarity[:, None] * directions[:, -dimensions:]
+    found = profiled.coalesce(1).mapInArrow(partial(_latent_axes, dimensions), "weight double")
+    axes = found.toArrow()["weight"].to_numpy().reshape(-1, dimensions)
+    schema = "label int, vector array<double>"
+    examples = profiled.mapInArrow(partial(_project, axes), schema).toArrow()
+    vectors = pc.list_flatten(examples["vector"]).to_numpy().reshape(-1, dimensions)
 
     # Equal examples vote as one neighbour with several labels, so they never tie for a place.
-    vectors, twin = np.unique(_unit(profiles @ axes).round(12), axis=0, return_inverse=True)
+    vectors, twin = np.unique(vectors.round(12), axis=0, return_inverse=True)
     n_good = np.bincount(twin, examples["label"].to_numpy(), len(vectors))
     return QualityModel(axes, vectors, n_good, np.bincount(twin, minlength=len(vectors)))
 
@@ -129,7 +130,34 @@ def _unit(vectors: np.ndarray) -> np.ndarray:
 def _profile_examples(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches):
         profiles = as_lists(_profiles(batch["text"]).ravel(), np.arange(len(batch)) * _SLOTS)
-        yield batch.select(["doc_id", "label"]).append_column("profile", profiles)
+        yield batch.select(["label"]).append_column("profile", profiles)
+
+
+def _stored_profiles(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.Array, np.ndarray]]:
+    """The labels and profiles of the examples, a block at a time."""
+    step = _BLOCK_PRODUCTS // _SLOTS
+    for batch in batches:
+        for block in (batch.slice(start, step) for start in range(0, len(batch), step)):
+            profiles = block["profile"].flatten().to_numpy().reshape(-1, _SLOTS)
+            yield block["label"], profiles.astype(np.float64)
+
+
+def _latent_axes(dimensions: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The leading right singular vectors of the profiles, in which rare terms weigh more."""
+    gram, holders, n_examples = np.zeros((_SLOTS, _SLOTS)), np.zeros(_SLOTS), 0
+    for _, profiles in _stored_profiles(batches):
+        gram += profiles.T @ profiles
+        holders += np.count_nonzero(profiles, axis=0)
+        n_examples += len(profiles)
+    rarity = 1 + np.log((1 + n_examples) / (1 + holders))
+    _, directions = np.linalg.eigh(gram * np.outer(rarity, rarity))
+    yield pa.record_batch({"weight": (rarity[:, None] * directions[:, -dimensions:]).ravel()})
+
+
+def _project(axes: np.ndarray, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for labels, profiles in _stored_profiles(batches):
+        vectors = as_lists(_unit(profiles @ axes).ravel(), np.arange(len(labels)) * axes.shape[1])
+        yield pa.record_batch({"label": labels, "vector": vectors})
 
 
 def _profiles(texts: pa.Array) -> np.ndarray:

@@ -57,6 +57,8 @@ def fit_quality(
     ignored, and a document with both labels is bad.
     """
     known = labels.where(F.col("quality").isin(0, 1))
+    if known.isEmpty() or docs.isEmpty():
+        return QualityModel(np.zeros((_SLOTS, 0)), np.zeros((0, 0)), np.zeros(0), np.zeros(0))
     profiled = store(
         labelled_sample(docs, known, "quality", max_examples)
         .select(F.col("label").cast("int"), "text")

@@ -7,7 +7,7 @@ use. A point therefore meets a shape at most once, and only if they are near eac
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -21,6 +21,8 @@ _CELL = ("_column", "_row", "_level")
 POINTS_PER_SHARD = 2_000
 """A point may meet many shapes, so crowded cells are split sooner than ordinary join keys."""
 SHAPES_PER_SHARD = 20_000
+MAX_CHAINED_LEVELS = 6
+"""Looking shapes up in place takes a join per level. With more levels, points are shuffled."""
 
 
 def grid_join(
@@ -41,13 +43,63 @@ def grid_join(
     the other levels, where a crowded cell is cut along both sides: no task pairs more than one
     shard of its points with one shard of its shapes.
     """
-    sizes = bytes_by_part(covers, F.col("_level")) or {0: 0}
-    parts = split_at_limit(covers, {level: sizes[level] for level in sorted(sizes, key=sizes.get)})
+    return _join_levels(points, covers, _level_bytes(covers), point_cell, condition, on, how)
+
+
+def least_label(
+    points: DataFrame,
+    covers: DataFrame,
+    point_cell: Mapping[str, Column],
+    holds: Callable[[Column], Column],
+) -> DataFrame:
+    """Add to each point the least ``_label`` of the shapes that hold it, or null.
+
+    Points have a unique ``id``. ``covers`` is as in ``grid_join``, with all that ``holds`` needs
+    to know, and the ``_label``, in a struct ``_shape``. If the covers fit a broadcast, each point
+    gets the shapes of its cells as arrays and picks among them, so no point is shuffled.
+    """
+    covers = materialize(covers)
+    sizes = _level_bytes(covers)
+    if len(sizes) > MAX_CHAINED_LEVELS or not fits_broadcast(covers, sum(sizes.values())):
+        hits = _join_levels(points, covers, sizes, point_cell, holds(F.col("_shape")), (), "left")
+        own = (F.first(name).alias(name) for name in points.columns if name != "id")
+        return hits.groupBy("id").agg(*own, F.min("_shape._label").alias("_label"))
+
+    cells = covers.groupBy(*_CELL).agg(F.collect_list("_shape").alias("_shapes"))
+    least_here = F.array_min(F.filter("_shapes", holds)["_label"])
+    labelled = points.withColumn("_label", F.lit(None))
+    for level in sizes:
+        labelled = (
+            _in_cells(labelled, [level], point_cell)
+            .join(F.broadcast(cells), list(_CELL), "left")
+            .select(*points.columns, F.least("_label", least_here).alias("_label"))
+        )
+    return labelled
+
+
+def _level_bytes(covers: DataFrame) -> dict[int, int]:
+    return bytes_by_part(covers, F.col("_level")) or {0: 0}
+
+
+def _in_cells(points: DataFrame, levels: list[int], point_cell: Mapping[str, Column]) -> DataFrame:
     # Spark computes a join key that might be null a second time, to filter by it.
     cell = {name: F.zeroifnull(number) for name, number in point_cell.items()}
+    return points.withColumn("_level", F.explode(F.lit(levels))).withColumns(cell)
+
+
+def _join_levels(
+    points: DataFrame,
+    covers: DataFrame,
+    sizes: Mapping[int, int],
+    point_cell: Mapping[str, Column],
+    condition: Column,
+    on: Sequence[str],
+    how: str,
+) -> DataFrame:
+    parts = split_at_limit(covers, {level: sizes[level] for level in sorted(sizes, key=sizes.get)})
 
     def join_on(levels: list[int]) -> DataFrame:
-        placed = points.withColumn("_level", F.explode(F.lit(levels))).withColumns(cell)
+        placed = _in_cells(points, levels, point_cell)
         shapes = covers if len(levels) == len(sizes) else covers.where(F.col("_level").isin(levels))
         keys, shape_bytes = [*_CELL, *on], sum(sizes[level] for level in levels)
         if not fits_broadcast(shapes, shape_bytes):

@@ -7,6 +7,7 @@ polygon, ring, vertex, ``[x, y]``.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame, Window
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 
 from lodgelens.functions import rings as geometry
 from lodgelens.functions.sphere import SLACK
-from lodgelens.operators.grid import grid_join
+from lodgelens.operators.grid import grid_join, least_label
 from lodgelens.operators.joins import lookup_join, spread
 from lodgelens.workspace import materialize
 
@@ -36,7 +37,7 @@ def point_in_polygon_join(
 ) -> DataFrame:
     """Pair each point with every feature that holds it."""
     columns = [*points.columns, *_attributes(features)]
-    hits = _join_rings(points, _rings(features, rings), "inner")
+    hits = grid_join(points, _covers(_rings(features, rings)), _point_cell(), _holds(F.col))
     if rings == "first":
         return hits.select(*columns)
     # A polygon holds the point if its outline, ring 0, is the last ring that does.
@@ -55,11 +56,15 @@ def first_feature(points: DataFrame, features: DataFrame, rings: Rings = "first"
     if rings == "first":
         # Of features with the same outline, only the first can ever win.
         copies = spread(_outlines(features), "_ring").groupBy("_ring")
-        distinct = copies.agg(_first_of(features)).select("_first.*", "_ring")
-        hits = _join_rings(points, _boxed(distinct), "left")
-    else:
-        hits = point_in_polygon_join(points, features, rings)
-        hits = hits.unionByName(points, allowMissingColumns=True)
+        distinct = copies.agg(_first_of(features))
+        label = F.struct("_first.feature_idx", "_first").alias("_label")
+        covers = _covers(_boxed(distinct)).select(
+            "_level", "_row", "_column", F.struct(label, *_BOX, "_edges").alias("_shape")
+        )
+        placed = least_label(points, covers, _point_cell(), lambda shape: _holds(shape.getField))
+        return placed.select(*points.columns, "_label._first.*")
+    hits = point_in_polygon_join(points, features, rings)
+    hits = hits.unionByName(points, allowMissingColumns=True)
     own = (F.first(name).alias(name) for name in points.columns if name != "id")
     return hits.groupBy("id").agg(_first_of(features), *own).select(*points.columns, "_first.*")
 
@@ -151,8 +156,8 @@ def _boxed(rings: DataFrame) -> DataFrame:
     return rings.where(geometry.is_complete(ring)).withColumns(dict(zip(_BOX, box)))
 
 
-def _join_rings(points: DataFrame, rings: DataFrame, how: str) -> DataFrame:
-    """Pair points with the rings that hold them.
+def _covers(rings: DataFrame) -> DataFrame:
+    """One row per ring and grid cell that its box touches.
 
     A ray from a point meets only edges at the point's height, so a cell carries only the edges
     that pass through its row. Rings with many vertices get finer cells.
@@ -165,8 +170,15 @@ def _join_rings(points: DataFrame, rings: DataFrame, how: str) -> DataFrame:
         .withColumn("_edges", F.expr(f"filter(_edges, edge -> {in_row})"))
         .drop("_ring", "_low")
     )
-    inside = geometry.encloses(F.col("_edges"), F.col("longitude"), F.col("latitude"))
-    return grid_join(points, _by_column(strips), _point_cell(), F.expr(_IN_BOX) & inside, how=how)
+    return _by_column(strips)
+
+
+def _holds(field: Callable[[str], Column]) -> Column:
+    """Whether the point lies in a ring, given a way to read the fields of one of its covers."""
+    x, y = F.col("longitude"), F.col("latitude")
+    west, south, east, north = map(field, _BOX)
+    in_box = x.between(west, east) & y.between(south, north)
+    return in_box & geometry.encloses(field("_edges"), x, y)
 
 
 def _by_row(boxes: DataFrame, cells_across: Column) -> DataFrame:

@@ -12,6 +12,7 @@ from lodgelens.plans.alternatives import search
 from lodgelens.plans.availability.occupancy import available_listings
 from lodgelens.plans.keywords.extraction import listing_keywords
 from lodgelens.plans.listings.cleaning import read_listings
+from lodgelens.plans.neighbourhoods.assignment import read_assignments
 from lodgelens.sources.tables import one_row, read_table, table_path, write_table
 
 
@@ -52,6 +53,13 @@ def test_keywords_tokenize_once_and_shuffle_no_terms(spark, small_dir, tmp_path,
     assert re.findall(r"(\w+)#", shuffled) == ["id", "description"]
 
 
+def test_listings_are_placed_in_few_boundaries_without_being_shuffled(spark, small_dir, plan):
+    text = plan(read_assignments(spark, small_dir))
+    shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", text)
+    assert shuffled and not any("city#" in columns for columns in shuffled)
+    assert "coordinates" not in columns_read(text)
+
+
 def test_only_a_scan_with_too_few_splits_is_spread(spark, small_dir, configure):
     listings = read_listings(spark, small_dir)
     assert spread(listings) is not listings

@@ -9,6 +9,10 @@ bounds, in the manner of Fagin's threshold algorithm:
 3. Those that might reach it, even if all they may have hidden is added, get their exact cosine.
 
 Documents that look the same to all others, such as copies, are searched for only once.
+
+Where no term stands out, bounds rule out little, and a document would look up much of its group.
+Such *diffuse* documents are told beforehand from the lists' sizes. They are multiplied with their
+group in blocks, which takes arithmetic for every pair but makes rows only of the best.
 """
 
 from __future__ import annotations
@@ -16,11 +20,19 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lodgelens.concurrency import run_together
 from lodgelens.operators.joins import lookup_join, salted_join, share_answers
+from lodgelens.operators.products import best_products
 from lodgelens.operators.ranking import top_k
 from lodgelens.workspace import materialize
 
+BLOCKS_PAY_ABOVE = 500
+"""No document with fewer lookups is diffuse. This changes only the plan, never the result."""
+_PRODUCTS_PER_LOOKUP = 50
+"""About how many products in a block cost as much as one joined and shuffled row."""
+
 _LIST = ["term", "group"]
+_TIER = ["list", "tier"]
 _CLASS = ["group", "signature"]
 _PAIR = ["id", "other_id"]
 _LEAD_TERMS = 6
@@ -54,7 +66,7 @@ def most_similar(counts: DataFrame, k: int) -> DataFrame:
     )
     postings, sizes = _posting_lists(entries)
 
-    between = _exact_cosines(materialize(_contenders(postings, sizes, k)), postings)
+    between = _search(postings, sizes, classes.select("id", "group"), k)
     within = classes.selectExpr("id", "id AS other_id", "kinship AS similarity")
     members = classes.selectExpr("id AS other_id", "members")
     order = [F.desc("similarity"), "other_id"]
@@ -102,19 +114,62 @@ def _posting_lists(entries: DataFrame) -> tuple[DataFrame, DataFrame]:
     return materialize(numbered.select("id", "list", "weight")), lists.select("list", "count")
 
 
-def _contenders(postings: DataFrame, sizes: DataFrame, k: int) -> DataFrame:
-    """The pairs of ``id`` and ``other_id`` that the bounds can't rule out."""
+def _search(postings: DataFrame, sizes: DataFrame, groups: DataFrame, k: int) -> DataFrame:
+    """Pairs with their ``similarity``, among which are each document's ``k`` best."""
+    holders = _as_others(postings).withColumn("tier", _tier(F.col("other_weight")))
+    entries = F.sort_array(F.collect_list(F.struct("list", "weight"))).alias("entries")
+    probes, tiers, vectors = run_together(
+        postings.sparkSession,
+        lambda: _probes(postings, sizes, k),
+        lambda: materialize(holders.groupBy(*_TIER).count()),
+        lambda: materialize(postings.groupBy("id").agg(entries)),
+    )
+    diffuse = materialize(_diffuse(probes, tiers, groups))
+    contenders = _contenders(probes.join(diffuse, "id", "anti"), holders, tiers)
+    found = _exact_cosines(materialize(contenders), vectors)
+    if diffuse.isEmpty():
+        return found
+    everyone = (
+        vectors.join(groups, "id")
+        .join(diffuse.withColumn("asks", F.lit(True)), "id", "left")
+        .fillna({"asks": False})
+        .selectExpr("id", "group", "asks", "entries.list AS terms", "entries.weight AS weights")
+    )
+    multiplied = best_products(materialize(everyone), k)
+    return found.union(multiplied.selectExpr(*_PAIR, "least(product, 1D)"))
+
+
+def _probes(postings: DataFrame, sizes: DataFrame, k: int) -> DataFrame:
+    """One row per document and ``tier`` of a list in which a holder may exceed its allowance."""
     champions = materialize(top_k(postings, ["list"], [F.desc("weight"), "id"], k + 1))
-    probes = _with_allowance(_with_peaks(postings, champions, sizes, k), champions, k)
+    allowed = _with_allowance(_with_peaks(postings, champions, sizes, k), champions, k)
+    probes = materialize(allowed.where("weight * peak > allowance"))
     tiers = F.sequence(_tier(F.col("peak")), _tier(F.expr("least(allowance / weight, peak)")))
-    contributions = salted_join(
-        _as_others(postings).withColumn("tier", _tier(F.col("other_weight"))),
-        probes.where("weight * peak > allowance").withColumn("tier", F.explode(tiers)),
-        ["list", "tier"],
-        condition=F.expr("id <> other_id AND weight * other_weight > allowance"),
+    return probes.withColumn("tier", F.explode(tiers))
+
+
+def _diffuse(probes: DataFrame, tiers: DataFrame, groups: DataFrame) -> DataFrame:
+    """The ``id`` of each document whose lookups would cost more than all its products."""
+    costly = (
+        lookup_join(probes.select("id", "n_products", *_TIER), tiers, _TIER)
+        .groupBy("id")
+        .agg(F.sum("count").alias("n_lookups"), F.max("n_products").alias("n_products"))
+        .where(F.col("n_lookups") > BLOCKS_PAY_ABOVE)
     )
+    group_sizes = groups.groupBy("group").count()
     return (
-        contributions.groupBy(*_PAIR)
+        lookup_join(costly.join(groups, "id"), group_sizes, ["group"], key_counts=group_sizes)
+        .where(F.col("n_lookups") * _PRODUCTS_PER_LOOKUP > F.col("n_products") + F.col("count"))
+        .select("id")
+    )
+
+
+def _contenders(probes: DataFrame, holders: DataFrame, tiers: DataFrame) -> DataFrame:
+    """The pairs of ``id`` and ``other_id`` that the bounds can't rule out."""
+    exceeds = F.expr("id <> other_id AND weight * other_weight > allowance")
+    return (
+        salted_join(holders, probes, _TIER, condition=exceeds, key_counts=tiers)
+        .groupBy(*_PAIR)
         .agg(
             F.expr("sum(weight * other_weight - allowance) + max(hidden) AS at_most"),
             F.max("floor").alias("floor"),
@@ -125,21 +180,24 @@ def _contenders(postings: DataFrame, sizes: DataFrame, k: int) -> DataFrame:
 
 
 def _with_peaks(postings: DataFrame, champions: DataFrame, sizes: DataFrame, k: int) -> DataFrame:
-    """Add the ``peak`` weight of the list's other holders, and whether there are ``k`` of them."""
+    """Add the list's ``count``, its other holders' ``peak`` weight, and whether they are ``k``."""
     heads = champions.groupBy("list").agg(
         F.max("weight").alias("best"),
         F.expr("max(weight) FILTER (WHERE rank = 2) AS second"),
         (F.count("*") > k).alias("is_long"),
     )
     return materialize(
-        lookup_join(postings, heads, ["list"], key_counts=sizes).selectExpr(
-            "id", "list", "weight", "if(weight = best, second, best) AS peak", "is_long"
+        lookup_join(postings, heads.join(sizes, "list"), ["list"], key_counts=sizes).selectExpr(
+            "id", "list", "weight", "count", "if(weight = best, second, best) AS peak", "is_long"
         )
     )
 
 
 def _with_allowance(postings: DataFrame, champions: DataFrame, k: int) -> DataFrame:
-    """Add the document's ``floor``, the ``allowance`` per term and what may stay ``hidden``."""
+    """Add the document's ``floor``, the ``allowance`` per term and what may stay ``hidden``.
+
+    ``n_products`` is how many holders its terms have in all.
+    """
     # Long lists lead separately from short ones, as they are sure to name k partners.
     promise = [F.expr("weight * peak").desc(), "list"]
     leads = materialize(top_k(postings, ["id", "is_long"], promise, _LEAD_TERMS))
@@ -159,6 +217,8 @@ def _with_allowance(postings: DataFrame, champions: DataFrame, k: int) -> DataFr
         .fillna({"floor": 0.0})
         .withColumn("allowance", F.col("floor") * _ALLOWED_SHARE / F.count("*").over(document))
         .withColumn("hidden", F.expr("sum(least(allowance, weight * peak))").over(document))
+        .withColumn("n_products", F.sum("count").over(document))
+        .drop("count", "is_long")
     )
 
 
@@ -171,10 +231,8 @@ def _tier(weight: Column) -> Column:
     return F.least(F.floor(-F.log(8.0, weight)), F.lit(12))
 
 
-def _exact_cosines(pairs: DataFrame, postings: DataFrame) -> DataFrame:
+def _exact_cosines(pairs: DataFrame, vectors: DataFrame) -> DataFrame:
     """Sorting both documents' entries together puts a shared term's weights side by side."""
-    entries = F.sort_array(F.collect_list(F.struct("list", "weight"))).alias("entries")
-    vectors = materialize(postings.groupBy("id").agg(entries))
     products = """transform(array(sort_array(concat(entries, other_entries))), merged ->
         transform(merged, (entry, i) ->
             if(entry.list = get(merged, i + 1).list, entry.weight * merged[i + 1].weight, 0)))[0]"""

@@ -31,7 +31,8 @@ def executed_steps(spark, name_pattern):
         for node in map(nodes.apply, range(nodes.size())):
             if re.search(name_pattern, node.name()):
                 metric = re.search(r"number of output rows,(\d+)", node.metrics().toString())
-                n_rows = counts.get(metric[1], "0").replace(",", "")
+                # An operator that Spark left out because its input was empty has no metrics.
+                n_rows = counts.get(metric and metric[1], "0").replace(",", "")
                 steps.append(Step(node.name(), node.desc(), int(n_rows)))
 
 

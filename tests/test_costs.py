@@ -2,6 +2,7 @@
 
 import datetime
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -12,7 +13,9 @@ from lodgelens.operators.cooccurrence import top_companions
 from lodgelens.operators.nearest import nearest_points
 from lodgelens.operators.radius import radius_join
 from lodgelens.plans.alternatives import jobs as alternatives
+from lodgelens.plans.alternatives.related import similar_descriptions
 from lodgelens.plans.deliveries.jobs import import_delivery
+from lodgelens.plans.neighbourhoods.assignment import read_assignments
 from lodgelens.plans.reports.jobs import market_report
 from lodgelens.streaming import supply
 from tests import awkward, brute_force
@@ -87,9 +90,31 @@ def test_pairs_of_large_baskets_are_not_stored(spark):
 
 
 def test_the_report_has_one_spatial_join(spark, small_dir):
+    with executed_steps(spark, "Join") as alone:
+        read_assignments(spark, small_dir).collect()
     with executed_steps(spark, "Join") as joins:
         market_report(spark, small_dir)
-    assert sum("_level" in join.detail for join in joins) == 1
+    assert rows_from(joins, "_level") == rows_from(alone, "_level") > 0
+
+
+def test_texts_of_an_evenly_used_vocabulary_are_not_listed_in_pairs(spark):
+    def rows_made(n_texts):
+        rng = random.Random(n_texts)
+        terms = [rng.sample(range(800), 40) for _ in range(n_texts)]
+        rows = [(n, "Town", " ".join(map(str, own))) for n, own in enumerate(terms)]
+        listings = spark.createDataFrame(rows, "id bigint, city string, description string")
+        with executed_steps(spark, "Join|Aggregate|Generate") as steps:
+            found = sorted(similar_descriptions(listings).collect())
+
+        df = Counter(term for own in terms for term in own)
+        cosines = brute_force.cosines([{term: 1 / df[term] for term in own} for own in terms])
+        np.fill_diagonal(cosines, 0)
+        best = pytest.approx(np.sort(cosines)[:, :-6:-1].ravel(), rel=1e-9)
+        assert [row.similarity for row in found] == best
+        assert [cosines[row.id, row.other_id] for row in found] == best
+        return rows_from(steps)
+
+    assert rows_made(2000) < 2.1 * rows_made(1000)
 
 
 def test_each_delivered_line_is_read_once(spark, tmp_path):

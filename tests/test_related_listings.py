@@ -7,7 +7,7 @@ from itertools import permutations
 import numpy as np
 import pytest
 
-from lodgelens.operators import cooccurrence
+from lodgelens.operators import cooccurrence, products
 from lodgelens.operators.components import connected_components
 from lodgelens.operators.pagerank import bipartite_pagerank
 from lodgelens.plans.alternatives import jobs
@@ -42,6 +42,26 @@ def test_similar_descriptions_are_the_true_top_five(spark, either_dir):
     assert not found
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_best_products_across_many_blocks_with_ties_and_lonely_vectors(spark, monkeypatch):
+    monkeypatch.setattr(products, "ENTRIES_PER_BLOCK", 40)
+    rng = random.Random(5)
+    vectors = [dict.fromkeys(rng.sample(range(30), n % 5), 1.0 + n % 2) for n in range(120)]
+    vectors.append(dict.fromkeys(range(200), 1.0))
+    groups = [*("ab"[n % 7 == 0] for n in range(120)), "alone"]
+    rows, expected = [], []
+    for n, vector in enumerate(vectors):
+        rows.append((n, groups[n], n % 3 != 1, list(vector), list(vector.values())))
+        ranked = sorted(
+            (-sum(weight * other.get(term, 0) for term, weight in vector.items()), m)
+            for m, other in enumerate(vectors)
+            if m != n and groups[m] == groups[n] and n % 3 != 1
+        )
+        expected += [(n, m, -product) for product, m in ranked[:3] if product]
+    schema = "id bigint, group string, asks boolean, terms array<bigint>, weights array<double>"
+    assert_rows(products.best_products(spark.createDataFrame(rows, schema), 3), expected)
+
+
 def test_centrality_is_pagerank_after_twenty_iterations(spark, either_dir):
     links = """SELECT DISTINCT listing_id, 'guest ' || reviewer_id FROM reviews
                WHERE reviewer_id IS NOT NULL AND listing_id IN (SELECT id FROM listings)"""

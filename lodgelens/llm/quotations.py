@@ -15,8 +15,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lodgelens.llm.bloom import BlockedBloomFilter
 from lodgelens.llm.expressions import let, trimmed
-from lodgelens.llm.storage import store
+from lodgelens.llm.storage import store, stored_result
 from lodgelens.llm.trees import preorder
 from lodgelens.operators.joins import salted_join, spread
 from lodgelens.operators.ranking import running_total
@@ -28,6 +29,7 @@ _QUOTE = r"(?dm)^[ \t]*>.*\n?|^.*wrote:\s*\n(?=[ \t]*>)"
 """A quoted line, or a line that only says who wrote the quote below it."""
 
 _MESSAGE = ["conv", "digest"]
+_THREADED = ["position", "number", "turn", "role", "text", "reply_to", "depth", "n_quotes"]
 
 
 def quote_links(messages: DataFrame) -> DataFrame:
@@ -50,33 +52,7 @@ def thread_messages(messages: DataFrame) -> DataFrame:
     ``depth`` counts the messages above it, and ``n_quotes`` its quoted passages.
     """
     keyed = _keyed(messages)
-    numbered = _numbered(keyed)
-    strength = F.when(F.col("source").isNotNull(), F.struct(-F.col("level"), "n_matched", "source"))
-    quoted = (
-        _links(keyed, numbered)
-        .groupBy("conv", "number")
-        .agg(F.max(strength)["source"].alias("source"), F.count("*").alias("n_quotes"))
-    )
-    previous = F.nullifzero(F.col("number") - 1)
-    replies = store(
-        numbered.join(quoted, ["conv", "number"], "left").select(
-            *_MESSAGE,
-            "number",
-            F.coalesce("source", previous).alias("reply_to"),
-            F.zeroifnull("n_quotes").alias("n_quotes"),
-        )
-    )
-    order = preorder(replies.selectExpr("conv AS tree", "number AS node", "reply_to AS parent"))
-    placed = replies.join(order.toDF("conv", "number", "position", "depth"), ["conv", "number"])
-    return (
-        keyed.withColumn("text", trimmed(F.regexp_replace("text", _QUOTE, "")))
-        .join(placed, _MESSAGE)
-        .dropDuplicates(_MESSAGE)
-        .selectExpr(
-            *("conv.conv_id", "position", "number", "turn", "role", "text"),
-            *("reply_to", "depth", "n_quotes"),
-        )
-    )
+    return _threaded(_halves(keyed, _places(keyed))).select("conv.conv_id", *_THREADED)
 
 
 def conversations(messages: DataFrame, messages_per_part: int = MESSAGES_PER_PART) -> DataFrame:
@@ -89,18 +65,27 @@ def conversations(messages: DataFrame, messages_per_part: int = MESSAGES_PER_PAR
     def line(message: Column) -> Column:
         return F.concat(F.coalesce(message["role"], F.lit("unknown")), F.lit(": "), message["text"])
 
-    threaded = thread_messages(messages)
-    part = F.floor((F.col("position") - 1) / messages_per_part)
-    return (
-        threaded.groupBy("conv_id", part.alias("part"))
-        .agg(F.sort_array(F.collect_list(F.struct(*threaded.columns[1:]))).alias("messages"))
-        .withColumn("transcript", F.array_join(F.transform("messages", line), "\n\n"))
-    )
+    def in_parts(halves: DataFrame) -> DataFrame:
+        part = F.floor((F.col("position") - 1) / messages_per_part)
+        transcript = F.array_join(F.transform("messages", line), "\n\n")
+        return (
+            _threaded(halves)
+            .groupBy("conv", part.alias("part"))
+            .agg(F.sort_array(F.collect_list(F.struct(*_THREADED))).alias("messages"))
+            .select("conv.conv_id", "part", "messages", transcript.alias("transcript"))
+        )
+
+    keyed = _keyed(messages)
+    places = _places(keyed)
+    continued = BlockedBloomFilter(places.where(F.col("position") == messages_per_part + 1), "conv")
+    long, short = map(_halves, continued.split(keyed, "conv"), continued.split(places, "conv"))
+    # A conversation of one part fits a task, so a single shuffle serves both of its groupings.
+    return in_parts(long).union(in_parts(short.repartition("conv")))
 
 
 def _keyed(messages: DataFrame) -> DataFrame:
     """Identify each message. As a struct, even a null ``conv_id`` equals itself in a join."""
-    plain = spread(messages.selectExpr("conv_id", "turn", "role", "coalesce(text, '') AS text"))
+    plain = messages.selectExpr("conv_id", "turn", "role", "coalesce(text, '') AS text")
     digest = F.xxhash64("turn", F.isnull("role"), "role", "text")
     return plain.withColumns({"conv": F.struct("conv_id"), "digest": digest}).drop("conv_id")
 
@@ -111,20 +96,53 @@ def _numbered(keyed: DataFrame) -> DataFrame:
     return store(running_total(keys, ["conv"], order, "number").drop("turn"))
 
 
+@stored_result
+def _places(keyed: DataFrame) -> DataFrame:
+    """What each message replies to, and where that puts it in its conversation."""
+    numbered = _numbered(keyed)
+    strength = F.when(F.col("source").isNotNull(), F.struct(-F.col("level"), "n_matched", "source"))
+    quoted = (
+        _links(keyed, numbered)
+        .groupBy("conv", "number")
+        .agg(F.max(strength)["source"].alias("source"), F.count("*").alias("n_quotes"))
+    )
+    previous = F.nullifzero(F.col("number") - 1)
+    replies = store(
+        numbered.join(quoted, ["conv", "number"], "left").select(
+            *_MESSAGE,
+            "number",
+            F.coalesce("source", previous).alias("reply_to"),
+            F.zeroifnull("n_quotes").alias("n_quotes"),
+        )
+    )
+    order = preorder(replies.selectExpr("conv AS tree", "number AS node", "reply_to AS parent"))
+    return replies.join(order.toDF("conv", "number", "position", "depth"), ["conv", "number"])
+
+
+def _halves(keyed: DataFrame, places: DataFrame) -> DataFrame:
+    """Each message as a row with its unquoted text, and as another with its place."""
+    unquoted = keyed.withColumn("text", trimmed(F.regexp_replace("text", _QUOTE, "")))
+    return unquoted.unionByName(places, allowMissingColumns=True)
+
+
+def _threaded(halves: DataFrame) -> DataFrame:
+    filled = (F.first(name, ignorenulls=True).alias(name) for name in _THREADED)
+    return halves.groupBy(*_MESSAGE).agg(*filled)
+
+
 def _links(keyed: DataFrame, numbered: DataFrame) -> DataFrame:
     units = store(
-        keyed.select(*_MESSAGE, _passages(F.col("text")).alias("passages"))
+        spread(keyed.select(*_MESSAGE, "text"))
+        .select(*_MESSAGE, _passages(F.col("text")).alias("passages"))
         .join(numbered, _MESSAGE)
         .dropDuplicates(_MESSAGE)
         .select("conv", "number", F.posexplode("passages").alias("passage", "content"))
         .select("conv", "number", "passage", "content.level", F.inline_outer("content.units"))
     )
-    originals = (
-        units.where("level = 0 AND unit IS NOT NULL")
-        .groupBy("conv", "unit")
-        .agg(F.min("number").alias("source"))
-    )
-    quoted, earlier = units.where("level > 0"), F.col("source") < F.col("number")
+    quoted, unquoted = units.where("level > 0"), units.where("level = 0 AND unit IS NOT NULL")
+    sought, _ = BlockedBloomFilter(quoted, "unit").split(unquoted, "unit")
+    originals = sought.groupBy("conv", "unit").agg(F.min("number").alias("source"))
+    earlier = F.col("source") < F.col("number")
     return (
         salted_join(quoted, originals, ["conv", "unit"], "left", condition=earlier)
         .groupBy("conv", "number", "passage", "level", "source")

@@ -67,6 +67,18 @@ def test_odd_rows_and_columns(spark):
     )
 
 
+def test_short_and_long_conversations_take_nulls_and_repeats_alike(spark):
+    turns = [(0, "a", "First."), (0, "a", "First."), (1, None, None), (None, "b", "> first\nEnd")]
+    rows = [(conv_id, *turn) for conv_id in (None, 1) for turn in turns] + [(1, 2, "c", "More.")]
+    parts = conversations(spark.createDataFrame(rows, MESSAGES), messages_per_part=3)
+    expected = [
+        (None, 0, "a: First.\n\nunknown: \n\nb: End"),
+        (1, 0, "a: First.\n\nunknown: \n\nc: More."),
+        (1, 1, "b: End"),
+    ]
+    assert_rows(parts.drop("messages"), expected)
+
+
 def test_no_messages(spark):
     assert conversations(spark.createDataFrame([], MESSAGES)).collect() == []
 

@@ -25,6 +25,8 @@ def slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         starts = run_starts(np.cumsum(sizes) // SLICE_BYTES)
         for start, length in zip(starts, run_lengths(starts, len(batch))):
             yield batch.slice(start, length)
+    # A worker outlives its task, and would hold on to Arrow's freed memory while it is idle.
+    pa.default_memory_pool().release_unused()
 
 
 def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:

@@ -36,6 +36,7 @@ from lodgelens.operators.joins import salted_join
 SHINGLE_WORDS = 5
 THRESHOLD = 0.8
 SIGNATURES_PER_TASK = 4_000_000
+_SHARES_PER_TASK = 8
 HUGE_PACK_BLOCKS = 8
 """In a pack with more blocks, connecting most sets first saves more than it costs."""
 
@@ -250,17 +251,20 @@ def _send_signatures(
 
 def _keep_shared(parcels: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Unpack all that one task received, and keep the signatures that came from several signers."""
-    if not (parcels := list(parcels)):
+    names = ("signature", "signer", "spare")
+    received = [pa.record_batch({name: rows[name].flatten() for name in names}) for rows in parcels]
+    if not received:
         return
-    table = pa.Table.from_batches(parcels)
-    signature, signer, spare = (
-        table[name].combine_chunks().flatten().to_numpy()
-        for name in ("signature", "signer", "spare")
-    )
+    # Sorting takes several times the memory of its input, so it is done for a share at a time.
+    top_bytes = [batch["signature"].to_numpy().view(np.uint8)[7::8] for batch in received]
+    table, shares = pa.Table.from_batches(received), np.concatenate(top_bytes) % _SHARES_PER_TASK
+    for share in range(_SHARES_PER_TASK):
+        yield from _of_several_signers(table.filter(shares == share)).to_batches()
+
+
+def _of_several_signers(signed: pa.Table) -> pa.Table:
+    signature = signed["signature"].to_numpy()
     order = np.argsort(signature)
-    starts, signers = run_starts(signature[order]), signer[order]
+    starts, signers = run_starts(signature[order]), signed["signer"].to_numpy()[order]
     several = np.minimum.reduceat(signers, starts) != np.maximum.reduceat(signers, starts)
-    kept = order[np.repeat(several, run_lengths(starts, len(order)))]
-    yield pa.record_batch(
-        {"signature": signature[kept], "signer": signer[kept], "spare": spare[kept]}
-    )
+    return signed.take(order[np.repeat(several, run_lengths(starts, len(order)))])

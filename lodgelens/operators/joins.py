@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import operator
 from collections.abc import Callable, Sequence
 from functools import reduce
@@ -126,6 +127,12 @@ def cluster_by(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(max(cores, count_input_splits(rows)), *keys)
 
 
+def count_tasks(rows: DataFrame, loads: float) -> int:
+    """How many tasks share so many ``loads``: about one each at most, and all cores alike."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return cores * max(math.ceil(loads / cores), 1)
+
+
 def _join(
     rows: DataFrame,
     table: DataFrame,

@@ -2,6 +2,7 @@
 
 Those that ask, and the whole group, are each dealt into blocks of bounded size. A task multiplies
 one block by another and keeps each asker's best, so only pairs that may win ever become rows.
+A group that fits one block is shuffled just once.
 """
 
 from __future__ import annotations
@@ -15,92 +16,135 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lodgelens.operators.joins import lookup_join
+from lodgelens.operators.joins import count_tasks, lookup_join
 from lodgelens.operators.ranking import top_k
 from lodgelens.workspace import materialize
 
 # Executors get this module's code with their tasks, so they needn't have the library installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-ENTRIES_PER_BLOCK = 200_000
+ENTRIES_PER_BLOCK = 2_000_000
+_COMMON_SHARE = 1 / 32
+"""A term that more of a block's vectors hold is multiplied only for those that may still win."""
+_MOST_COMMON_CELLS = 2**23
+_TOLERANCE = 1e-9
 
 
 def best_products(vectors: DataFrame, k: int) -> DataFrame:
     """For each vector that ``asks``, its ``k`` greatest positive products: id, other_id, product.
 
     ``vectors`` has a unique bigint ``id``, a non-null ``group`` and ``asks``, and arrays of
-    distinct numbered ``terms`` and their ``weights``. It is read several times.
+    distinct ``terms``, as numbers or texts, and their ``weights``. It is read several times.
     """
 
-    def n_blocks(counted: Column) -> Column:
-        return F.ceil(F.sum(F.when(counted, F.size("terms"))) / ENTRIES_PER_BLOCK)
+    def n_entries(counted: Column) -> Column:
+        return F.sum(F.when(counted, F.size("terms")))
 
     grids = materialize(
         vectors.groupBy("group")
         .agg(
-            n_blocks(F.col("asks")).alias("n_rows"),
-            n_blocks(F.lit(True)).alias("n_columns"),
+            (n_entries(F.col("asks")) / ENTRIES_PER_BLOCK).alias("asking"),
+            (n_entries(F.lit(True)) / ENTRIES_PER_BLOCK).alias("offered"),
             F.count("*").alias("count"),
         )
-        .where("n_rows > 0")
+        .where("asking > 0")
+        .withColumns({"n_rows": F.ceil("asking"), "n_columns": F.ceil("offered")})
     )
-    sized = lookup_join(vectors, grids.drop("count"), ["group"], key_counts=grids)
-    askers = _dealt(sized.where("asks"), own="row", every="column")
-    others = _dealt(sized.withColumn("asks", F.lit(False)), own="column", every="row")
+    loads = grids.agg(F.expr("sum(offered * n_rows + asking * (n_columns - 1))")).first()[0]
+    shapes = grids.select("group", "n_rows", "n_columns")
     found = (
-        askers.unionByName(others)
-        .groupBy("group", "row", "column")
+        _dealt(lookup_join(vectors, shapes, ["group"], key_counts=grids))
+        .repartition(count_tasks(vectors, loads or 0), "group", "tile")
+        .groupBy("group", "tile")
         .applyInArrow(lambda tile: _best(tile, k), "id bigint, other_id bigint, product double")
     )
     return top_k(found, ["id"], [F.desc("product"), "other_id"], k).drop("rank")
 
 
-def _dealt(vectors: DataFrame, own: str, every: str) -> DataFrame:
-    """Put each vector in one block along its ``own`` axis, and copy it along the other."""
+def _dealt(vectors: DataFrame) -> DataFrame:
+    """Copy each vector to each ``tile`` of a row, where it asks, and of a column, as an offer."""
+    row, column = (F.pmod(F.xxhash64("id"), F.col(count)) for count in ("n_rows", "n_columns"))
+    along_column = F.expr("sequence(own_column, n_rows * n_columns - 1, n_columns)")
+    along_row = F.expr("sequence(own_row * n_columns, (own_row + 1) * n_columns - 1)")
+    tiles = F.when(F.col("asks"), F.array_union(along_column, along_row)).otherwise(along_column)
     return (
-        vectors.withColumn(own, F.pmod(F.xxhash64("id"), F.col(f"n_{own}s")))
-        .withColumn(every, F.explode(F.sequence(F.lit(0), F.col(f"n_{every}s") - 1)))
-        .drop("n_rows", "n_columns")
+        vectors.withColumns({"own_row": row, "own_column": column})
+        .withColumn("tile", F.explode(tiles))
+        .withColumn("asks", F.expr("asks AND tile DIV n_columns = own_row"))
+        .withColumn("is_offered", F.expr("tile % n_columns = own_column"))
+        .select("group", "tile", "id", "asks", "is_offered", "terms", "weights")
     )
 
 
 def _best(tile: pa.Table, k: int) -> pa.Table:
     """Each asker's best partners in one tile. Of equal ones, those with smaller ids win."""
-    askers = tile.filter(tile["asks"])
-    index = _InvertedIndex(tile.filter(pc.invert(tile["asks"])).sort_by("id"))
-    ids = askers["id"].to_numpy()
+    ids, asks, is_offered = (tile[name].to_numpy() for name in ("id", "asks", "is_offered"))
+    lengths = pc.list_value_length(tile["terms"]).to_numpy()
+    coded = pc.list_flatten(tile["terms"]).combine_chunks().dictionary_encode()
+    terms, weights = coded.indices.to_numpy(), pc.list_flatten(tile["weights"]).to_numpy()
+    held = is_offered.repeat(lengths)
+    index = _InvertedIndex(
+        ids[is_offered], lengths[is_offered], terms[held], weights[held], len(coded.dictionary)
+    )
+    ends = np.cumsum(lengths)
     partners, products = np.zeros((len(ids), k), np.int64), np.zeros((len(ids), k))
-    for row, (terms, weights) in enumerate(zip(askers["terms"], askers["weights"])):
-        totals = index.products(terms.values.to_numpy(), weights.values.to_numpy())
-        totals[index.ids == ids[row]] = 0
-        best = _greatest(totals, k)
-        partners[row, : len(best)], products[row, : len(best)] = index.ids[best], totals[best]
+    for row in np.flatnonzero(asks):
+        own = slice(ends[row] - lengths[row], ends[row])
+        others, totals = index.best(ids[row], terms[own], weights[own], k)
+        partners[row, : len(others)], products[row, : len(others)] = others, totals
     found = np.nonzero(products)
     return pa.table({"id": ids[found[0]], "other_id": partners[found], "product": products[found]})
 
 
-def _greatest(values: np.ndarray, k: int) -> np.ndarray:
-    least = np.partition(values, -k)[-k] if len(values) > k else 0
-    leading = np.flatnonzero((values >= least) & (values > 0))
-    return leading[np.argsort(-values[leading], kind="stable")[:k]]
+def _kth_greatest(values: np.ndarray, k: int) -> float:
+    return np.partition(values, -k)[-k] if len(values) >= k > 0 else 0.0
 
 
 class _InvertedIndex:
-    """The entries of a block of vectors, sorted by term."""
-
-    def __init__(self, block: pa.Table) -> None:
-        terms, weights = (block[name].combine_chunks() for name in ("terms", "weights"))
-        order = np.argsort(terms.flatten().to_numpy(), kind="stable")
-        self.ids = block["id"].to_numpy()
-        self.holders, self.terms, self.weights = (
-            column.to_numpy()[order]
-            for column in (pc.list_parent_indices(terms), terms.flatten(), weights.flatten())
-        )
-
-    def products(self, terms: np.ndarray, weights: np.ndarray) -> np.ndarray:
-        """The dot product of one vector with each vector of the block."""
-        starts, ends = (np.searchsorted(self.terms, terms, side) for side in ("left", "right"))
-        lengths = ends - starts
-        met = np.arange(lengths.sum()) + np.repeat(ends - np.cumsum(lengths), lengths)
-        contributions = self.weights[met] * np.repeat(weights, lengths)
-        return np.bincount(self.holders[met], contributions, len(self.ids))
+    """The entries of a block of vectors, sorted by term. Those of common terms form a matrix."""
+
+    def __init__(
+        self, ids: np.ndarray, lengths: np.ndarray, terms: np.ndarray, weights: np.ndarray, n: int
+    ) -> None:
+        holders, order = np.arange(len(ids)).repeat(lengths), np.argsort(terms)
+        self.ids, self.holders, self.weights = ids, holders[order], weights[order]
+        self.places = {own: place for place, own in enumerate(ids.tolist())}
+        self.lengths = np.bincount(terms, minlength=n)
+        self.ends = np.cumsum(self.lengths)
+
+        common = np.flatnonzero(self.lengths > len(ids) * _COMMON_SHARE)
+        common = common[np.argsort(-self.lengths[common])[: _MOST_COMMON_CELLS // (len(ids) + 1)]]
+        self.rows = np.full(n, -1)
+        self.rows[common], self.lengths[common] = np.arange(len(common)), 0
+        filled = self.rows[terms] >= 0
+        self.matrix = np.zeros((len(common), len(ids)))
+        self.matrix[self.rows[terms[filled]], holders[filled]] = weights[filled]
+        self.norms = np.sqrt(np.einsum("ij,ij->j", self.matrix, self.matrix))
+
+    def best(
+        self, own_id: int, terms: np.ndarray, weights: np.ndarray, k: int
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of the other vectors with the ``k`` greatest positive products, and those."""
+        totals = self._rare_products(terms, weights)
+        if own_id in self.places:
+            totals[self.places[own_id]] = -np.inf
+        rows = self.rows[terms]
+        rows, weights = rows[rows >= 0], weights[rows >= 0]
+        # By Cauchy-Schwarz, the common terms change a product by no more than this.
+        slack = self.norms * np.sqrt(weights @ weights)
+        met = np.flatnonzero(totals > 0)
+        floor = _kth_greatest(totals[met] - slack[met], k)
+        rivals = np.flatnonzero(totals + slack > max(floor * (1 - _TOLERANCE), 0))
+        exact = totals[rivals] + (self.matrix[rows[:, None], rivals] * weights[:, None]).sum(axis=0)
+        leads = (exact >= _kth_greatest(exact, k)) & (exact > 0)
+        others, exact = self.ids[rivals[leads]], exact[leads]
+        best = np.lexsort((others, -exact))[:k]
+        return others[best], exact[best]
+
+    def _rare_products(self, terms: np.ndarray, weights: np.ndarray) -> np.ndarray:
+        """The dot product of one vector with each vector of the block, but for common terms."""
+        lengths = self.lengths[terms]
+        met = np.arange(lengths.sum()) + (self.ends[terms] - lengths.cumsum()).repeat(lengths)
+        contributions = self.weights[met] * weights.repeat(lengths)
+        totals = np.bincount(self.holders[met], contributions, len(self.ids))
+        return totals.astype(float, copy=False)

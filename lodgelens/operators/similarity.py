@@ -1,18 +1,21 @@
 """The exact most similar documents of each document, by the cosine of their TF-IDF weights.
 
-Nearly any two documents share a term, but common terms weigh little. So the search prunes by
-bounds, in the manner of Fagin's threshold algorithm:
+Nearly any two documents share a term, but common terms weigh little, so bounds rule out most pairs.
+A document travels as one row, and tasks apply the bounds to whole blocks of its group.
+
+A group of very many blocks would be copied too often that way. It is searched by joins on its terms
+instead, in the manner of Fagin's threshold algorithm:
 
 1. The heaviest holders of a document's terms show a *floor*, which its k-th similarity reaches.
 2. The floor is shared out among the terms as an *allowance*. A document that adds no more than the
    allowance through any term can't reach the floor, so only greater contributions are looked up.
 3. Those that might reach it, even if all they may have hidden is added, get their exact cosine.
 
-Documents that look the same to all others, such as copies, are searched for only once.
-
 Where no term stands out, bounds rule out little, and a document would look up much of its group.
 Such *diffuse* documents are told beforehand from the lists' sizes. They are multiplied with their
 group in blocks, which takes arithmetic for every pair but makes rows only of the best.
+
+Of documents that look the same to all others, such as copies, only the first k + 1 are searched.
 """
 
 from __future__ import annotations
@@ -26,6 +29,8 @@ from lodgelens.operators.products import best_products
 from lodgelens.operators.ranking import top_k
 from lodgelens.workspace import materialize
 
+JOINS_PAY_ABOVE = 24_000_000
+"""A group with more entries is searched by joins. This changes only the plan, never the result."""
 BLOCKS_PAY_ABOVE = 500
 """No document with fewer lookups is diffuse. This changes only the plan, never the result."""
 _PRODUCTS_PER_LOOKUP = 50
@@ -47,61 +52,61 @@ def most_similar(counts: DataFrame, k: int) -> DataFrame:
     ``counts`` has ``id``, a non-null ``group``, ``term``, ``occurrences`` and ``df``. Partners
     share at least one term.
     """
-    weighted = materialize(counts.selectExpr("id", *_LIST, "df", "occurrences / df AS weight"))
-    profiles = materialize(_profiles(weighted))
-    classes = materialize(
-        top_k(profiles, _CLASS, ["id"], k + 1)
-        .groupBy(*_CLASS)
-        .agg(
-            F.min("id").alias("id"),
-            F.collect_list("id").alias("members"),
-            F.max("norm").alias("norm"),
-            F.max("kinship").alias("kinship"),
-        )
-    )
-    entries = (
-        weighted.where("df > 1")
-        .join(classes.select("id", "norm"), "id")
-        .selectExpr("id", *_LIST, "weight / norm AS weight")
-    )
-    postings, sizes = _posting_lists(entries)
-
-    between = _search(postings, sizes, classes.select("id", "group"), k)
-    within = classes.selectExpr("id", "id AS other_id", "kinship AS similarity")
-    members = classes.selectExpr("id AS other_id", "members")
-    order = [F.desc("similarity"), "other_id"]
-    partners = (
-        lookup_join(materialize(between.unionByName(within)), members, ["other_id"])
-        .select("id", F.explode("members").alias("other_id"), "similarity")
-        .transform(top_k, ["id"], order, k + 1)
-        .join(classes.select("id", *_CLASS), "id")
-        .select(*_CLASS, "other_id", "similarity")
-    )
-    offered = share_answers(profiles.select("id", *_CLASS), partners, _CLASS)
-    best = top_k(offered.where("id <> other_id"), ["id"], order, k)
-    return best.select("id", "rank", "other_id", "similarity")
+    profiles = materialize(_profiles(counts.withColumn("weight", F.expr("occurrences / df"))))
+    firsts = top_k(profiles.select("id", *_CLASS), _CLASS, ["id"], k + 1)
+    stand_ins = materialize(firsts.where(F.col("rank") > k).selectExpr(*_CLASS, "id AS stand_in"))
+    marked = lookup_join(profiles, stand_ins, _CLASS, "left")
+
+    pairs = _leading_pairs(marked.where("stand_in IS NULL OR id <= stand_in"), k)
+    ranked = top_k(pairs, ["id"], [F.desc("similarity"), "other_id"], k)
+    best = materialize(ranked.select("id", "rank", "other_id", "similarity"))
+    # A later member of a class has the same k earlier ones to choose from as its stand-in.
+    later = marked.where("id > stand_in").select("id", "stand_in")
+    shared = share_answers(later, best.withColumnRenamed("id", "stand_in"), ["stand_in"])
+    return best.unionByName(shared.drop("stand_in"))
 
 
 def _profiles(weighted: DataFrame) -> DataFrame:
-    """Each document's ``norm`` and a ``signature`` of all that others can tell about it.
+    """Each document's ``norm``, its shared ``terms`` and their ``weights``, and a ``signature``.
 
-    Terms that no other document holds count only by their mass. ``kinship`` is the similarity of
-    two documents with one signature.
+    The signature is of all that others can tell about it. Terms that no other document holds count
+    only by their mass.
     """
     return (
         weighted.groupBy("id", "group")
         .agg(
             F.expr("sqrt(sum(weight * weight)) AS norm"),
-            F.expr("sum(weight * weight) FILTER (WHERE df > 1) / sum(weight * weight) AS kinship"),
+            F.expr("sort_array(collect_list(struct(term, weight)) FILTER (WHERE df > 1)) entries"),
+            F.expr("count_if(df > 1) AS n_entries"),
             F.expr("""struct(
                 bit_xor(xxhash64(0, term, weight)) FILTER (WHERE df > 1) AS low_bits,
                 bit_xor(xxhash64(1, term, weight)) FILTER (WHERE df > 1) AS high_bits,
                 sum(if(df = 1, weight * weight, 0)) AS own_mass) AS signature"""),
         )
-        .where("kinship IS NOT NULL")
+        .where("n_entries > 0")
+        .withColumns({"terms": F.col("entries.term"), "weights": F.col("entries.weight")})
+        .drop("entries")
     )
 
 
+def _leading_pairs(profiles: DataFrame, k: int) -> DataFrame:
+    """Pairs with their ``similarity``, among which are each document's ``k`` best."""
+    unit = F.expr("transform(weights, weight -> weight / norm) AS weights")
+    vectors = profiles.select("id", "group", F.lit(True).alias("asks"), "terms", unit)
+    sizes = profiles.groupBy("group").agg(F.sum("n_entries").alias("n_entries"))
+    huge = materialize(sizes.where(F.col("n_entries") > JOINS_PAY_ABOVE).select("group"))
+    if huge.isEmpty():
+        return _multiplied(vectors, k)
+    joined = materialize(lookup_join(vectors, huge, ["group"], "semi"))
+    entries = joined.selectExpr("id", "group", "inline(arrays_zip(terms, weights)) (term, weight)")
+    found = _search(*_posting_lists(entries), joined.select("id", "group"), k)
+    return found.union(_multiplied(lookup_join(vectors, huge, ["group"], "anti"), k))
+
+
+def _multiplied(vectors: DataFrame, k: int) -> DataFrame:
+    return best_products(vectors, k).selectExpr(*_PAIR, "least(product, 1D) AS similarity")
+
+
 def _posting_lists(entries: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Number the terms that a group's documents share, each as one ``list`` of its holders.
 
@@ -135,8 +140,7 @@ def _search(postings: DataFrame, sizes: DataFrame, groups: DataFrame, k: int) ->
         .fillna({"asks": False})
         .selectExpr("id", "group", "asks", "entries.list AS terms", "entries.weight AS weights")
     )
-    multiplied = best_products(materialize(everyone), k)
-    return found.union(multiplied.selectExpr(*_PAIR, "least(product, 1D)"))
+    return found.union(_multiplied(materialize(everyone), k))
 
 
 def _probes(postings: DataFrame, sizes: DataFrame, k: int) -> DataFrame:

@@ -6,8 +6,9 @@ from fractions import Fraction
 
 from pyspark.sql import DataFrame
 
+from lodgelens.filesystem import input_bytes
 from lodgelens.operators.cooccurrence import top_companions
-from lodgelens.operators.joins import spread
+from lodgelens.operators.joins import count_tasks
 from lodgelens.operators.pagerank import bipartite_pagerank
 from lodgelens.operators.proximity import Closeness, linked_clusters
 from lodgelens.operators.similarity import most_similar
@@ -17,6 +18,9 @@ from lodgelens.plans.market.cities import with_city
 from lodgelens.plans.market.guests import guest_links
 from lodgelens.workspace import materialize
 
+_FILE_BYTES_PER_TASK = 16 * 2**20
+"""A task sorts the terms of its texts, which take some thirty times the room of their files."""
+
 
 def substitute_markets(listings: DataFrame, radius_km: float = 0.5, max_pct: int = 30) -> DataFrame:
     """Each comparable listing's market: all that a chain of substitutes leads to.
@@ -34,7 +38,9 @@ def substitute_markets(listings: DataFrame, radius_km: float = 0.5, max_pct: int
 
 def similar_descriptions(listings: DataFrame, k: int = 5) -> DataFrame:
     """Each listing's ``k`` most similarly described listings in its city."""
-    documents = spread(listings.select("id", "city", "description"), "id")
+    # Terms are gathered by id, and a text is far smaller to shuffle than the rows of its terms.
+    n_tasks = count_tasks(listings, input_bytes(listings) / _FILE_BYTES_PER_TASK)
+    documents = listings.select("id", "city", "description").repartition(n_tasks, "id")
     counts = term_counts(with_city(documents), ["id", "city"], "description")
     counts = Vocabulary.of(listings, "description").attach(counts)
     return most_similar(counts.withColumnRenamed("city", "group"), k)

@@ -32,7 +32,7 @@ def bipartite_pagerank(
 def _iterate(
     links: DataFrame, side: str, other_side: str, iterations: int, damping: float
 ) -> DataFrame:
-    sides = [_Side(links, side, other_side), _Side(links, other_side, side)]
+    sides = [_Side(links, side, other_side, iterations), _Side(links, other_side, side, iterations)]
     n_nodes = max(sum(each.n_nodes for each in sides), 1)
     scores = sides[iterations % 2].degrees.withColumn("score", F.lit(1 / n_nodes))
     try:
@@ -53,15 +53,16 @@ def _iterate(
 class _Side:
     """The links as seen from one side, laid out once so that only scores move afterwards.
 
-    The scores of a small side are broadcast. Otherwise the links are sorted by node, and those of
-    a hub are split into shards that each get a copy of its score.
+    Every broadcast passes through the driver, so a side's scores are broadcast only if those of all
+    iterations together are small. Otherwise the links are sorted by node, and those of a hub are
+    split into shards that each get a copy of its score.
     """
 
-    def __init__(self, links: DataFrame, node: str, neighbour: str) -> None:
+    def __init__(self, links: DataFrame, node: str, neighbour: str, iterations: int) -> None:
         self.edges = links.select(F.col(node).alias("node"), F.col(neighbour).alias("neighbour"))
         self.degrees = self.edges.groupBy("node").agg(F.count("*").alias("degree"))
         self.n_nodes, most = self.degrees.agg(F.count("*"), F.zeroifnull(F.max("degree"))).first()
-        self._is_small = fits_broadcast(links, self.n_nodes * _BYTES_PER_SCORE)
+        self._is_small = fits_broadcast(links, self.n_nodes * _BYTES_PER_SCORE * iterations)
         self._shards = F.ceil(F.col("degree") / joins.ROWS_PER_SHARD)
         self._keys = ["node"]
         if self._is_small:

@@ -76,14 +76,7 @@ def shard(
     rows_per_shard = rows_per_shard or ROWS_PER_SHARD
     if key_counts is None:
         key_counts = rows.groupBy(*keys).count()
-    # Hashing gives every key, even a null or a long text, a fixed size in the broadcast.
-    hot = (
-        key_counts.where(F.col("count") > rows_per_shard)
-        .groupBy(F.xxhash64(*keys).alias("_hot_key"))
-        .agg(F.ceil(F.sum("count") / rows_per_shard).alias("_shards"))
-        .orderBy(F.desc("_shards"), "_hot_key")
-        .limit(MAX_SALTED_KEYS)
-    )
+    hot = _hot_keys(key_counts, keys, rows_per_shard)
     shards = F.coalesce("_shards", F.lit(1))
     key_types = dict(rows.dtypes)
     key_hash = F.xxhash64(*(F.col(key).cast(key_types[key]) for key in keys))
@@ -96,6 +89,27 @@ def shard(
     return split, with_shard(table, F.explode(F.sequence(F.lit(0), shards - 1)))
 
 
+def mark_shards(
+    rows: DataFrame, keys: Sequence[str], name: str, key_counts: DataFrame, per_shard: int
+) -> DataFrame:
+    """Add each row's shard, if its key has a ``count`` over ``per_shard``. Whole keys get null."""
+    hot = _hot_keys(key_counts, keys, per_shard)
+    marked = rows.join(F.broadcast(hot), F.xxhash64(*keys) == F.col("_hot_key"), "left")
+    number = F.pmod(F.xxhash64(*rows.columns), F.col("_shards"))
+    return marked.select(*rows.columns, number.alias(name))
+
+
+def _hot_keys(key_counts: DataFrame, keys: Sequence[str], per_shard: int) -> DataFrame:
+    # Hashing gives every key, even a null or a long text, a fixed size in the broadcast.
+    return (
+        key_counts.where(F.col("count") > per_shard)
+        .groupBy(F.xxhash64(*keys).alias("_hot_key"))
+        .agg(F.ceil(F.sum("count") / per_shard).alias("_shards"))
+        .orderBy(F.desc("_shards"), "_hot_key")
+        .limit(MAX_SALTED_KEYS)
+    )
+
+
 def share_answers(askers: DataFrame, answers: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Hand answers, worked out once per distinct key, to all the rows that asked for them.
 

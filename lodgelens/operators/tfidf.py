@@ -9,16 +9,22 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lodgelens.concurrency import run_together
 from lodgelens.functions.text import terms
 from lodgelens.operators.broadcasts import bytes_by_part, fits_broadcast, split_at_limit
-from lodgelens.operators.joins import null_safe_join, salted_join, spread
-from lodgelens.operators.ranking import top_k
+from lodgelens.operators.joins import count_tasks, mark_shards, null_safe_join, salted_join, spread
+from lodgelens.operators.ranking import Order, top_k
 from lodgelens.workspace import materialize
 
+TEXT_BYTES_PER_TASK = 8 * 2**20
+COUNTS_PER_TASK = 1_000_000
+"""How much pooled text a task counts, and how many counts it ranks. More data gets more tasks."""
+_SHARDS_PER_TASK = 8
+_BYTES_PER_ROW = 32
+
 
 @dataclass(frozen=True)
 class Vocabulary:
@@ -96,13 +102,30 @@ def term_counts(
     )
 
 
-def pooled_term_counts(texts: DataFrame, keys: Sequence[str], text: str) -> DataFrame:
-    """One row per group and ``term``, with its ``occurrences`` in all the group's texts.
+def pooled_term_counts(
+    texts: DataFrame, keys: Sequence[str], text: str, distinct: bool = False
+) -> DataFrame:
+    """A stored row per group and ``term``, with its ``occurrences`` in all the group's texts.
 
-    Counts are summed; the texts of a group are never put together.
+    Texts are shuffled rather than their terms, which take far more room. A large group is counted
+    in shards, whose counts are then summed. With ``distinct``, equal rows count once.
     """
-    occurrences = texts.select(*keys, F.explode(terms(F.col(text))).alias("term"))
-    return occurrences.groupBy(*keys, "term").agg(F.count("*").alias("occurrences"))
+    n_bytes = F.zeroifnull(F.octet_length(text)) + _BYTES_PER_ROW
+    sizes = texts.groupBy(*keys).agg(F.sum(n_bytes).alias("count"))
+    shares = _Shares(sizes, keys, TEXT_BYTES_PER_TASK)
+    dealt = shares.mark(texts).repartition(shares.n_tasks, *keys, "_shard")
+    counts = materialize(
+        (dealt.distinct() if distinct else dealt)
+        .select(*keys, "_shard", F.explode(terms(F.col(text))).alias("term"))
+        .groupBy(*keys, "_shard", "term")
+        .agg(F.count("*").alias("occurrences"))
+    )
+    whole = counts.where("_shard IS NULL").drop("_shard")
+    if not shares.has_shards:
+        return whole
+    split = counts.where("_shard IS NOT NULL").repartition(shares.n_tasks, *keys, "term")
+    summed = split.groupBy(*keys, "term").agg(F.sum("occurrences").alias("occurrences"))
+    return whole.unionByName(materialize(summed))
 
 
 def keywords(counts: DataFrame, keys: Sequence[str], vocabulary: Vocabulary, k: int) -> DataFrame:
@@ -112,9 +135,45 @@ def keywords(counts: DataFrame, keys: Sequence[str], vocabulary: Vocabulary, k:
     exactly equal, and then by code point.
     """
     order = [F.expr("occurrences / df").desc(), "term"]
-    best = top_k(vocabulary.attach(counts), keys, order, k)
-    if "n_terms" not in counts.columns:
-        lengths = counts.groupBy(*keys).agg(F.sum("occurrences").alias("n_terms"))
-        best = null_safe_join(best, lengths, keys, "left")
+    if "n_terms" in counts.columns:
+        best = top_k(vocabulary.attach(counts), keys, order, k)
+    else:
+        best = _best_of_pooled(counts, keys, vocabulary, order, k)
     weight = F.expr("occurrences / n_terms") * vocabulary.idf()
     return best.select(*keys, "rank", "term", weight.alias("tf_idf"))
+
+
+def _best_of_pooled(
+    counts: DataFrame, keys: Sequence[str], vocabulary: Vocabulary, order: Order, k: int
+) -> DataFrame:
+    """Each group's first ``k`` counts, with their ``df``, ``rank`` and the group's ``n_terms``."""
+    sizes = counts.groupBy(*keys).agg(F.expr("count(*) count"), F.expr("sum(occurrences) n_terms"))
+    shares = _Shares(sizes, keys, COUNTS_PER_TASK)
+    marked = shares.mark(vocabulary.attach(counts))
+    group = Window.partitionBy(*keys).orderBy(*order)
+    all_of_group = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    rank, n_terms = F.row_number().over(group), F.sum("occurrences").over(all_of_group)
+    whole = marked.where("_shard IS NULL").repartition(shares.n_tasks, *keys)
+    best = whole.withColumns({"rank": rank, "n_terms": n_terms}).where(F.col("rank") <= k)
+    if not shares.has_shards:
+        return best
+    split = marked.where("_shard IS NOT NULL").repartition(shares.n_tasks, *keys, "_shard")
+    lengths = shares.sizes.drop("count")
+    return best.unionByName(null_safe_join(top_k(split, keys, order, k), lengths, keys, "left"))
+
+
+class _Shares:
+    """How groups are shared among tasks of bounded load, by the ``count`` that each one weighs."""
+
+    def __init__(self, sizes: DataFrame, keys: Sequence[str], per_task: int) -> None:
+        self.sizes, self._keys = materialize(sizes), keys
+        self._per_shard = per_task // _SHARDS_PER_TASK
+        total, most = self.sizes.agg(F.sum("count"), F.max("count")).fillna(0).first()
+        self.n_tasks = count_tasks(sizes, total / per_task)
+        self.has_shards = most > self._per_shard
+
+    def mark(self, rows: DataFrame) -> DataFrame:
+        """Add the ``_shard`` of each row of a large group. Groups that stay whole get null."""
+        if not self.has_shards:
+            return rows.withColumn("_shard", F.lit(None).cast("bigint"))
+        return mark_shards(rows, self._keys, "_shard", self.sizes, self._per_shard)

@@ -100,8 +100,8 @@ def requested_keywords(
 
 def review_keywords(reviews: DataFrame, k: int = 100) -> DataFrame:
     """The top ``k`` terms of each listing's comments, taken together as one document."""
-    comments = reviews.select("id", "listing_id", "comments").distinct()
-    counts = materialize(pooled_term_counts(comments, ["listing_id"], "comments"))
+    comments = reviews.select("id", "listing_id", "comments")
+    counts = pooled_term_counts(comments, ["listing_id"], "comments", distinct=True)
     vocabulary = Vocabulary(
         materialize(counts.groupBy("term").agg(F.count("*").alias("df"))),
         reviews.select("listing_id").distinct().count(),

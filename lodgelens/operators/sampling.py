@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 import math
+import struct
+from collections.abc import Iterator
 
-from pyspark.sql import DataFrame
+import numpy as np
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 _TICKETS = 2**40
@@ -35,3 +38,20 @@ def _poisson_thresholds(mean: float) -> list[float]:
         chance *= mean / len(thresholds)
         cumulative += chance
     return thresholds
+
+
+def seeds_from(spark: SparkSession, seed: int) -> Iterator[int]:
+    """An endless series of 64-bit seeds, from Java's generator."""
+    return iter(spark.sparkContext._jvm.java.util.Random(seed).nextLong, None)
+
+
+def gamma_draws(spark: SparkSession, seed: int, shape: float, n: int) -> np.ndarray:
+    """``n`` gamma variates of mean 1, from Breeze, so that a seed means what it does in MLlib."""
+    gateway = spark.sparkContext._gateway
+    # As one number, a small seed would arrive as an int, which seeds the generator differently.
+    halves = gateway.new_array(gateway.jvm.int, 2)
+    halves[0], halves[1] = struct.unpack(">ii", struct.pack(">Q", seed % 2**64))
+    twister = getattr(gateway.jvm, "org.apache.commons.math3.random.MersenneTwister")(halves)
+    basis = getattr(gateway.jvm, "breeze.stats.distributions.RandBasis")(twister)
+    gamma = getattr(gateway.jvm, "breeze.stats.distributions.Gamma")(shape, 1 / shape, basis)
+    return np.fromstring(gamma.sample(n).mkString(" "), sep=" ")

@@ -7,13 +7,12 @@ the words that label a topic are found afterwards, by an aggregation over the re
 from __future__ import annotations
 
 import numpy as np
-from pyspark.ml.clustering import LDA
 from pyspark.ml.feature import IDF, ElementwiseProduct, HashingTF
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lodgelens.functions.text import terms
+from lodgelens.operators.lda import topic_mixes
 from lodgelens.operators.ranking import top_k
 from lodgelens.plans.keywords.extraction import descriptions
 from lodgelens.workspace import materialize
@@ -39,10 +38,8 @@ def neighbourhood_topics(
     texts = materialize(texts).where(F.size("terms") > 0)
     if texts.isEmpty():
         return listings.sparkSession.createDataFrame([], _RESULT)
-    bags = _weighted_bags(texts)
-    model = LDA(k=n_topics, seed=seed, maxIter=PASSES, subsamplingRate=1.0, learningOffset=1.0)
-    mix = vector_to_array("topicDistribution").alias("mix")
-    mixes = materialize(model.fit(bags).transform(bags).select("id", "terms", mix))
+    mixes = topic_mixes(_weighted_bags(texts), TERM_SLOTS, n_topics, PASSES, seed)
+    mixes = materialize(mixes.select("id", "terms", "mix"))
     return (
         mixes.join(assignments, "id")
         .select("neighbourhood", "city", F.posexplode("mix").alias("topic", "share"))

@@ -14,6 +14,7 @@ from lodgelens.plans.learning.recommendations import WANDERLUST
 from lodgelens.plans.learning.room_types import ROOM_TYPES
 from tests import awkward, brute_force
 from tests.comparing import DEFINITIONS, assert_rows, query, rows_of
+from tests.metrics import executed_steps
 
 
 def price_error_ratio(spark, data_dir):
@@ -227,6 +228,16 @@ def test_a_rare_language_keeps_its_neighbourhood(spark, tmp_path):
     assert_rows(totals, [("Bay", 2, 1.0), ("", 398, 1.0)])
 
 
+def test_every_topic_pass_works_in_batches_and_emits_terms_not_texts(spark, tmp_path):
+    listings = [{"id": n, "description": f"flat park{n % 9} view{n % 10}"} for n in range(2000)]
+    folder = awkward.write_folder(tmp_path, {"listings": listings, "boundaries": []})
+    with executed_steps(spark, "MapInArrow") as passes:
+        jobs.description_topics(spark, folder, n_topics=2)
+    n_terms, n_tasks = 20, spark.sparkContext.defaultParallelism
+    assert len(passes) == 12
+    assert all(n_terms < step.n_rows <= (n_terms + 1) * n_tasks for step in passes)
+
+
 def test_rare_amenities_behind_thousands_of_common_ones_make_the_segments(spark, tmp_path):
     common = ",".join(f"common{n}" for n in range(4200))
     own = [",".join(f"own{group}x{n}" for n in range(10)) for group in range(8)]

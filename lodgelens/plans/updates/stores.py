merge_calendar_updates: shuffle stored days as masks

Symptom: merge_calendar_updates shuffled 264 MB for 6 MB of input.
Evidence: all 8.2 million days were shuffled one by one, twice: 131 MB to size the first snapshot's files, and 92 MB to take the changed days out of it on reading.
Fix: untouched days stay packed in 64-day masks through both shuffles; the table keeps its row per day, a listing's block stays in one file, the writing tasks follow the number of days, and no broadcast is added.
Effect: at 1 GB of input CPU 794 -> 605 s, shuffle 2.82 -> 0.43 GB, spill 0.00 -> 0.00 GB, read 0.87 -> 0.94 GB, longest task 20 -> 9 s, peak JVM execution memory of a task 474 -> 302 MB; at 6 GB of input CPU 2804 -> 2151 s, shuffle 17.55 -> 3.05 GB, spill 0.00 -> 0.00 GB, read 5.56 -> 5.92 GB, longest task 32 -> 33 s, peak JVM execution memory of a task 440 -> 369 MB; with hot keys, at 1 GB of input CPU 674 -> 548 s, shuffle 2.36 -> 0.41 GB, spill 0.00 -> 0.00 GB, read 0.80 -> 0.88 GB, longest task 17 -> 8 s, peak JVM execution memory of a task 440 -> 302 MB.

@@ -6,18 +6,22 @@ marked ``removed``, so that an older update which comes late can't bring them ba
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from lodgelens.filesystem import child
 from lodgelens.functions.sphere import POSITION
 from lodgelens.functions.text import terms
+from lodgelens.operators.joins import count_tasks
 from lodgelens.operators.tfidf import document_frequency
 from lodgelens.plans.availability import days
 from lodgelens.plans.neighbourhoods.assignment import assign_neighbourhoods
 from lodgelens.schemas import CALENDAR, CLEAN_LISTINGS, UPDATE_VERSION, Columns
 from lodgelens.sources.stored import KeyedTable, VersionedTable
-from lodgelens.workspace import materialize
+from lodgelens.workspace import materialize, scratch_scope
+
+_DAY_BYTES = 33
+"""The width of a stored day: its listing, date, flag, version and key hash."""
 
 
 def arrival_batches(updates: DataFrame, n_batches: int) -> list[DataFrame]:
@@ -50,19 +54,68 @@ def listing_store(spark: SparkSession, path: str, columns: Columns) -> Versioned
     return VersionedTable(spark, path, {**columns, **UPDATE_VERSION, "removed": "boolean"}, ["id"])
 
 
+class _DayTable(VersionedTable):
+    """Stored days, of which those that no update has touched are read through shuffles as masks.
+
+    A listing's block of days lies in one file, so the task that reads it can condense it.
+    """
+
+    def _overlay(self, snapshot: DataFrame, changes: DataFrame) -> DataFrame:
+        is_original = F.col("update_id").isNull() & F.col("date").isNotNull()
+        original = snapshot.where(is_original).selectExpr(*CALENDAR, "false AS changed")
+        changed = F.col("changed")
+        untouched = _mask_of(~changed).bitwiseAND(F.bitwise_not(_mask_of(changed)))
+        free = _mask_of(F.col("available") == days.FREE)
+        masks = (
+            original.union(changes.selectExpr(*self.keys, "NULL", "true"))
+            .groupBy("listing_id", days.block_of("date").alias("block"))
+            .agg(untouched.alias("known"), free.alias("free"))
+        )
+        updated = super()._overlay(snapshot.where(~is_original), changes)
+        return _known_days(masks).select(*self.columns).union(updated)
+
+    def _writer(self, rows: DataFrame, compact: bool) -> DataFrameWriter:
+        # The days that the table starts with were shared out by block while they were masks.
+        if compact and self.next_batch() > 0:
+            blocks = rows.withColumn("block", days.block_of("date"))
+            rows = blocks.hint("rebalance", "listing_id", "block").drop("block")
+        return super()._writer(rows, compact=False)
+
+
+def _mask_of(chosen: Column) -> Column:
+    """An aggregate of the chosen rows' dates, all of one block."""
+    return F.bit_or(F.when(chosen, days.bit_of("date")).otherwise(0))
+
+
+def _known_days(masks: DataFrame) -> DataFrame:
+    """An unversioned row for each ``known`` day, which is taken unless it is ``free``."""
+    flag = F.when(days.includes("free", "date"), days.FREE).otherwise(days.TAKEN)
+    return unversioned(days.each_date(masks, "known").withColumn("available", flag))
+
+
+def _share_out(masks: DataFrame) -> DataFrame:
+    """Give each task as many stored masks as have one advisory partition of ``known`` days."""
+    spark = masks.sparkSession
+    advised = spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    task_bytes = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(advised)
+    n_days = masks.agg(F.zeroifnull(F.sum(F.bit_count("known")))).first()[0]
+    n_tasks = count_tasks(masks, n_days * _DAY_BYTES / task_bytes)
+    return masks.repartition(n_tasks, "listing_id", "block")
+
+
 class CalendarStore:
     """One row per listing and day. Only flags that are exactly ``t`` or ``f`` count."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         columns = {**CALENDAR, **UPDATE_VERSION}
-        self.table = VersionedTable(spark, child(folder, "days"), columns, ["listing_id", "date"])
+        self.table = _DayTable(spark, child(folder, "days"), columns, ["listing_id", "date"])
 
     def initialize(self, calendar: DataFrame) -> None:
         """Store the known days of a raw calendar."""
-        masks = days.day_masks(calendar).withColumn("known", F.expr("free | taken"))
-        flag = F.when(days.includes("free", "date"), days.FREE).otherwise(days.TAKEN)
-        known_days = days.each_date(masks, "known").withColumn("available", flag)
-        self.table.initialize(unversioned(known_days))
+        if not self.table.is_initialized():
+            masks = days.day_masks(calendar).withColumn("known", F.expr("free | taken"))
+            with scratch_scope(calendar.sparkSession):
+                self.table.initialize(_known_days(_share_out(materialize(masks.drop("taken")))))
 
     def apply(self, batch_id: int, updates: DataFrame) -> None:
         """Store the changes that are newer than what is known of their day."""

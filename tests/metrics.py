@@ -14,7 +14,7 @@ class Step(NamedTuple):
 
 
 @contextmanager
-def executed_steps(spark, name_pattern):
+def executed_steps(spark, name_pattern, counted="number of output rows"):
     """Gives a list that, after the block, holds its operators with a matching name."""
     store, steps = spark._jsparkSession.sharedState().statusStore(), []
 
@@ -30,7 +30,7 @@ def executed_steps(spark, name_pattern):
         nodes = store.planGraph(execution).allNodes()
         for node in map(nodes.apply, range(nodes.size())):
             if re.search(name_pattern, node.name()):
-                metric = re.search(r"number of output rows,(\d+)", node.metrics().toString())
+                metric = re.search(rf"{counted},(\d+)", node.metrics().toString())
                 # An operator that Spark left out because its input was empty has no metrics.
                 n_rows = counts.get(metric and metric[1], "0").replace(",", "")
                 steps.append(Step(node.name(), node.desc(), int(n_rows)))
@@ -39,3 +39,8 @@ def executed_steps(spark, name_pattern):
 def rows_from(steps, detail=""):
     """The rows that came out of all steps whose description holds some text."""
     return sum(step.n_rows for step in steps if detail in step.detail)
+
+
+def shuffles(spark):
+    """Like ``executed_steps``, for the exchanges and the rows that were written to them."""
+    return executed_steps(spark, "^Exchange", "shuffle records written")

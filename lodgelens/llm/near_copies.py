@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lodgelens.llm import partenum
-from lodgelens.llm.batches import as_lists, chain, run_lengths, run_starts, slices
+from lodgelens.llm.batches import as_lists, chain, offsets, run_lengths, run_starts, slices
 from lodgelens.llm.partenum import ShingleSets, shingle_sets
 from lodgelens.llm.storage import store, stored_result
 from lodgelens.llm.tables import split_concerned, texts_of
@@ -36,7 +36,7 @@ from lodgelens.operators.joins import salted_join
 SHINGLE_WORDS = 5
 THRESHOLD = 0.8
 SIGNATURES_PER_TASK = 4_000_000
-_SHARES_PER_TASK = 8
+_SHARES_PER_TASK = 16
 HUGE_PACK_BLOCKS = 8
 """In a pack with more blocks, connecting most sets first saves more than it costs."""
 
@@ -91,8 +91,7 @@ def jaccard_components(
             F.min("doc_id").alias("doc_id"), F.count("*").alias("count")
         )
     )
-    n_shingles = described.agg(F.zeroifnull(F.sum("n_shingles"))).first()[0]
-    seats = _seats(store(_shared_signatures(texts, shingle_words, ratio, n_shingles)))
+    seats = _seats(store(_shared_signatures(texts, shingle_words, ratio, described)))
     seats = sets.join(seats, "set_key").drop(*_SET)
     verify = partial(verify_packs, texts=texts, width=shingle_words, threshold=ratio)
     links = store(verify(seats) if count_links else _spanning_links(seats, verify))
@@ -112,19 +111,28 @@ def jaccard_components(
 
 
 def _shared_signatures(
-    texts: DataFrame, width: int, threshold: Fraction, n_shingles: int
+    texts: DataFrame, width: int, threshold: Fraction, described: DataFrame
 ) -> DataFrame:
     """The ``signature``, ``signer`` and ``spare`` count of the signatures that two sets have."""
+    in_bands = (
+        f"count_if(n_shingles BETWEEN {least} AND {greatest})"
+        for least, greatest in partenum.band_ranges(threshold)
+    )
+    n_shingles, *n_signers = described.selectExpr("zeroifnull(sum(n_shingles))", *in_bands).first()
+    band_loads = np.array(n_signers) * partenum.signatures_per_set(threshold)
     expected = n_shingles * partenum.signatures_per_shingle(threshold)
     n_tasks = max(
         int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions")),
         math.ceil(expected / SIGNATURES_PER_TASK),
     )
-    parcels = "task int, signature array<bigint>, signer array<bigint>, spare array<int>"
+    parcels = (
+        "task int, signature array<bigint>, "
+        "signer array<bigint>, spare array<int>, n_signatures array<int>"
+    )
     # Where a signature goes depends on its batch, so a retried task must see the same batches.
     return (
         texts.sortWithinPartitions("doc_id")
-        .mapInArrow(partial(_send_signatures, width, threshold, n_tasks), parcels)
+        .mapInArrow(partial(_send_signatures, width, threshold, band_loads, n_tasks), parcels)
         .repartitionById(n_tasks, "task")
         .mapInArrow(_keep_shared, "signature bigint, signer bigint, spare int")
     )
@@ -216,10 +224,26 @@ def _describe(width: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Reco
         )
 
 
+def _tasks_of(
+    hashes: np.ndarray, band: np.ndarray, band_loads: np.ndarray, n_tasks: int
+) -> np.ndarray:
+    """Deal hashes evenly to the tasks of their band, which has as many as its load calls for.
+
+    Signatures match only within a band, so those of one signer needn't scatter over all tasks.
+    """
+    within = hashes % band_loads.astype(np.uint64)[band]
+    place = offsets(band_loads)[band] + within.astype(np.int64)
+    return place // (band_loads.sum() // n_tasks + 1)
+
+
 def _send_signatures(
-    width: int, threshold: Fraction, n_tasks: int, batches: Iterable[pa.RecordBatch]
+    width: int,
+    threshold: Fraction,
+    band_loads: np.ndarray,
+    n_tasks: int,
+    batches: Iterable[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
-    """Pack each batch's signatures into one row per receiving task.
+    """Pack each batch's signatures into one row per receiving task, naming each signer once.
 
     A signature's own task gets it once per batch, however hot it is. Where several sets of the
     batch have it, they also go together to a task that differs from batch to batch.
@@ -234,32 +258,42 @@ def _send_signatures(
         once, repeated = order[starts], order[np.repeat(lengths > 1, lengths)]
 
         detour = chain(signed.signature[repeated], batch["doc_id"].to_numpy()[:1])
-        task = np.append(signed.signature[once], detour) % np.uint64(n_tasks)
-        sent = np.append(once, repeated)
-        task, sent = np.divmod(np.sort(task.astype(np.int64) * 2**32 + sent), 2**32)
-        signer = keys[signed.row] << _BAND_BITS | signed.band
-        starts = run_starts(task)
+        sent, hashes = np.append(once, repeated), np.append(signed.signature[once], detour)
+        task = _tasks_of(hashes, signed.band[sent], band_loads, n_tasks)
+        task, sent = np.divmod(np.sort(task * 2**32 + sent), 2**32)
+        signer = (keys[signed.row] << _BAND_BITS | signed.band)[sent]
+        runs = run_starts(task, signer)
+        starts = run_starts(task[runs])
         yield pa.record_batch(
             {
-                "task": task[starts].astype(np.int32),
-                "signature": as_lists(signed.signature[sent].view(np.int64), starts),
-                "signer": as_lists(signer[sent], starts),
-                "spare": as_lists(signed.spare[sent].astype(np.int32), starts),
+                "task": task[runs[starts]].astype(np.int32),
+                "signature": as_lists(signed.signature[sent].view(np.int64), runs[starts]),
+                "signer": as_lists(signer[runs], starts),
+                "spare": as_lists(signed.spare[sent[runs]].astype(np.int32), starts),
+                "n_signatures": as_lists(run_lengths(runs, len(sent)).astype(np.int32), starts),
             }
         )
 
 
 def _keep_shared(parcels: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Unpack all that one task received, and keep the signatures that came from several signers."""
-    names = ("signature", "signer", "spare")
-    received = [pa.record_batch({name: rows[name].flatten() for name in names}) for rows in parcels]
+    received = list(parcels)
     if not received:
         return
     # Sorting takes several times the memory of its input, so it is done for a share at a time.
-    top_bytes = [batch["signature"].to_numpy().view(np.uint8)[7::8] for batch in received]
-    table, shares = pa.Table.from_batches(received), np.concatenate(top_bytes) % _SHARES_PER_TASK
+    top_bytes = (rows["signature"].flatten().to_numpy().view(np.uint8)[7::8] for rows in received)
+    shares = [top % _SHARES_PER_TASK for top in top_bytes]
     for share in range(_SHARES_PER_TASK):
-        yield from _of_several_signers(table.filter(shares == share)).to_batches()
+        unpacked = map(_unpack, received, (np.flatnonzero(own == share) for own in shares))
+        yield from _of_several_signers(pa.Table.from_batches(unpacked)).to_batches()
+
+
+def _unpack(parcels: pa.RecordBatch, chosen: np.ndarray) -> pa.RecordBatch:
+    """The signatures at the chosen places of some parcels, each with its signer."""
+    ends = np.cumsum(parcels["n_signatures"].flatten().to_numpy())
+    run = np.searchsorted(ends, chosen, side="right")
+    places = {"signature": chosen, "signer": run, "spare": run}
+    return pa.record_batch({name: parcels[name].flatten().take(at) for name, at in places.items()})
 
 
 def _of_several_signers(signed: pa.Table) -> pa.Table:

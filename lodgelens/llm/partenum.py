@@ -116,6 +116,17 @@ def signatures_per_shingle(threshold: Fraction) -> float:
     return PARTS * float((1 - threshold) / threshold)
 
 
+def band_ranges(threshold: Fraction) -> list[tuple[int, int]]:
+    """The least and the greatest size of the sets that each band signs."""
+    tops = BAND_TOPS.tolist()
+    return [(below + 1, top // threshold) for below, top in zip([0, *tops], tops)]
+
+
+def signatures_per_set(threshold: Fraction) -> np.ndarray:
+    """The most signatures that a set gets in each band."""
+    return PARTS * _n_groups(BAND_TOPS, threshold)
+
+
 def _max_differences(smaller_size: np.ndarray, threshold: Fraction) -> np.ndarray:
     return smaller_size * (threshold.denominator - threshold.numerator) // threshold.numerator
 

@@ -12,11 +12,11 @@ from hypothesis import strategies as st
 
 from lodgelens.llm import jobs, near_copies, tiles
 from lodgelens.llm.near_copies import drop_near_copies, jaccard_components
-from lodgelens.llm.partenum import ShingleSets, signatures
+from lodgelens.llm.partenum import ShingleSets, band_ranges, signatures, signatures_per_set
 from tests.brute_force import smallest_reachable
 from tests.comparing import DEFINITIONS, assert_matches_sql, assert_rows
 from tests.llm.corpus import DOCUMENTS, documents, edited, prose, with_clashes
-from tests.metrics import executed_steps, rows_from
+from tests.metrics import executed_steps, rows_from, shuffled_bytes
 
 
 def all_pairs(texts, width, threshold):
@@ -100,6 +100,41 @@ def test_a_huge_group_is_connected_without_comparing_all_its_blocks(spark, monke
     assert 0 < rows_from(steps, "n_met") < 5 * len(texts)
 
 
+@pytest.mark.parametrize("threshold", [Fraction(3, 10), Fraction(17, 20), Fraction(1)])
+@pytest.mark.parametrize("sizes", [np.arange(700), np.repeat([0, 1, 342, 343], [9, 9, 5000, 1])])
+def test_bands_share_the_tasks_evenly(threshold, sizes):
+    shingles = np.random.default_rng(6).integers(2**64, size=sizes.sum(), dtype=np.uint64)
+    signed = signatures(ShingleSets(shingles, sizes), threshold)
+    n_sets = [((low <= sizes) & (sizes <= high)).sum() for low, high in band_ranges(threshold)]
+    assert n_sets == [len(set(signed.row[signed.band == band])) for band in range(len(n_sets))]
+    loads = n_sets * signatures_per_set(threshold)
+    received = np.bincount(near_copies._tasks_of(signed.signature, signed.band, loads, 20))
+    assert len(received) == 20 and received.max() < 1.1 * received.mean()
+
+
+def test_more_tasks_shuffle_hardly_more_bytes(spark, configure):
+    rng = random.Random(7)
+    docs = documents(spark, [prose(rng, int(60 * 50 ** rng.random())) for _ in range(1500)])
+
+    def shuffled_by(n_tasks):
+        configure({"spark.sql.shuffle.partitions": n_tasks})
+        return shuffled_bytes(spark, lambda: jaccard_components(docs))
+
+    assert shuffled_by(48) < 1.06 * shuffled_by(4)
+
+
+def test_groups_of_null_blank_and_repeated_rows(spark):
+    rng = random.Random(8)
+    words = prose(rng, 200)
+    text, near = " ".join(words), " ".join(edited(rng, words, 1))
+    rows = [(1, text), (1, text), (2, near), (2, near.upper()), (3, text), (None, near)]
+    rows += [(4, None), (4, None), (5, ""), (6, " \n")]
+    expected = [(1, 196, 1, 2), (2, 196, 1, 2), (3, 196, 1, 2)]
+    expected += [(4, 0, 4, 0), (5, 0, 5, 0), (6, 0, 6, 0)]
+    assert_rows(jaccard_components(spark.createDataFrame(rows, DOCUMENTS)), expected)
+    assert_rows(jaccard_components(spark.createDataFrame(rows[6:], DOCUMENTS)), expected[3:])
+
+
 def test_odd_rows_and_columns(spark):
     rows = [(1, "Tiny text"), (1, "Tiny text"), (2, " tiny\nTEXT "), (3, "É"), (4, "é")]
     rows += [(5, None), (6, None), (7, " \t"), (None, "Tiny text")]

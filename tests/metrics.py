@@ -44,3 +44,16 @@ def rows_from(steps, detail=""):
 def shuffles(spark):
     """Like ``executed_steps``, for the exchanges and the rows that were written to them."""
     return executed_steps(spark, "^Exchange", "shuffle records written")
+
+
+def shuffled_bytes(spark, action):
+    """How many bytes calling ``action`` writes to shuffles, in a local session."""
+    context = spark.sparkContext._jsc.sc()
+
+    def so_far():
+        context.listenerBus().waitUntilEmpty()
+        return context.statusStore().executorList(True).head().totalShuffleWrite()
+
+    earlier = so_far()
+    action()
+    return so_far() - earlier
